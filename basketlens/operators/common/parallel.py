@@ -1,0 +1,21 @@
+"""Keeping the whole cluster busy."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, in the caller's job group, and list their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few files before costly per-row work; a large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

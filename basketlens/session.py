@@ -1,0 +1,16 @@
+"""A Spark session for the command line. The library itself works with any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Without a ``master``, the one given to ``spark-submit`` is used."""
+    builder = SparkSession.builder.appName("basketlens").config(map={**_DEFAULTS, **(settings or {})})
+    return (builder if master is None else builder.master(master)).getOrCreate()

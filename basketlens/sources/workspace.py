@@ -1,0 +1,45 @@
+"""The shared folder that holds checkpoints and intermediate tables."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_SETUP_LOCK = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    A cluster has to name that folder. Only a single-machine session falls back to a temporary
+    folder of its own, which is removed when Python exits.
+    """
+    context = spark.sparkContext
+    with _SETUP_LOCK:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach.")
+    folder = tempfile.mkdtemp(prefix="basketlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
