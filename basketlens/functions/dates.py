@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def wall_clock(moment: datetime) -> Column:
+def wall_clock(moment: datetime | None) -> Column:
     """A ``TIMESTAMP_NTZ`` literal; ``F.lit`` would shift the moment through local time."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
@@ -22,11 +22,6 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return whole_days.cast("bigint") - (gap < F.make_dt_interval(whole_days)).cast("int")
 
 
-def days_before(moment: Column, days: int) -> Column:
-    """The moment that lies the given number of 24-hour periods earlier."""
-    return moment - F.make_dt_interval(F.lit(days))
-
-
 def month_start(moment: Column | str) -> Column:
     """The first day of the calendar month: a cheap key to group by."""
     return F.trunc(F.to_date(moment), "month")

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import finite
+from basketlens.functions.vectors import array_literal
 
 # The spellings that exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "null", "NULL", "NaN")
@@ -24,7 +25,8 @@ _ISO_TIMESTAMP = rf"^ *{_ISO_DATE}(?:[ T]{_ISO_TIME})? *\z"
 
 def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the text is null or exactly one of the markers."""
-    return text.isNull() | text.isin(*markers) if markers else text.isNull()
+    # ``isin`` would generate so much code per field that the JVM stops compiling a whole record's.
+    return F.coalesce(F.array_contains(array_literal(markers, "string"), text), F.lit(True))
 
 
 def parse_text(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

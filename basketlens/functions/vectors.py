@@ -31,18 +31,22 @@ def projected(vector: str, origin: Sequence[float], axes: Sequence[Sequence[floa
     )
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors."""
-    return _total(F.zip_with(left, right, lambda x, y: x * y))
+def dot(left: str, right: str, dimensions: int) -> Column:
+    """The dot product of two named vector columns."""
+    return F.expr(_sum([f"{left}[{i}] * {right}[{i}]" for i in range(dimensions)]))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    """The squared Euclidean distance between two vectors."""
-    return _total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
+def squared_distance(left: str, right: str, dimensions: int) -> Column:
+    """The squared Euclidean distance between two named vector columns."""
+    gaps = [f"({left}[{i}] - {right}[{i}])" for i in range(dimensions)]
+    return F.expr(_sum([f"{gap} * {gap}" for gap in gaps]))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _sum(terms: Sequence[str]) -> str:
+    """The terms added in a balanced tree, which stays shallow for long vectors."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0D"
+    return f"({_sum(terms[: len(terms) // 2])} + {_sum(terms[len(terms) // 2 :])})"
 
 
 def _array(elements: Iterable[str]) -> Column:

@@ -62,14 +62,16 @@ def dbscan(points: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_
 
     scouts = checkpoint(_scouts(index.rows, max(CROWDED_BOX, min_neighbours)))
     counted = count_within(index, scouts.where(F.col("box_size") < min_neighbours), radius)
-    not_core = checkpoint(counted.where(F.col("neighbours") < min_neighbours).select("customer_id"))
-    core = index.rows.join(not_core, "customer_id", "left_anti")
-    others = scouts.join(not_core, "customer_id", "left_semi").select("customer_id", "vector", "cell")
-    core_scouts = scouts.join(not_core, "customer_id", "left_anti")
-
-    segments = _number_components(_box_links(index.narrowed(core), core_scouts, radius), core_scouts)
+    is_core = F.coalesce(F.col("neighbours") >= min_neighbours, F.lit(True))
+    scouts = checkpoint(scouts.join(counted, "customer_id", "left"))
+    core_scouts, others = scouts.where(is_core), scouts.where(~is_core).select("customer_id", "vector", "cell")
+    core = checkpoint(index.rows.join(others, "customer_id", "left_anti"))
+
+    # A box's lowest core id is always a scout's.
+    boxes = core_scouts.groupBy("box").agg(F.min("customer_id"))
+    segments = _number_components(boxes, _box_links(index.narrowed(core), core_scouts, radius)).toDF("box", "segment")
     while True:
-        labelled = checkpoint(join_spread(core, segments, "box").drop("box").unionByName(others, True))
+        labelled = checkpoint(join_spread(core, segments, "box").drop("box").unionByName(others, allowMissingColumns=True))
         labelled_core = index.narrowed(labelled.where(F.isnotnull("segment")))
         result = checkpoint(labelled.join(lowest_within(labelled_core, labelled, "segment", radius), "customer_id", "left"))
         missed = result.select(F.col("segment").alias("source"), F.col("lowest").alias("target")).dropna()
@@ -118,21 +120,19 @@ def _box_links(core: PointIndex, scouts: DataFrame, radius: float) -> DataFrame:
     return core.visit(routed, link, "source STRING, target STRING")
 
 
-def _number_components(links: DataFrame, core_scouts: DataFrame) -> DataFrame:
-    """``(box, segment)`` for all boxes with core points. A box's lowest core id is always a scout's."""
-    boxes = core_scouts.groupBy("box").agg(F.min("customer_id").alias("precedence"))
-    return _numbered(boxes.withColumn("node", F.col("box")), links)
-
-
 def _merge_segments(segments: DataFrame, links: DataFrame) -> DataFrame:
     """``(box, segment)`` after joining the linked segments, whose old numbers already follow their lowest ids."""
-    return _numbered(segments.select("box", F.col("segment").alias("precedence"), F.col("segment").alias("node")), links)
+    segments = checkpoint(segments.toDF("box", "old"))
+    renumbered = _number_components(segments.select("old", "old").distinct(), links).toDF("old", "segment")
+    return join_spread(segments, renumbered, "old").select("box", "segment")
 
 
-def _numbered(boxes: DataFrame, links: DataFrame) -> DataFrame:
-    """Number the components of each box's ``node`` from 0 by their least ``precedence``."""
-    joined = join_spread(boxes, connected_components(links), "node", "left")
-    members = checkpoint(joined.select("box", "precedence", F.coalesce("component", "node").alias("component")))
-    components = members.groupBy("component").agg(F.min("precedence").alias("least"))
-    numbered = with_row_number(components, "number", ["least"])
-    return join_spread(members, numbered, "component").select("box", (F.col("number") - 1).alias("segment"))
+def _number_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For distinct ``(node, precedence)``: the node and its component's number, from 0 by least precedence."""
+    members = checkpoint(
+        nodes.toDF("node", "precedence")
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    numbered = with_row_number(members.groupBy("component").agg(F.min("precedence").alias("least")), "number", ["least"])
+    return join_spread(members, numbered, "component").select("node", F.col("number") - 1)

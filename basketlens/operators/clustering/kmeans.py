@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import group_sums, nearest_centres, squared_norms, to_matrix, to_vectors
+from basketlens.functions.vectors import array_literal
 from basketlens.operators.clustering.seeding import starting_centres
 from basketlens.operators.common.small import sum_over_batches
 from basketlens.sources.workspace import checkpoint
@@ -22,8 +23,8 @@ SEED = 42
 RESTARTS = 10
 MAX_ITERATIONS = 300
 
-# A run has converged once a step moves no more than this share of the customers.
-_SETTLED_SHARE = 0.002
+# A run has converged once no more than this share of the customers lie nearer to another cluster's mean.
+_SETTLED_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,24 @@ class KMeansModel:
         """Add the ``segment`` of each point's nearest centre."""
         return points.withColumn("segment", F.get(segments_under([self]), 0))
 
-    def numbered_by(self, points: DataFrame) -> "KMeansModel":
-        """The same clusters, numbered from 0 by their lowest customer id."""
-        first_members = KMeansModel.of(self.centres).label(points).groupBy("segment").agg(F.min("customer_id"))
-        order = [centre for centre, _ in sorted(first_members.collect(), key=lambda row: row[1])]
-        used = sorted(order)
-        return KMeansModel(self.centres[used], np.array([order.index(centre) for centre in used], dtype=np.int32))
+
+@dataclass(frozen=True)
+class KMeansFit:
+    """A model, the points it was fitted on with their ``segment``, and the number of those points."""
+
+    model: KMeansModel
+    members: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, model: KMeansModel, points: DataFrame) -> "KMeansFit":
+        """Label and store the points, numbering the model's clusters from 0 by their lowest customer id."""
+        members = checkpoint(KMeansModel.of(model.centres).label(points))
+        clusters = members.groupBy("segment").agg(F.min("customer_id").alias("first"), F.count("*").alias("size")).collect()
+        segments = np.full(len(model.centres), len(clusters), dtype=np.int32)
+        segments[[cluster.segment for cluster in sorted(clusters, key=lambda cluster: cluster.first)]] = range(len(clusters))
+        members = members.withColumn("segment", F.get(array_literal(segments.tolist(), "int"), "segment"))
+        return cls(KMeansModel(model.centres, segments), members, sum(cluster.size for cluster in clusters))
 
 
 def segments_under(models: Sequence[KMeansModel]) -> Column:
@@ -63,12 +76,12 @@ def segments_under(models: Sequence[KMeansModel]) -> Column:
 
 def fit_kmeans(
     points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
-) -> KMeansModel:
+) -> KMeansFit:
     """The cheapest of several runs, its clusters numbered by their lowest customer id."""
     models = fit_each(points, [k], restarts, seed, max_iterations)
     if k not in models:
         raise ValueError(f"K-means needs at least {k} distinct points for {k} clusters.")
-    return models[k].numbered_by(points)
+    return KMeansFit.of(models[k], points)
 
 
 def fit_each(
@@ -114,11 +127,14 @@ class _Run:
     def advance(self, totals: np.ndarray) -> None:
         """Move the centres to their clusters' means."""
         (moved, cost), sizes, pulls = np.split(totals, [2, 2 + len(self.centres)])
+        if moved <= _SETTLED_SHARE * sizes.sum():
+            # The current centres are the means of the previous step's clusters, so those clusters stand.
+            self.converged = True
+            return
         shifts = pulls.reshape(self.centres.shape) / np.maximum(sizes, 1)[:, None]
-        gain = sizes @ squared_norms(shifts)
         if sizes.all():
-            self.result, self.cost = self.centres, cost - gain
-        self.converged = moved <= _SETTLED_SHARE * sizes.sum() or np.allclose(shifts, 0, atol=1e-10)
+            self.result, self.cost = self.centres, cost - sizes @ squared_norms(shifts)
+        self.converged = np.allclose(shifts, 0, atol=1e-10)
         self.previous, self.centres = self.centres, self.centres + shifts
 
 

@@ -108,7 +108,7 @@ def measure_overlap(labelled: DataFrame, described: Sequence[Clusters]) -> list[
         _memberships(labelled)
         .join(F.broadcast(means), ["labeling", "label"])
         .groupBy("labeling", "label")
-        .agg(F.avg(F.sqrt(squared_distance("vector", "mean"))))
+        .agg(F.avg(F.sqrt(squared_distance("vector", "mean", described[0].means.shape[1]))))
     )
     scatters = {(labeling, label): scatter for labeling, label, scatter in per_cluster.collect()}
     return [

@@ -70,10 +70,11 @@ def _coreset(sites: DataFrame) -> DataFrame:
     importance = F.greatest(
         F.lit(1 / per_feature[0].sites),
         weight / per_feature[0].weight,
-        F.try_divide(weight * squared_distance("vector", mean), F.lit(spread)),
+        F.try_divide(weight * squared_distance("vector", "mean", len(per_feature)), F.lit(spread)),
     )
     return (
-        sites.withColumn("chance", F.least(CORESET_SITES * importance, F.lit(1.0)))
+        sites.withColumn("mean", mean)
+        .withColumn("chance", F.least(CORESET_SITES * importance, F.lit(1.0)))
         .where(uniform("ticket") < F.col("chance"))
         .select("vector", (weight / F.col("chance")).alias("weight"), "ticket")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.clustering.dbscan import MIN_NEIGHBOURS, RADIUS, DensityModel, dbscan
-from basketlens.operators.clustering.kmeans import KMeansModel, fit_each, segments_under
+from basketlens.operators.clustering.kmeans import KMeansFit, KMeansModel, fit_each, segments_under
 from basketlens.operators.clustering.scores import describe_clusters, measure_overlap
 from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.parallel import concurrently
@@ -104,8 +104,8 @@ def choose_segments(
     k = list(models)[kmeans_scores.index(kmeans_score)]
 
     if kmeans_score > dbscan_score:
-        model = models[k].numbered_by(points)
-        segments = model.label(points)
+        fit = KMeansFit.of(models[k], points)
+        model, segments = fit.model, fit.members
     else:
         model = DensityModel(dense.where(F.col("point_kind") == "core").drop("point_kind"), radius)
         segments = dense

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import squared_distances, to_matrix, to_vectors
 from basketlens.functions.numeric import uniform
-from basketlens.functions.vectors import dot
 from basketlens.operators.clustering.scores import MAX_CLUSTERS, can_be_scored
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
@@ -34,6 +33,7 @@ _STRIP_POINTS = 384
 # standard errors near 0.003 overall and 0.01 per cluster.
 SAMPLE_POINTS = 16_000
 SAMPLE_PER_CLUSTER = 2_000
+_ESTIMATE_PLACES = 6
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,13 @@ class Silhouette:
     overall: float | None
     by_label: dict[int, float | None]
 
+    def rounded(self, places: int) -> "Silhouette":
+        """The scores without the last digits, in which the order of addition shows."""
+        if self.overall is None:
+            return self
+        by_label = {label: round(score, places) for label, score in self.by_label.items()}
+        return Silhouette(round(self.overall, places), by_label)
+
 
 def exact_silhouettes(labelled: DataFrame, labelings: int = 1) -> list[Silhouette]:
     """The silhouette of each labeling of the points ``(vector, labels)``."""
@@ -55,14 +62,16 @@ def estimated_silhouettes(labelled: DataFrame, labelings: int = 1) -> list[Silho
     Every combination of labels is a stratum with a quota of its own, so small clusters are not
     lost. Remote points, which weigh most in a mean distance, are drawn more often.
     """
-    points = labelled.select("customer_id", "vector", "labels", dot("vector", "vector").alias("remoteness"))
+    remoteness = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    points = checkpoint(labelled.select("customer_id", "vector", "labels", remoteness.alias("remoteness")))
     strata = checkpoint(points.groupBy("labels").agg(F.count("*").alias("size"), F.avg("remoteness").alias("usual")))
     total, stratum_count = strata.agg(F.sum("size"), F.count("*")).first()
     quota = min(SAMPLE_PER_CLUSTER, max(SAMPLE_POINTS / max(stratum_count, 1), 20))
     rate = F.greatest(F.lit(SAMPLE_POINTS / (total or 1)), quota / F.col("size"))
     chance = F.least(rate * F.greatest(F.try_divide("remoteness", "usual"), F.lit(1.0)), F.lit(1.0))
     sample = join_spread(points, strata, "labels").where(uniform("customer_id") < chance)
-    return _weighted_silhouettes(sample.withColumn("weight", 1 / chance), labelings)
+    estimates = _weighted_silhouettes(sample.withColumn("weight", 1 / chance), labelings)
+    return [estimate.rounded(_ESTIMATE_PLACES) for estimate in estimates]
 
 
 @dataclass(frozen=True)

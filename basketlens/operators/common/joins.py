@@ -12,6 +12,9 @@ from basketlens.functions.vectors import array_literal
 # about a quarter to the lookup side.
 _BUCKETS_PER_PARTITION = 4
 
+# One task joins this many rows quickly enough that spreading them would not pay.
+TASK_ROWS = 100_000
+
 
 def join_spread(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left and anti joins, with the hot keys of ``rows`` salted.
@@ -44,5 +47,5 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 def _tasks_per_bucket(rows: DataFrame, bucket: Column, partitions: int) -> list[int]:
     sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = max(sum(sizes.values()) / partitions, 1)
+    fair_share = max(sum(sizes.values()) / partitions, TASK_ROWS)
     return [math.ceil(sizes.get(number, 1) / fair_share) for number in range(_BUCKETS_PER_PARTITION * partitions)]

@@ -1,10 +1,17 @@
 """Transactions in time: calendar parts, earlier and recent history, and RFM month by month."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import days_before, elapsed_days, month_label, month_start
+from basketlens.functions.dates import elapsed_days, month_start, wall_clock
 from basketlens.functions.numeric import sum_or_zero
+from basketlens.functions.vectors import array_literal
+from basketlens.operators.common.small import collect_bounded
+from basketlens.sources.workspace import checkpoint
+
+_ALL_MONTHS = 12 * 9_999
 
 
 def with_calendar_parts(transactions: DataFrame, column: str = "transaction_date") -> DataFrame:
@@ -22,8 +29,8 @@ def with_calendar_parts(transactions: DataFrame, column: str = "transaction_date
 def split_recent(transactions: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The dated transactions before, and from, the moment that lies ``days`` before the latest one."""
     # As a literal, the cut reaches the Parquet scan.
-    [cut] = transactions.agg(days_before(F.max("transaction_date"), days).cast("string")).first()
-    is_earlier = F.col("transaction_date") < F.lit(cut).cast("timestamp_ntz")
+    [last] = transactions.agg(F.max("transaction_date")).first()
+    is_earlier = F.col("transaction_date") < wall_clock(last and last - timedelta(days))
     return transactions.where(is_earlier), transactions.where(~is_earlier)
 
 
@@ -35,37 +42,35 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
     most, however many transactions a customer has.
     """
     dated = transactions.where(F.isnotnull("transaction_date")).withColumn("month", month_start("transaction_date"))
-    month_end = F.struct(
-        "month", month_label("month").alias("label"), F.add_months("month", 1).cast("timestamp_ntz").alias("cut")
-    )
-    calendar = dated.select("month").distinct().agg(F.collect_list(month_end)).scalar()
-
-    so_far = Window.partitionBy("customer_id").orderBy("month")
-    running = (
-        dated.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id", "month")
-        .agg(
+    monthly = checkpoint(
+        dated.groupBy("customer_id", "month").agg(
             F.max("transaction_date").alias("last_purchase"),
             F.count("transaction_id").alias("frequency"),
             sum_or_zero("total_value").alias("monetary"),
         )
+    )
+    months = [month.isoformat() for (month,) in collect_bounded(monthly.select("month").distinct(), _ALL_MONTHS, "months")]
+    calendar, labels = array_literal(months, "date"), array_literal([month[:7] for month in months], "string")
+
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    place = F.array_position(calendar, F.col("month")).cast("int")
+    cut = F.add_months(F.element_at(calendar, F.col("snapshot")), 1).cast("timestamp_ntz")
+    return (
+        monthly.where(F.isnotnull("customer_id"))
+        .withColumn("place", place)
         .withColumns(
             {
                 "frequency": F.sum("frequency").over(so_far),
                 "monetary": F.sum("monetary").over(so_far),
-                "next_month": F.lead("month").over(so_far),
+                "next_place": F.lead("place", 1, len(months) + 1).over(so_far),
             }
         )
-        .withColumn("calendar", calendar)
-    )
-    carried = F.filter(
-        "calendar",
-        lambda end: (end["month"] >= F.col("month")) & (F.isnull("next_month") | (end["month"] < F.col("next_month"))),
-    )
-    return running.withColumn("end", F.explode(carried)).select(
-        F.col("end.label").alias("snapshot_month"),
-        "customer_id",
-        elapsed_days(F.col("last_purchase"), F.col("end.cut")).alias("recency"),
-        "frequency",
-        "monetary",
+        .withColumn("snapshot", F.expr("explode(sequence(place, next_place - 1))"))
+        .select(
+            F.element_at(labels, F.col("snapshot")).alias("snapshot_month"),
+            "customer_id",
+            elapsed_days(F.col("last_purchase"), cut).alias("recency"),
+            "frequency",
+            "monetary",
+        )
     )

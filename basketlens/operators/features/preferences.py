@@ -1,39 +1,71 @@
-"""What a customer likes: units bought per category, alone or together with RFM."""
+"""What a customer likes: units bought per category, alone or together with RFM.
+
+Both start from *purchase lines*: rows of a customer and a category whose figures can be added up
+in any order. A line is one transaction, or the total of many in a stored table.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import sum_or_zero
+from basketlens.functions.dates import elapsed_days, wall_clock
 from basketlens.functions.vectors import array_literal
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
-from basketlens.operators.features.value import rfm
 from basketlens.operators.sales.star import product_categories
 from basketlens.sources.workspace import checkpoint
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
 
-# Each category becomes a column or a vector element, so their number is limited as Spark limits a pivot.
+# Each category becomes a column, so their number is limited as Spark limits a pivot.
 MAX_CATEGORIES = 10_000
 
+_RFM_TOTALS = (
+    "max(last_purchase) AS last_purchase",
+    "sum(frequency) AS frequency",
+    "coalesce(sum(monetary), 0) AS monetary",
+)
 
-def category_units(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """``(customer_id, category, units)`` for each category in which a customer has any transaction."""
-    lines = transactions.select("customer_id", "product_id", "quantity").where(F.isnotnull("customer_id"))
-    return (
-        join_spread(lines, product_categories(products), "product_id")
-        .groupBy("customer_id", "category")
-        .agg(sum_or_zero(F.col("quantity") * F.col("listings")).alias("units"))
+
+def category_lines(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """``(customer_id, category, units)`` for each categorized transaction of a known buyer."""
+    bought = transactions.select("customer_id", "product_id", "quantity").where("customer_id IS NOT NULL")
+    return join_spread(bought, product_categories(products), "product_id").selectExpr(
+        "customer_id", "category", "coalesce(quantity, 0) * listings AS units"
+    )
+
+
+def purchase_lines(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Category lines that also carry RFM, and so include guests and uncategorized transactions.
+
+    A product listed under several categories gives a line for each, but counts once towards RFM.
+    """
+    is_repeat = F.row_number().over(Window.partitionBy("product_id").orderBy("category")) > 1
+    listed = product_categories(products).withColumn("is_repeat", is_repeat)
+    return join_spread(transactions, listed, "product_id", "left").selectExpr(
+        "customer_id",
+        "category",
+        "coalesce(quantity, 0) * listings AS units",
+        "transaction_date AS last_purchase",
+        "if(is_repeat OR transaction_id IS NULL, 0L, 1L) AS frequency",
+        "if(is_repeat, NULL, total_value) AS monetary",
     )
 
 
-def favourite_categories(units: DataFrame) -> DataFrame:
+def add_up_lines(lines: DataFrame) -> DataFrame:
+    """Purchase lines reduced to one per customer and category."""
+    return lines.groupBy("customer_id", "category").agg(F.sum("units").alias("units"), *map(F.expr, _RFM_TOTALS))
+
+
+def favourite_categories(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's ``favourite``: the category with the most units above 0, the first by name on a tie."""
     return (
-        units.where(F.col("units") > 0)
+        category_lines(transactions, products)
+        .groupBy("customer_id", "category")
+        .agg(F.sum("units").alias("units"))
+        .where("units > 0")
         .groupBy("customer_id")
         .agg(F.min_by("category", F.struct(-F.col("units"), "category")).alias("favourite"))
     )
@@ -41,25 +73,11 @@ def favourite_categories(units: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PreferenceMatrix:
-    """One row per customer whose ``units`` array follows ``categories``, gaps filled with 0."""
+    """The customers with a categorized purchase. Their ``units`` follow the sold ``categories``, gaps filled with 0."""
 
     rows: DataFrame
     categories: Sequence[str]
 
-    @classmethod
-    def of(cls, units: DataFrame, details: DataFrame | None = None) -> "PreferenceMatrix":
-        """Pivot ``category_units``, adding the columns of a table with one row per customer if given."""
-        rows = units.groupBy("customer_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "units"))).alias("units")
-        )
-        rows = checkpoint(rows if details is None else rows.join(details, "customer_id"))
-        sold = rows.select(F.explode(F.map_keys("units"))).distinct()
-        categories = [name for (name,) in collect_bounded(sold, MAX_CATEGORIES, "categories")]
-        filled = F.transform(
-            array_literal(categories, "string"), lambda name: F.coalesce(F.try_element_at("units", name), F.lit(0))
-        )
-        return cls(rows.withColumn("units", filled), categories)
-
     def cells(self) -> DataFrame:
         """The full matrix as ``(customer_id, category, units)``."""
         return self.rows.select("customer_id", F.posexplode("units").alias("position", "units")).select(
@@ -71,23 +89,34 @@ class PreferenceMatrix:
 
         The number keeps columns apart that Spark would confuse, such as ``Garden`` and ``garden``.
         """
-        columns = [F.get("units", place).alias(f"{place + 1}_{name}") for place, name in enumerate(self.categories)]
-        return self.rows.select("customer_id", *columns)
+        columns = self.rows.selectExpr("customer_id", *[f"units[{place}]" for place in range(len(self.categories))])
+        return columns.toDF("customer_id", *[f"{number}_{name}" for number, name in enumerate(self.categories, 1)])
+
+
+def preference_matrix(transactions: DataFrame, products: DataFrame) -> PreferenceMatrix:
+    """Units per customer and category."""
+    matrix, _ = _pivot(category_lines(transactions, products), products)
+    return matrix
 
 
 @dataclass(frozen=True)
 class PreferenceFeatures:
-    """Points whose unscaled ``vector`` holds RFM and then the units in each of the ``categories``."""
+    """Points whose unscaled ``vector`` holds RFM and then the ``units`` in each of the ``categories``."""
 
     points: DataFrame
     categories: Sequence[str]
 
     @classmethod
-    def of(cls, measures: DataFrame, units: DataFrame) -> "PreferenceFeatures":
-        """Combine ``rfm`` and ``category_units``, for the customers with a date and a categorized purchase."""
-        matrix = PreferenceMatrix.of(units, measures.select("customer_id", *RFM_FEATURES))
+    def of(cls, lines: DataFrame, catalogue: DataFrame) -> "PreferenceFeatures":
+        """The customers with a date and a categorized purchase. ``catalogue`` lists at least the lines' categories."""
+        matrix, [anchor] = _pivot(lines, catalogue, per_customer=_RFM_TOTALS, overall=["max(last_purchase)"])
         vector = F.concat(F.array(*RFM_FEATURES).cast("array<double>"), F.col("units").cast("array<double>"))
-        return cls(matrix.rows.where(F.isnotnull("recency")).withColumn("vector", vector), matrix.categories)
+        points = (
+            matrix.rows.where("last_purchase IS NOT NULL")
+            .withColumn("recency", elapsed_days(F.col("last_purchase"), wall_clock(anchor)))
+            .select("customer_id", *RFM_FEATURES, "units", vector.alias("vector"))
+        )
+        return cls(points, matrix.categories)
 
     @property
     def names(self) -> list[str]:
@@ -96,10 +125,39 @@ class PreferenceFeatures:
 
 
 def preference_features(transactions: DataFrame, products: DataFrame) -> PreferenceFeatures:
-    """The features behind preference lookalikes and clusters."""
-    return PreferenceFeatures.of(rfm(transactions), category_units(transactions, products))
+    """The features behind preference lookalikes and clusters, from one scan and one aggregation."""
+    return PreferenceFeatures.of(purchase_lines(transactions, products), products)
 
 
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     """The name that belongs to the zero-based position of an exploded array."""
     return F.get(array_literal(names, "string"), position)
+
+
+def distinct_labels(table: DataFrame, column: str) -> list[str]:
+    """A column's non-null values in code-point order, for use as features."""
+    labels = table.select(column).dropna().distinct()
+    return [label for (label,) in collect_bounded(labels, MAX_CATEGORIES, f"values of {column}")]
+
+
+def _pivot(
+    lines: DataFrame, catalogue: DataFrame, per_customer: Sequence[str] = (), overall: Sequence[str] = ()
+) -> tuple[PreferenceMatrix, list]:
+    """The matrix with further aggregates ``per_customer``, and some ``overall`` aggregates of those, guests included."""
+    listed = distinct_labels(catalogue, "category")
+    sums = ", ".join(f"sum(if(position = {place + 1}, units, NULL))" for place in range(len(listed)))
+    unit_array = f"ARRAY<{lines.schema['units'].dataType.simpleString()}>"
+    stored = checkpoint(
+        lines.withColumn("position", F.array_position(array_literal(listed, "string"), F.col("category")))
+        .groupBy("customer_id")
+        .agg(F.expr(f"CAST(array({sums}) AS {unit_array}) AS units"), *map(F.expr, per_customer))
+    )
+
+    buyers = ", ".join(f"count_if(customer_id IS NOT NULL AND units[{place}] IS NOT NULL)" for place in range(len(listed)))
+    buyer_counts, *figures = stored.agg(F.expr(f"array({buyers})"), *map(F.expr, overall)).first()
+    sold = [place for place, count in enumerate(buyer_counts) if count]
+    filled = ", ".join(f"coalesce(units[{place}], 0)" for place in sold)
+    rows = stored.where("customer_id IS NOT NULL AND array_max(units) IS NOT NULL").withColumn(
+        "units", F.expr(f"CAST(array({filled}) AS {unit_array})")
+    )
+    return PreferenceMatrix(rows, [listed[place] for place in sold]), figures

@@ -4,15 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.matrices import to_matrix
 from basketlens.functions.vectors import projected
-from basketlens.operators.common.small import small_table
+from basketlens.operators.common.small import small_table, sum_over_batches
 from basketlens.operators.features.scaling import Scaling, fit_robust
 
 EXPLAINED_VARIANCE = 0.95
 
+# A variance below this share of the mean square is rounding noise.
+_NO_VARIANCE = 1e-14
+
 
 @dataclass(frozen=True)
 class Projection:
@@ -41,18 +46,21 @@ class Projection:
 def fit_projection(points: DataFrame, dimensions: int, explained: float = EXPLAINED_VARIANCE) -> Projection:
     """The fewest principal components that explain more than the given share of the variance.
 
-    One aggregation yields the covariance matrix. Each axis points the way that makes its largest
-    loading positive. Points without any variance have no axes.
+    One pass adds up the covariance matrix. Each axis points the way that makes its largest loading
+    positive. Points without any variance have no axes. The points should be roughly centred, as
+    any scaling leaves them, for their products to keep full precision.
     """
-    rows, columns = np.tril_indices(dimensions)
-    averages = ", ".join(f"avg(vector[{i}])" for i in range(dimensions))
-    covariances = ", ".join(f"covar_pop(vector[{i}], vector[{j}])" for i, j in zip(rows, columns))
-    means, lower_triangle = points.agg(F.expr(f"array({averages})"), F.expr(f"array({covariances})")).first()
-    if not any(lower_triangle):
-        return Projection([mean or 0.0 for mean in means], [], [])
-
-    covariance = np.zeros((dimensions, dimensions))
-    covariance[rows, columns] = lower_triangle
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        extended = np.column_stack([np.ones(len(batch)), to_matrix(batch["vector"])])
+        return (extended.T @ extended).ravel()
+
+    sums = sum_over_batches(points.select("vector"), products, (dimensions + 1) ** 2).reshape(dimensions + 1, -1)
+    moments = sums / max(sums[0, 0], 1)
+    means, covariance = moments[0, 1:].tolist(), moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+    if np.trace(covariance) <= _NO_VARIANCE * np.trace(moments[1:, 1:]):
+        return Projection(means, [], [])
+
     variances, directions = np.linalg.eigh(covariance)
     shares = np.maximum(variances[::-1], 0) / np.trace(covariance)
     kept = int(np.searchsorted(np.cumsum(shares), explained, side="right")) + 1

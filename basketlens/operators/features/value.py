@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import elapsed_days
-from basketlens.functions.numeric import sum_or_zero, to_cents
+from basketlens.functions.dates import elapsed_days, wall_clock
+from basketlens.functions.numeric import to_cents
 from basketlens.operators.common.quantiles import exact_quantiles
 from basketlens.sources.workspace import checkpoint
 
@@ -28,34 +28,33 @@ def latest(table: DataFrame, column: str = "transaction_date") -> Column:
 
 def summarize_purchases(transactions: DataFrame) -> DataFrame:
     """One purchase summary per customer id. Guests share the null id, since their dates move the anchor."""
-    return transactions.groupBy("customer_id").agg(
-        F.min("transaction_date").alias("first_purchase"),
-        F.max("transaction_date").alias("last_purchase"),
-        F.count("transaction_id").alias("frequency"),
-        F.count("total_value").alias("value_count"),
-        sum_or_zero("total_value").alias("total_value"),
-        F.min("total_value").alias("min_value"),
-        F.max("total_value").alias("max_value"),
-        (F.var_pop("total_value") * F.count("total_value")).alias("squared_deviations"),
+    return _per_customer(
+        transactions,
+        "min(transaction_date) AS first_purchase",
+        "max(transaction_date) AS last_purchase",
+        "count(transaction_id) AS frequency",
+        "count(total_value) AS value_count",
+        "coalesce(sum(total_value), 0) AS total_value",
+        "min(total_value) AS min_value",
+        "max(total_value) AS max_value",
+        "var_pop(total_value) * count(total_value) AS squared_deviations",
     )
 
 
 def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The summaries of two sets of transactions taken together (Chan, Golub and LeVeque, 1979)."""
-    mean = F.try_divide("total_value", "value_count")
     # A customer has at most two rows here, so min and max pick out the two sides.
-    balance = F.try_divide(F.min("value_count"), F.sum("value_count")) * F.max("value_count")
-    return (
-        earlier.unionByName(later)
-        .groupBy("customer_id")
-        .agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            *[F.sum(name).alias(name) for name in ("frequency", "value_count", "total_value")],
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            (F.sum("squared_deviations") + F.pow(F.max(mean) - F.min(mean), 2) * balance).alias("squared_deviations"),
-        )
+    between_sides = "pow(max(mean) - min(mean), 2) * try_divide(min(value_count), sum(value_count)) * max(value_count)"
+    return _per_customer(
+        earlier.unionByName(later).withColumn("mean", F.try_divide("total_value", "value_count")),
+        "min(first_purchase) AS first_purchase",
+        "max(last_purchase) AS last_purchase",
+        "sum(frequency) AS frequency",
+        "sum(value_count) AS value_count",
+        "sum(total_value) AS total_value",
+        "min(min_value) AS min_value",
+        "max(max_value) AS max_value",
+        f"sum(squared_deviations) + {between_sides} AS squared_deviations",
     )
 
 
@@ -64,26 +63,31 @@ def measures_from_summaries(summaries: DataFrame, anchor: Column) -> DataFrame:
 
     Lifetime value is spend per day of lifespan, at least one day, projected to a year.
     """
-    count, total = F.col("value_count"), F.col("total_value")
-    lifespan = elapsed_days(F.col("first_purchase"), F.col("last_purchase"))
-    deviations = F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(F.col("squared_deviations"))
+    first, last = F.col("first_purchase"), F.col("last_purchase")
     return (
-        summaries.where(F.isnotnull("customer_id"))
-        .select(
+        summaries.where("customer_id IS NOT NULL")
+        .withColumns({"recency": elapsed_days(last, anchor), "lifespan_days": elapsed_days(first, last)})
+        .selectExpr(
             "customer_id",
             "last_purchase",
-            elapsed_days(F.col("last_purchase"), anchor).alias("recency"),
+            "recency",
             "frequency",
             "total_value",
-            F.try_divide(total, count).alias("avg_value"),
-            F.when(count > 1, F.sqrt(deviations / (count - 1))).alias("std_value"),
-            lifespan.alias("lifespan_days"),
-            (total / F.when(lifespan < 1, 1).otherwise(lifespan) * DAYS_PER_YEAR).alias("clv"),
+            "try_divide(total_value, value_count) AS avg_value",
+            "sqrt(try_divide(if(min_value = max_value, 0, squared_deviations), value_count - 1)) AS std_value",
+            "lifespan_days",
+            f"total_value / if(lifespan_days < 1, 1, lifespan_days) * {DAYS_PER_YEAR} AS clv",
         )
         .withColumns({f"{name}_log": F.log1p(name) for name in _LOGGED})
     )
 
 
+def stored_measures(summaries: DataFrame) -> DataFrame:
+    """The measures of stored summaries. Their own latest purchase is the anchor, so no transaction is read."""
+    [anchor] = summaries.agg(F.max("last_purchase")).first()
+    return measures_from_summaries(summaries, wall_clock(anchor))
+
+
 def value_measures(transactions: DataFrame, anchor: Column | None = None) -> DataFrame:
     """All measures of every buying customer, from one aggregation.
 
@@ -125,3 +129,7 @@ def high_value(transactions: DataFrame, quantile: float = 0.75) -> DataFrame:
     [[frequency], [monetary]] = exact_quantiles(totals, ["frequency", "monetary"], [quantile])
     cutoffs = {"frequency_cutoff": F.lit(frequency).cast("double"), "monetary_cutoff": F.lit(monetary).cast("double")}
     return totals.withColumns(cutoffs).where("frequency >= frequency_cutoff AND monetary >= monetary_cutoff")
+
+
+def _per_customer(table: DataFrame, *aggregates: str) -> DataFrame:
+    return table.groupBy("customer_id").agg(*map(F.expr, aggregates))

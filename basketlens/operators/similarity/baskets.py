@@ -10,13 +10,15 @@ from basketlens.sources.workspace import checkpoint
 
 # The approximate search pairs each customer's main products with each product's most devoted
 # buyers, and scores a shortlist of those pairs. The last two grow with the matches asked for.
-_MAIN_PRODUCTS = 12
-_LEADERS_PER_MATCH = 4
-_SHORTLIST_PER_MATCH = 3
+_MAIN_PRODUCTS = 8
+_LEADERS_PER_MATCH = 3
+_SHORTLIST_PER_MATCH = 2
 
 # ``monotonically_increasing_id`` leaves these top bits free for up to 16 million partitions.
 _SIZE_CLASS_SHIFT = 57
 
+_NOISE = 1e-15
+
 
 def net_quantities(transactions: DataFrame) -> DataFrame:
     """``(customer_id, product_id, quantity)`` wherever purchases and refunds do not cancel out."""
@@ -57,35 +59,38 @@ def describe_baskets(quantities: DataFrame) -> DataFrame:
 
 
 def unit_entries(quantities: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Each product of the given baskets with its ``weight`` in the unit vector and the basket's columns."""
-    weight = F.col("quantity") / F.col("length")
-    return join_spread(quantities, baskets, "customer_id").withColumn("weight", weight).drop("quantity", "length")
+    """Each product of the given baskets with its ``weight`` in the unit vector and the basket's other columns."""
+    joined = join_spread(quantities, baskets.drop("signature"), "customer_id")
+    return joined.withColumn("weight", F.col("quantity") / F.col("length")).drop("quantity", "length")
 
 
-def score_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The true cosine of each distinct pair ``(number, partner)`` with a positive dot product.
+def score_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(number, partner, term)`` for each product that a distinct pair shares among the entries.
 
     The smaller basket's products are looked up in the larger one, so a customer who bought half
     the catalogue costs no more than their partners do.
     """
-    def side(prefix: str) -> DataFrame:
-        return entries.select("number", "customer_id", "weight", "product_id").toDF(
-            prefix, f"{prefix}_id", f"{prefix}_weight", "product_id"
-        )
+    weights = entries.select("number", "product_id", "weight")
+    return (
+        pairs.selectExpr("number", "partner", "least(number, partner) AS small", "greatest(number, partner) AS large")
+        .where("small < large")
+        .join(weights.toDF("small", "product_id", "small_weight"), "small")
+        .join(weights.toDF("large", "product_id", "large_weight"), ["large", "product_id"])
+        .selectExpr("number", "partner", "small_weight * large_weight AS term")
+    )
+
 
-    term, asker_is_small = F.col("small_weight") * F.col("large_weight"), F.col("number") == F.col("small")
+def positive_scores(terms: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``(customer_id, similar_customer_id, similarity_score)`` for the pairs whose terms add up to more than 0."""
+    ids = baskets.select("number", "customer_id")
     return (
-        pairs.select("number", F.least("number", "partner").alias("small"), F.greatest("number", "partner").alias("large"))
-        .join(side("small"), "small")
-        .join(side("large"), ["large", "product_id"])
-        .groupBy(
-            F.when(asker_is_small, F.col("small_id")).otherwise(F.col("large_id")).alias("customer_id"),
-            F.when(asker_is_small, F.col("large_id")).otherwise(F.col("small_id")).alias("similar_customer_id"),
-        )
-        .agg(F.least(F.sum(term), F.lit(1.0)).alias("similarity_score"), F.sum(F.abs(term)).alias("gross"))
+        terms.groupBy("number", "partner")
+        .agg(F.expr("least(sum(term), 1) AS similarity_score"))
         # Where refunds cancel the other terms exactly, only rounding noise is left of the score.
-        .where(F.col("similarity_score") > 1e-13 * F.col("gross"))
-        .drop("gross")
+        .where(f"similarity_score > {_NOISE}")
+        .join(ids.toDF("partner", "similar_customer_id"), "partner")
+        .join(ids, "number")
+        .select("customer_id", "similar_customer_id", "similarity_score")
     )
 
 
@@ -96,7 +101,8 @@ def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES
     so only those are tried. A best seller contributes as few candidates as any other product.
     """
     quantities = checkpoint(net_quantities(transactions))
-    entries = checkpoint(unit_entries(quantities, describe_baskets(quantities).select("customer_id", "length", "number")))
+    baskets = describe_baskets(quantities).select("customer_id", "length", "number")
+    entries = checkpoint(unit_entries(quantities, baskets))
     signed = entries.withColumn("is_refund", F.col("weight") < 0)
 
     def heaviest(count: int, per: list[str], then_by: str) -> DataFrame:
@@ -118,4 +124,4 @@ def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES
         .withColumn("place", F.row_number().over(promise))
         .where(F.col("place") <= _SHORTLIST_PER_MATCH * matches)
     )
-    return rank_matches(score_pairs(shortlist, entries), matches)
+    return rank_matches(positive_scores(score_terms(shortlist, entries), baskets), matches)

@@ -46,12 +46,23 @@ def suggest_offers(matches: DataFrame, transactions: DataFrame, offers: int = 3)
         .groupBy("customer_id", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
+    # A customer's own purchases come along as one more source, which vetoes whatever it holds.
+    sources = checkpoint(
+        matches.selectExpr(
+            "customer_id",
+            "explode(if(match_rank = 1, array(similar_customer_id, customer_id), array(similar_customer_id))) AS buyer",
+        )
+    )
     order = Window.partitionBy("customer_id").orderBy(F.desc("supporters"), F.desc("units"), "product_id")
     return (
-        matches.join(bought.withColumnRenamed("customer_id", "similar_customer_id"), "similar_customer_id")
+        join_spread(sources, bought.withColumnRenamed("customer_id", "buyer"), "buyer")
         .groupBy("customer_id", "product_id")
-        .agg(F.count("*").cast("int").alias("supporters"), F.sum("units").alias("units"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .agg(
+            F.count("*").cast("int").alias("supporters"),
+            F.sum("units").alias("units"),
+            F.bool_or(F.col("buyer") == F.col("customer_id")).alias("is_owned"),
+        )
+        .where(~F.col("is_owned"))
         .select("customer_id", F.row_number().over(order).alias("offer_rank"), "product_id", "supporters", "units")
         .where(F.col("offer_rank") <= offers)
     )

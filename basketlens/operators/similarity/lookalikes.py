@@ -17,6 +17,7 @@ from basketlens.operators.spatial.nearest import (
     unit_vectors,
 )
 from basketlens.operators.spatial.ranges import count_within
+from basketlens.sources.workspace import checkpoint
 
 # Matches per customer, and the score from which a match counts as a good one.
 MATCHES = 3
@@ -51,16 +52,21 @@ def measure_reach(points: DataFrame, min_score: float = GOOD_SCORE) -> DataFrame
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score has to lie above 0 and at most at 1.")
-    units = unit_vectors(points.select("customer_id", "vector"))
+    units = checkpoint(unit_vectors(points.select("customer_id", "vector")))
     per_feature = units.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*"))
     sums = sorted(per_feature.collect())
     everyone = array_literal([total for _, total, _ in sums], "double")
     others = sums[0][-1] - 1 if sums else 0
 
-    directed = units.where(F.exists("vector", lambda x: x != 0))
+    with_self = dot("vector", "vector", len(sums))
+    directed = units.where(with_self > 0)
     radius = math.sqrt(2 - 2 * (min_score - 10.0**-SCORE_PLACES / 2))
-    return units.join(count_within(PointIndex.build(directed), directed, radius), "customer_id", "left").select(
-        "customer_id",
-        F.coalesce(F.col("neighbours") - 1, F.lit(0)).alias("similar_count"),
-        F.try_divide(dot("vector", everyone) - dot("vector", "vector"), F.lit(others)).alias("mean_similarity"),
+    return (
+        units.join(count_within(PointIndex.build(directed), directed, radius), "customer_id", "left")
+        .withColumn("everyone", everyone)
+        .select(
+            "customer_id",
+            F.coalesce(F.col("neighbours") - 1, F.lit(0)).alias("similar_count"),
+            F.try_divide(dot("vector", "everyone", len(sums)) - with_self, F.lit(others)).alias("mean_similarity"),
+        )
     )

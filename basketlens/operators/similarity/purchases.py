@@ -3,13 +3,14 @@
 Joining customers on product would make a row for every two buyers of every product. Instead:
 
 1. Customers with the same basket are searched for once, and only their lowest ids are candidates.
-2. Each product's most devoted buyers prove a *floor*: a score that a customer's last match reaches.
+2. The most devoted buyers of a popular product prove a *floor* for everyone who bought it: a score
+   that their last match is sure to reach.
 3. Ordinary products have short buyer lists. Those travel to blocks of customers, where a task adds
-   up the scores and keeps the pairs that could reach the floor.
+   up that part of the scores and keeps the few pairs that could be among the best.
 4. Popular products are never listed in full. A pair that shares only popular products is found at
-   the least popular of them, and only if the two customers have enough weight on that product and
-   the more popular ones to reach the floor (the prefix bound of Anastasiu and Karypis, "L2Knng", 2015).
-5. The few surviving pairs are scored in full and ranked.
+   the least popular of them, and only if both customers have enough weight on that product and the
+   more popular ones to reach the floor (the prefix bound of Anastasiu and Karypis, "L2Knng", 2015).
+5. The surviving pairs get the popular part of their scores added, and are ranked.
 """
 
 import math
@@ -17,113 +18,143 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import encode, group_members
 from basketlens.operators.common.joins import join_spread
-from basketlens.operators.similarity.baskets import describe_baskets, net_quantities, score_pairs, unit_entries
+from basketlens.operators.common.parallel import concurrently
+from basketlens.operators.similarity.baskets import (
+    describe_baskets,
+    net_quantities,
+    positive_scores,
+    score_terms,
+    unit_entries,
+)
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.sources.workspace import checkpoint
 
 # A product with more buyers than this is popular.
-POPULAR_BUYERS = 2_000
+POPULAR_BUYERS = 3_000
 
 # The multiplications that one block's task performs on average.
 BLOCK_WORK = 30_000_000
 
-# Bounds are computed in single precision and compared with this much leeway.
+# Bounds are compared with this much leeway, which covers single precision and the rounding of scores.
 _LEEWAY = 1e-6
 
 
 def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
     """Each customer's best matches by the cosine of net quantities per product, among positive scores."""
     quantities = checkpoint(net_quantities(transactions))
-    baskets = describe_baskets(quantities)
-    copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
-    candidates = baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1)
-    entries = _with_bounds(checkpoint(unit_entries(quantities, candidates.drop("signature"))), matches)
+    baskets, products = concurrently(
+        transactions.sparkSession,
+        lambda: describe_baskets(quantities),
+        lambda: checkpoint(quantities.groupBy("product_id").agg(F.count("*").alias("buyers"))),
+    )
+    is_popular = F.col("buyers") > POPULAR_BUYERS
+    any_popular, work = products.agg(F.bool_or(is_popular), F.sum(F.when(~is_popular, F.pow("buyers", 2)))).first()
 
-    popular = F.col("buyers") > POPULAR_BUYERS
-    pairs = _ordinary_pairs(entries.where(~popular), matches).union(_popular_pairs(entries.where(popular))).distinct()
-    found = rank_matches(score_pairs(pairs, entries), matches).drop("match_rank")
+    copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
+    candidates = checkpoint(baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1))
+    if any_popular:
+        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work or 0, matches)
+    else:
+        unbounded = candidates.withColumns({"floor": F.lit(0.0), "popular_length": F.lit(0.0)})
+        terms = _ordinary_terms(quantities, unbounded, work or 0, matches)
+    found = rank_matches(positive_scores(terms, candidates), matches).drop("match_rank")
 
     # Every customer takes over the matches of the first copy of their basket, and that copy itself.
     first_copies = candidates.where(F.col("copy") == 1).select("customer_id", "signature")
-    per_basket = first_copies.join(found, "customer_id").drop("customer_id").union(
-        first_copies.select("signature", "customer_id", F.lit(1.0))
-    )
+    per_basket = first_copies.join(found, "customer_id").drop("customer_id")
+    per_basket = per_basket.union(first_copies.select("signature", "customer_id", F.lit(1.0)))
     inherited = join_spread(baskets.select("customer_id", "signature"), per_basket, "signature")
     return rank_matches(inherited.drop("signature"), matches)
 
 
-def _with_bounds(entries: DataFrame, matches: int) -> DataFrame:
-    """Add the product's ``buyers``, the customer's ``floor`` and the length of their popular part."""
-    weight = F.col("weight")
-    devotion = F.row_number().over(Window.partitionBy("product_id").orderBy(weight.desc()))
+def _terms_around_popular(
+    quantities: DataFrame, popular: DataFrame, candidates: DataFrame, work: float, matches: int
+) -> DataFrame:
+    """The score terms of all pairs that could be among the best, given the popular products."""
+    entries = checkpoint(unit_entries(checkpoint(join_spread(quantities, popular, "product_id")), candidates))
+    bounds = checkpoint(_bounds(entries, matches))
+    ordinary = checkpoint(
+        _ordinary_terms(
+            join_spread(quantities, popular.select("product_id"), "product_id", "left_anti"),
+            candidates.join(bounds, "number", "left").fillna(0.0, ["floor", "popular_length"]),
+            work,
+            matches,
+        )
+    )
+    pairs = ordinary.drop("term").union(_popular_pairs(entries.join(bounds, "number"))).distinct()
+    return ordinary.union(score_terms(pairs, entries))
+
+
+def _bounds(popular_entries: DataFrame, matches: int) -> DataFrame:
+    """Per buyer of popular products: their ``floor``, and the length of the popular part of their vector."""
+    devotion = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("weight")))
     proven = (
-        entries.where(F.col("refunded") == 0)
+        popular_entries.where("refunded = 0")
         .withColumn("place", devotion)
         .where(F.col("place") == matches + 1)
-        .select("product_id", weight.alias("proven"))
+        .selectExpr("product_id", "weight AS proven")
     )
-    products = entries.groupBy("product_id").agg(F.count("*").alias("buyers")).join(proven, "product_id", "left")
-    entries = checkpoint(join_spread(entries, products.where(F.col("buyers") > 1), "product_id"))
-
-    # Enough others give this product at least the proven weight. The rest of their basket can only
+    # Enough others give the product at least the proven weight. The rest of their basket can only
     # lower the score where it meets the customer's refunds.
-    guaranteed = weight * F.col("proven") - F.col("refunded") * F.sqrt(1 - F.pow("proven", 2))
-    customers = entries.groupBy("number").agg(
-        (F.greatest(F.max(guaranteed), F.lit(0.0)) - _LEEWAY).alias("floor"),
-        F.sqrt(F.sum(F.when(F.col("buyers") > POPULAR_BUYERS, weight * weight).otherwise(0))).alias("popular_length"),
+    guaranteed = "weight * proven - refunded * sqrt(1 - proven * proven)"
+    return (
+        join_spread(popular_entries, proven, "product_id", "left")
+        .groupBy("number")
+        .agg(
+            F.expr(f"greatest(max({guaranteed}) - {_LEEWAY}, 0) AS floor"),
+            F.expr("sqrt(sum(weight * weight)) AS popular_length"),
+        )
     )
-    return checkpoint(join_spread(entries.drop("proven", "refunded"), customers, "number"))
 
 
-def _ordinary_pairs(entries: DataFrame, matches: int) -> DataFrame:
-    """The pairs ``(number, partner)`` that share an ordinary product and could reach the floor."""
-    asking = entries.where(F.col("copy") == 1)
-    work = asking.agg(F.sum("buyers")).first()[0] or 0
+def _ordinary_terms(quantities: DataFrame, candidates: DataFrame, work: float, matches: int) -> DataFrame:
+    """``(number, partner, term)``: the ordinary products' part of the score, for pairs that could matter."""
+    entries = checkpoint(unit_entries(quantities, candidates).drop("customer_id", "refunded"))
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(work / BLOCK_WORK), min(cores, 1 + 100 * work // BLOCK_WORK))
+    # Blocks come in whole waves of tasks, unless that would make them too small to be worth a task.
+    blocks = min(cores * math.ceil(work / BLOCK_WORK / cores), int(30 * work / BLOCK_WORK)) or 1
 
-    # A basket too large for one task is scattered over all blocks, and its sums are completed afterwards.
+    # A basket too large for one task is scattered over all blocks, each of which reports all its terms.
     scattered = F.col("size") > BLOCK_WORK // POPULAR_BUYERS
     block = F.pmod(F.hash("number", F.when(scattered, F.col("product_id"))), F.lit(blocks))
-    asking = asking.select(
-        block.alias("block"), "number", "product_id", "weight", "floor", "popular_length", scattered.alias("scattered")
-    )
-    buyer = F.struct("number", F.col("weight").cast("float"), F.col("popular_length").cast("float"))
+    entries = entries.withColumns({"scattered": scattered, "block": F.when(F.col("copy") == 1, block)})
+    asking = entries.where("block IS NOT NULL").drop("size", "copy")
     buyer_lists = (
-        entries.groupBy("product_id")
-        .agg(F.collect_list(buyer.cast("STRUCT<number BIGINT, weight FLOAT, popular_length FLOAT>")).alias("buyers"))
-        .select("product_id", "buyers.number", "buyers.weight", "buyers.popular_length")
-        .join(asking.select("product_id", "block").distinct(), "product_id")
+        # Lists cannot be combined before the shuffle, so the attempt is skipped.
+        entries.repartition("product_id")
+        .groupBy("product_id")
+        .agg(
+            F.expr("collect_list(struct(number, weight, float(popular_length) AS popular_length)) AS buyers"),
+            F.collect_set("block").alias("blocks"),
+        )
+        .select("product_id", "buyers.number", "buyers.weight", "buyers.popular_length", "blocks")
+        .withColumn("block", F.explode("blocks"))
+        .drop("blocks")
     )
 
-    def by_block(table: DataFrame):
+    def by_block(table: DataFrame) -> GroupedData:
+        # Renaming every column keeps two sides apart that derive from one table.
         return table.toDF(*table.columns).repartitionById(blocks, "block").groupBy("block")
 
-    return (
-        by_block(asking)
-        .cogroup(by_block(buyer_lists))
-        .applyInArrow(
-            lambda asking, buyer_lists: _accumulate(asking, buyer_lists, matches),
-            "number BIGINT, partner BIGINT, partial DOUBLE, needed DOUBLE",
-        )
-        .groupBy("number", "partner")
-        .agg((F.sum("partial") >= F.min("needed")).alias("can_reach"))
-        .where("can_reach")
-        .drop("can_reach")
-    )
+    def accumulate(asking: pa.Table, buyer_lists: pa.Table) -> pa.Table:
+        return _accumulate(asking, buyer_lists, matches)
+
+    both = by_block(asking).cogroup(by_block(buyer_lists))
+    return both.applyInArrow(accumulate, "number BIGINT, partner BIGINT, term DOUBLE")
 
 
 def _accumulate(asking: pa.Table, buyer_lists: pa.Table, matches: int) -> pa.Table:
-    """Per asking customer, the ``partial`` scores over ordinary products that reach what is ``needed``."""
+    """Multiply one block of baskets with the buyer lists of its products, keeping only the contenders."""
     list_sizes = pc.list_value_length(buyer_lists["number"]).to_numpy().astype(np.int64)
     partners, [partner_of] = encode(pc.list_flatten(buyer_lists["number"]))
-    their_weights, their_popular = (pc.list_flatten(buyer_lists[name]).to_numpy() for name in ("weight", "popular_length"))
+    their_weights = pc.list_flatten(buyer_lists["weight"]).to_numpy()
+    their_popular = pc.list_flatten(buyer_lists["popular_length"]).to_numpy()
 
     list_of = pc.index_in(asking["product_id"], buyer_lists["product_id"].combine_chunks()).to_numpy()
     sizes, ends = list_sizes[list_of], np.cumsum(list_sizes)[list_of]
@@ -132,25 +163,35 @@ def _accumulate(asking: pa.Table, buyer_lists: pa.Table, matches: int) -> pa.Tab
         asking[name].to_numpy() for name in ("weight", "floor", "popular_length", "scattered")
     )
 
-    totals, found = np.zeros(len(partners)), []
+    seen_at, found = np.empty(len(partners), dtype=np.intp), []
     for asker, rows in enumerate(group_members(number_of, len(numbers))):
-        first, counts = rows[0], sizes[rows]
-        at = np.repeat(ends[rows] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        own, counts = rows[0], sizes[rows]
+        steps = np.arange(counts.sum())
+        at = np.repeat(ends[rows] - np.cumsum(counts), counts) + steps
         met = partner_of[at].astype(np.intp)
-        np.add.at(totals, met, np.repeat(weights[rows], counts) * their_weights[at])
-        partial, unknown = totals[met], popular[first] * their_popular[at]
-        totals[met] = 0
+        # All terms of a partner are added up at one of the steps at which they were met.
+        seen_at[met] = steps
+        homes = seen_at[met]
+        kept = np.flatnonzero(homes == steps)
+        partial = np.bincount(homes, np.repeat(weights[rows], counts) * their_weights[at])[kept]
+        if not scattered[own]:
+            contenders = _contenders(partial, popular[own] * their_popular[at[kept]], floors[own], matches)
+            kept, partial = kept[contenders], partial[contenders]
+        found.append((np.full(len(kept), asker), met[kept], partial))
+
+    askers, met, partial = map(np.concatenate, zip(*found))
+    return pa.table({"number": numbers.take(askers), "partner": partners.take(met), "term": partial})
+
 
-        floor = -np.inf if scattered[first] else floors[first]
-        kept = np.flatnonzero(partial + unknown >= floor)
-        kept = kept[np.unique(met[kept], return_index=True)[1]]
-        if len(kept) > matches + 1 and not scattered[first]:
-            proven = np.sort(partial[kept] - unknown[kept])[-matches - 1]
-            kept = kept[partial[kept] + unknown[kept] >= proven - _LEEWAY]
-        found.append((np.full(len(kept), asker), met[kept], partial[kept], floors[first] - unknown[kept]))
+def _contenders(partial: np.ndarray, unknown: np.ndarray, floor: float, matches: int) -> np.ndarray:
+    """The partners, the customer among them, whose scores of ``partial`` plus or minus ``unknown`` matter.
 
-    askers, met, partial, needed = map(np.concatenate, zip(*found))
-    return pa.table({"number": numbers.take(askers), "partner": partners.take(met), "partial": partial, "needed": needed})
+    A negative part is reported whenever the popular part alone might reach the floor, so that such
+    a pair is not overrated.
+    """
+    if len(partial) > matches:
+        floor = max(floor, np.partition(partial - unknown, -matches - 1)[-matches - 1])
+    return np.flatnonzero(np.maximum(partial, 0) + unknown >= floor - _LEEWAY)
 
 
 def _popular_pairs(entries: DataFrame) -> DataFrame:
@@ -158,7 +199,9 @@ def _popular_pairs(entries: DataFrame) -> DataFrame:
     weight = F.col("weight")
     by_popularity = Window.partitionBy("number").orderBy(F.desc("buyers"), "product_id")
     squares_before = F.sum(weight * weight).over(by_popularity.rowsBetween(Window.unboundedPreceding, -1))
-    entries = entries.withColumn("before", F.sqrt(F.coalesce(squares_before, F.lit(0.0))))
+    entries = checkpoint(
+        entries.select("number", "copy", "floor", "product_id", "weight", F.sqrt(F.zeroifnull(squares_before)).alias("before"))
+    )
     prefix = F.hypot("before", weight)
 
     # The score is at most the product of the two prefixes, so a customer joins only the bands long enough.
@@ -172,9 +215,10 @@ def _popular_pairs(entries: DataFrame) -> DataFrame:
         weight.alias("their_weight"),
         F.col("before").alias("their_before"),
     )
-    best_possible = weight * F.col("their_weight") + F.col("before") * F.col("their_before")
-    return join_spread(asking, offering, ["product_id", "band"]).where(best_possible >= F.col("floor")).select(
-        "number", "partner"
+    return (
+        join_spread(asking, offering, ["product_id", "band"])
+        .where("weight * their_weight + before * their_before >= floor")
+        .select("number", "partner")
     )
 
 

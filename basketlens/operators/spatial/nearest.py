@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import encode, group_members, to_matrix
-from basketlens.functions.vectors import dot
+from basketlens.functions.matrices import encode, group_members, squared_norms, to_matrix, to_vectors
 from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
 from basketlens.sources.workspace import checkpoint
@@ -50,8 +49,14 @@ class MatchRule:
 
 def unit_vectors(points: DataFrame) -> DataFrame:
     """The points scaled to length 1; a zero vector stays zero."""
-    length = F.coalesce(F.nullif(F.sqrt(dot("vector", "vector")), F.lit(0.0)), F.lit(1.0))
-    return points.withColumn("vector", F.zip_with("vector", F.array_repeat(length, F.size("vector")), lambda x, y: x / y))
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def normalized(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        lengths = np.sqrt(squared_norms(matrix))
+        return to_vectors(matrix / np.where(lengths > 0, lengths, 1)[:, None])
+
+    return points.withColumn("vector", normalized("vector"))
 
 
 def rank_matches(scored: DataFrame, count: int) -> DataFrame:

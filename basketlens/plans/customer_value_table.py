@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_start
-from basketlens.operators.features.value import latest, measures_from_summaries, merge_summaries, summarize_purchases
+from basketlens.operators.features.value import merge_summaries, stored_measures, summarize_purchases
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
 
 _SUMMARIES = "purchase_summaries"
@@ -39,5 +39,4 @@ class CustomerValueTable:
 
     def measures(self) -> DataFrame:
         """``value_measures`` over all loads so far."""
-        summaries = self._store.current().table(_SUMMARIES)
-        return measures_from_summaries(summaries, latest(summaries, "last_purchase"))
+        return stored_measures(self._store.current().table(_SUMMARIES))

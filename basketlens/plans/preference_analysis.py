@@ -11,8 +11,8 @@ from basketlens.functions.vectors import array_literal
 from basketlens.operators.clustering.kmeans import fit_kmeans
 from basketlens.operators.clustering.scores import davies_bouldin
 from basketlens.operators.common.parallel import concurrently
-from basketlens.operators.common.small import collect_bounded, small_table
-from basketlens.operators.features.preferences import MAX_CATEGORIES, preference_features
+from basketlens.operators.common.small import small_table
+from basketlens.operators.features.preferences import distinct_labels, preference_features
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import latest
 from basketlens.operators.quality.validation import STANDARD_RULES, TextRules
@@ -91,9 +91,10 @@ def run_preference_analysis(
 
 def cluster_customers(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Standardized points with their K-means ``segment``, stored for repeated use."""
-    if points.count() <= clusters:
+    fit = fit_kmeans(checkpoint(points), clusters)
+    if fit.size <= clusters:
         raise ValueError(f"Splitting customers into {clusters} clusters takes more than {clusters} customers.")
-    return checkpoint(fit_kmeans(points, clusters).label(points))
+    return fit.members
 
 
 def demographic_points(shop: Shop) -> DataFrame:
@@ -108,6 +109,6 @@ def demographic_points(shop: Shop) -> DataFrame:
         .withColumn("tenure_days", elapsed_days(F.col("signup_date"), latest(shop.transactions)))
         .select("customer_id", "region", "tenure_days", "vector")
     )
-    regions = [name for (name,) in collect_bounded(members.select("region").dropna().distinct(), MAX_CATEGORIES, "regions")]
-    indicators = F.transform(array_literal(regions, "string"), lambda name: name.eqNullSafe(F.col("region")).cast("double"))
+    regions = array_literal(distinct_labels(members, "region"), "string")
+    indicators = F.transform(regions, lambda name: name.eqNullSafe(F.col("region")).cast("double"))
     return members.withColumn("vector", F.concat("vector", F.array(F.col("tenure_days").cast("double")), indicators))

@@ -18,7 +18,8 @@ from basketlens.operators.features.value import (
     VALUE_FEATURES,
     complete_features,
     incomplete_features,
-    value_measures,
+    stored_measures,
+    summarize_purchases,
     with_vector,
 )
 from basketlens.operators.quality.outliers import remove_outliers
@@ -93,9 +94,18 @@ def run_value_analysis(
     return ValueResults(**dict(zip(tables, written)))
 
 
+def run_relabelling(
+    spark: SparkSession, data_dir: str, output_dir: str, model_path: str, rules: TextRules = STANDARD_RULES
+) -> DataFrame:
+    """Label the customers of a newer folder with a saved model, and write and return their ``segments``."""
+    segments = label_with_saved_model(load_shop(spark, data_dir, DEMANDS, rules).transactions, model_path)
+    return write_csv(segments, output_dir, "segments", CSV_HEADERS)
+
+
 def ordinary_measures(transactions: DataFrame) -> DataFrame:
     """``value_measures`` over the transactions within the outlier fences, stored for repeated use."""
-    return checkpoint(value_measures(remove_outliers(transactions)).select("customer_id", *VALUE_FEATURES))
+    summaries = checkpoint(summarize_purchases(remove_outliers(transactions)))
+    return checkpoint(stored_measures(summaries).select("customer_id", *VALUE_FEATURES))
 
 
 def value_space(features: DataFrame) -> tuple[ReducedSpace, DataFrame]:

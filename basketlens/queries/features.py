@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import elapsed_days, wall_clock
 from basketlens.operators.features import value
 from basketlens.operators.features.history import monthly_rfm, with_calendar_parts
-from basketlens.operators.features.preferences import PreferenceMatrix, category_units, name_at, preference_features
+from basketlens.operators.features.preferences import name_at, preference_features, preference_matrix
 from basketlens.operators.features.scaling import fit_robust, standardize
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.plans.value_analysis import ordinary_measures, value_space
@@ -65,7 +65,7 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_preferences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Units per customer and category, gaps filled with 0: written wide, and returned cell by cell."""
-    matrix = PreferenceMatrix.of(category_units(tables.transactions(spark, data_dir), tables.products(spark, data_dir)))
+    matrix = preference_matrix(tables.transactions(spark, data_dir), tables.products(spark, data_dir))
     write_table(matrix.wide(), output_dir or new_folder(spark, "preferences"), "category_preferences")
     return matrix.cells()
 

@@ -84,10 +84,13 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export transactions with their customers and products as CSV, and return the rows read back."""
+    """Export transactions with their customers and products as CSV, and return the rows read back.
+
+    Every value survives, except that empty text is exported as an empty field, like null.
+    """
     transactions = on_all_cores(tables.transactions(spark, data_dir))
     sales = wide_sales(transactions, tables.customers(spark, data_dir), tables.products(spark, data_dir))
-    return write_csv(sales, output_dir or new_folder(spark, "export"), "sales")
+    return write_csv(sales.replace("", None), output_dir or new_folder(spark, "export"), "sales")
 
 
 def _staged_dates(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Field]]:

@@ -53,14 +53,14 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three K-means clusters on purchase behaviour together with region and tenure."""
     points = standardize(demographic_points(tables.shop(spark, data_dir)))
-    members = fit_kmeans(points, CLUSTERS).label(points)
+    members = fit_kmeans(points, CLUSTERS).members
     return members.select("customer_id", "region", "tenure_days", F.col("segment").alias("cluster_no"))
 
 
 def kmeans_restarts(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
     """Value segments from the best of ten K-means runs, with that run's sum of squared distances."""
     points = checkpoint(reduced_points(spark, data_dir))
-    members = fit_kmeans(points, clusters).label(points)
+    members = fit_kmeans(points, clusters).members
     [described] = scores.describe_clusters(members.withColumn("labels", F.array("segment")))
     return members.select("customer_id", F.col("segment").alias("cluster_no"), F.lit(described.within_ss).alias("within_ss"))
 

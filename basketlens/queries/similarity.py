@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.features.history import split_recent
-from basketlens.operators.features.preferences import category_units, favourite_categories, preference_features
+from basketlens.operators.features.preferences import favourite_categories, preference_features
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import high_value
 from basketlens.operators.sales.star import customer_profiles
@@ -91,4 +91,4 @@ def lookalike_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     products = tables.products(spark, data_dir)
     earlier, later = split_recent(tables.transactions(spark, data_dir), HOLDOUT_DAYS)
     matches = find_lookalikes(standardize(preference_features(earlier, products).points))
-    return match_accuracy(matches, favourite_categories(category_units(later, products)))
+    return match_accuracy(matches, favourite_categories(later, products))

@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.sources.layouts import Layout
-from basketlens.sources.sinks import CSV_DIALECT
-
-# With a null marker that no export contains, Spark reads an empty field as null and "" as empty text.
-_UNUSED_NULL_MARKER = "\0"
+from basketlens.sources.sinks import CSV_DIALECT, KEEP_EMPTY_TEXT
 
 
 class InvalidInput(ValueError):
@@ -25,8 +22,8 @@ def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, requir
     Extra columns are ignored. An absent column is null, or an error if it is among the ``required``.
     """
     path = f"{data_dir}/{layout.file_name}"
-    options = {"nullValue": _UNUSED_NULL_MARKER, "enforceSchema": False, "multiLine": _needs_whole_files(spark, path)}
-    records = spark.read.options(**CSV_DIALECT, **options).csv(path)
+    reader = spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT)
+    records = reader.csv(path, enforceSchema=False, multiLine=_needs_whole_files(spark, path))
     absent = [field for field in layout.fields if field.header not in records.columns]
     if lacking := [field.header for field in absent if field.name in required]:
         raise InvalidInput(f"{path} lacks the columns {', '.join(lacking)}.")

@@ -18,6 +18,10 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+
+# With a null marker that no file contains, Spark reads an empty field as null and "" as empty text.
+KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
+
 _RESULT_FORMAT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # A CSV file whose fields may hold line breaks is read by a single task, so files stay small.
@@ -35,15 +39,14 @@ def write_table(table: DataFrame, output_dir: str, name: str) -> DataFrame:
 def write_csv(table: DataFrame, output_dir: str, name: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Write a headed CSV table and return it as read back, under its own column names.
 
-    ``headers`` gives columns another name in the files. Every value survives the round trip,
-    except that empty text comes back as null.
+    ``headers`` gives columns another name in the files. Every value survives the round trip.
     """
     path = _table_path(output_dir, name)
     headed = table.toDF(*[(headers or {}).get(column, column) for column in table.columns])
     headed.write.mode("overwrite").options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_RESULT_FORMAT).csv(path)
     log.info("Wrote %s", path)
-    reader = table.sparkSession.read.schema(headed.schema).options(multiLine=True, mode="FAILFAST", **_RESULT_FORMAT)
-    return reader.csv(path).toDF(*table.columns)
+    reader = table.sparkSession.read.options(multiLine=True, mode="FAILFAST", **_RESULT_FORMAT, **KEEP_EMPTY_TEXT)
+    return reader.schema(headed.schema).csv(path).toDF(*table.columns)
 
 
 def _table_path(output_dir: str, name: str) -> str:

@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.operators.clustering.kmeans import KMeansModel, adapt, fit_each
-from basketlens.operators.common.parallel import concurrently
+from basketlens.operators.clustering.kmeans import KMeansFit, KMeansModel, adapt, fit_each
 from basketlens.operators.common.small import small_table
-from basketlens.operators.features.preferences import RFM_FEATURES, PreferenceFeatures, category_units
+from basketlens.operators.features.preferences import RFM_FEATURES, PreferenceFeatures, add_up_lines, purchase_lines
 from basketlens.operators.features.scaling import Scaling, fit_standard
-from basketlens.operators.features.value import (
-    as_rfm,
-    latest,
-    measures_from_summaries,
-    merge_summaries,
-    summarize_purchases,
-)
 from basketlens.plans.preference_analysis import CLUSTERS
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
 from basketlens.sources.workspace import checkpoint
@@ -63,10 +55,11 @@ class SegmentRefresh:
 
     def _refreshed(self, previous: Snapshot | None, transactions: DataFrame) -> dict[str, DataFrame]:
         spark = transactions.sparkSession
-        summaries, units = self._totals(previous, transactions)
-        features = PreferenceFeatures.of(as_rfm(measures_from_summaries(summaries, latest(summaries, "last_purchase"))), units)
+        lines = purchase_lines(transactions, self._products)
+        totals = checkpoint(add_up_lines(lines if previous is None else previous.table("totals").unionByName(lines)))
+        features = PreferenceFeatures.of(totals, catalogue=totals)
         scaling = fit_standard(features.points)
-        points = scaling.apply(features.points)
+        points = checkpoint(scaling.apply(features.points))
 
         model = _stored_model(previous, features.names, scaling)
         model = self._first_model(points) if model is None else adapt(points, model, STEPS_PER_BATCH)
@@ -77,23 +70,14 @@ class SegmentRefresh:
 
         centres = [] if model is None else _centre_rows(model, features.names, scaling)
         return {
-            "purchase_summaries": summaries,
-            "category_units": units,
+            "totals": totals,
             "centres": small_table(spark, centres, "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"),
             "segments": segments.join(before, "customer_id", "left"),
         }
 
-    def _totals(self, previous: Snapshot | None, transactions: DataFrame) -> list[DataFrame]:
-        summaries, units = summarize_purchases(transactions), category_units(transactions, self._products)
-        if previous is not None:
-            summaries = merge_summaries(previous.table("purchase_summaries"), summaries)
-            units = previous.table("category_units").unionByName(units)
-            units = units.groupBy("customer_id", "category").agg(F.sum("units").alias("units"))
-        return concurrently(transactions.sparkSession, lambda: checkpoint(summaries), lambda: checkpoint(units))
-
     def _first_model(self, points: DataFrame) -> KMeansModel | None:
         model = fit_each(points, [self._clusters]).get(self._clusters)
-        return None if model is None else model.numbered_by(points)
+        return None if model is None else KMeansFit.of(model, points).model
 
 
 def _centre_rows(model: KMeansModel, features: Sequence[str], scaling: Scaling) -> list[tuple]:
