@@ -71,9 +71,11 @@ def dbscan(points: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_
     boxes = core_scouts.groupBy("box").agg(F.min("customer_id"))
     segments = _number_components(boxes, _box_links(index.narrowed(core), core_scouts, radius)).toDF("box", "segment")
     while True:
-        labelled = checkpoint(join_spread(core, segments, "box").drop("box").unionByName(others, allowMissingColumns=True))
+        in_segments = join_spread(core, segments, "box").drop("box")
+        labelled = checkpoint(in_segments.unionByName(others, allowMissingColumns=True))
         labelled_core = index.narrowed(labelled.where(F.isnotnull("segment")))
-        result = checkpoint(labelled.join(lowest_within(labelled_core, labelled, "segment", radius), "customer_id", "left"))
+        lower = lowest_within(labelled_core, labelled, "segment", radius)
+        result = checkpoint(labelled.join(lower, "customer_id", "left"))
         missed = result.select(F.col("segment").alias("source"), F.col("lowest").alias("target")).dropna()
         if missed.count() == 0:
             break
@@ -134,5 +136,6 @@ def _number_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .join(connected_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    numbered = with_row_number(members.groupBy("component").agg(F.min("precedence").alias("least")), "number", ["least"])
+    components = members.groupBy("component").agg(F.min("precedence").alias("least"))
+    numbered = with_row_number(components, "number", ["least"])
     return join_spread(members, numbered, "component").select("node", F.col("number") - 1)

@@ -56,9 +56,10 @@ class KMeansFit:
     def of(cls, model: KMeansModel, points: DataFrame) -> "KMeansFit":
         """Label and store the points, numbering the model's clusters from 0 by their lowest customer id."""
         members = checkpoint(KMeansModel.of(model.centres).label(points))
-        clusters = members.groupBy("segment").agg(F.min("customer_id").alias("first"), F.count("*").alias("size")).collect()
+        clusters = members.groupBy("segment").agg(F.min("customer_id").alias("first"), F.count("*").alias("size"))
+        clusters = sorted(clusters.collect(), key=lambda cluster: cluster.first)
         segments = np.full(len(model.centres), len(clusters), dtype=np.int32)
-        segments[[cluster.segment for cluster in sorted(clusters, key=lambda cluster: cluster.first)]] = range(len(clusters))
+        segments[[cluster.segment for cluster in clusters]] = range(len(clusters))
         members = members.withColumn("segment", F.get(array_literal(segments.tolist(), "int"), "segment"))
         return cls(KMeansModel(model.centres, segments), members, sum(cluster.size for cluster in clusters))
 
@@ -85,7 +86,11 @@ def fit_kmeans(
 
 
 def fit_each(
-    points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    points: DataFrame,
+    ks: Sequence[int],
+    restarts: int = RESTARTS,
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, KMeansModel]:
     """The cheapest of several runs for every k that does not exceed the number of distinct points."""
     if not ks:

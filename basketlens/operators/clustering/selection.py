@@ -52,7 +52,9 @@ def sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
         labelled = checkpoint(points.select("vector", segments_under(list(models.values())).alias("labels")))
         described = describe_clusters(labelled, len(models))
         silhouettes, overlaps = concurrently(
-            spark, lambda: _scores(exact_silhouettes(labelled, len(models))), lambda: measure_overlap(labelled, described)
+            spark,
+            lambda: _scores(exact_silhouettes(labelled, len(models))),
+            lambda: measure_overlap(labelled, described),
         )
         best = list(models)[silhouettes.index(max(silhouettes))]
         rows = [

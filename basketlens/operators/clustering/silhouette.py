@@ -88,7 +88,8 @@ class _Catalogue:
     def slots(self, labels: np.ndarray) -> np.ndarray:
         """The slots for a matrix of labels with one column per labeling."""
         ranges = map(self.slots_of, range(labels.shape[1]))
-        return np.column_stack([own[np.searchsorted(self.labels[own], column)] for own, column in zip(ranges, labels.T)])
+        found = [own[np.searchsorted(self.labels[own], column)] for own, column in zip(ranges, labels.T)]
+        return np.column_stack(found)
 
     def distance_sums(self, tile: pa.Table) -> pa.Table:
         """For each site of a tile, its weighted distances to the other block, summed per slot."""
@@ -155,7 +156,8 @@ def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]
         labels, weights = catalogue.labels[slots].tolist(), catalogue.weights[slots]
         if not can_be_scored(len(slots), weights.sum()):
             return Silhouette(None, dict.fromkeys(labels))
-        return Silhouette(float(totals[slots].sum() / weights.sum()), dict(zip(labels, (totals[slots] / weights).tolist())))
+        by_label = dict(zip(labels, (totals[slots] / weights).tolist()))
+        return Silhouette(float(totals[slots].sum() / weights.sum()), by_label)
 
     return [silhouette(catalogue.slots_of(labeling)) for labeling in range(labelings)]
 
@@ -174,7 +176,8 @@ def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> n
         .repartitionById(blocks * (blocks + 1) // 2, "tile")
         .groupBy("tile")
         .applyInArrow(
-            lambda tile: catalogue.distance_sums(tile), "site BIGINT, slots ARRAY<BIGINT>, weight DOUBLE, sums ARRAY<DOUBLE>"
+            lambda tile: catalogue.distance_sums(tile),
+            "site BIGINT, slots ARRAY<BIGINT>, weight DOUBLE, sums ARRAY<DOUBLE>",
         )
         .withColumn("share", F.pmod(F.hash("site"), F.lit(shares)))
         .repartitionById(shares, "share")

@@ -14,7 +14,7 @@ from basketlens.functions.matrices import encode
 from basketlens.operators.common.joins import join_spread
 from basketlens.sources.workspace import checkpoint
 
-TASK_EDGES = 1_000_000
+TASK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -67,7 +67,7 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = join_spread(edges, merged.toDF(end, f"new_{end}"), end)
     return (
         edges.where(F.col("new_source") != F.col("new_target"))
-        .select(F.least("new_source", "new_target").alias("source"), F.greatest("new_source", "new_target").alias("target"))
+        .selectExpr("least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")
         .distinct()
     )
 

@@ -16,12 +16,15 @@ _BUCKETS_PER_PARTITION = 4
 TASK_ROWS = 100_000
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left and anti joins, with the hot keys of ``rows`` salted.
 
     A lookup below the session's broadcast threshold needs no shuffle, and so no salt. Otherwise
     one counting pass finds the buckets of keys that exceed a partition's fair share. Their rows
     are dealt out over as many tasks as they need, and their lookup rows are copied to each.
+    Where ``rows`` are costly to compute twice, their ``origin`` is counted instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -30,7 +33,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
     partitions = settings.numShufflePartitions()
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
-    tasks_needed = _tasks_per_bucket(rows, bucket, partitions)
+    tasks_needed = _tasks_per_bucket(rows if origin is None else origin, bucket, partitions)
     if max(tasks_needed) == 1:
         return rows.join(lookup, keys, how)
 

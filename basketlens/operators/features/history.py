@@ -49,7 +49,8 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
             sum_or_zero("total_value").alias("monetary"),
         )
     )
-    months = [month.isoformat() for (month,) in collect_bounded(monthly.select("month").distinct(), _ALL_MONTHS, "months")]
+    active = collect_bounded(monthly.select("month").distinct(), _ALL_MONTHS, "months")
+    months = [month.isoformat() for (month,) in active]
     calendar, labels = array_literal(months, "date"), array_literal([month[:7] for month in months], "string")
 
     so_far = Window.partitionBy("customer_id").orderBy("month")

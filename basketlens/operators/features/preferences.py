@@ -143,7 +143,7 @@ def distinct_labels(table: DataFrame, column: str) -> list[str]:
 def _pivot(
     lines: DataFrame, catalogue: DataFrame, per_customer: Sequence[str] = (), overall: Sequence[str] = ()
 ) -> tuple[PreferenceMatrix, list]:
-    """The matrix with further aggregates ``per_customer``, and some ``overall`` aggregates of those, guests included."""
+    """The matrix with further aggregates ``per_customer``, and ``overall`` aggregates of those, guests included."""
     listed = distinct_labels(catalogue, "category")
     sums = ", ".join(f"sum(if(position = {place + 1}, units, NULL))" for place in range(len(listed)))
     unit_array = f"ARRAY<{lines.schema['units'].dataType.simpleString()}>"
@@ -153,7 +153,7 @@ def _pivot(
         .agg(F.expr(f"CAST(array({sums}) AS {unit_array}) AS units"), *map(F.expr, per_customer))
     )
 
-    buyers = ", ".join(f"count_if(customer_id IS NOT NULL AND units[{place}] IS NOT NULL)" for place in range(len(listed)))
+    buyers = ", ".join(f"count(customer_id, units[{place}])" for place in range(len(listed)))
     buyer_counts, *figures = stored.agg(F.expr(f"array({buyers})"), *map(F.expr, overall)).first()
     sold = [place for place, count in enumerate(buyer_counts) if count]
     filled = ", ".join(f"coalesce(units[{place}], 0)" for place in sold)

@@ -21,9 +21,9 @@ EXTENDED_RFM = ("recency", "frequency", "total_value", "avg_value", "std_value",
 VALUE_FEATURES = (*EXTENDED_RFM, "clv")
 
 
-def latest(table: DataFrame, column: str = "transaction_date") -> Column:
-    """The table's latest date as a subquery: the default anchor from which recency is measured."""
-    return table.agg(F.max(column)).scalar()
+def latest(transactions: DataFrame) -> Column:
+    """The latest transaction date as a subquery: the default anchor from which recency is measured."""
+    return transactions.agg(F.max("transaction_date")).scalar()
 
 
 def summarize_purchases(transactions: DataFrame) -> DataFrame:
@@ -94,7 +94,8 @@ def value_measures(transactions: DataFrame, anchor: Column | None = None) -> Dat
     Recency runs to ``anchor``, by default the latest transaction. An earlier anchor filters
     nothing, so recency can be negative.
     """
-    return measures_from_summaries(summarize_purchases(transactions), latest(transactions) if anchor is None else anchor)
+    anchor = latest(transactions) if anchor is None else anchor
+    return measures_from_summaries(summarize_purchases(transactions), anchor)
 
 
 def rfm(transactions: DataFrame, anchor: Column | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def rfm(transactions: DataFrame, anchor: Column | None = None) -> DataFrame:
 
 def as_rfm(measures: DataFrame) -> DataFrame:
     """The last purchase and the three classic measures out of all value measures."""
-    return measures.select("customer_id", "last_purchase", "recency", "frequency", F.col("total_value").alias("monetary"))
+    return measures.selectExpr("customer_id", "last_purchase", "recency", "frequency", "total_value AS monetary")
 
 
 def complete_features(measures: DataFrame) -> DataFrame:

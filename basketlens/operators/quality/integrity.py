@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import month_label, month_start
+from basketlens.functions.dates import month_label
 from basketlens.functions.numeric import sum_or_zero
 from basketlens.operators.common.joins import join_spread
-from basketlens.operators.sales.star import customer_records, product_listings
+from basketlens.operators.sales.star import customer_records, monthly_lines, product_listings
 
 
 def key_report(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,9 +47,8 @@ def key_report(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_revenue(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per month: revenue unjoined, joined to products and joined to both, and the rows lost or multiplied."""
-    lines = transactions.select("customer_id", "product_id", "total_value", month_start("transaction_date").alias("month"))
-    lines = join_spread(lines, product_listings(products), "product_id", "left")
-    lines = join_spread(lines, customer_records(customers), "customer_id", "left")
+    lines = join_spread(monthly_lines(transactions), product_listings(products), "product_id", "left")
+    lines = join_spread(lines, customer_records(customers), "customer_id", "left", origin=transactions)
     value, copies = F.col("total_value"), F.col("listings") * F.col("records")
     return (
         lines.groupBy("month")

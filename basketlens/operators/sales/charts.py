@@ -76,5 +76,6 @@ def histogram(table: DataFrame, column: str = "total_value", bins: int = HISTOGR
         .union(every_bin.withColumn("rows", F.lit(0)))
         .groupBy("bin_no")
         .agg(F.sum("rows").alias("order_count"))
-        .select(number.cast("int"), edge(number).alias("lower_edge"), edge(number + 1).alias("upper_edge"), "order_count")
+        .withColumns({"lower_edge": edge(number), "upper_edge": edge(number + 1)})
+        .select(number.cast("int"), "lower_edge", "upper_edge", "order_count")
     )

@@ -11,6 +11,8 @@ from basketlens.operators.sales.star import weighted_sales
 # The figures that a report always has, even without any sale.
 _TOTALS = ("total_sales", "total_customers", "avg_order_value", "total_products")
 
+_GROUPINGS = [["customer_id"], ["product_id"], ["category", "month"]]
+
 # 2^14 registers give distinct counts a standard error below 1%.
 _SKETCH_BITS = 14
 
@@ -24,7 +26,7 @@ def sales_metrics(transactions: DataFrame, customers: DataFrame, products: DataF
     value, copies = F.col("total_value"), F.col("copies")
     groups = (
         weighted_sales(transactions, customers, products)
-        .groupingSets([["customer_id"], ["product_id"], ["category", "month"]], "customer_id", "product_id", "category", "month")
+        .groupingSets(_GROUPINGS, *[column for grouping in _GROUPINGS for column in grouping])
         .agg(
             sum_or_zero(value * copies).alias("revenue"),
             sum_or_zero(F.when(value.isNotNull(), copies)).alias("orders"),

@@ -49,15 +49,21 @@ def with_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def wide_sales(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each transaction with each account row of its customer and each catalogue row of its product."""
-    joined = join_spread(with_products(transactions, products), customers, "customer_id")
+    joined = join_spread(with_products(transactions, products), customers, "customer_id", origin=transactions)
     return joined.select(
         *transactions.columns, "customer_name", "region", "signup_date", "product_name", "category", "product_price"
     )
 
 
+def monthly_lines(transactions: DataFrame) -> DataFrame:
+    """The transactions cut down to both ids, their value and the first day of their ``month``."""
+    month = month_start("transaction_date").alias("month")
+    return transactions.select("customer_id", "product_id", "total_value", month)
+
+
 def weighted_sales(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """``wide_sales`` cut down to ids, ``category``, ``month`` and value, each row standing for ``copies``."""
-    lines = transactions.select("customer_id", "product_id", "total_value", month_start("transaction_date").alias("month"))
+    lines = monthly_lines(transactions)
     lines = join_spread(lines.where(F.isnotnull("customer_id")), product_listings(products, "category"), "product_id")
-    lines = join_spread(lines, customer_records(customers), "customer_id")
+    lines = join_spread(lines, customer_records(customers), "customer_id", origin=transactions)
     return lines.withColumn("copies", F.col("listings") * F.col("records")).drop("listings", "records")

@@ -110,8 +110,8 @@ def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES
         return signed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 
     shared = ["product_id", "is_refund"]
-    leaders = heaviest(_LEADERS_PER_MATCH * matches, shared, "customer_id").select(
-        *shared, F.col("number").alias("partner"), F.col("customer_id").alias("partner_id"), F.col("weight").alias("theirs")
+    leaders = heaviest(_LEADERS_PER_MATCH * matches, shared, "customer_id").selectExpr(
+        *shared, "number AS partner", "customer_id AS partner_id", "weight AS theirs"
     )
     promise = Window.partitionBy("number").orderBy(F.round("partial", 9).desc(), "partner_id")
     shortlist = (

@@ -200,7 +200,9 @@ def _popular_pairs(entries: DataFrame) -> DataFrame:
     by_popularity = Window.partitionBy("number").orderBy(F.desc("buyers"), "product_id")
     squares_before = F.sum(weight * weight).over(by_popularity.rowsBetween(Window.unboundedPreceding, -1))
     entries = checkpoint(
-        entries.select("number", "copy", "floor", "product_id", "weight", F.sqrt(F.zeroifnull(squares_before)).alias("before"))
+        entries.withColumn("before", F.sqrt(F.zeroifnull(squares_before))).select(
+            "number", "copy", "floor", "product_id", "weight", "before"
+        )
     )
     prefix = F.hypot("before", weight)
 

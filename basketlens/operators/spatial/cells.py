@@ -19,7 +19,7 @@ from basketlens.functions.matrices import (
     squared_norms,
 )
 
-LEAF_ROWS = 192
+LEAF_ROWS = 256
 
 # Bounds are widened by this share of the vectors' lengths, which covers all rounding in them.
 _SLACK = 3e-7

@@ -75,8 +75,8 @@ def exact_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> D
     """For each asked point, its best matches among the candidates other than itself."""
     index, probes = _index(candidates, rule), _probes(asked, rule)
 
-    def search(probes: DataFrame, plan) -> DataFrame:
-        return index.visit(index.route(probes, plan), _TileSearch(rule), _match_schema(asked, rule))
+    def search(routed: DataFrame) -> DataFrame:
+        return index.visit(routed, _TileSearch(rule), _match_schema(asked, rule))
 
     def own_cell(batch: pa.RecordBatch, near: np.ndarray, *_):
         return batch, _nearest_cell(near)
@@ -86,7 +86,7 @@ def exact_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> D
         return batch, elsewhere & (near <= _distance_at(batch["floor"].to_numpy())[:, None])
 
     at_home = index.route(probes, own_cell)
-    first = rank_matches(index.visit(at_home, _TileSearch(rule), _match_schema(asked, rule)), rule.count)
+    first = rank_matches(search(at_home), rule.count)
     if index.cells is None:
         return first
 
@@ -97,7 +97,8 @@ def exact_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> D
         F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor").alias("floor"),
         F.get("cells", 0).alias("own_cell"),
     )
-    return rank_matches(first.drop("match_rank").unionByName(search(raised, other_cells)), rule.count)
+    second = search(index.route(raised, other_cells))
+    return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
 def approximate_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
@@ -114,7 +115,8 @@ def approximate_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule
         return batch, full | (near <= limit[:, None])
 
     routed = index.route(_probes(asked, rule), nearby_cells)
-    return rank_matches(index.visit(routed, _TileSearch(rule, _APPROXIMATE_REACH), _match_schema(asked, rule)), rule.count)
+    found = index.visit(routed, _TileSearch(rule, _APPROXIMATE_REACH), _match_schema(asked, rule))
+    return rank_matches(found, rule.count)
 
 
 def matches_for_few(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
@@ -168,11 +170,16 @@ class _TileSearch:
         best = np.repeat(np.rint(floors * unit)[:, None] * _ID_SPAN, keep, axis=1)
 
         def offer(chosen: np.ndarray, leaf: np.ndarray) -> None:
-            scores = asked[chosen] @ (found[leaf] * unit).T
-            better = (np.rint(scores.max(axis=1)) + 1) * _ID_SPAN - 1 - leaf[0] > best[chosen, 0]
-            offered = np.hstack([best[chosen[better]], np.rint(scores[better]) * _ID_SPAN + (_ID_SPAN - 1 - leaf)])
-            offered.partition(len(leaf), axis=1)
-            best[chosen[better]] = np.sort(offered[:, len(leaf) :], axis=1)
+            offered = np.rint(asked[chosen] @ found[leaf].T * unit) * _ID_SPAN + (_ID_SPAN - 1 - leaf)
+            pooled = np.partition(np.hstack([best[chosen], offered]), len(leaf), axis=1)
+            best[chosen] = np.sort(pooled[:, len(leaf) :], axis=1)
+
+        def last_score(rows: slice | np.ndarray) -> np.ndarray:
+            return np.floor(best[rows, 0] / _ID_SPAN) / unit
+
+        # Most leaves in reach hold nothing better, which single precision finds out twice as fast.
+        rough_asked, rough_found = asked.astype(np.float32), found.astype(np.float32)
+        rough_error = (asked.shape[1] + 2) * np.finfo(np.float32).eps
 
         leaves, members = split_into_leaves(found)
         for rows, near, _ in leaves.bounds(asked):
@@ -180,10 +187,11 @@ class _TileSearch:
             for leaf, is_own in zip(members, own.T):
                 for chosen in chosen_rows(rows, is_own, len(leaf)):
                     offer(chosen, leaf)
-            reach = self.reach * _distance_at(best[rows, 0] // _ID_SPAN / unit)
+            reach = self.reach * _distance_at(last_score(rows))
             for leaf, in_reach in zip(members, ((near <= reach[:, None]) & ~own).T):
                 for chosen in chosen_rows(rows, in_reach, len(leaf)):
-                    offer(chosen, leaf)
+                    top = (rough_asked[chosen] @ rough_found[leaf].T).max(axis=1)
+                    offer(chosen[top >= last_score(chosen) - rough_error], leaf)
 
         remainders = (best % _ID_SPAN).astype(np.int64)
         return np.nonzero(remainders)[0], int(_ID_SPAN) - 1 - remainders[remainders > 0]
@@ -201,9 +209,11 @@ def _probes(asked: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _index(candidates: DataFrame, rule: MatchRule) -> PointIndex:
     def first_copies(points: DataFrame) -> DataFrame:
-        # Of identical candidates only the lowest ids can be chosen. Spark applies the limit before the shuffle.
-        copies = Window.partitionBy(*points.drop("customer_id").columns).orderBy("customer_id")
-        return points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= rule.count + 1).drop("copy")
+        # Of identical candidates only the lowest ids can be chosen. Spark applies the limit before the
+        # shuffle, and the hash spares its sort from comparing whole vectors.
+        copies = Window.partitionBy(F.xxhash64("vector"), *points.drop("customer_id").columns).orderBy("customer_id")
+        numbered = points.withColumn("copy", F.row_number().over(copies))
+        return numbered.where(F.col("copy") <= rule.count + 1).drop("copy")
 
     return PointIndex.build(_units(candidates, rule), thin=first_copies)
 

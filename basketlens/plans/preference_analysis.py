@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from basketlens.operators.sales.star import customer_profiles
 from basketlens.operators.similarity.lookalikes import MATCHES, find_lookalikes
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
 from basketlens.plans.reports import write_charts, write_sales_report
-from basketlens.plans.shop_folder import Demands, load_shop
+from basketlens.plans.shop_folder import Demands, loaded_shop
 from basketlens.sources.sinks import write_csv
 from basketlens.sources.tables import Shop
 from basketlens.sources.workspace import checkpoint
@@ -49,6 +50,17 @@ class PreferenceResults:
     analysis_metrics: DataFrame
     charts: DataFrame
 
+    def figures(self) -> DataFrame:
+        """All outputs in one long table. Computed figures are an ``amount``, and those of the model are ``fitted``."""
+        outputs = [
+            self.lookalikes.selectExpr("'lookalikes'", *LOOKALIKE_COLUMNS[:3], "NULL"),
+            self.analysis_metrics.selectExpr("'analysis_metrics'", "metric", "group_label", "amount", "NULL"),
+            self.charts.selectExpr("'charts'", "chart", "point_label", "amount", "NULL"),
+            self.customer_segments.selectExpr("'customer_segments'", "customer_id", "''", "NULL", "cluster_no"),
+            self.cluster_quality.selectExpr("'cluster_quality'", "metric", "''", "NULL", "score"),
+        ]
+        return reduce(DataFrame.union, outputs).toDF("output_name", "subject", "detail", "amount", "fitted")
+
 
 def run_preference_analysis(
     spark: SparkSession,
@@ -62,29 +74,23 @@ def run_preference_analysis(
 
     Nothing is written unless the files load and the customers can be clustered.
     """
-    shop = load_shop(spark, data_dir, DEMANDS, rules)
-    points = standardize(preference_features(shop.transactions, shop.products).points)
-    members = cluster_customers(points, clusters)
-
-    def write_lookalikes() -> DataFrame:
-        return write_csv(find_lookalikes(points, matches).select(*LOOKALIKE_COLUMNS), output_dir, "lookalikes", CSV_HEADERS)
-
-    def write_segments() -> DataFrame:
-        labels = members.select("customer_id", F.col("segment").alias("cluster_no"))
-        return write_csv(labels, output_dir, "customer_segments", CSV_HEADERS)
-
-    def write_quality() -> DataFrame:
-        score = small_table(spark, [("davies_bouldin", davies_bouldin(members))], "metric STRING, score DOUBLE")
-        return write_csv(score, output_dir, "cluster_quality")
-
-    outputs = concurrently(
-        spark,
-        write_lookalikes,
-        write_segments,
-        write_quality,
-        lambda: write_sales_report(shop, output_dir),
-        lambda: write_charts(shop, output_dir),
-    )
+    with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
+        members = cluster_customers(standardize(preference_features(shop.transactions, shop.products).points), clusters)
+
+        def write_lookalikes() -> DataFrame:
+            found = find_lookalikes(members, matches)
+            return write_csv(found.select(*LOOKALIKE_COLUMNS), output_dir, "lookalikes", CSV_HEADERS)
+
+        def write_segments() -> DataFrame:
+            labels = members.select("customer_id", F.col("segment").alias("cluster_no"))
+            return write_csv(labels, output_dir, "customer_segments", CSV_HEADERS)
+
+        def write_quality() -> DataFrame:
+            score = small_table(spark, [("davies_bouldin", davies_bouldin(members))], "metric STRING, score DOUBLE")
+            return write_csv(score, output_dir, "cluster_quality")
+
+        reports = [partial(write, shop, output_dir) for write in (write_sales_report, write_charts)]
+        outputs = concurrently(spark, write_lookalikes, write_segments, write_quality, *reports)
     log.info("Preference analysis written to %s", output_dir)
     return PreferenceResults(*outputs)
 

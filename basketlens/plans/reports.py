@@ -36,4 +36,5 @@ def write_charts(shop: Shop, output_dir: str) -> DataFrame:
             F.col(amount).cast("double").alias("amount"),
         )
 
-    return reduce(DataFrame.union, concurrently(shop.customers.sparkSession, *[partial(write, name) for name in _CHARTS]))
+    points = concurrently(shop.customers.sparkSession, *[partial(write, name) for name in _CHARTS])
+    return reduce(DataFrame.union, points)

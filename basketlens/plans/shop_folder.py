@@ -1,20 +1,22 @@
 """Loading one shop's folder of three CSV files for an analysis."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.parsing import is_missing
 from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.quality.validation import STANDARD_RULES, TextRules, typed
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
 from basketlens.sources.layouts import LAYOUTS, Layout
 from basketlens.sources.sinks import write_table
 from basketlens.sources.tables import Shop
-from basketlens.sources.workspace import new_folder
+from basketlens.sources.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +29,28 @@ class Demands:
     valid: Mapping[str, Sequence[str]]
 
 
-def load_shop(spark: SparkSession, data_dir: str, demands: Demands, rules: TextRules = STANDARD_RULES) -> Shop:
-    """Parse the three files once into Parquet in the shared folder, so that later scans read only what they need.
+@contextmanager
+def loaded_shop(
+    spark: SparkSession, data_dir: str, demands: Demands, rules: TextRules = STANDARD_RULES
+) -> Iterator[Shop]:
+    """The shop's typed tables for the duration of the block.
 
-    Raises ``InvalidInput`` if a demand is not met. Other values that do not parse become null.
+    The files are parsed once into Parquet in a scratch folder, so that later scans read only what
+    they need. Raises ``InvalidInput`` if a demand is not met; other invalid values become null.
     """
-    folder = new_folder(spark, "shop")
 
-    def load(layout: Layout) -> DataFrame:
+    def load(layout: Layout, folder: str) -> DataFrame:
         records = read_text_records(spark, data_dir, layout, demands.present.get(layout.table, ()))
         checked = [field for field in layout.checked if field.name in demands.valid.get(layout.table, ())]
-        flagged = records.withColumns({f"invalid_{field.name}": rules.is_invalid(field) for field in checked})
-        stored = write_table(typed(flagged, layout, rules), folder, layout.table)
-        counts = stored.agg(*[F.count_if(f"invalid_{field.name}") for field in checked]).first() if checked else ()
+        given = records.withColumns({f"given_{field.name}": ~is_missing(F.col(field.name)) for field in checked})
+        stored = write_table(typed(given, layout, rules), folder, layout.table)
+        invalid = [f"count_if(given_{field.name} AND {field.name} IS NULL)" for field in checked]
+        counts = stored.selectExpr(*invalid).first() if checked else ()
         if faults := [f"{count:,} in {field.header}" for field, count in zip(checked, counts) if count]:
             raise InvalidInput(f"{data_dir}/{layout.file_name} holds invalid values: {', '.join(faults)}.")
         return stored.select(*layout.columns)
 
-    shop = Shop(*concurrently(spark, *[partial(load, layout) for layout in LAYOUTS]))
-    log.info("Loaded and validated %s", data_dir)
-    return shop
+    with scratch_folder(spark, "shop") as scratch:
+        shop = Shop(*concurrently(spark, *[partial(load, layout, scratch) for layout in LAYOUTS]))
+        log.info("Loaded and validated %s", data_dir)
+        yield shop

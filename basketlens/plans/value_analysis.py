@@ -26,7 +26,7 @@ from basketlens.operators.quality.outliers import remove_outliers
 from basketlens.operators.quality.validation import STANDARD_RULES, TextRules
 from basketlens.operators.similarity.lookalikes import GOOD_SCORE, MATCHES, find_lookalikes
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
-from basketlens.plans.shop_folder import Demands, load_shop
+from basketlens.plans.shop_folder import Demands, loaded_shop
 from basketlens.sources.sinks import write_csv
 from basketlens.sources.workspace import checkpoint
 
@@ -54,6 +54,20 @@ class ValueResults:
     segmentation_score: DataFrame
     left_out: DataFrame
 
+    def per_customer(self, matches: int = MATCHES) -> DataFrame:
+        """All outputs in one row per customer. Those who were left out have no segment and no matches."""
+        by_rank = [
+            F.max(F.when(F.col("match_rank") == rank, F.col(column))).alias(f"{name}_{rank}")
+            for rank in range(1, matches + 1)
+            for name, column in (("similar", "similar_customer_id"), ("score", "similarity_score"))
+        ]
+        return (
+            self.rfm.join(self.clv, "customer_id")
+            .join(self.lookalikes.groupBy("customer_id").agg(*by_rank), "customer_id", "left")
+            .join(self.segments, "customer_id", "left")
+            .withColumn("segmentation_score", self.segmentation_score.select("silhouette").scalar())
+        )
+
 
 def run_value_analysis(
     spark: SparkSession,
@@ -71,7 +85,8 @@ def run_value_analysis(
     silhouettes, which is what millions of customers call for. Nothing is written unless the files
     are valid and the customers can be segmented.
     """
-    measures = ordinary_measures(load_shop(spark, data_dir, DEMANDS, rules).transactions)
+    with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
+        measures = ordinary_measures(shop.transactions)
     features = complete_features(measures)
     (model, choice), lookalikes = concurrently(
         spark,
@@ -85,7 +100,9 @@ def run_value_analysis(
         "clv": measures.select("customer_id", "clv"),
         "segments": choice.segments,
         "lookalikes": lookalikes.select(*LOOKALIKE_COLUMNS),
-        "segmentation_score": small_table(spark, [(choice.method, choice.silhouette)], "model STRING, silhouette DOUBLE"),
+        "segmentation_score": small_table(
+            spark, [(choice.method, choice.silhouette)], "model STRING, silhouette DOUBLE"
+        ),
         "left_out": incomplete_features(measures),
     }
     writes = [partial(write_csv, table, output_dir, name, CSV_HEADERS) for name, table in tables.items()]
@@ -98,8 +115,8 @@ def run_relabelling(
     spark: SparkSession, data_dir: str, output_dir: str, model_path: str, rules: TextRules = STANDARD_RULES
 ) -> DataFrame:
     """Label the customers of a newer folder with a saved model, and write and return their ``segments``."""
-    segments = label_with_saved_model(load_shop(spark, data_dir, DEMANDS, rules).transactions, model_path)
-    return write_csv(segments, output_dir, "segments", CSV_HEADERS)
+    with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
+        return write_csv(label_with_saved_model(shop.transactions, model_path), output_dir, "segments", CSV_HEADERS)
 
 
 def ordinary_measures(transactions: DataFrame) -> DataFrame:
@@ -115,7 +132,9 @@ def value_space(features: DataFrame) -> tuple[ReducedSpace, DataFrame]:
     return space, space.place(unscaled)
 
 
-def fit_value_segments(features: DataFrame, clusters: int | None = None, exact: bool = True) -> tuple[SegmentModel, Choice]:
+def fit_value_segments(
+    features: DataFrame, clusters: int | None = None, exact: bool = True
+) -> tuple[SegmentModel, Choice]:
     """The winning segmentation of the value features, as a model to save and as the choice that was made."""
     space, points = value_space(features)
     choice = choose_segments(checkpoint(points), CLUSTER_COUNTS if clusters is None else [clusters], exact=exact)
@@ -124,7 +143,8 @@ def fit_value_segments(features: DataFrame, clusters: int | None = None, exact:
 
 def label_with_saved_model(transactions: DataFrame, model_path: str) -> DataFrame:
     """``(customer_id, segment)`` for today's customers under a saved model, without refitting it."""
-    return SegmentModel.load(transactions.sparkSession, model_path).label(complete_features(ordinary_measures(transactions)))
+    model = SegmentModel.load(transactions.sparkSession, model_path)
+    return model.label(complete_features(ordinary_measures(transactions)))
 
 
 def compare_segments(earlier: DataFrame, current: DataFrame) -> DataFrame:

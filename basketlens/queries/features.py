@@ -86,12 +86,17 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The nine value features from transactions without outliers. Customers who lack one are written to ``left_out``."""
+    """The nine value features from transactions without outliers. Customers who lack one go to ``left_out``."""
     measures = ordinary_measures(tables.transactions(spark, data_dir))
     write_table(value.incomplete_features(measures), output_dir or new_folder(spark, "features"), "left_out")
     return value.complete_features(measures)
 
 
+def value_features_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who cannot be segmented by value, with each feature that they lack."""
+    return value.incomplete_features(ordinary_measures(tables.transactions(spark, data_dir)))
+
+
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value features scaled by median and interquartile range."""
     points = value.with_vector(modelled_customers(spark, data_dir))
@@ -111,7 +116,9 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's coordinates in the reduced space used for value segmentation."""
-    coordinates = reduced_points(spark, data_dir).select("customer_id", F.posexplode("vector").alias("component", "coordinate"))
+    coordinates = reduced_points(spark, data_dir).selectExpr(
+        "customer_id", "posexplode(vector) AS (component, coordinate)"
+    )
     return coordinates.withColumn("component", F.col("component") + 1)
 
 
@@ -122,7 +129,8 @@ def modelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers as standardized vectors of RFM and category units."""
-    return standardize(preference_features(tables.transactions(spark, data_dir), tables.products(spark, data_dir)).points)
+    features = preference_features(tables.transactions(spark, data_dir), tables.products(spark, data_dir))
+    return standardize(features.points)
 
 
 def value_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +145,5 @@ def reduced_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_feature_columns(points: DataFrame) -> DataFrame:
-    return points.select("customer_id", *[F.get("vector", i).alias(name) for i, name in enumerate(value.VALUE_FEATURES)])
+    columns = [F.get("vector", place).alias(name) for place, name in enumerate(value.VALUE_FEATURES)]
+    return points.select("customer_id", *columns)

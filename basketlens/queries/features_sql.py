@@ -42,7 +42,8 @@ def preference_features(source: str) -> str:
             SELECT customer_id, 'recency' AS feature, recency::DOUBLE AS raw_value FROM members
             UNION ALL SELECT customer_id, 'frequency', frequency FROM members
             UNION ALL SELECT customer_id, 'monetary', total_value FROM members
-            UNION ALL SELECT customer_id, 'category:' || category, units FROM cells SEMI JOIN members USING (customer_id)
+            UNION ALL SELECT customer_id, 'category:' || category, units
+                      FROM cells SEMI JOIN members USING (customer_id)
         )
         SELECT *, {_standardized("raw_value", "(PARTITION BY feature)")} AS scaled_value FROM raw
     )"""
@@ -100,6 +101,12 @@ COMPLETE_VALUE_FEATURES = f"""
     FROM (SELECT * REPLACE (coalesce(std_value, 0) AS std_value) FROM {measures(ORDINARY_TRANSACTIONS)})
     WHERE {" AND ".join(f"{name} IS NOT NULL" for name in VALUE_FEATURES)}"""
 
+MISSING_VALUE_FEATURES = f"WITH measures AS {measures(ORDINARY_TRANSACTIONS)} " + " UNION ALL ".join(
+    f"SELECT customer_id, '{name}' AS missing_feature FROM measures WHERE {name} IS NULL"
+    for name in VALUE_FEATURES
+    if name != "std_value"
+)
+
 ROBUSTLY_SCALED_FEATURES = f"""
     SELECT customer_id, {", ".join(f"{_robustly_scaled(f'v.{name}')} AS {name}" for name in VALUE_FEATURES)}
     FROM ({COMPLETE_VALUE_FEATURES}) v"""

@@ -68,7 +68,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and date column, whether every value parses."""
-    signups, sales = (validation_report(records, [field], ["batch_id"]) for records, field in _staged_dates(spark, data_dir))
+    signups, sales = (
+        validation_report(records, [field], by=["batch_id"]) for records, field in _staged_dates(spark, data_dir)
+    )
     return signups.union(sales)
 
 

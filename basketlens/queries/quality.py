@@ -37,7 +37,8 @@ def outlier_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and fences estimated in a single pass, and the exact number of values outside them."""
     transactions = tables.transactions(spark, data_dir)
     report = fence_report(transactions, estimated_fences(transactions))
-    return report.withColumn("outside_count", F.col("below_count") + F.col("above_count")).drop("below_count", "above_count")
+    outside = F.col("below_count") + F.col("above_count")
+    return report.withColumn("outside_count", outside).drop("below_count", "above_count")
 
 
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ MONTHLY_TREND = f"""
     FROM {TRANSACTIONS} WHERE transaction_date IS NOT NULL GROUP BY sales_month"""
 
 CATEGORY_SHARE = f"""
-    SELECT category, coalesce(sum(total_value), 0) AS revenue, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share
+    SELECT category, coalesce(sum(total_value), 0) AS revenue,
+           revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share
     FROM {WITH_PRODUCTS} WHERE category IS NOT NULL GROUP BY category"""
 
 CUSTOMERS_BY_REGION = """

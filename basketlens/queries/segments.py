@@ -7,7 +7,7 @@ from basketlens.operators.clustering import dbscan as density
 from basketlens.operators.clustering import scores
 from basketlens.operators.clustering.kmeans import fit_kmeans
 from basketlens.operators.clustering.profiles import category_mix, name_segments
-from basketlens.operators.clustering.selection import elbow, sweep
+from basketlens.operators.clustering.selection import Choice, elbow, sweep
 from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.history import split_recent
@@ -40,7 +40,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three preference clusters described, and named High-Spenders, Frequent Buyers and Occasional Shoppers."""
-    return name_segments(cluster_customers(preference_points(spark, data_dir))).withColumnRenamed("segment", "cluster_no")
+    members = cluster_customers(preference_points(spark, data_dir))
+    return name_segments(members).withColumnRenamed("segment", "cluster_no")
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS
     points = checkpoint(reduced_points(spark, data_dir))
     members = fit_kmeans(points, clusters).members
     [described] = scores.describe_clusters(members.withColumn("labels", F.array("segment")))
-    return members.select("customer_id", F.col("segment").alias("cluster_no"), F.lit(described.within_ss).alias("within_ss"))
+    cost = F.lit(described.within_ss).alias("within_ss")
+    return members.select("customer_id", F.col("segment").alias("cluster_no"), cost)
 
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +85,21 @@ def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value segments by whichever has the higher silhouette: K-means at its best k, or DBSCAN."""
     _, choice = fit_value_segments(modelled_customers(spark, data_dir))
-    return choice.segments.withColumns(
-        {
-            "chosen_model": F.lit(choice.method),
-            "chosen_k": F.lit(choice.k),
-            "kmeans_silhouette": F.lit(choice.kmeans_silhouette),
-            "dbscan_silhouette": F.lit(choice.dbscan_silhouette),
-        }
-    )
+    return _with_both_scores(choice)
+
+
+def fixed_k_segments(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
+    """The same contest when the business has fixed the number of K-means segments, so no k is searched."""
+    _, choice = fit_value_segments(modelled_customers(spark, data_dir), clusters)
+    return _with_both_scores(choice)
 
 
 def auto_segments_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same choice for millions of customers, made by estimated silhouettes. Everyone is still labelled."""
+    """K-means or DBSCAN for millions of customers, chosen by estimated silhouettes. Everyone is still labelled."""
     _, choice = fit_value_segments(modelled_customers(spark, data_dir), exact=False)
-    return choice.segments.withColumns({"chosen_model": F.lit(choice.method), "estimated_silhouette": F.lit(choice.silhouette)})
+    return choice.segments.withColumns(
+        {"chosen_model": F.lit(choice.method), "estimated_silhouette": F.lit(choice.silhouette)}
+    )
 
 
 def apply_saved_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,9 +148,21 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_both_scores(choice: Choice) -> DataFrame:
+    return choice.segments.withColumns(
+        {
+            "chosen_model": F.lit(choice.method),
+            "chosen_k": F.lit(choice.k),
+            "kmeans_silhouette": F.lit(choice.kmeans_silhouette),
+            "dbscan_silhouette": F.lit(choice.dbscan_silhouette),
+        }
+    )
+
+
 def _frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     band = sum((F.col("frequency") >= start).cast("int") for start in BAND_STARTS)
-    return value_points(spark, data_dir).select("customer_id", "vector", band.alias("band"), F.array(band).alias("labels"))
+    banded = value_points(spark, data_dir).select("customer_id", "vector", band.alias("band"))
+    return banded.withColumn("labels", F.array("band"))
 
 
 def _band_silhouettes(banded: DataFrame, found: Silhouette) -> DataFrame:

@@ -23,15 +23,19 @@ BAND_SILHOUETTES = f"""
         FROM points p JOIN points q ON p.customer_id <> q.customer_id GROUP BY p.customer_id, p.band, q.band
     ), scores AS (
         SELECT band, min(distance) FILTER (is_own) AS a, min(distance) FILTER (NOT is_own) AS b,
-               CASE WHEN (SELECT is_scored FROM overall) THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS score
+               CASE WHEN (SELECT is_scored FROM overall) THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END
+                   AS score
         FROM points LEFT JOIN distances USING (customer_id) GROUP BY customer_id, band
     )
-    SELECT band, count(*) AS customer_count, avg(score) AS band_silhouette, (SELECT avg(score) FROM scores) AS silhouette
+    SELECT band, count(*) AS customer_count, avg(score) AS band_silhouette,
+           (SELECT avg(score) FROM scores) AS silhouette
     FROM scores GROUP BY band"""
 
 BAND_CALINSKI_HARABASZ = f"""
     WITH {_BANDS},
-    inside AS (SELECT coalesce(sum(list_distance(vector, mean) ** 2), 0) AS within_ss FROM points JOIN bands USING (band)),
+    inside AS (
+        SELECT coalesce(sum(list_distance(vector, mean) ** 2), 0) AS within_ss FROM points JOIN bands USING (band)
+    ),
     across AS (SELECT coalesce(sum(size * list_distance(mean, centre) ** 2), 0) AS between_ss FROM bands, overall)
     SELECT n AS customer_count, k::INT AS band_count, within_ss, between_ss,
            CASE WHEN NOT is_scored THEN NULL WHEN within_ss < 1e-20 THEN 1

@@ -18,7 +18,9 @@ PRODUCTS = """(
 
 WITH_PRODUCTS = f"(SELECT * FROM {TRANSACTIONS} JOIN {PRODUCTS} USING (product_id))"
 
-WIDE_SALES = f"(SELECT * FROM {TRANSACTIONS} JOIN shop_customers USING (customer_id) JOIN {PRODUCTS} USING (product_id))"
+WIDE_SALES = f"""(
+    SELECT * FROM {TRANSACTIONS} JOIN shop_customers USING (customer_id) JOIN {PRODUCTS} USING (product_id)
+)"""
 
 
 def days(start: str, end: str) -> str:

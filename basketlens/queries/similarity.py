@@ -42,7 +42,8 @@ def lookalikes_first_n(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write and return the lookalikes of the 20 customers with the lowest ids, searched among everyone."""
     matches = lookalikes_of_first(preference_points(spark, data_dir), FIRST_CUSTOMERS)
     folder = output_dir or new_folder(spark, "lookalikes")
-    return write_csv(matches.select(*LOOKALIKE_COLUMNS), folder, "first_lookalikes", CSV_HEADERS).select(*matches.columns)
+    written = write_csv(matches.select(*LOOKALIKE_COLUMNS), folder, "first_lookalikes", CSV_HEADERS)
+    return written.select(*matches.columns)
 
 
 def lookalikes_within_region(spark: SparkSession, data_dir: str) -> DataFrame:

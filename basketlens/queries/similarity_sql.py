@@ -23,7 +23,8 @@ def _all_scores(points: str) -> str:
 def _best(scores: str, count: int = 3) -> str:
     return f"""
         SELECT customer_id,
-               row_number() OVER (PARTITION BY customer_id ORDER BY round(similarity_score, 9) DESC, similar_customer_id)
+               row_number()
+                   OVER (PARTITION BY customer_id ORDER BY round(similarity_score, 9) DESC, similar_customer_id)
                    ::INT AS match_rank,
                * EXCLUDE (customer_id)
         FROM {scores} QUALIFY match_rank <= {count}"""
@@ -79,7 +80,8 @@ EXPANDED_AUDIENCE = f"""
 LOOKALIKE_OFFERS = f"""
     WITH purchases AS (SELECT * FROM shop_transactions WHERE product_id IS NOT NULL AND quantity > 0)
     SELECT customer_id,
-           row_number() OVER (PARTITION BY customer_id ORDER BY supporters DESC, units DESC, product_id)::INT AS offer_rank,
+           row_number() OVER (PARTITION BY customer_id ORDER BY supporters DESC, units DESC, product_id)::INT
+               AS offer_rank,
            product_id, supporters, units
     FROM (SELECT m.customer_id, p.product_id, count(DISTINCT p.customer_id)::INT AS supporters,
                  sum(quantity)::BIGINT AS units

@@ -25,7 +25,8 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: s
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag arriving values and quantities that lie beyond the outlier fences of the history."""
     records = tables.stream_table(spark, data_dir, "staged_transactions")
-    job = OutlierAlerts(records, exact_fences(tables.transactions(spark, data_dir)), output_dir or new_folder(spark, "alerts"))
+    fences = exact_fences(tables.transactions(spark, data_dir))
+    job = OutlierAlerts(records, fences, output_dir or new_folder(spark, "alerts"))
     finish(*job.start())
     return job.alerts()
 

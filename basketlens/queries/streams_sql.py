@@ -11,7 +11,8 @@ OUTLIER_ALERTS = " UNION ALL ".join(
     SELECT record_id, '{column}' AS column_name, {column} AS observed,
            CASE WHEN observed < lower_fence THEN lower_fence ELSE upper_fence END AS fence,
            CASE WHEN observed < lower_fence THEN 'low' ELSE 'high' END AS side
-    FROM ({TYPED_TRANSACTIONS}) JOIN {fences(TRANSACTIONS, column)} ON {column} NOT BETWEEN lower_fence AND upper_fence"""
+    FROM ({TYPED_TRANSACTIONS})
+    JOIN {fences(TRANSACTIONS, column)} ON {column} NOT BETWEEN lower_fence AND upper_fence"""
     for column in ("total_value", "quantity")
 )
 

@@ -1,0 +1,59 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class OwnFolder(NamedTuple):
+    """A folder that this process has just made. Only such folders can be removed."""
+
+    path: str
+    remove: Callable[[], object]
+
+
+class Files:
+    """The file system that holds a given path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern."""
+        return len(self._system.globStatus(self._path(pattern)) or [])
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path exists and is no folder."""
+        return self._system.isFile(self._path(path))
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a small file so that readers see all of it or nothing."""
+        draft = self._path(f"{path}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self._system.rename(draft, self._path(path)):
+            raise OSError(f"Could not publish {path}.")
+
+    def make_folder(self, prefix: str) -> OwnFolder:
+        """A new, empty folder whose path starts with the prefix."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(path))
+        return OwnFolder(path, lambda: self._system.delete(self._path(path), True))

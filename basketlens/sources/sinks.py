@@ -1,13 +1,15 @@
 """Result tables. Each is a named folder of part files inside an output folder.
 
-Writing a table again replaces that table through Spark's overwrite mode. The output folder itself
-and whatever else lies in it are never touched.
+Writing a table again replaces its part files through Spark's overwrite mode. Nothing else is ever
+replaced: if the name is taken by anything but such a table, the write is refused.
 """
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from basketlens.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ _RECORDS_PER_CSV_FILE = 500_000
 
 def write_table(table: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    path = _table_path(output_dir, name)
+    path = _table_path(table.sparkSession, output_dir, name)
     table.write.mode("overwrite").parquet(path)
     log.info("Wrote %s", path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
@@ -41,7 +43,7 @@ def write_csv(table: DataFrame, output_dir: str, name: str, headers: Mapping[str
 
     ``headers`` gives columns another name in the files. Every value survives the round trip.
     """
-    path = _table_path(output_dir, name)
+    path = _table_path(table.sparkSession, output_dir, name)
     headed = table.toDF(*[(headers or {}).get(column, column) for column in table.columns])
     headed.write.mode("overwrite").options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_RESULT_FORMAT).csv(path)
     log.info("Wrote %s", path)
@@ -49,7 +51,10 @@ def write_csv(table: DataFrame, output_dir: str, name: str, headers: Mapping[str
     return reader.schema(headed.schema).csv(path).toDF(*table.columns)
 
 
-def _table_path(output_dir: str, name: str) -> str:
+def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
     if not output_dir or not name or name.startswith(".") or "/" in name:
         raise ValueError(f"A table needs an output folder and a plain name, not {output_dir!r} and {name!r}.")
-    return f"{output_dir}/{name}"
+    path, files = f"{output_dir}/{name}", Files(spark, output_dir)
+    if files.is_file(path) or files.count(f"{path}/*") > files.count(f"{path}/{{part-*,_*,.*}}"):
+        raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced.")
+    return path

@@ -6,15 +6,16 @@ complete result in place. One writer at a time may update a store.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.sources.files import Files, OwnFolder
+
 _MANIFEST = "_manifest.json"
 
-# Snapshots that a writer leaves behind its newest one, for readers that are still using them.
+# A writer removes its own outdated snapshots except for this many, which readers may still be using.
 _KEPT_BEHIND = 2
 
 
@@ -25,7 +26,6 @@ class Snapshot:
     spark: SparkSession
     path: str
     loads: tuple[str, ...]
-    tables: tuple[str, ...]
 
     def table(self, name: str) -> DataFrame:
         """One of the snapshot's tables."""
@@ -38,22 +38,16 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._written: list[str] = []
+        self._files = Files(spark, path)
+        self._written: list[OwnFolder] = []
 
     def latest(self) -> Snapshot | None:
         """The newest complete snapshot, or None before the first."""
-        manifests = self._files.globStatus(self._hadoop_path(f"{self._path}/snapshot-*/{_MANIFEST}")) or []
-        folder = max((manifest.getPath().getParent().getName() for manifest in manifests), default=None)
-        if folder is None:
+        newest = max(self._files.matching(f"{self._path}/snapshot-*/{_MANIFEST}"), default=None)
+        if newest is None:
             return None
-        stream = self._files.open(self._hadoop_path(f"{self._path}/{folder}/{_MANIFEST}"))
-        try:
-            manifest = json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-        return Snapshot(self._spark, f"{self._path}/{folder}", tuple(manifest["loads"]), tuple(manifest["tables"]))
+        loads = json.loads(self._files.read(newest))["loads"]
+        return Snapshot(self._spark, newest.removesuffix(f"/{_MANIFEST}"), tuple(loads))
 
     def current(self) -> Snapshot:
         """The newest complete snapshot, which has to exist."""
@@ -74,22 +68,11 @@ class SnapshotStore:
         """Make the given tables the current state."""
         previous = self.latest()
         loads = [*(previous.loads if previous else ()), load]
-        folder = f"{self._path}/snapshot-{len(loads):010d}-{uuid.uuid4().hex[:8]}"
+        folder = self._files.make_folder(f"{self._path}/snapshot-{len(loads):010d}")
         for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
-        self._write_manifest(folder, {"loads": loads, "tables": list(tables)})
+            table.write.parquet(f"{folder.path}/{name}")
+        self._files.publish(f"{folder.path}/{_MANIFEST}", json.dumps({"loads": loads}).encode())
 
-        # Only folders that this very writer made are ever removed.
         self._written.append(folder)
         if len(self._written) > 1 + _KEPT_BEHIND:
-            self._files.delete(self._hadoop_path(self._written.pop(0)), True)
-
-    def _write_manifest(self, folder: str, manifest: dict) -> None:
-        draft = self._hadoop_path(f"{folder}/{_MANIFEST}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._hadoop_path(f"{folder}/{_MANIFEST}")):
-            raise OSError(f"Could not publish {folder}.")
+            self._written.pop(0).remove()

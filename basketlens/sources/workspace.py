@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETUP_LOCK = threading.Lock()
@@ -31,6 +35,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed again at the end of the block."""
+    folder = Files(spark, shared_folder(spark)).make_folder(f"{shared_folder(spark)}/{purpose}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)

@@ -25,7 +25,8 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply(load, rows)`` for each micro-batch. One that is replayed after a stop keeps its ``load`` name."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
+    writer = stream.writeStream.outputMode(output_mode)
+    writer = writer.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
     return _scheduled(writer, output_dir, name, interval).start()
 
 

@@ -19,6 +19,8 @@ from basketlens.streaming.runs import start_batches
 # The most Lloyd steps that one micro-batch may take; the next batch carries on from there.
 STEPS_PER_BATCH = 10
 
+_CENTRES = "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
+
 
 class SegmentRefresh:
     """Keeps per-customer totals, cluster centres and labels in one snapshot, so they always agree.
@@ -71,7 +73,7 @@ class SegmentRefresh:
         centres = [] if model is None else _centre_rows(model, features.names, scaling)
         return {
             "totals": totals,
-            "centres": small_table(spark, centres, "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"),
+            "centres": small_table(spark, centres, _CENTRES),
             "segments": segments.join(before, "customer_id", "left"),
         }
 

@@ -75,7 +75,9 @@ class CategorySales:
             parts = region_category_sales(transactions, self._customers, self._products)
             if previous is not None:
                 parts = parts.unionByName(previous.table(self._NAME).select(*parts.columns))
-            totals = parts.groupBy("region", "category").agg(*[F.sum(name).alias(name) for name in ("order_count", "revenue")])
+            totals = parts.groupBy("region", "category").agg(
+                F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue")
+            )
             return {self._NAME: totals.withColumn("avg_order_value", F.try_divide("revenue", "order_count"))}
 
         self._store.apply_once(load, added)

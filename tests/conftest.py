@@ -65,9 +65,9 @@ def result_of(spark):
 def side_by_side(spark):
     """Runs a check on several cases at once, since a small Spark job mostly waits. A failure names its case."""
 
-    def named(check, case) -> None:
+    def named(check, case):
         try:
-            check(case)
+            return check(case)
         except Exception as failure:
             raise AssertionError(f"failed on {case}") from failure
 

@@ -92,8 +92,9 @@ def messy_shop() -> dict[str, list[tuple]]:
     product_ids = [f"P{number:02d}" for number in range(30)] + [""]
     categories = ["Garden", "garden", "Garden ", "a.b", "recency", "it's `odd`", "", "Café, Bar"]
     regions = ["North", "North", "South", "south", "East, Upper", "", "NA"]
+    signups = [datetime(year, 5, 1) for year in range(2020, 2024)]
     customers = [
-        (often(name), often(draw.choice(AWKWARD_TEXTS)), often(draw.choice(regions)), often(datetime(2020 + n % 4, 5, 1)))
+        (often(name), often(draw.choice(AWKWARD_TEXTS)), often(draw.choice(regions)), often(signups[n % 4]))
         for n, name in enumerate(customer_ids + draw.choices(customer_ids, k=12))
     ]
     products = [

@@ -9,7 +9,7 @@ import pytest
 from basketlens.cli import main
 from basketlens.operators.quality.validation import TextRules
 from basketlens.plans.preference_analysis import DEMANDS, run_preference_analysis
-from basketlens.plans.shop_folder import load_shop
+from basketlens.plans.shop_folder import loaded_shop
 from basketlens.plans.value_analysis import run_value_analysis
 from basketlens.queries import features_sql, sales_sql, shared_sql, similarity_sql
 from basketlens.sources.csv_folder import InvalidInput
@@ -29,7 +29,8 @@ def delivered(tmp_path_factory) -> tuple[str, str]:
         return None if is_gap else value
 
     shop = {name: [tuple(map(as_read, row)) for row in rows] for name, rows in messy_shop().items()}
-    return write_csv_shop(tmp_path_factory.mktemp("files"), **shop), write_shop(tmp_path_factory.mktemp("tables"), **shop)
+    files, tables = tmp_path_factory.mktemp("files"), tmp_path_factory.mktemp("tables")
+    return write_csv_shop(files, **shop), write_shop(tables, **shop)
 
 
 def corner_files(folder: Path, name: str = "Transactions.csv", old: str = "", new: str = "") -> str:
@@ -45,7 +46,8 @@ def csv_rows(table: Path) -> list[dict]:
 
 def test_preference_analysis_replaces_an_earlier_run(spark, delivered, tmp_path):
     (files, tables), output = delivered, tmp_path / "new" / "output"
-    assert main(["preferences", corner_files(tmp_path / "corner"), str(output), "--clusters", "2", "--matches", "1"]) == 0
+    earlier = corner_files(tmp_path / "corner")
+    assert main(["preferences", earlier, str(output), "--clusters", "2", "--matches", "1"]) == 0
     assert {row["Cluster"] for row in csv_rows(output / "customer_segments")} == {"0", "1"}
     assert [row["SimilarCustomerID"] for row in csv_rows(output / "lookalikes")] == ["C4", "C3", "C2", "C1", "C4", "C2"]
 
@@ -54,9 +56,10 @@ def test_preference_analysis_replaces_an_earlier_run(spark, delivered, tmp_path)
     assert_matches_sql(results.analysis_metrics, sales_sql.SALES_METRICS, tables)
     assert_matches_sql(results.charts, sales_sql.CHART_POINTS, tables)
     ids, _, unscaled = brute_force.preference_features(tables)
-    points, labels = brute_force.standardized(unscaled), brute_force.by_customer(results.customer_segments.toArrow(), ids)
-    brute_force.assert_settled_clusters(points, labels["cluster_no"], 3)
-    assert_same_rows(results.cluster_quality, [("davies_bouldin", brute_force.davies_bouldin(points, labels["cluster_no"]))])
+    points = brute_force.standardized(unscaled)
+    labels = brute_force.by_customer(results.customer_segments.toArrow(), ids)["cluster_no"]
+    brute_force.assert_settled_clusters(points, labels, 3)
+    assert_same_rows(results.cluster_quality, [("davies_bouldin", brute_force.davies_bouldin(points, labels))])
 
 
 def test_value_analysis_and_its_saved_model(spark, delivered, tmp_path):
@@ -69,11 +72,13 @@ def test_value_analysis_and_its_saved_model(spark, delivered, tmp_path):
 
     ids, points = brute_force.reduced_points(tables)
     segments = brute_force.by_customer(results.segments.toArrow(), ids)["segment"]
-    assert results.segmentation_score.first().silhouette == pytest.approx(brute_force.silhouette_scores(points, segments).mean())
+    score = brute_force.silhouette_scores(points, segments).mean()
+    assert results.segmentation_score.first().silhouette == pytest.approx(score)
     everyone = run_sql(f"SELECT customer_id FROM {measures}", tables)[0].to_pylist()
     assert {row.customer_id for row in results.left_out.collect()} == set(everyone) - set(ids)
 
-    assert main(["relabel", files, str(tmp_path / "again"), "--model", str(tmp_path / "value" / "segmentation_model")]) == 0
+    model = tmp_path / "value" / "segmentation_model"
+    assert main(["relabel", files, str(tmp_path / "again"), "--model", str(model)]) == 0
     assert csv_rows(tmp_path / "again" / "segments") == csv_rows(tmp_path / "value" / "segments")
 
 
@@ -101,4 +106,13 @@ def test_the_command_line_reports_an_unreadable_folder(spark, tmp_path, caplog):
 def test_text_rules_decide_whether_na_is_a_region(spark, tmp_path):
     folder = corner_files(tmp_path, "Customers.csv", "Americas", "NA")
     for rules, region in ((TextRules(), None), (TextRules(missing_text=("",)), "NA")):
-        assert load_shop(spark, folder, DEMANDS, rules).customers.where("customer_id = 'C5'").first().region == region
+        with loaded_shop(spark, folder, DEMANDS, rules) as shop:
+            assert shop.customers.where("customer_id = 'C5'").first().region == region
+
+
+def test_the_parsed_copy_of_a_shop_is_removed_afterwards(spark, tmp_path):
+    with loaded_shop(spark, corner_files(tmp_path), DEMANDS) as shop:
+        [copy] = [Path(file.removeprefix("file://")) for file in shop.transactions.inputFiles()]
+        assert copy.exists()
+    assert not copy.exists()
+    assert (tmp_path / "Transactions.csv").exists()

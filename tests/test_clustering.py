@@ -38,9 +38,10 @@ def blobs(seed: int = 0) -> np.ndarray:
 def test_scores_of_two_squares(spark):
     table = labelled(spark, TWO_SQUARES, [0] * 6 + [1] * 6, [0] * 6 + [1] * 5 + [-1])
     described = describe_clusters(table, 2)
+    overlaps, silhouettes = measure_overlap(table, described), exact_silhouettes(table, 2)
     found = [
         (clusters.within_ss, clusters.calinski_harabasz, overlap.davies_bouldin, silhouette.overall)
-        for clusters, overlap, silhouette in zip(described, measure_overlap(table, described), exact_silhouettes(table, 2))
+        for clusters, overlap, silhouette in zip(described, overlaps, silhouettes)
     ]
     expected = [(14.364583, 123.513416, 0.178495, 0.884990), (0.588542, 1461.902655, 0.047447, 0.864912)]
     np.testing.assert_allclose(found, expected, atol=1e-6)
@@ -69,9 +70,8 @@ def test_silhouettes_across_tiles(spark, tiny_tasks):
 def test_kmeans_from_a_coreset_is_good_and_ignores_partitioning(spark, side_by_side, tiny_tasks):
     points = blobs()
     table = points_table(spark, points)
-    fits = {}
-    side_by_side(lambda parts: fits.update({parts: segments_of(fit_kmeans(table.repartition(parts), 5).members)}), [1, 5])
-    assert fits[1] == fits[5]
+    fits = side_by_side(lambda parts: segments_of(fit_kmeans(table.repartition(parts), 5).members), [1, 5])
+    assert fits[0] == fits[1]
     brute_force.assert_settled_clusters(points, fits[1], 5)
     assert brute_force.within_ss(points, fits[1]) <= 1.1 * brute_force.kmeans_cost(points, 5)
 

@@ -35,7 +35,8 @@ def test_estimated_fences(result_of, on_both_shops):
 def test_estimated_distinct_counts(result_of, side_by_side, data_dir, messy_dir, empty_dir):
     def check(folder: str) -> None:
         found = sorted(rows_of(result_of(sales.sales_totals_approx, folder)))
-        for estimate, exact in zip(found, sorted(rows_of(run_sql(sales_sql.EXACT_MONTHLY_TOTALS, folder))), strict=True):
+        expected = sorted(rows_of(run_sql(sales_sql.EXACT_MONTHLY_TOTALS, folder)))
+        for estimate, exact in zip(found, expected, strict=True):
             assert estimate[:2] == pytest.approx(exact[:2])
             assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
@@ -47,7 +48,8 @@ def test_approximate_lookalikes_across_cells(spark, on_both_shops, monkeypatch):
     monkeypatch.setattr(cells, "LEAF_ROWS", 20)
 
     def check(folder: str) -> None:
-        found, exact = rows_of(similarity.lookalikes_approx(spark, folder)), rows_of(run_sql(similarity_sql.LOOKALIKES, folder))
+        found = rows_of(similarity.lookalikes_approx(spark, folder))
+        exact = rows_of(run_sql(similarity_sql.LOOKALIKES, folder))
         assert sorted(match[:2] for match in found) == sorted(match[:2] for match in exact)
         assert_ranked(found)
 
@@ -76,7 +78,8 @@ def test_approximate_purchase_matches(result_of, on_both_shops):
 
 def test_estimated_band_silhouettes(result_of, side_by_side, data_dir, messy_dir, empty_dir):
     def check(folder: str) -> None:
-        assert_same_rows(result_of(segments.silhouette_approx, folder), run_sql(segments_sql.BAND_SILHOUETTES, folder), 0.02)
+        exact = run_sql(segments_sql.BAND_SILHOUETTES, folder)
+        assert_same_rows(result_of(segments.silhouette_approx, folder), exact, tolerance=0.02)
 
     side_by_side(check, [data_dir, messy_dir, empty_dir])
 

@@ -24,7 +24,8 @@ def test_only_exact_markers_are_missing(spark):
 def test_numbers(spark):
     expected = {"2": 2.0, "+2": 2.0, "002": 2.0, "2.": 2.0, "-.5": -0.5, " 4.9E+01 ": 49.0, "1e-999": 0.0}
     expected |= dict.fromkeys(
-        ["1d", "3f", "0x1F", "1,299.00", "$19.99", ".", "1.2.3", "e5", "1e", "1e999", "Infinity", "٣", "2\n", "\t2", "- 2"]
+        ["1d", "3f", "0x1F", "1,299.00", "$19.99", ".", "1.2.3", "e5", "1e", "1e999", "Infinity", "٣"]
+        + ["2\n", "\t2", "- 2"]
     )
     assert evaluate(spark, parse_number, expected) == expected
 
@@ -38,7 +39,8 @@ def test_iso_timestamps(spark):
         "2026-01-05T23:59:59.5": datetime(2026, 1, 5, 23, 59, 59, 500_000),
         "9999-12-31 23:59:59.999999": datetime.max,
     }
-    expected |= dict.fromkeys(["2026-02-30", "2025-02-29", "0000-01-01", "01/02/2026", "2026", "2026-1-5", "2026-01-05\n"])
+    expected |= dict.fromkeys(["2026-02-30", "2025-02-29", "0000-01-01"])
+    expected |= dict.fromkeys(["01/02/2026", "2026", "2026-1-5", "2026-01-05\n"])
     expected |= dict.fromkeys(f"2026-01-05{time}" for time in ["T", " 10", " 24:00", " 10:00:60", "  10:00", "T10:00Z"])
     expected |= dict.fromkeys(["2026-01-05 10:00:00.", "2026-01-05 10:00:00.1234567", "2026-01-05 10:00:00+01:00"])
     assert evaluate(spark, parse_timestamp, expected) == expected
@@ -59,7 +61,8 @@ def test_elapsed_days_are_floored_and_ignore_clock_changes(spark):
         datetime(2023, 9, 30, 0, 29): -2,
         None: None,
     }
-    assert evaluate(spark, lambda end: elapsed_days(skipped_by_the_session_zone, end), expected, "TIMESTAMP_NTZ") == expected
+    found = evaluate(spark, lambda end: elapsed_days(skipped_by_the_session_zone, end), expected, "TIMESTAMP_NTZ")
+    assert found == expected
 
 
 def test_month_labels(spark):

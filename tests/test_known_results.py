@@ -19,7 +19,9 @@ def numbers(spark, *values):
 
 
 def test_rfm_and_lifetime_value(spark, corner_dir):
-    extended = features.rfm_extended(spark, corner_dir).select("customer_id", "recency", "frequency", "avg_value", "std_value")
+    extended = features.rfm_extended(spark, corner_dir).select(
+        "customer_id", "recency", "frequency", "avg_value", "std_value"
+    )
     expected = [
         ("C1", 89, 2, 25.0, 21.213203, 0, 50.0, 18250.0),
         ("C2", 20, 2, 35.0, 21.213203, 60, 70.0, 425.833333),
@@ -104,7 +106,9 @@ def test_category_shares_are_null_when_refunds_cancel_all_revenue(spark, tmp_pat
     folder = write_shop(
         tmp_path,
         shop_products=[("P1", None, "A", None), ("P2", None, "B", None)],
-        shop_transactions=[sale("T", "C", name, None, 1, value) for name, value in [("P1", 0.1), ("P1", 0.2), ("P2", -0.3)]],
+        shop_transactions=[
+            sale("T", "C", name, None, 1, value) for name, value in [("P1", 0.1), ("P1", 0.2), ("P2", -0.3)]
+        ],
     )
     assert_same_rows(sales.category_share(spark, folder), [("A", 0.3, None), ("B", -0.3, None)])
 

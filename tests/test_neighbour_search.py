@@ -78,7 +78,8 @@ def test_summaries_within_a_radius_include_the_boundary(spark, tiny_tasks):
     lattice = np.vstack([random.integers(-8, 8, size=(600, 2)) / 4, [[1e9, -1e9]]])
     labels = random.integers(0, 200, len(lattice))
     points = points_table(spark, lattice, label=labels)
-    index, ids, close = PointIndex.build(points), point_ids(len(lattice)), brute_force.distances(lattice, lattice) <= 1.25
+    index, ids = PointIndex.build(points), point_ids(len(lattice))
+    close = brute_force.distances(lattice, lattice) <= 1.25
     lowest = np.where(close, labels, 999).min(axis=1).tolist()
 
     assert_same_rows(count_within(index, points, 1.25), zip(ids, close.sum(axis=1).tolist()))

@@ -21,7 +21,7 @@ def baskets(seed: int, refund_share: float) -> np.ndarray:
 
 
 @pytest.mark.parametrize("popular_buyers", [1, 20, 120, 1_000])
-def test_exact_matches_whichever_products_count_as_popular(spark, side_by_side, monkeypatch, tiny_tasks, popular_buyers):
+def test_exact_matches_whichever_products_are_popular(spark, side_by_side, monkeypatch, tiny_tasks, popular_buyers):
     monkeypatch.setattr(purchases, "POPULAR_BUYERS", popular_buyers)
     monkeypatch.setattr(purchases, "BLOCK_WORK", 25 * popular_buyers)
 
@@ -29,7 +29,8 @@ def test_exact_matches_whichever_products_count_as_popular(spark, side_by_side,
         quantities = baskets(popular_buyers, refund_share)
         ids = point_ids(len(quantities))
         rows = [(ids[c], f"P{p}", int(quantities[c, p])) for c, p in zip(*quantities.nonzero())]
-        rows += [(ids[0], "returned", 2), (ids[0], "returned", -2), (ids[1], "returned", None), (None, "P0", 1), (ids[2], None, 1)]
+        rows += [(ids[0], "returned", 2), (ids[0], "returned", -2), (ids[1], "returned", None)]
+        rows += [(None, "P0", 1), (ids[2], None, 1)]
         transactions = small_table(spark, rows, "customer_id STRING, product_id STRING, quantity BIGINT")
         expected = brute_force.best_matches(ids, brute_force.cosines(quantities), quantities @ quantities.T > 0)
         assert_same_rows(purchases.exact_purchase_matches(transactions), expected)

@@ -60,6 +60,7 @@ STATED = {
     features.category_preferences: features_sql.CATEGORY_PREFERENCES,
     features.customer_features: features_sql.PREFERENCE_FEATURES,
     features.value_features: features_sql.COMPLETE_VALUE_FEATURES,
+    features.value_features_left_out: features_sql.MISSING_VALUE_FEATURES,
     features.robust_scale: features_sql.ROBUSTLY_SCALED_FEATURES,
     features.standard_scale: features_sql.STANDARDIZED_FEATURES,
     similarity.lookalikes: similarity_sql.LOOKALIKES,

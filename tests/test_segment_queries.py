@@ -30,7 +30,8 @@ def test_principal_components_and_coordinates(result_of, on_both_shops):
 def test_preference_clusters(result_of, on_both_shops):
     def check(folder: str) -> None:
         ids, _, unscaled = brute_force.preference_features(folder)
-        points, found = brute_force.standardized(unscaled), by_customer(result_of(segments.kmeans_segments, folder), ids)
+        points = brute_force.standardized(unscaled)
+        found = by_customer(result_of(segments.kmeans_segments, folder), ids)
         assert_settled_clusters(points, found["cluster_no"], 3)
         np.testing.assert_allclose(found["davies_bouldin"], brute_force.davies_bouldin(points, found["cluster_no"]))
 
@@ -43,7 +44,8 @@ def test_profiles_and_category_mix_describe_those_same_clusters(result_of, on_bo
         labels = np.array(by_customer(result_of(segments.kmeans_segments, folder), ids)["cluster_no"])
         sizes, sums = np.bincount(labels), dict(zip(names, unscaled.T @ np.eye(3)[labels]))
 
-        figures = [sums[name] / sizes for name in ("recency", "frequency", "monetary")] + [sums["monetary"] / sums["frequency"]]
+        figures = [sums[name] / sizes for name in ("recency", "frequency", "monetary")]
+        figures.append(sums["monetary"] / sums["frequency"])
         titles = ["Frequent Buyers"] * 3
         titles[occasional := figures[1].argmin()] = "Occasional Shoppers"
         titles[np.where(np.arange(3) == occasional, -np.inf, figures[3]).argmax()] = "High-Spenders"
@@ -93,7 +95,8 @@ def test_the_best_of_ten_restarts(result_of, on_both_shops):
 def test_the_sweep_and_its_elbow(result_of, on_both_shops):
     def check(folder: str) -> None:
         ids, points = brute_force.reduced_points(folder)
-        sweep, curve = (result_of(query, folder).to_pydict() for query in (segments.cluster_sweep, segments.elbow_curve))
+        sweep = result_of(segments.cluster_sweep, folder).to_pydict()
+        curve = result_of(segments.elbow_curve, folder).to_pydict()
         ks, costs, total = np.arange(2, 11), np.array(sweep["within_ss"]), (points**2).sum()
         assert sweep["k"] == curve["k"] == ks.tolist()
         assert all(cost <= 1.15 * brute_force.kmeans_cost(points, k) for k, cost in zip(ks, costs))
@@ -142,6 +145,13 @@ def test_the_choice_between_both_methods(result_of, on_both_shops):
     on_both_shops(check)
 
 
+def test_a_fixed_number_of_segments_skips_the_search(result_of, messy_dir):
+    fixed = result_of(segments.fixed_k_segments, messy_dir)
+    best_of_ten = result_of(segments.kmeans_restarts, messy_dir)
+    assert set(fixed["chosen_k"].to_pylist()) == {3}
+    assert_same_rows(fixed.select(["customer_id", "segment"]), best_of_ten.select(["customer_id", "cluster_no"]))
+
+
 def test_a_saved_model_labels_todays_customers_without_refitting(result_of, on_both_shops, tmp_path_factory):
     def check(folder: str) -> None:
         history, earlier_dir = pq.read_table(f"{folder}/shop_transactions.parquet"), tmp_path_factory.mktemp("earlier")

@@ -37,7 +37,12 @@ def test_a_second_write_replaces_only_its_own_table(spark, tmp_path, write):
     for name in ("", "..", "a/.."):
         with pytest.raises(ValueError, match="plain name"):
             write(spark.range(2), str(tmp_path), name)
+    (tmp_path / "numbers" / "mine.csv").write_text("keep me too")
+    for name in ("notes.txt", "numbers"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(2), str(tmp_path), name)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / "numbers" / "mine.csv").read_text() == "keep me too"
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
@@ -59,8 +64,9 @@ def test_a_failed_update_leaves_the_last_snapshot_and_can_be_repeated(spark, tmp
     with pytest.raises(FileNotFoundError):
         store.current()
     assert store.apply_once("first", lambda _: {"a": spark.range(1)})
+    failing = spark.range(1).where(F.raise_error("stop").isNull())
     with pytest.raises(PySparkException):
-        store.apply_once("second", lambda _: {"a": spark.range(2), "b": spark.range(1).where(F.raise_error("stop").isNull())})
+        store.apply_once("second", lambda _: {"a": spark.range(2), "b": failing})
     assert store.current().table("a").count() == 1
     assert store.apply_once("second", lambda _: {"a": spark.range(2)})
     assert not store.apply_once("first", lambda _: {"a": spark.range(3)})

@@ -50,12 +50,14 @@ def test_resuming_neither_loses_nor_repeats_a_row(spark, side_by_side, tmp_path)
 
     side_by_side(check, JOBS)
     ingested = tmp_path / "stream_ingest_transactions" / "output"
-    good, bad = (spark.read.parquet(str(ingested / name)).select("record_id") for name in ("transactions", "quarantine"))
+    written = ("transactions", "quarantine")
+    good, bad = (spark.read.parquet(f"{ingested}/{name}").select("record_id") for name in written)
     assert_same_rows(good.union(bad), [row[:1] for row in messy_shop()["staged_transactions"]])
 
 
 def test_a_running_job_lets_a_late_row_correct_an_old_month(spark, tmp_path):
-    deliver(tmp_path, "shop_transactions", [sale("T1", "C", "P", "2020-01-31", 1, 5.0), sale("T2", "C", "P", "2026-01-01", 1, 1.0)])
+    on_time = [sale("T1", "C", "P", "2020-01-31", 1, 5.0), sale("T2", "C", "P", "2026-01-01", 1, 1.0)]
+    deliver(tmp_path, "shop_transactions", on_time)
     job = MonthlyTrend(tables.stream_table(spark, str(tmp_path), "shop_transactions"), str(tmp_path / "output"))
     running = job.start(interval="100 milliseconds")
     try:
@@ -72,7 +74,8 @@ def test_clusters_adapt_without_refitting_and_keep_their_numbers(spark, tmp_path
     deliver(Path(data), "shop_products", [(name, None, name, None) for name in ("books", "garden", "toys", "audio")])
 
     def arrive(*purchases: tuple[str, str, int]) -> dict[str, tuple]:
-        deliver(Path(data), "shop_transactions", [sale(None, who, what, "2025-01-01", units, 0.0) for who, what, units in purchases])
+        sales = [sale(None, who, what, "2025-01-01", units, 0.0) for who, what, units in purchases]
+        deliver(Path(data), "shop_transactions", sales)
         rows = streams.stream_segment_refresh(spark, data, output).collect()
         return {row.customer_id: (row.previous_cluster_no, row.cluster_no) for row in rows}
 
@@ -86,7 +89,8 @@ def test_clusters_adapt_without_refitting_and_keep_their_numbers(spark, tmp_path
     moves = arrive(("b1", "books", -21), ("b1", "garden", 25), ("a0", "toys", 30), ("a0", "audio", 1), *audio)
     assert {who: move for who, move in moves.items() if move[0] != move[1]} == {"b1": (0, 1), "a0": (None, 2)}
 
-    job = refresh.SegmentRefresh(tables.stream_table(spark, data, "shop_transactions"), tables.products(spark, data), output)
+    arriving = tables.stream_table(spark, data, "shop_transactions")
+    job = refresh.SegmentRefresh(arriving, tables.products(spark, data), output)
     finish(job.start())
     ids, names, unscaled = brute_force.preference_features(data)
     means = brute_force.cluster_means(unscaled, [moves[who][1] for who in ids])
