@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.clustering.scores import MAX_CLUSTERS
+from basketlens.operators.common.small import collect_bounded, small_table
 from basketlens.operators.features.preferences import name_at
 
 # The names of the three customer types.
@@ -24,12 +26,14 @@ def name_segments(members: DataFrame) -> DataFrame:
         F.avg("monetary").alias("mean_monetary"),
         F.coalesce(F.try_divide(F.sum("monetary"), F.sum("frequency")), F.lit(0.0)).alias("avg_order_value"),
     )
-    # Both windows see one row per segment.
-    is_occasional = F.row_number().over(Window.orderBy("mean_frequency", "segment")) == 1
-    spends_most = F.row_number().over(Window.orderBy("is_occasional", F.desc("avg_order_value"), "segment")) == 1
-    name = F.when(F.col("is_occasional"), OCCASIONAL).when(spends_most, HIGH_SPENDERS).otherwise(FREQUENT)
-    return profiles.withColumn("is_occasional", is_occasional).select(
-        "segment", name.alias("segment_name"), *profiles.drop("segment").columns
+    rows = collect_bounded(profiles, MAX_CLUSTERS, "segments")
+    occasional = min(rows, key=lambda row: row.mean_frequency, default=None)
+    spenders = max((row for row in rows if row is not occasional), key=lambda row: row.avg_order_value, default=None)
+    names = {occasional: OCCASIONAL, spenders: HIGH_SPENDERS}
+    return small_table(
+        members.sparkSession,
+        [(row.segment, names.get(row, FREQUENT), *row[1:]) for row in rows],
+        f"segment INT, segment_name STRING, {profiles.drop('segment').schema.toDDL()}",
     )
 
 

@@ -1,55 +1,51 @@
 """Ranks over a whole table or a few huge groups, without sorting any of them in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.vectors import array_literal
 from basketlens.operators.common.joins import join_spread
 from basketlens.sources.workspace import checkpoint
 
-# Up to this many rows, a plain window is cheaper than ranking in ranges.
+# Up to this many rows in all, one window per group is cheaper than ranking in ranges.
 WINDOW_ROWS = 200_000
 
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
+_ROW_IN_PARTITION = 2**33 - 1
+
 
 def with_row_number(table: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's position, from 1, in an ``order`` that has no ties."""
-    table = checkpoint(table)
-    if table.count() <= WINDOW_ROWS:
-        return table.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return _with_first_position(table.withColumn("_rows", F.lit(1)), name, [], order)
-
-
-def with_rank(table: DataFrame, name: str, score: Column, within: Sequence[str]) -> DataFrame:
-    """Add 1 plus the number of rows with a higher ``score`` in the same group; neither may be null."""
-    table = checkpoint(table.withColumn("_score", score))
-    order = [F.desc("_score")]
-    if table.count() <= WINDOW_ROWS:
-        ranked = table.withColumn(name, F.rank().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
-    else:
-        ties = table.groupBy(*within, "_score").agg(F.count("*").alias("_rows"))
-        ranked = join_spread(table, _with_first_position(ties, name, within, order), [*within, "_score"])
-    return ranked.select(*table.columns, name).drop("_score")
-
-
-def _with_first_position(
-    runs: DataFrame, name: str, within: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Where each run of ``_rows`` tied rows starts: the rows in earlier ranges plus those ahead in its own."""
-    ranges = checkpoint(runs.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
-
-    def rows_ahead(partition: Sequence[str], by: Sequence[Column | str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("_rows").over(so_far) - F.col("_rows")
-
-    # This window sees one row per range of a group, so at most one per shuffle partition.
-    offsets = (
-        ranges.groupBy(*within, "_range")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*within, "_range", rows_ahead(within, ["_range"]).alias("_offset"))
-    )
-    return (
-        ranges.join(offsets, [*within, "_range"])
-        .withColumn(name, F.col("_offset") + rows_ahead([*within, "_range"], order) + 1)
-        .drop("_range", "_offset", "_rows")
+    """Add each row's position, from 1, in an ``order`` that has no ties.
+
+    Rows are numbered within sorted ranges, and the driver adds up nothing but the ranges' sizes.
+    """
+    ranges = checkpoint(
+        table.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns(
+            {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
+        )
     )
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return ranges.withColumn(name, F.get(array_literal(starts, "bigint"), "_range") + F.col(name)).drop("_range")
+
+
+def with_rank(table: DataFrame, name: str, score: Column, within: str, key: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher ``score`` in the same group; neither may be null.
+
+    ``key`` is unique within a group. It lets a huge tie spread over several ranges.
+    """
+    scored = checkpoint(table.withColumn("_score", score))
+    if scored.count() <= WINDOW_ROWS:
+        rank = F.rank().over(Window.partitionBy(within).orderBy(F.desc("_score")))
+        return scored.select(*table.columns, rank.cast("bigint").alias(name))
+
+    placed = with_row_number(scored, "_place", [within, F.desc("_score"), key])
+    ties = placed.groupBy(within, "_score").agg(F.min("_place").alias("_tie_start"))
+    groups = placed.groupBy(within).agg(F.min("_place").alias("_group_start"))
+    starts = join_spread(join_spread(placed, ties, [within, "_score"]), groups, within, origin=placed)
+    return starts.select(*table.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name))

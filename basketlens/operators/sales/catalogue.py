@@ -34,7 +34,7 @@ def rank_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
         .withColumns({name: F.col(name) * F.col("listings") for name in ("units", "revenue")})
         .select("category", "product_id", "units", "revenue", "buyers")
     )
-    ranked = with_rank(sold, "rank_in_category", to_cents("revenue"), within=["category"])
+    ranked = with_rank(sold, "rank_in_category", to_cents("revenue"), within="category", key="product_id")
     return ranked.withColumn("rank_in_category", F.col("rank_in_category").cast("int"))
 
 

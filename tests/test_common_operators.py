@@ -50,7 +50,7 @@ def test_ranks_across_ranges(spark, tiny_tasks, no_broadcasts):
     numbered = [(*row, n) for n, row in enumerate(in_order, 1)]
     assert_same_rows(with_row_number(table, "n", [F.desc("score"), "id"]), numbered)
     ranks = [(*row, 1 + sum(team == row[1] and score > row[2] for _, team, score in rows)) for row in rows]
-    assert_same_rows(with_rank(table, "rank", F.col("score"), ["team"]), ranks)
+    assert_same_rows(with_rank(table, "rank", F.col("score"), within="team", key="id"), ranks)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
