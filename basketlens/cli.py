@@ -12,7 +12,9 @@ from basketlens.operators.quality.validation import TextRules
 from basketlens.operators.similarity.lookalikes import GOOD_SCORE, MATCHES
 from basketlens.plans.preference_analysis import CLUSTERS, run_preference_analysis
 from basketlens.plans.value_analysis import run_relabelling, run_value_analysis
-from basketlens.session import build_session
+from basketlens.queries.menu import QUERIES, purpose, run_query
+from basketlens.runtime.session import build_session
+from basketlens.sources.sinks import write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +22,14 @@ log = logging.getLogger(__name__)
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 0 if it succeeded and 1 if it failed."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        print("\n".join(f"{name:28}{purpose(name)}" for name in QUERIES))
+        return 0
+
     logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketlens").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
-    rules = TextRules(options.date_format, tuple(options.missing_text))
     try:
-        options.run(spark, options, rules)
+        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
     except (ValueError, OSError, PySparkException) as failure:
         log.error("The %s command failed: %s", options.command, failure)
         return 1
@@ -33,11 +37,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _preferences(spark: SparkSession, options: argparse.Namespace, rules: TextRules) -> None:
-    run_preference_analysis(spark, options.data_dir, options.output_dir, options.clusters, options.matches, rules)
+def _preferences(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_preference_analysis(
+        spark,
+        options.data_dir,
+        options.output_dir,
+        clusters=options.clusters,
+        matches=options.matches,
+        exact=not options.estimate,
+        rules=_text_rules(options),
+    )
 
 
-def _value(spark: SparkSession, options: argparse.Namespace, rules: TextRules) -> None:
+def _value(spark: SparkSession, options: argparse.Namespace) -> None:
     run_value_analysis(
         spark,
         options.data_dir,
@@ -46,45 +58,67 @@ def _value(spark: SparkSession, options: argparse.Namespace, rules: TextRules) -
         matches=options.matches,
         min_score=options.min_score,
         exact=not options.estimate,
-        rules=rules,
+        rules=_text_rules(options),
     )
 
 
-def _relabel(spark: SparkSession, options: argparse.Namespace, rules: TextRules) -> None:
-    run_relabelling(spark, options.data_dir, options.output_dir, options.model, rules)
+def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_relabelling(spark, options.data_dir, options.output_dir, options.model, _text_rules(options))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    write = write_csv if options.csv else write_table
+    write(run_query(spark, options.name, options.data_dir, options.output_dir), options.output_dir, "result")
+
+
+def _text_rules(options: argparse.Namespace) -> TextRules:
+    return TextRules(options.date_format, tuple(options.missing_text))
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("data_dir", help="folder with Customers.csv, Products.csv and Transactions.csv")
-    shared.add_argument("output_dir", help="folder for the results; it need not exist")
-    shared.add_argument("--date-format", help="Spark datetime pattern, if dates are not ISO")
-    shared.add_argument(
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, if not started through spark-submit")
+    on_spark.add_argument("--log-file", help="write the log here instead of to standard error")
+
+    from_csv = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    from_csv.add_argument("data_dir", help="folder with Customers.csv, Products.csv and Transactions.csv")
+    from_csv.add_argument("output_dir", help="folder for the results; it need not exist")
+    from_csv.add_argument("--date-format", help="Spark datetime pattern, if dates are not ISO")
+    from_csv.add_argument(
         "--missing-text", nargs="*", default=MISSING_MARKERS, help="the texts that mean 'no value' in ids and labels"
     )
-    shared.add_argument("--master", help="Spark master, if not started through spark-submit")
-    shared.add_argument("--log-file", help="write the log here instead of to standard error")
 
-    parser = argparse.ArgumentParser(prog="basketlens", description="Customer analytics for a shop's CSV exports.")
+    analysis = argparse.ArgumentParser(add_help=False, parents=[from_csv])
+    analysis.add_argument("--matches", type=int, default=MATCHES, help="lookalikes per customer")
+    analysis.add_argument(
+        "--estimate", action="store_true", help="approximate lookalikes and silhouettes, for millions of customers"
+    )
+
+    parser = argparse.ArgumentParser(prog="basketlens", description="Customer analytics for retail data.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     preferences = commands.add_parser(
-        "preferences", parents=[shared], help="lookalikes and clusters by RFM and category, with sales reports"
+        "preferences", parents=[analysis], help="lookalikes and clusters by RFM and category, with sales reports"
     )
-    preferences.add_argument("--clusters", type=int, default=CLUSTERS)
-    preferences.add_argument("--matches", type=int, default=MATCHES, help="lookalikes per customer")
+    preferences.add_argument("--clusters", type=int, default=CLUSTERS, help="the k of K-means")
     preferences.set_defaults(run=_preferences)
 
     value = commands.add_parser(
-        "value", parents=[shared], help="RFM, lifetime value, segments and lookalikes, without outliers"
+        "value", parents=[analysis], help="RFM, lifetime value, segments and lookalikes, without outliers"
     )
     value.add_argument("--clusters", type=int, help="the k of K-means; by default the best from 2 to 10")
-    value.add_argument("--matches", type=int, default=MATCHES, help="lookalikes per customer")
     value.add_argument("--min-score", type=float, default=GOOD_SCORE, help="the least score of a lookalike")
-    value.add_argument("--estimate", action="store_true", help="estimate silhouettes, for millions of customers")
     value.set_defaults(run=_value)
 
-    relabel = commands.add_parser("relabel", parents=[shared], help="label customers with a saved value model")
+    relabel = commands.add_parser("relabel", parents=[from_csv], help="label customers with a saved value model")
     relabel.add_argument("--model", required=True, help="the segmentation_model folder of an earlier value analysis")
     relabel.set_defaults(run=_relabel)
+
+    commands.add_parser("list", help="name the ready-made queries and say what each returns")
+    query = commands.add_parser("query", parents=[on_spark], help="run a ready-made query on Parquet tables")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that the list command prints")
+    query.add_argument("data_dir", help="folder with the shop's Parquet tables")
+    query.add_argument("output_dir", help="folder for the table 'result' and anything else that the query keeps")
+    query.add_argument("--csv", action="store_true", help="write the result as CSV instead of Parquet")
+    query.set_defaults(run=_query)
     return parser

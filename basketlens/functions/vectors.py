@@ -1,4 +1,4 @@
-"""Expressions on ``ARRAY<DOUBLE>`` vectors, written as plain arithmetic so that they compile."""
+"""Expressions on ``ARRAY<DOUBLE>`` vectors. Where the length is known they are plain arithmetic, which compiles."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -12,10 +12,15 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sql_double(number: float) -> str:
+    """The SQL literal for exactly this double."""
+    return f"{float(number)!r}D"
+
+
 def rescaled(vector: str, centres: Sequence[float], spreads: Sequence[float]) -> Column:
     """``(x - centre) / spread`` for each element of the named vector column."""
     return _array(
-        f"({vector}[{i}] - {_double(centre)}) / {_double(spread)}"
+        f"({vector}[{i}] - {sql_double(centre)}) / {sql_double(spread)}"
         for i, (centre, spread) in enumerate(zip(centres, spreads, strict=True))
     )
 
@@ -24,13 +29,19 @@ def projected(vector: str, origin: Sequence[float], axes: Sequence[Sequence[floa
     """The coordinates of the named vector column along each axis, measured from ``origin``."""
     return _array(
         " + ".join(
-            f"({vector}[{i}] - {_double(shift)}) * {_double(weight)}"
+            f"({vector}[{i}] - {sql_double(shift)}) * {sql_double(weight)}"
             for i, (shift, weight) in enumerate(zip(origin, axis, strict=True))
         )
         for axis in axes
     )
 
 
+def unit_length(vector: str) -> Column:
+    """The named vector column scaled to length 1; a zero vector stays zero."""
+    scaled = f"transform({vector}, x -> if(squares > 0, x / sqrt(squares), 0D))"
+    return F.expr(f"aggregate({vector}, 0D, (squares, x) -> squares + x * x, squares -> {scaled})")
+
+
 def dot(left: str, right: str, dimensions: int) -> Column:
     """The dot product of two named vector columns."""
     return F.expr(_sum([f"{left}[{i}] * {right}[{i}]" for i in range(dimensions)]))
@@ -51,7 +62,3 @@ def _sum(terms: Sequence[str]) -> str:
 
 def _array(elements: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")
-
-
-def _double(number: float) -> str:
-    return f"{float(number)!r}D"

@@ -27,7 +27,7 @@ from basketlens.operators.common.ranking import with_row_number
 from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex
 from basketlens.operators.spatial.ranges import count_within, lowest_within
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # The neighbourhood radius, the neighbours (itself included) that make a point core, and the noise label.
 RADIUS = 0.5
@@ -59,33 +59,46 @@ def dbscan(points: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_
     boxes_per_unit = F.sqrt(F.size("vector")) / math.nextafter(radius, 0)
     box = F.transform("vector", lambda x: F.floor(x * boxes_per_unit)).cast("string")
     index = PointIndex.build(points.select("customer_id", "vector", box.alias("box")))
-
-    scouts = checkpoint(_scouts(index.rows, max(CROWDED_BOX, min_neighbours)))
-    counted = count_within(index, scouts.where(F.col("box_size") < min_neighbours), radius)
-    is_core = F.coalesce(F.col("neighbours") >= min_neighbours, F.lit(True))
-    scouts = checkpoint(scouts.join(counted, "customer_id", "left"))
-    core_scouts, others = scouts.where(is_core), scouts.where(~is_core).select("customer_id", "vector", "cell")
-    core = checkpoint(index.rows.join(others, "customer_id", "left_anti"))
+    marked, core_scout_count = _mark_core(index, radius, min_neighbours)
+    core, core_scouts = index.narrowed(marked.where("is_core")), marked.where("is_core AND is_scout")
 
     # A box's lowest core id is always a scout's.
     boxes = core_scouts.groupBy("box").agg(F.min("customer_id"))
-    segments = _number_components(boxes, _box_links(index.narrowed(core), core_scouts, radius)).toDF("box", "segment")
+    segments = _number_components(boxes, _box_links(core, core_scouts, core_scout_count, radius)).toDF("box", "segment")
+    in_core_boxes = marked.select("customer_id", "vector", "cell", F.when(F.col("is_core"), F.col("box")).alias("box"))
     while True:
-        in_segments = join_spread(core, segments, "box").drop("box")
-        labelled = checkpoint(in_segments.unionByName(others, allowMissingColumns=True))
+        labelled = join_spread(in_core_boxes, segments, "box", "left", lookup_rows=core_scout_count)
+        labelled = checkpoint(labelled.drop("box"))
         labelled_core = index.narrowed(labelled.where(F.isnotnull("segment")))
-        lower = lowest_within(labelled_core, labelled, "segment", radius)
-        result = checkpoint(labelled.join(lower, "customer_id", "left"))
-        missed = result.select(F.col("segment").alias("source"), F.col("lowest").alias("target")).dropna()
-        if missed.count() == 0:
+        lower = lowest_within(labelled_core, labelled, "segment", radius, index.size)
+        result, missed_links = checkpoint_with(labelled.join(lower, "customer_id", "left"), "count(segment, lowest)")
+        if missed_links == 0:
             break
-        segments = _merge_segments(segments, missed.distinct())
+        segments = _merge_segments(segments, result.selectExpr("segment AS source", "lowest AS target").dropna())
 
     kind = F.when(F.isnotnull("segment"), "core").when(F.isnotnull("lowest"), "border").otherwise("noise")
     segment = F.coalesce("segment", "lowest", F.lit(NOISE)).cast("int")
     return result.select("customer_id", "vector", segment.alias("segment"), kind.alias("point_kind"))
 
 
+def _mark_core(index: PointIndex, radius: float, min_neighbours: int) -> tuple[DataFrame, int]:
+    """The indexed points with ``is_scout`` and ``is_core``, and the number of those who are both."""
+    is_sparse = f"box_size < {min_neighbours}"
+    scouts = _scouts(index.rows, max(CROWDED_BOX, min_neighbours))
+    scouts, sparse_count = checkpoint_with(scouts, f"count_if({is_sparse})")
+    counted = count_within(index, scouts.where(is_sparse), radius, sparse_count)
+    marked = (
+        index.rows.join(scouts.select("customer_id", "box_size"), "customer_id", "left")
+        .join(counted, "customer_id", "left")
+        .selectExpr(
+            *index.rows.columns,
+            "box_size IS NOT NULL AS is_scout",
+            f"neighbours IS NULL OR neighbours >= {min_neighbours} AS is_core",
+        )
+    )
+    return checkpoint_with(marked, "count_if(is_core AND is_scout)")
+
+
 def _scouts(points: DataFrame, crowded: int) -> DataFrame:
     """The scouts with their ``box_size``, counted up to ``crowded``. Spark applies that limit before the shuffle."""
     in_box = Window.partitionBy("box")
@@ -98,7 +111,7 @@ def _scouts(points: DataFrame, crowded: int) -> DataFrame:
     )
 
 
-def _box_links(core: PointIndex, scouts: DataFrame, radius: float) -> DataFrame:
+def _box_links(core: PointIndex, scouts: DataFrame, scout_count: int, radius: float) -> DataFrame:
     """Edges between boxes. Each tile reduces what it sees to one edge per box."""
 
     def link(scouts: pa.Table, points: pa.Table) -> pa.Table:
@@ -119,23 +132,24 @@ def _box_links(core: PointIndex, scouts: DataFrame, radius: float) -> DataFrame:
         return pa.table({"source": boxes, "target": boxes.take(roots)}).filter(roots != np.arange(len(boxes)))
 
     routed = core.route(scouts.select("customer_id", "vector", "box"), lambda batch, near, *_: (batch, near <= radius))
-    return core.visit(routed, link, "source STRING, target STRING")
+    return core.visit(routed, link, "source STRING, target STRING", scout_count)
 
 
 def _merge_segments(segments: DataFrame, links: DataFrame) -> DataFrame:
     """``(box, segment)`` after joining the linked segments, whose old numbers already follow their lowest ids."""
     segments = checkpoint(segments.toDF("box", "old"))
-    renumbered = _number_components(segments.select("old", "old").distinct(), links).toDF("old", "segment")
+    renumbered = _number_components(segments.select("old", "old").distinct(), links.distinct()).toDF("old", "segment")
     return join_spread(segments, renumbered, "old").select("box", "segment")
 
 
 def _number_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For distinct ``(node, precedence)``: the node and its component's number, from 0 by least precedence."""
-    members = checkpoint(
+    members, size = checkpoint_with(
         nodes.toDF("node", "precedence")
         .join(connected_components(links), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("component", F.coalesce("component", "node")),
+        "count(*)",
     )
     components = members.groupBy("component").agg(F.min("precedence").alias("least"))
     numbered = with_row_number(components, "number", ["least"])
-    return join_spread(members, numbered, "component").select("node", F.col("number") - 1)
+    return join_spread(members, numbered, "component", lookup_rows=size).select("node", F.col("number") - 1)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import group_sums, nearest_centres, squared_norms, to_matrix, to_vectors
 from basketlens.functions.vectors import array_literal
-from basketlens.operators.clustering.seeding import starting_centres
+from basketlens.operators.clustering.seeding import Sites, starting_centres
 from basketlens.operators.common.small import sum_over_batches
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint_with
 
 SEED = 42
 RESTARTS = 10
@@ -55,13 +55,16 @@ class KMeansFit:
     @classmethod
     def of(cls, model: KMeansModel, points: DataFrame) -> "KMeansFit":
         """Label and store the points, numbering the model's clusters from 0 by their lowest customer id."""
-        members = checkpoint(KMeansModel.of(model.centres).label(points))
-        clusters = members.groupBy("segment").agg(F.min("customer_id").alias("first"), F.count("*").alias("size"))
-        clusters = sorted(clusters.collect(), key=lambda cluster: cluster.first)
-        segments = np.full(len(model.centres), len(clusters), dtype=np.int32)
-        segments[[cluster.segment for cluster in clusters]] = range(len(clusters))
+        k = len(model.centres)
+        members, size, *lowest_ids = checkpoint_with(
+            KMeansModel.of(model.centres).label(points),
+            "count(*)",
+            *[f"min(if(segment = {cluster}, customer_id, NULL))" for cluster in range(k)],
+        )
+        in_order = sorted(range(k), key=lambda cluster: (lowest_ids[cluster] is None, lowest_ids[cluster]))
+        segments = np.argsort(in_order).astype(np.int32)
         members = members.withColumn("segment", F.get(array_literal(segments.tolist(), "int"), "segment"))
-        return cls(KMeansModel(model.centres, segments), members, sum(cluster.size for cluster in clusters))
+        return cls(KMeansModel(model.centres, segments), members, size)
 
 
 def segments_under(models: Sequence[KMeansModel]) -> Column:
@@ -79,25 +82,18 @@ def fit_kmeans(
     points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> KMeansFit:
     """The cheapest of several runs, its clusters numbered by their lowest customer id."""
-    models = fit_each(points, [k], restarts, seed, max_iterations)
+    models = fit_each(Sites.of(points), [k], restarts, seed, max_iterations)
     if k not in models:
         raise ValueError(f"K-means needs at least {k} distinct points for {k} clusters.")
     return KMeansFit.of(models[k], points)
 
 
 def fit_each(
-    points: DataFrame,
-    ks: Sequence[int],
-    restarts: int = RESTARTS,
-    seed: int = SEED,
-    max_iterations: int = MAX_ITERATIONS,
+    sites: Sites, ks: Sequence[int], restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> dict[int, KMeansModel]:
     """The cheapest of several runs for every k that does not exceed the number of distinct points."""
-    if not ks:
-        return {}
-    sites = _sites(points)
     runs = [_Run(centres) for centres in starting_centres(sites, ks, restarts, seed)]
-    _converge(sites, runs, max_iterations)
+    _converge(sites.rows, runs, max_iterations)
     # Costs are compared to ten digits, so that equally good runs are chosen by their order.
     cheapest_last = sorted(reversed(runs), key=lambda run: -float(f"{run.cost:.9e}"))
     return dict(sorted({len(run.result): KMeansModel.of(run.result) for run in cheapest_last}.items()))
@@ -143,19 +139,6 @@ class _Run:
         self.previous, self.centres = self.centres, self.centres + shifts
 
 
-def _sites(points: DataFrame) -> DataFrame:
-    """Distinct points with their number of customers.
-
-    Single precision is ample for fitting, and makes copies coincide even if their sums of money
-    were added in different orders.
-    """
-    return checkpoint(
-        points.groupBy(F.col("vector").cast("array<float>").cast("array<double>").alias("vector")).agg(
-            F.count("*").cast("double").alias("weight"), F.min(F.xxhash64("customer_id")).alias("ticket")
-        )
-    )
-
-
 def _converge(sites: DataFrame, runs: Sequence[_Run], max_iterations: int) -> None:
     for _ in range(max_iterations):
         runs = [run for run in runs if not run.converged]

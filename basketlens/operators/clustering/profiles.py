@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from basketlens.operators.clustering.scores import MAX_CLUSTERS
 from basketlens.operators.common.small import collect_bounded, small_table
 from basketlens.operators.features.preferences import name_at
+from basketlens.operators.features.projection import fit_projection
 
 # The names of the three customer types.
 OCCASIONAL, HIGH_SPENDERS, FREQUENT = "Occasional Shoppers", "High-Spenders", "Frequent Buyers"
 
+# The side of a square on the map, in standard deviations of a feature.
+MAP_SQUARE = 0.25
+
 
 def name_segments(members: DataFrame) -> DataFrame:
     """The size, mean RFM and name of each ``segment`` of customers with their unscaled RFM.
@@ -56,3 +60,21 @@ def category_mix(members: DataFrame, categories: Sequence[str]) -> DataFrame:
             F.when(F.col("usual_share") > 0, F.col("unit_share") / F.col("usual_share")).alias("lift"),
         )
     )
+
+
+def value_profiles(members: DataFrame) -> DataFrame:
+    """Per ``segment`` of customers with their value features: its size, revenue and mean features."""
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("recency", "frequency", "avg_value", "clv")]
+    return members.groupBy("segment").agg(
+        F.count("*").alias("customer_count"), F.sum("total_value").alias("revenue"), *means
+    )
+
+
+def density_map(members: DataFrame, dimensions: int, square: float = MAP_SQUARE) -> DataFrame:
+    """A scatter plot that stays small: customers per ``segment`` and square of the first two principal components.
+
+    ``x`` and ``y`` are the lower edges of a square. Empty squares are absent.
+    """
+    plane = fit_projection(members, dimensions, explained=1.0).leading(2)
+    x, y = (F.floor(F.get("vector", axis) / square) * square for axis in range(2))
+    return plane.apply(members).groupBy("segment", x.alias("x"), y.alias("y")).agg(F.count("*").alias("customer_count"))

@@ -15,7 +15,7 @@ from basketlens.functions.matrices import squared_norms
 from basketlens.functions.vectors import squared_distance
 from basketlens.operators.common.small import collect_bounded, small_table
 
-# Clusters over all labelings of one call; their means and sizes are held by the driver.
+# Clusters over all labelings of one call; their means and sizes are collected.
 MAX_CLUSTERS = 50_000
 
 # Means that lie closer than this share of the clusters' scatter differ by rounding only.

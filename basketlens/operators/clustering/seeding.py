@@ -7,6 +7,7 @@ that start this close to an optimum need few passes over the full table.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.matrices import group_sums, nearest_centres, squared_norms, to_matrix
 from basketlens.functions.numeric import uniform
 from basketlens.functions.vectors import array_literal, squared_distance
+from basketlens.runtime.workspace import checkpoint_with
 
 # A coreset holds between this many sites and three times as many.
 CORESET_SITES = 10_000
@@ -23,26 +25,51 @@ CORESET_SITES = 10_000
 _SETTLING_STEPS = 100
 
 
-def starting_centres(sites: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> list[np.ndarray]:
-    """``restarts`` sets of centres for each k, from distinct ``(vector, weight, ticket)`` sites.
+@dataclass(frozen=True)
+class Sites:
+    """The distinct points of a table as ``(vector, weight, ticket)``, their number, and the number of all points.
 
-    A k above the number of sites gets none. The result depends on the sites and the seed only, not
-    on how the table is partitioned.
+    The weight counts the customers at a site, and the ticket is its lot in every random draw.
     """
-    runs = [(k, restart) for k in ks for restart in range(restarts)]
-    tasks = min(len(runs), sites.sparkSession.sparkContext.defaultParallelism)
+
+    rows: DataFrame
+    count: int
+    points: int
+
+    @classmethod
+    def of(cls, points: DataFrame) -> "Sites":
+        """Store the sites in single precision.
+
+        That is ample for fitting, and makes copies coincide even if their sums of money were added
+        in different orders.
+        """
+        sites = points.groupBy(F.expr("CAST(CAST(vector AS ARRAY<FLOAT>) AS ARRAY<DOUBLE>) AS vector")).agg(
+            F.expr("double(count(*)) AS weight"), F.expr("min(xxhash64(customer_id)) AS ticket")
+        )
+        return cls(*checkpoint_with(sites, "count(*)", "coalesce(sum(bigint(weight)), 0)"))
+
+
+def starting_centres(sites: Sites, ks: Sequence[int], restarts: int, seed: int) -> list[np.ndarray]:
+    """``restarts`` sets of centres for each k that does not exceed the number of sites.
+
+    The result depends on the sites and the seed only, not on how the table is partitioned.
+    """
+    runs = [(k, restart) for k in ks if k <= sites.count for restart in range(restarts)]
+    if not runs:
+        return []
+    tasks = min(len(runs), sites.rows.sparkSession.sparkContext.defaultParallelism)
 
     def start_runs(coreset: pa.Table) -> pa.Table:
         coreset = coreset.sort_by("ticket")
         points, weights = to_matrix(coreset["vector"]), coreset["weight"].to_numpy()
-        numbers = [n for n in range(coreset["task"][0].as_py(), len(runs), tasks) if runs[n][0] <= len(points)]
+        numbers = range(coreset["task"][0].as_py(), len(runs), tasks)
         seeded = [_plus_plus(points, weights, runs[n][0], np.random.default_rng([seed, *runs[n]])) for n in numbers]
         settled = [_settle(points, weights, centres).ravel() for centres in seeded]
         return pa.table({"run": pa.array(numbers, pa.int32()), "centres": pa.array(settled, pa.list_(pa.float64()))})
 
+    sample = sites.rows if sites.count <= CORESET_SITES else _coreset(sites.rows)
     started = (
-        _coreset(sites)
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        sample.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         .repartitionById(tasks, "task")
         .groupBy("task")
         .applyInArrow(start_runs, "run INT, centres ARRAY<DOUBLE>")
@@ -63,8 +90,6 @@ def _coreset(sites: DataFrame) -> DataFrame:
         )
         .collect()
     )
-    if not per_feature or per_feature[0].sites <= CORESET_SITES:
-        return sites
     mean = array_literal([feature.total / feature.weight for feature in per_feature], "double")
     spread = sum(feature.squares - feature.total**2 / feature.weight for feature in per_feature)
     importance = F.greatest(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.clustering.dbscan import MIN_NEIGHBOURS, RADIUS, DensityModel, dbscan
 from basketlens.operators.clustering.kmeans import KMeansFit, KMeansModel, fit_each, segments_under
-from basketlens.operators.clustering.scores import describe_clusters, measure_overlap
-from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
-from basketlens.operators.common.parallel import concurrently
+from basketlens.operators.clustering.scores import Clusters, Overlap, describe_clusters, measure_overlap
+from basketlens.operators.clustering.seeding import Sites
+from basketlens.operators.clustering.silhouette import estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.small import small_table
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint
 
 CLUSTER_COUNTS = range(2, 11)
 
@@ -44,17 +45,22 @@ class Choice:
         return max(self.kmeans_silhouette, self.dbscan_silhouette)
 
 
-def sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
-    """Per k: the cost and three quality scores of its best fit. The first highest silhouette is best."""
+def sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, exact: bool = True) -> DataFrame:
+    """Per k: the cost and three quality scores of its best fit. The first highest silhouette is best.
+
+    With ``exact=False`` the silhouettes are estimated, and the other figures stay exact.
+    """
     spark, models = points.sparkSession, _fit_candidates(points, ks)
     rows = []
     if models:
-        labelled = checkpoint(points.select("vector", segments_under(list(models.values())).alias("labels")))
-        described = describe_clusters(labelled, len(models))
-        silhouettes, overlaps = concurrently(
-            spark,
-            lambda: _scores(exact_silhouettes(labelled, len(models))),
-            lambda: measure_overlap(labelled, described),
+        labelled = checkpoint(points.withColumn("labels", segments_under(list(models.values()))))
+
+        def scores_from_means() -> tuple[list[Clusters], list[Overlap]]:
+            described = describe_clusters(labelled, len(models))
+            return described, measure_overlap(labelled, described)
+
+        (described, overlaps), silhouettes = concurrently(
+            spark, scores_from_means, lambda: _silhouettes(labelled, len(models), exact)
         )
         best = list(models)[silhouettes.index(max(silhouettes))]
         rows = [
@@ -100,13 +106,12 @@ def choose_segments(
         raise ValueError("Segmenting needs at least three distinct points, and more points than clusters.")
 
     labels = F.array_append(segments_under(list(models.values())), F.col("segment"))
-    score = exact_silhouettes if exact else estimated_silhouettes
-    *kmeans_scores, dbscan_score = _scores(score(dense.withColumn("labels", labels), len(models) + 1))
+    *kmeans_scores, dbscan_score = _silhouettes(dense.withColumn("labels", labels), len(models) + 1, exact)
     kmeans_score = max(kmeans_scores)
     k = list(models)[kmeans_scores.index(kmeans_score)]
 
     if kmeans_score > dbscan_score:
-        fit = KMeansFit.of(models[k], points)
+        fit = KMeansFit.of(models[k], dense.select("customer_id", "vector"))
         model, segments = fit.model, fit.members
     else:
         model = DensityModel(dense.where(F.col("point_kind") == "core").drop("point_kind"), radius)
@@ -115,9 +120,10 @@ def choose_segments(
 
 
 def _fit_candidates(points: DataFrame, ks: Sequence[int]) -> dict[int, KMeansModel]:
-    size = points.count()
-    return fit_each(points, [k for k in ks if k < size])
+    sites = Sites.of(points)
+    return fit_each(sites, [k for k in ks if k < sites.points])
 
 
-def _scores(silhouettes: Sequence[Silhouette]) -> list[float]:
+def _silhouettes(labelled: DataFrame, labelings: int, exact: bool) -> list[float]:
+    silhouettes = (exact_silhouettes if exact else estimated_silhouettes)(labelled, labelings)
     return [_UNSCORED if found.overall is None else round(found.overall, _SILHOUETTE_PLACES) for found in silhouettes]

@@ -22,7 +22,7 @@ from basketlens.functions.numeric import uniform
 from basketlens.operators.clustering.scores import MAX_CLUSTERS, can_be_scored
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # A tile pairs two blocks. A block holds at most this many points, and this many sums per cluster.
 BLOCK_POINTS = 100_000
@@ -62,14 +62,16 @@ def estimated_silhouettes(labelled: DataFrame, labelings: int = 1) -> list[Silho
     Every combination of labels is a stratum with a quota of its own, so small clusters are not
     lost. Remote points, which weigh most in a mean distance, are drawn more often.
     """
-    remoteness = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    points = checkpoint(labelled.select("customer_id", "vector", "labels", remoteness.alias("remoteness")))
-    strata = checkpoint(points.groupBy("labels").agg(F.count("*").alias("size"), F.avg("remoteness").alias("usual")))
-    total, stratum_count = strata.agg(F.sum("size"), F.count("*")).first()
+    points = labelled.withColumn("remoteness", F.expr("aggregate(vector, 0D, (squares, x) -> squares + x * x)"))
+    strata, total, stratum_count = checkpoint_with(
+        points.groupBy("labels").agg(F.count("*").alias("size"), F.avg("remoteness").alias("usual")),
+        "sum(size)",
+        "count(*)",
+    )
     quota = min(SAMPLE_PER_CLUSTER, max(SAMPLE_POINTS / max(stratum_count, 1), 20))
     rate = F.greatest(F.lit(SAMPLE_POINTS / (total or 1)), quota / F.col("size"))
     chance = F.least(rate * F.greatest(F.try_divide("remoteness", "usual"), F.lit(1.0)), F.lit(1.0))
-    sample = join_spread(points, strata, "labels").where(uniform("customer_id") < chance)
+    sample = join_spread(points, strata, "labels", lookup_rows=stratum_count).where(uniform("customer_id") < chance)
     estimates = _weighted_silhouettes(sample.withColumn("weight", 1 / chance), labelings)
     return [estimate.rounded(_ESTIMATE_PLACES) for estimate in estimates]
 
@@ -167,7 +169,7 @@ def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> n
     block_points = max(1, min(BLOCK_POINTS, _BLOCK_SUMS // len(catalogue.labels)))
     # Smaller blocks than memory demands are used to give every core a few tiles that are worth a task.
     blocks = max(math.ceil(site_count / block_points), min(math.isqrt(6 * cores), site_count // 3_000))
-    shares = math.ceil(site_count * blocks / block_points)
+    shares = max(math.ceil(site_count * blocks / block_points), blocks)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     summed = (
         sites.withColumn("block", F.pmod(F.hash("site"), F.lit(blocks)))

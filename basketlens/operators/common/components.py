@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import encode
 from basketlens.operators.common.joins import join_spread
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint_with
 
 TASK_EDGES = 250_000
 
@@ -22,17 +22,18 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     A component is named after an arbitrary one of its nodes.
     """
-    edges = checkpoint(edges.select("source", "target"))
+    edges, edge_count = checkpoint_with(edges.select("source", "target"), "count(*)")
     steps = []
-    while edges.count() > task_edges:
-        merged = checkpoint(_merge_into_neighbour(edges, seed=len(steps)))
-        edges = checkpoint(_contract(edges, merged))
+    while edge_count > task_edges:
+        merged, node_count = checkpoint_with(_merge_into_neighbour(edges, seed=len(steps)), "count(*)")
+        edges, edge_count = checkpoint_with(_contract(edges, merged, node_count), "count(*)")
         steps.append(merged)
 
     node_type = edges.schema["source"].dataType.simpleString()
     components = edges.groupBy().applyInArrow(_finish, f"node {node_type}, component {node_type}")
     for merged in reversed(steps):
-        named = join_spread(merged, checkpoint(components).withColumnRenamed("node", "merged"), "merged", "left")
+        known, node_count = checkpoint_with(components.withColumnRenamed("node", "merged"), "count(*)")
+        named = join_spread(merged, known, "merged", "left", lookup_rows=node_count)
         components = named.select("node", F.coalesce("component", "merged").alias("component"))
     return components
 
@@ -62,9 +63,9 @@ def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame, node_count: int) -> DataFrame:
     for end in ("source", "target"):
-        edges = join_spread(edges, merged.toDF(end, f"new_{end}"), end)
+        edges = join_spread(edges, merged.toDF(end, f"new_{end}"), end, lookup_rows=node_count)
     return (
         edges.where(F.col("new_source") != F.col("new_target"))
         .selectExpr("least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")

@@ -15,21 +15,33 @@ _BUCKETS_PER_PARTITION = 4
 # One task joins this many rows quickly enough that spreading them would not pay.
 TASK_ROWS = 100_000
 
+# What an id or a number takes in a broadcast table, generously.
+_FIELD_BYTES = 32
+
 
 def join_spread(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    origin: DataFrame | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left and anti joins, with the hot keys of ``rows`` salted.
 
-    A lookup below the session's broadcast threshold needs no shuffle, and so no salt. Otherwise
-    one counting pass finds the buckets of keys that exceed a partition's fair share. Their rows
-    are dealt out over as many tasks as they need, and their lookup rows are copied to each.
+    A lookup below the session's broadcast threshold needs no shuffle, and so no salt. Its size is
+    Spark's estimate, unless the caller has counted at most ``lookup_rows`` rows of ids and numbers.
+
+    Otherwise one counting pass finds the buckets of keys that exceed a partition's fair share. Their
+    rows are dealt out over as many tasks as they need, and their lookup rows are copied to each.
     Where ``rows`` are costly to compute twice, their ``origin`` is counted instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
-        return rows.join(lookup, keys, how)
+    lookup_bytes = _estimated_bytes(lookup) if lookup_rows is None else lookup_rows * len(lookup.columns) * _FIELD_BYTES
+    if lookup_bytes <= settings.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), keys, how)
 
     partitions = settings.numShufflePartitions()
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")

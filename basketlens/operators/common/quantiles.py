@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value in one task. Here a histogram finds the bin
 that holds each wanted position, and finer histograms of only those bins follow until the value is
 known. Every pass is a map-side aggregation into a bounded number of bins. Two passes settle
-prices and counts, and each further one resolves a thousand times more distinct values.
+prices and counts, and each further one resolves two thousand times more distinct values.
 """
 
 import math
@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.common.small import small_table
+from basketlens.functions.vectors import sql_double
 
 # The first histogram is logarithmic, so it needs no range in advance and outliers do not blur it.
 _BINS_PER_DOUBLING = 16
-_BINS_PER_REFINEMENT = 1024
+_BINS_PER_REFINEMENT = 2048
 
 
 class _Bin(NamedTuple):
@@ -26,6 +26,17 @@ class _Bin(NamedTuple):
     high: float
     size: int
 
+    @property
+    def holds_value(self) -> str:
+        return f"value >= {sql_double(self.low)} AND value <= {sql_double(self.high)}"
+
+    @property
+    def finer_bin(self) -> str:
+        """Once the values are no more than the finer bins, each gets one of its own."""
+        if self.size <= _BINS_PER_REFINEMENT:
+            return "value"
+        return f"floor((value - {sql_double(self.low)}) / {sql_double(self.high - self.low)} * {_BINS_PER_REFINEMENT})"
+
 
 class _Search(NamedTuple):
     """A zero-based sorted position among the values of one bin."""
@@ -50,8 +61,7 @@ def exact_quantiles(
     """
     numbers = F.array(*columns).cast("array<double>")
     values = table.select(F.posexplode(numbers).alias("column", "value")).where(F.abs("value") < math.inf)
-    magnitude = F.floor(F.log2(F.abs("value")) * _BINS_PER_DOUBLING)
-    histograms = _histograms(values, "column", F.signum("value"), magnitude)
+    histograms = _histograms(values, "column", "value < 0", f"floor(log2(abs(value)) * {_BINS_PER_DOUBLING})")
 
     places = {
         column: [p * (sum(found.size for found in bins) - 1) for p in probabilities]
@@ -79,21 +89,20 @@ def exact_quantiles(
 def _narrow(values: DataFrame, searches: dict[tuple[int, int], _Search]) -> dict[tuple[int, int], _Search]:
     """Continue every search in a finer histogram of its bin, all in one pass."""
     open_bins = sorted({(column, search.bin) for (column, _), search in searches.items()})
-    ranges = small_table(
-        values.sparkSession,
-        [(number, column, found.low, found.high) for number, (column, found) in enumerate(open_bins)],
-        "range INT, column INT, low DOUBLE, high DOUBLE",
+    range_of_value = " ".join(
+        f"WHEN column = {column} AND {found.holds_value} THEN {n}" for n, (column, found) in enumerate(open_bins)
     )
-    inside = values.join(F.broadcast(ranges), "column").where("value BETWEEN low AND high")
-    histograms = _histograms(inside, "range", F.expr(f"floor((value - low) / (high - low) * {_BINS_PER_REFINEMENT})"))
+    finer_bin = " ".join(f"WHEN {n} THEN {found.finer_bin}" for n, (_, found) in enumerate(open_bins))
+    inside = values.selectExpr("value", f"CASE {range_of_value} END AS range").where("range IS NOT NULL")
+    histograms = _histograms(inside, "range", f"CASE range {finer_bin} END")
     return {
         (column, position): _locate(histograms[open_bins.index((column, search.bin))], search.position)
         for (column, position), search in searches.items()
     }
 
 
-def _histograms(values: DataFrame, key: str, *bin_of_value: Column) -> dict[int, list[_Bin]]:
-    bins = values.groupBy(key, *bin_of_value).agg(F.min("value"), F.max("value"), F.count("*")).toArrow()
+def _histograms(values: DataFrame, key: str, *bin_of_value: str) -> dict[int, list[_Bin]]:
+    bins = values.groupBy(key, *map(F.expr, bin_of_value)).agg(F.min("value"), F.max("value"), F.count("*")).toArrow()
     histograms = defaultdict(list)
     for number, *_, low, high, size in zip(*(column.to_pylist() for column in bins.columns)):
         histograms[number].append(_Bin(low, high, size))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.vectors import array_literal
 from basketlens.operators.common.joins import join_spread
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint_with
 
 # Up to this many rows in all, one window per group is cheaper than ranking in ranges.
 WINDOW_ROWS = 200_000
@@ -20,17 +20,13 @@ _ROW_IN_PARTITION = 2**33 - 1
 def with_row_number(table: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's position, from 1, in an ``order`` that has no ties.
 
-    Rows are numbered within sorted ranges, and the driver adds up nothing but the ranges' sizes.
+    Rows are numbered within sorted ranges, and nothing but the ranges' sizes is collected.
     """
-    ranges = checkpoint(
-        table.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
-        )
-    )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
+    in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges, last = checkpoint_with(in_order.withColumns(places), "coalesce(max(_range), 0)")
+    sizes = dict(ranges.groupBy("_range").count().collect()) if last > 0 else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last)), initial=1)
     return ranges.withColumn(name, F.get(array_literal(starts, "bigint"), "_range") + F.col(name)).drop("_range")
 
 
@@ -39,8 +35,8 @@ def with_rank(table: DataFrame, name: str, score: Column, within: str, key: str)
 
     ``key`` is unique within a group. It lets a huge tie spread over several ranges.
     """
-    scored = checkpoint(table.withColumn("_score", score))
-    if scored.count() <= WINDOW_ROWS:
+    scored, size = checkpoint_with(table.withColumn("_score", score), "count(*)")
+    if size <= WINDOW_ROWS:
         rank = F.rank().over(Window.partitionBy(within).orderBy(F.desc("_score")))
         return scored.select(*table.columns, rank.cast("bigint").alias(name))
 

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import elapsed_days, month_start, wall_clock
 from basketlens.functions.numeric import sum_or_zero
 from basketlens.functions.vectors import array_literal
-from basketlens.operators.common.small import collect_bounded
-from basketlens.sources.workspace import checkpoint
-
-_ALL_MONTHS = 12 * 9_999
+from basketlens.runtime.workspace import checkpoint_with
 
 
 def with_calendar_parts(transactions: DataFrame, column: str = "transaction_date") -> DataFrame:
@@ -42,15 +39,15 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
     most, however many transactions a customer has.
     """
     dated = transactions.where(F.isnotnull("transaction_date")).withColumn("month", month_start("transaction_date"))
-    monthly = checkpoint(
+    monthly, active_months = checkpoint_with(
         dated.groupBy("customer_id", "month").agg(
             F.max("transaction_date").alias("last_purchase"),
             F.count("transaction_id").alias("frequency"),
             sum_or_zero("total_value").alias("monetary"),
-        )
+        ),
+        "collect_set(month)",
     )
-    active = collect_bounded(monthly.select("month").distinct(), _ALL_MONTHS, "months")
-    months = [month.isoformat() for (month,) in active]
+    months = [month.isoformat() for month in sorted(active_months)]
     calendar, labels = array_literal(months, "date"), array_literal([month[:7] for month in months], "string")
 
     so_far = Window.partitionBy("customer_id").orderBy("month")

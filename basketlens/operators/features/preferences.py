@@ -15,7 +15,7 @@ from basketlens.functions.vectors import array_literal
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
 from basketlens.operators.sales.star import product_categories
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint_with
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
 
@@ -147,14 +147,15 @@ def _pivot(
     listed = distinct_labels(catalogue, "category")
     sums = ", ".join(f"sum(if(position = {place + 1}, units, NULL))" for place in range(len(listed)))
     unit_array = f"ARRAY<{lines.schema['units'].dataType.simpleString()}>"
-    stored = checkpoint(
+    buyers = ", ".join(f"count(customer_id, units[{place}])" for place in range(len(listed)))
+    stored, buyer_counts, *figures = checkpoint_with(
         lines.withColumn("position", F.array_position(array_literal(listed, "string"), F.col("category")))
         .groupBy("customer_id")
-        .agg(F.expr(f"CAST(array({sums}) AS {unit_array}) AS units"), *map(F.expr, per_customer))
+        .agg(F.expr(f"CAST(array({sums}) AS {unit_array}) AS units"), *map(F.expr, per_customer)),
+        f"CAST(array({buyers}) AS ARRAY<BIGINT>)",
+        *overall,
     )
 
-    buyers = ", ".join(f"count(customer_id, units[{place}])" for place in range(len(listed)))
-    buyer_counts, *figures = stored.agg(F.expr(f"array({buyers})"), *map(F.expr, overall)).first()
     sold = [place for place, count in enumerate(buyer_counts) if count]
     filled = ", ".join(f"coalesce(units[{place}], 0)" for place in sold)
     rows = stored.where("customer_id IS NOT NULL AND array_max(units) IS NOT NULL").withColumn(

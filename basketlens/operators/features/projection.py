@@ -31,6 +31,10 @@ class Projection:
         """The points with their coordinates along the axes as ``vector``; nothing is whitened."""
         return points.withColumn("vector", projected("vector", self.means, self.axes))
 
+    def leading(self, count: int) -> "Projection":
+        """Only the first axes."""
+        return Projection(self.means, self.axes[:count], self.shares[:count])
+
     def loadings(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """One row per component and feature, with the component's own and cumulative share."""
         rows = [

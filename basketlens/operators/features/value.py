@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import elapsed_days, wall_clock
 from basketlens.functions.numeric import to_cents
 from basketlens.operators.common.quantiles import exact_quantiles
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 DAYS_PER_YEAR = 365
 
-_LOGGED = ("frequency", "total_value", "avg_value")
-EXTENDED_RFM = ("recency", "frequency", "total_value", "avg_value", "std_value", *(f"{name}_log" for name in _LOGGED))
+_LOGGED = ("frequency_log", "total_value_log", "avg_value_log")
+EXTENDED_RFM = ("recency", "frequency", "total_value", "avg_value", "std_value", *_LOGGED)
 VALUE_FEATURES = (*EXTENDED_RFM, "clv")
 
 
@@ -63,23 +63,7 @@ def measures_from_summaries(summaries: DataFrame, anchor: Column) -> DataFrame:
 
     Lifetime value is spend per day of lifespan, at least one day, projected to a year.
     """
-    first, last = F.col("first_purchase"), F.col("last_purchase")
-    return (
-        summaries.where("customer_id IS NOT NULL")
-        .withColumns({"recency": elapsed_days(last, anchor), "lifespan_days": elapsed_days(first, last)})
-        .selectExpr(
-            "customer_id",
-            "last_purchase",
-            "recency",
-            "frequency",
-            "total_value",
-            "try_divide(total_value, value_count) AS avg_value",
-            "sqrt(try_divide(if(min_value = max_value, 0, squared_deviations), value_count - 1)) AS std_value",
-            "lifespan_days",
-            f"total_value / if(lifespan_days < 1, 1, lifespan_days) * {DAYS_PER_YEAR} AS clv",
-        )
-        .withColumns({f"{name}_log": F.log1p(name) for name in _LOGGED})
-    )
+    return _with_recency(_lasting_measures(summaries), anchor)
 
 
 def stored_measures(summaries: DataFrame) -> DataFrame:
@@ -98,6 +82,12 @@ def value_measures(transactions: DataFrame, anchor: Column | None = None) -> Dat
     return measures_from_summaries(summarize_purchases(transactions), anchor)
 
 
+def checkpointed_measures(transactions: DataFrame) -> DataFrame:
+    """``value_measures`` for repeated use: the transactions are read once, which also finds the anchor."""
+    measures, anchor = checkpoint_with(_lasting_measures(summarize_purchases(transactions)), "max(last_purchase)")
+    return _with_recency(measures, wall_clock(anchor))
+
+
 def rfm(transactions: DataFrame, anchor: Column | None = None) -> DataFrame:
     """Recency in whole days, number of lines with a transaction id, and summed value per customer."""
     return as_rfm(value_measures(transactions, anchor))
@@ -132,5 +122,27 @@ def high_value(transactions: DataFrame, quantile: float = 0.75) -> DataFrame:
     return totals.withColumns(cutoffs).where("frequency >= frequency_cutoff AND monetary >= monetary_cutoff")
 
 
+def _lasting_measures(summaries: DataFrame) -> DataFrame:
+    """The measures that do not change while a customer stays away: all but recency."""
+    lifespan = elapsed_days(F.col("first_purchase"), F.col("last_purchase"))
+    return summaries.withColumn("lifespan_days", lifespan).selectExpr(
+        "customer_id",
+        "last_purchase",
+        "frequency",
+        "total_value",
+        "try_divide(total_value, value_count) AS avg_value",
+        "sqrt(try_divide(if(min_value = max_value, 0, squared_deviations), value_count - 1)) AS std_value",
+        "lifespan_days",
+        f"total_value / if(lifespan_days < 1, 1, lifespan_days) * {DAYS_PER_YEAR} AS clv",
+        "log1p(frequency) AS frequency_log",
+        "log1p(total_value) AS total_value_log",
+        "log1p(try_divide(total_value, value_count)) AS avg_value_log",
+    )
+
+
+def _with_recency(measures: DataFrame, anchor: Column) -> DataFrame:
+    return measures.where("customer_id IS NOT NULL").withColumn("recency", elapsed_days(F.col("last_purchase"), anchor))
+
+
 def _per_customer(table: DataFrame, *aggregates: str) -> DataFrame:
     return table.groupBy("customer_id").agg(*map(F.expr, aggregates))

@@ -11,7 +11,7 @@ from basketlens.functions.dates import month_label, month_start
 from basketlens.functions.numeric import denoised, sum_or_zero
 from basketlens.operators.common.ranking import with_row_number
 from basketlens.operators.sales.star import product_categories
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint
 
 HISTOGRAM_BINS = 50
 

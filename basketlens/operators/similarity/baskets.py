@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import rank_matches
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint
 
 # The approximate search pairs each customer's main products with each product's most devoted
 # buyers, and scores a shortlist of those pairs. The last two grow with the matches asked for.

@@ -7,14 +7,18 @@ from basketlens.operators.common.components import connected_components
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.ranking import with_row_number
 from basketlens.operators.similarity.lookalikes import MATCHES
-from basketlens.operators.spatial.nearest import SCORE_PLACES, MatchRule, exact_matches
-from basketlens.sources.workspace import checkpoint
+from basketlens.operators.spatial.nearest import SCORE_PLACES, MatchRule, best_matches
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 
-def expand_audience(points: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every customer who is not among the ``seeds``, with the most similar seed, ranked by that score."""
-    marked = checkpoint(points.join(seeds.select("customer_id", F.lit(True).alias("is_seed")), "customer_id", "left"))
-    closest = exact_matches(marked.where(F.isnull("is_seed")), marked.where("is_seed"), MatchRule(count=1))
+def expand_audience(points: DataFrame, seeds: DataFrame, exact: bool = True) -> DataFrame:
+    """Every customer who is not among the ``seeds``, with the most similar seed, ranked by that score.
+
+    With ``exact=False`` a few seeds may be near-best, and the work per customer is bounded.
+    """
+    others, seeds = (points.join(seeds, "customer_id", how) for how in ("left_anti", "left_semi"))
+    closest = best_matches(others, seeds, MatchRule(count=1, exact=exact))
     audience = closest.select("customer_id", F.col("similar_customer_id").alias("seed_customer_id"), "similarity_score")
     return with_row_number(audience, "audience_rank", [F.round("similarity_score", SCORE_PLACES).desc(), "customer_id"])
 
@@ -27,13 +31,14 @@ def mutual_groups(customers: DataFrame, matches: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") == 2)
     )
-    members = checkpoint(
+    members, size = checkpoint_with(
         customers.select("customer_id")
         .join(connected_components(mutual).withColumnRenamed("node", "customer_id"), "customer_id", "left")
-        .withColumn("component", F.coalesce("component", "customer_id"))
+        .withColumn("component", F.coalesce("component", "customer_id")),
+        "count(*)",
     )
     groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
-    return join_spread(members, groups, "component").drop("component")
+    return join_spread(members, groups, "component", lookup_rows=size).drop("component")
 
 
 def suggest_offers(matches: DataFrame, transactions: DataFrame, offers: int = 3) -> DataFrame:
@@ -73,13 +78,17 @@ def match_accuracy(matches: DataFrame, favourites: DataFrame, ranks: int = MATCH
 
     Only pairs in which both have a favourite count.
     """
-    favourites = checkpoint(favourites)
+    matches, (favourites, size) = concurrently(
+        matches.sparkSession, lambda: checkpoint(matches), lambda: checkpoint_with(favourites, "count(*)")
+    )
     fans = F.col("count").cast("double")
     chance = favourites.groupBy("favourite").count().agg(F.sum(fans * fans) / F.pow(F.sum(fans), 2)).scalar()
     pairs = join_spread(
-        checkpoint(matches).join(favourites, "customer_id"),
+        matches.join(favourites, "customer_id"),
         favourites.toDF("similar_customer_id", "their_favourite"),
         "similar_customer_id",
+        origin=matches,
+        lookup_rows=size,
     )
     every_rank = matches.sparkSession.range(1, ranks + 1, numPartitions=1)
     return (

@@ -5,24 +5,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.vectors import array_literal, dot
+from basketlens.functions.numeric import uniform
+from basketlens.functions.vectors import array_literal, dot, unit_length
 from basketlens.operators.spatial.index import PointIndex
-from basketlens.operators.spatial.nearest import (
-    LOWEST_SCORE,
-    SCORE_PLACES,
-    MatchRule,
-    approximate_matches,
-    exact_matches,
-    matches_for_few,
-    unit_vectors,
-)
+from basketlens.operators.spatial.nearest import LOWEST_SCORE, SCORE_PLACES, MatchRule, best_matches, matches_for_few
 from basketlens.operators.spatial.ranges import count_within
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint_with
 
 # Matches per customer, and the score from which a match counts as a good one.
 MATCHES = 3
 GOOD_SCORE = 0.5
 
+# A panel of this many customers gives the share of similar ones a standard error below 0.004.
+PANEL_SIZE = 16_000
+
+# A zero vector scores 0, and so resembles nobody.
+_HAS_DIRECTION = "exists(vector, x -> x != 0)"
+
 
 def find_lookalikes(
     points: DataFrame,
@@ -36,8 +35,7 @@ def find_lookalikes(
     With ``within``, matches share that column's value and customers without one are left out.
     With ``exact=False`` a few matches may be near-best, and the work per customer is bounded.
     """
-    search = exact_matches if exact else approximate_matches
-    return search(points, points, MatchRule(matches, min_score, within))
+    return best_matches(points, points, MatchRule(matches, min_score, within, exact))
 
 
 def lookalikes_of_first(points: DataFrame, customers: int, matches: int = MATCHES) -> DataFrame:
@@ -45,28 +43,42 @@ def lookalikes_of_first(points: DataFrame, customers: int, matches: int = MATCHE
     return matches_for_few(points.orderBy("customer_id").limit(customers), points, MatchRule(matches))
 
 
-def measure_reach(points: DataFrame, min_score: float = GOOD_SCORE) -> DataFrame:
+def measure_reach(points: DataFrame, min_score: float = GOOD_SCORE, exact: bool = True) -> DataFrame:
     """Per customer: how many others score at least ``min_score``, and the mean score against all others.
 
     The mean needs no pairs at all: it follows from the dot product with the sum of all unit vectors.
+    With ``exact=False`` everyone's count is scaled up from a panel of bounded size.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score has to lie above 0 and at most at 1.")
-    units = checkpoint(unit_vectors(points.select("customer_id", "vector")))
-    per_feature = units.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*"))
-    sums = sorted(per_feature.collect())
-    everyone = array_literal([total for _, total, _ in sums], "double")
-    others = sums[0][-1] - 1 if sums else 0
-
-    with_self = dot("vector", "vector", len(sums))
-    directed = units.where(with_self > 0)
     radius = math.sqrt(2 - 2 * (min_score - 10.0**-SCORE_PLACES / 2))
+    units = points.select("customer_id", unit_length("vector").alias("vector"))
+    sums = sorted(units.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*")).collect())
+    dimensions, size = len(sums), sums[0][-1] if sums else 0
+    counts = _count_similar(units, radius) if exact else _estimate_similar(units, radius)
+    with_others = dot("vector", "everyone", dimensions) - dot("vector", "vector", dimensions)
     return (
-        units.join(count_within(PointIndex.build(directed), directed, radius), "customer_id", "left")
-        .withColumn("everyone", everyone)
+        units.join(counts, "customer_id", "left")
+        .withColumn("everyone", array_literal([total for _, total, _ in sums], "double"))
         .select(
             "customer_id",
-            F.coalesce(F.col("neighbours") - 1, F.lit(0)).alias("similar_count"),
-            F.try_divide(dot("vector", "everyone", len(sums)) - with_self, F.lit(others)).alias("mean_similarity"),
+            F.zeroifnull("similar_count").alias("similar_count"),
+            F.try_divide(with_others, F.lit(size - 1)).alias("mean_similarity"),
         )
     )
+
+
+def _count_similar(units: DataFrame, radius: float) -> DataFrame:
+    index = PointIndex.build(units.where(_HAS_DIRECTION))
+    counts = count_within(index, index.rows, radius, index.size)
+    return counts.selectExpr("customer_id", "neighbours - 1 AS similar_count")
+
+
+def _estimate_similar(units: DataFrame, radius: float) -> DataFrame:
+    directed, size = checkpoint_with(units.where(_HAS_DIRECTION), "count(*)")
+    on_panel = uniform("customer_id") * size < PANEL_SIZE
+    panel = PointIndex.build(directed.where(on_panel))
+    own = on_panel.cast("int")
+    share = F.try_divide(F.col("neighbours") - own, panel.size - own)
+    estimate = F.round(share * (size - 1)).cast("bigint").alias("similar_count")
+    return count_within(panel, directed, radius, size).select("customer_id", estimate)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import encode, group_members
 from basketlens.operators.common.joins import join_spread
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.similarity.baskets import (
     describe_baskets,
     net_quantities,
@@ -33,7 +32,8 @@ from basketlens.operators.similarity.baskets import (
 )
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import rank_matches
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # A product with more buyers than this is popular.
 POPULAR_BUYERS = 3_000
@@ -48,28 +48,32 @@ _LEEWAY = 1e-6
 def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
     """Each customer's best matches by the cosine of net quantities per product, among positive scores."""
     quantities = checkpoint(net_quantities(transactions))
-    baskets, products = concurrently(
+    is_popular = f"buyers > {POPULAR_BUYERS}"
+    baskets, (products, any_popular, work) = concurrently(
         transactions.sparkSession,
         lambda: describe_baskets(quantities),
-        lambda: checkpoint(quantities.groupBy("product_id").agg(F.count("*").alias("buyers"))),
+        lambda: checkpoint_with(
+            quantities.groupBy("product_id").agg(F.count("*").alias("buyers")),
+            f"bool_or({is_popular})",
+            f"coalesce(sum(if({is_popular}, 0, buyers * buyers)), 0)",
+        ),
     )
-    is_popular = F.col("buyers") > POPULAR_BUYERS
-    any_popular, work = products.agg(F.bool_or(is_popular), F.sum(F.when(~is_popular, F.pow("buyers", 2)))).first()
 
     copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
-    candidates = checkpoint(baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1))
+    candidates, size = checkpoint_with(baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1), "count(*)")
     if any_popular:
-        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work or 0, matches)
+        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work, matches)
     else:
         unbounded = candidates.withColumns({"floor": F.lit(0.0), "popular_length": F.lit(0.0)})
-        terms = _ordinary_terms(quantities, unbounded, work or 0, matches)
+        terms = _ordinary_terms(quantities, unbounded, work, matches)
     found = rank_matches(positive_scores(terms, candidates), matches).drop("match_rank")
 
     # Every customer takes over the matches of the first copy of their basket, and that copy itself.
     first_copies = candidates.where(F.col("copy") == 1).select("customer_id", "signature")
     per_basket = first_copies.join(found, "customer_id").drop("customer_id")
     per_basket = per_basket.union(first_copies.select("signature", "customer_id", F.lit(1.0)))
-    inherited = join_spread(baskets.select("customer_id", "signature"), per_basket, "signature")
+    customers = baskets.select("customer_id", "signature")
+    inherited = join_spread(customers, per_basket, "signature", lookup_rows=size * (matches + 1))
     return rank_matches(inherited.drop("signature"), matches)
 
 
@@ -77,11 +81,13 @@ def _terms_around_popular(
     quantities: DataFrame, popular: DataFrame, candidates: DataFrame, work: float, matches: int
 ) -> DataFrame:
     """The score terms of all pairs that could be among the best, given the popular products."""
-    entries = checkpoint(unit_entries(checkpoint(join_spread(quantities, popular, "product_id")), candidates))
+    popular, popular_count = checkpoint_with(popular, "count(*)")
+    of_popular = checkpoint(join_spread(quantities, popular, "product_id", lookup_rows=popular_count))
+    entries = checkpoint(unit_entries(of_popular, candidates))
     bounds = checkpoint(_bounds(entries, matches))
     ordinary = checkpoint(
         _ordinary_terms(
-            join_spread(quantities, popular.select("product_id"), "product_id", "left_anti"),
+            join_spread(quantities, popular.select("product_id"), "product_id", "left_anti", lookup_rows=popular_count),
             candidates.join(bounds, "number", "left").fillna(0.0, ["floor", "popular_length"]),
             work,
             matches,

@@ -1,6 +1,6 @@
 """A table of points cut into cells, and the join that takes probe points to the cells they need.
 
-The driver holds one pivot per cell and nothing else. A search *routes* each probe to a list of
+A cell is known by its pivot, radius and size alone. A search *routes* each probe to a list of
 cells and then *visits* them in tiles. Crowded cells are sharded on both sides, so no tile outgrows
 a task even if a third of all points coincide.
 """
@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketlens.functions.matrices import to_matrix
 from basketlens.functions.vectors import array_literal
+from basketlens.operators.common.small import small_table
 from basketlens.operators.spatial.cells import Cells, choose_pivots, locate
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # The average size of a cell. A tile holds up to twice as many indexed points, and as many probes.
 CELL_ROWS = 24_000
@@ -26,7 +26,7 @@ CELL_ROWS = 24_000
 # Beyond this many cells, they grow and are sharded instead.
 _MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 32
-_FEWEST_PROBES_PER_TILE = 500
+_FEWEST_PROBES_PER_TILE = 2_000
 
 # (probes, least distances, greatest distances, one figure per cell) -> (probes, cells to visit)
 Plan = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray | None], tuple[pa.RecordBatch, np.ndarray]]
@@ -43,19 +43,21 @@ class PointIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, points: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> "PointIndex":
-        """Index points that are cheap to read again. ``thin`` may drop redundant rows from a large table."""
-        size = points.count()
-        if thin is not None and size > 2 * CELL_ROWS:
-            points = checkpoint(thin(points))
-            size = points.count()
+    def build(cls, points: DataFrame) -> "PointIndex":
+        """Store the points in cells that follow their density."""
+        points, size = checkpoint_with(points, "count(*)")
         if size <= 2 * CELL_ROWS:
-            return cls(points.withColumn("cell", F.lit(0)), None, np.array([size]))
-
+            return cls._in_one_cell(points, size)
         wanted = min(math.ceil(size / CELL_ROWS), _MAX_CELLS)
         sample = points.select("vector").sample(min(1.0, wanted * _SAMPLE_PER_CELL / size), seed=0)
-        pivots = choose_pivots(to_matrix(sample.toArrow()["vector"]), wanted)
+        return cls._around(points, choose_pivots(to_matrix(sample.toArrow()["vector"]), wanted))
+
+    @classmethod
+    def _in_one_cell(cls, points: DataFrame, size: int) -> "PointIndex":
+        return cls(points.withColumn("cell", F.lit(0)), None, np.array([size]))
 
+    @classmethod
+    def _around(cls, points: DataFrame, pivots: np.ndarray) -> "PointIndex":
         @F.arrow_udf("cell INT, offset DOUBLE")
         def home(vectors: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays(locate(to_matrix(vectors), pivots), ["cell", "offset"])
@@ -64,10 +66,30 @@ class PointIndex:
         sizes, radii = _per_cell(rows, len(pivots), (F.count("*"), 0), (F.max("offset"), -np.inf))
         return cls(rows.drop("offset"), Cells(pivots, radii), sizes)
 
+    @property
+    def size(self) -> int:
+        """The number of points that were indexed."""
+        return int(self.sizes.sum())
+
+    def alongside(self, points: DataFrame) -> "PointIndex":
+        """Store other points in the same cells."""
+        if self.cells is None:
+            return self._in_one_cell(*checkpoint_with(points, "count(*)"))
+        return self._around(points, self.cells.pivots)
+
     def narrowed(self, rows: DataFrame) -> "PointIndex":
         """The same cells over a subset of ``self.rows``, which may carry further columns."""
         return replace(self, rows=rows)
 
+    def thinned(self, rows: DataFrame) -> "PointIndex":
+        """Like ``narrowed``, but the subset is stored and counted, so that cells which shrank get fewer shards."""
+        rows = checkpoint(rows)
+        return replace(self, rows=rows, sizes=_per_cell(rows, len(self.sizes), (F.count("*"), 0))[0])
+
+    def relaxed(self) -> "PointIndex":
+        """The same index, routing probes only to the cells that are likely to matter."""
+        return replace(self, cells=self.cells and replace(self.cells, relaxed=True))
+
     def route(self, probes: DataFrame, plan: Plan, figure: tuple[Column, int] | None = None) -> DataFrame:
         """Add the list of ``cells`` that each probe has to visit.
 
@@ -88,17 +110,23 @@ class PointIndex:
 
         return checkpoint(probes.mapInArrow(routed, probes.withColumn("cells", F.lit([0])).schema.toNullable()))
 
-    def visit(self, routed: DataFrame, compare: Comparison, schema: StructType | str) -> DataFrame:
-        """Run ``compare`` so that every probe meets every point of its ``cells`` exactly once."""
+    def visit(self, routed: DataFrame, compare: Comparison, schema: str, probe_count: int | None = None) -> DataFrame:
+        """Run ``compare`` so that every probe meets every point of its ``cells`` exactly once.
+
+        Tiles are sized by the visits per cell. With a single cell, a known ``probe_count`` saves counting them.
+        """
         spark = routed.sparkSession
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        [loads] = _per_cell(visits, len(self.sizes), (F.count("*"), 0))
+        if self.cells is None and probe_count is not None:
+            loads = np.array([probe_count])
+        else:
+            [loads] = _per_cell(visits, len(self.sizes), (F.count("*"), 0))
         per_core = max(math.ceil(loads.sum() / spark.sparkContext.defaultParallelism), _FEWEST_PROBES_PER_TILE)
         probe_shards = -(-loads // min(per_core, 2 * CELL_ROWS))
         point_shards = -(-self.sizes // (2 * CELL_ROWS))
         tiles = probe_shards * point_shards
         if not tiles.any():
-            return spark.createDataFrame([], schema)
+            return small_table(spark, [], schema)
 
         def at_cell(numbers: np.ndarray) -> Column:
             return F.get(array_literal(numbers.tolist(), "int"), "cell")

@@ -2,7 +2,8 @@
 
 On unit vectors a high cosine is a short distance. A customer first searches its own cell. The last
 match found there limits how far any better one can be, and a second pass visits only the cells
-within that distance. Tasks return a few matches per customer, never their score matrix.
+within that distance. Tasks return a few matches per customer, never their score matrix. The
+approximate search is the same with relaxed bounds, which limit the cells that a customer visits.
 
 Matches are ranked by the score rounded to nine places and then by id, so that the order of equal
 scores does not hinge on rounding noise. A zero vector scores 0 against everyone.
@@ -16,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import encode, group_members, squared_norms, to_matrix, to_vectors
-from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
+from basketlens.functions.matrices import encode, group_members, to_matrix
+from basketlens.functions.vectors import unit_length
+from basketlens.operators.spatial.cells import FAR_AWAY, chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
-from basketlens.sources.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint
 
 SCORE_PLACES = 9
 LOWEST_SCORE = -1.0
@@ -31,32 +33,18 @@ FEW_CUSTOMERS = 5_000
 # last place, times this span, plus a remainder that is greater for a lower id.
 _ID_SPAN = 2.0**22
 
-# The approximate search also visits cells whose wall is this near, relative to the extent of the
-# customer's own cell, and looks this far towards its last match inside a task.
-_SPILL_MARGIN = 0.05
-_SPILL_CELLS = 8
-_APPROXIMATE_REACH = 0.5
-
 
 @dataclass(frozen=True)
 class MatchRule:
-    """How many matches a customer gets, the least score they need, and a column they must share."""
+    """How many matches a customer gets, the least score they need, and a column they must share.
+
+    Unless the rule is ``exact``, a few matches may be near-best; their scores are still the true ones.
+    """
 
     count: int = 3
     min_score: float = LOWEST_SCORE
     within: str | None = None
-
-
-def unit_vectors(points: DataFrame) -> DataFrame:
-    """The points scaled to length 1; a zero vector stays zero."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def normalized(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        lengths = np.sqrt(squared_norms(matrix))
-        return to_vectors(matrix / np.where(lengths > 0, lengths, 1)[:, None])
-
-    return points.withColumn("vector", normalized("vector"))
+    exact: bool = True
 
 
 def rank_matches(scored: DataFrame, count: int) -> DataFrame:
@@ -71,59 +59,38 @@ def rank_matches(scored: DataFrame, count: int) -> DataFrame:
     )
 
 
-def exact_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
+def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
     """For each asked point, its best matches among the candidates other than itself."""
-    index, probes = _index(candidates, rule), _probes(asked, rule)
+    index, askers = _indexes(asked, candidates, rule)
 
     def search(routed: DataFrame) -> DataFrame:
-        return index.visit(routed, _TileSearch(rule), _match_schema(asked, rule))
-
-    def own_cell(batch: pa.RecordBatch, near: np.ndarray, *_):
-        return batch, _nearest_cell(near)
+        return index.visit(routed, _TileSearch(rule), _match_schema(asked, rule), askers.size)
 
     def other_cells(batch: pa.RecordBatch, near: np.ndarray, *_):
         elsewhere = np.arange(near.shape[1]) != batch["own_cell"].to_numpy()[:, None]
         return batch, elsewhere & (near <= _distance_at(batch["floor"].to_numpy())[:, None])
 
-    at_home = index.route(probes, own_cell)
-    first = rank_matches(search(at_home), rule.count)
+    probes = _with_floor(askers.rows, rule).withColumnRenamed("cell", "own_cell")
+    first = rank_matches(search(probes.withColumn("cells", F.array("own_cell"))), rule.count)
     if index.cells is None:
         return first
 
     first = checkpoint(first)
     last = first.where(F.col("match_rank") == rule.count).select("customer_id", "similarity_score")
-    raised = at_home.join(last, "customer_id", "left").select(
-        *probes.drop("floor").columns,
-        F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor").alias("floor"),
-        F.get("cells", 0).alias("own_cell"),
+    raised = (
+        probes.join(last, "customer_id", "left")
+        .withColumn("floor", F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor"))
+        .drop("similarity_score")
     )
-    second = search(index.route(raised, other_cells))
+    second = search((index if rule.exact else index.relaxed()).route(raised, other_cells))
     return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
-def approximate_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
-    """Near-best matches with their true scores, from one pass over a bounded number of cells per customer."""
-    index = _index(candidates, rule)
-    sizes = index.sizes
-
-    def nearby_cells(batch: pa.RecordBatch, near: np.ndarray, far: np.ndarray, _):
-        # The nearest cell that can fill the list is always visited, so nobody ends up short of matches.
-        full = _nearest_cell(np.where(sizes >= min(rule.count + 1, sizes.max()), near, np.inf))
-        spill = min(_SPILL_CELLS, len(sizes)) - 1
-        extent = np.where(full, far, 0).sum(axis=1)
-        limit = np.minimum(np.partition(near, spill, axis=1)[:, spill], _SPILL_MARGIN * extent)
-        return batch, full | (near <= limit[:, None])
-
-    routed = index.route(_probes(asked, rule), nearby_cells)
-    found = index.visit(routed, _TileSearch(rule, _APPROXIMATE_REACH), _match_schema(asked, rule))
-    return rank_matches(found, rule.count)
-
-
 def matches_for_few(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> DataFrame:
-    """``exact_matches`` for a short list of customers, who travel to the candidates so that those need no shuffle."""
-    probes = _probes(asked, rule).limit(FEW_CUSTOMERS + 1).toArrow()
+    """``best_matches`` for a short list of customers, who travel to the candidates so that those need no shuffle."""
+    probes = _with_floor(_units(asked, rule), rule).limit(FEW_CUSTOMERS + 1).toArrow()
     if not 0 < len(probes) <= FEW_CUSTOMERS:
-        return exact_matches(asked, candidates, rule)
+        return best_matches(asked, candidates, rule)
     search = _TileSearch(rule)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +105,6 @@ class _TileSearch:
     """Finds the best matches within one tile: one more than asked for, since one may be the customer itself."""
 
     rule: MatchRule
-    reach: float = 1.0
 
     def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by("customer_id")
@@ -181,13 +147,13 @@ class _TileSearch:
         rough_asked, rough_found = asked.astype(np.float32), found.astype(np.float32)
         rough_error = (asked.shape[1] + 2) * np.finfo(np.float32).eps
 
-        leaves, members = split_into_leaves(found)
+        leaves, members = split_into_leaves(found, relaxed=not self.rule.exact)
         for rows, near, _ in leaves.bounds(asked):
             own = _nearest_cell(near)
             for leaf, is_own in zip(members, own.T):
                 for chosen in chosen_rows(rows, is_own, len(leaf)):
                     offer(chosen, leaf)
-            reach = self.reach * _distance_at(last_score(rows))
+            reach = _distance_at(last_score(rows))
             for leaf, in_reach in zip(members, ((near <= reach[:, None]) & ~own).T):
                 for chosen in chosen_rows(rows, in_reach, len(leaf)):
                     top = (rough_asked[chosen] @ rough_found[leaf].T).max(axis=1)
@@ -198,24 +164,25 @@ class _TileSearch:
 
 
 def _units(points: DataFrame, rule: MatchRule) -> DataFrame:
-    if rule.within is None:
-        return unit_vectors(points.select("customer_id", "vector"))
-    return unit_vectors(points.select("customer_id", "vector", rule.within).where(F.isnotnull(rule.within)))
-
+    columns = ["customer_id", unit_length("vector").alias("vector")]
+    return points.select(*columns, rule.within).dropna(subset=[rule.within]) if rule.within else points.select(*columns)
 
-def _probes(asked: DataFrame, rule: MatchRule) -> DataFrame:
-    return _units(asked, rule).withColumn("floor", F.lit(float(rule.min_score)))
 
+def _with_floor(probes: DataFrame, rule: MatchRule) -> DataFrame:
+    return probes.withColumn("floor", F.lit(float(rule.min_score)))
 
-def _index(candidates: DataFrame, rule: MatchRule) -> PointIndex:
-    def first_copies(points: DataFrame) -> DataFrame:
-        # Of identical candidates only the lowest ids can be chosen. Spark applies the limit before the
-        # shuffle, and the hash spares its sort from comparing whole vectors.
-        copies = Window.partitionBy(F.xxhash64("vector"), *points.drop("customer_id").columns).orderBy("customer_id")
-        numbered = points.withColumn("copy", F.row_number().over(copies))
-        return numbered.where(F.col("copy") <= rule.count + 1).drop("copy")
 
-    return PointIndex.build(_units(candidates, rule), thin=first_copies)
+def _indexes(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> tuple[PointIndex, PointIndex]:
+    """The candidates worth searching and the asked points, as unit vectors in the same cells."""
+    everyone = PointIndex.build(_units(candidates, rule))
+    askers = everyone if asked is candidates else everyone.alongside(_units(asked, rule))
+    if everyone.cells is None:
+        return everyone, askers
+    # Of identical candidates only the lowest ids can be chosen. Spark applies the limit before the
+    # shuffle, and the hash spares its sort from comparing whole vectors.
+    copies = Window.partitionBy(F.xxhash64("vector"), *everyone.rows.drop("customer_id").columns)
+    numbered = everyone.rows.withColumn("copy", F.row_number().over(copies.orderBy("customer_id")))
+    return everyone.thinned(numbered.where(F.col("copy") <= rule.count + 1).drop("copy")), askers
 
 
 def _match_schema(asked: DataFrame, rule: MatchRule) -> str:
@@ -228,5 +195,8 @@ def _nearest_cell(near: np.ndarray) -> np.ndarray:
 
 
 def _distance_at(scores: np.ndarray) -> np.ndarray:
-    """How far apart two unit vectors can be if their cosine rounds to at least the score."""
-    return np.sqrt(np.maximum(2 - 2 * (scores - 10.0**-SCORE_PLACES), 0))
+    """How far apart two unit vectors can be if their cosine rounds to at least the score.
+
+    A customer who is still short of matches, and would take any, reaches even the unlikely cells.
+    """
+    return np.where(scores > LOWEST_SCORE, np.sqrt(np.maximum(2 - 2 * (scores - 10.0**-SCORE_PLACES), 0)), FAR_AWAY)

@@ -16,7 +16,7 @@ from basketlens.operators.spatial.index import PointIndex, id_type
 _NO_LABEL = np.iinfo(np.int64).max
 
 
-def count_within(index: PointIndex, probes: DataFrame, radius: float) -> DataFrame:
+def count_within(index: PointIndex, probes: DataFrame, radius: float, probe_count: int | None = None) -> DataFrame:
     """``(customer_id, neighbours)``: how many indexed points lie at most ``radius`` from each probe."""
 
     def plan(batch: pa.RecordBatch, near: np.ndarray, far: np.ndarray, sizes: np.ndarray):
@@ -37,7 +37,8 @@ def count_within(index: PointIndex, probes: DataFrame, radius: float) -> DataFra
 
     start = probes.select("customer_id", "vector", F.lit(0).cast("bigint").alias("neighbours"))
     routed = index.route(start, plan, figure=(F.count("*"), 0))
-    compared = index.visit(routed.drop("neighbours"), compare, f"customer_id {id_type(probes)}, neighbours BIGINT")
+    schema = f"customer_id {id_type(probes)}, neighbours BIGINT"
+    compared = index.visit(routed.drop("neighbours"), compare, schema, probe_count)
     return (
         routed.select("customer_id", "neighbours")
         .union(compared)
@@ -46,7 +47,9 @@ def count_within(index: PointIndex, probes: DataFrame, radius: float) -> DataFra
     )
 
 
-def lowest_within(index: PointIndex, probes: DataFrame, label: str, radius: float) -> DataFrame:
+def lowest_within(
+    index: PointIndex, probes: DataFrame, label: str, radius: float, probe_count: int | None = None
+) -> DataFrame:
     """``(customer_id, lowest)``: the lowest integer ``label`` among the indexed points within ``radius``.
 
     A probe that has a label itself gets a row only if a lower one is in reach, and visits only
@@ -74,7 +77,7 @@ def lowest_within(index: PointIndex, probes: DataFrame, label: str, radius: floa
     own = F.coalesce(F.col(label) if label in probes.columns else F.lit(None), F.lit(_NO_LABEL))
     start = probes.select("customer_id", "vector", own.alias("own"), own.alias("lowest"))
     routed = index.route(start, plan, figure=(F.min(label), _NO_LABEL))
-    compared = index.visit(routed.drop("own"), compare, f"customer_id {id_type(probes)}, lowest BIGINT")
+    compared = index.visit(routed.drop("own"), compare, f"customer_id {id_type(probes)}, lowest BIGINT", probe_count)
     return (
         routed.where(F.col("lowest") < F.col("own"))
         .select("customer_id", "lowest")

@@ -19,14 +19,14 @@ class CustomerValueTable:
     def __init__(self, spark: SparkSession, path: str):
         self._store = SnapshotStore(spark, path)
 
-    def merge(self, load: str, transactions: DataFrame) -> bool:
-        """Add a named load and say whether it was new. Repeating a load changes nothing."""
+    def merge(self, load: str, transactions: DataFrame, version: int = 0) -> bool:
+        """Add a named load, or the next ``version`` of a recurring one, and say if it was new; repeats are ignored."""
 
         def merged(previous: Snapshot | None) -> dict[str, DataFrame]:
             arrived = summarize_purchases(transactions)
             return {_SUMMARIES: arrived if previous is None else merge_summaries(previous.table(_SUMMARIES), arrived)}
 
-        return self._store.apply_once(load, merged)
+        return self._store.apply_once(load, merged, version)
 
     def backfill(self, transactions: DataFrame, monthly_loads: int) -> None:
         """Take in the older history as one load, and then each of the last months of ``load_date`` as its own."""

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import sum_or_zero
 from basketlens.operators.common.joins import join_spread
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.quality.outliers import remove_outliers
 from basketlens.operators.quality.validation import STANDARD_RULES, split_valid, typed, validation_report
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint
 from basketlens.sources.csv_text import bind_records, split_files
 from basketlens.sources.layouts import CUSTOMERS, LAYOUTS, PRODUCTS, TRANSACTIONS, Layout
 from basketlens.sources.sinks import write_table
-from basketlens.sources.workspace import checkpoint
 
 
 def load_exports(files: DataFrame, output_dir: str) -> DataFrame:

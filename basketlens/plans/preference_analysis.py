@@ -11,7 +11,6 @@ from basketlens.functions.dates import elapsed_days
 from basketlens.functions.vectors import array_literal
 from basketlens.operators.clustering.kmeans import fit_kmeans
 from basketlens.operators.clustering.scores import davies_bouldin
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.preferences import distinct_labels, preference_features
 from basketlens.operators.features.scaling import standardize
@@ -22,9 +21,10 @@ from basketlens.operators.similarity.lookalikes import MATCHES, find_lookalikes
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
 from basketlens.plans.reports import write_charts, write_sales_report
 from basketlens.plans.shop_folder import Demands, loaded_shop
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint
 from basketlens.sources.sinks import write_csv
 from basketlens.sources.tables import Shop
-from basketlens.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -68,17 +68,19 @@ def run_preference_analysis(
     output_dir: str,
     clusters: int = CLUSTERS,
     matches: int = MATCHES,
+    exact: bool = True,
     rules: TextRules = STANDARD_RULES,
 ) -> PreferenceResults:
     """Analyse a folder of three CSV files and replace the outputs of any earlier run.
 
+    ``exact=False`` settles for near-best lookalikes, which is what millions of customers call for.
     Nothing is written unless the files load and the customers can be clustered.
     """
     with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
         members = cluster_customers(standardize(preference_features(shop.transactions, shop.products).points), clusters)
 
         def write_lookalikes() -> DataFrame:
-            found = find_lookalikes(members, matches)
+            found = find_lookalikes(members, matches, exact=exact)
             return write_csv(found.select(*LOOKALIKE_COLUMNS), output_dir, "lookalikes", CSV_HEADERS)
 
         def write_segments() -> DataFrame:
@@ -97,7 +99,7 @@ def run_preference_analysis(
 
 def cluster_customers(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Standardized points with their K-means ``segment``, stored for repeated use."""
-    fit = fit_kmeans(checkpoint(points), clusters)
+    fit = fit_kmeans(points, clusters)
     if fit.size <= clusters:
         raise ValueError(f"Splitting customers into {clusters} clusters takes more than {clusters} customers.")
     return fit.members

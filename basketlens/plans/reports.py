@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.sales.charts import category_shares, histogram, monthly_revenue, region_sizes
 from basketlens.operators.sales.metrics import sales_metrics
+from basketlens.runtime.parallel import concurrently
 from basketlens.sources.sinks import write_table
 from basketlens.sources.tables import Shop
 

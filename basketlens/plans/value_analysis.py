@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.clustering.saved_model import SegmentModel
 from basketlens.operators.clustering.selection import CLUSTER_COUNTS, Choice, choose_segments
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.projection import ReducedSpace
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import (
     EXTENDED_RFM,
     VALUE_FEATURES,
+    checkpointed_measures,
     complete_features,
     incomplete_features,
-    stored_measures,
-    summarize_purchases,
     with_vector,
 )
 from basketlens.operators.quality.outliers import remove_outliers
@@ -27,8 +25,9 @@ from basketlens.operators.quality.validation import STANDARD_RULES, TextRules
 from basketlens.operators.similarity.lookalikes import GOOD_SCORE, MATCHES, find_lookalikes
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
 from basketlens.plans.shop_folder import Demands, loaded_shop
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import checkpoint
 from basketlens.sources.sinks import write_csv
-from basketlens.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +81,8 @@ def run_value_analysis(
     """Analyse a folder of three CSV files, replace the outputs of any earlier run, and save the winning model.
 
     ``clusters`` fixes the k of K-means instead of searching for it. ``exact=False`` estimates the
-    silhouettes, which is what millions of customers call for. Nothing is written unless the files
-    are valid and the customers can be segmented.
+    silhouettes and settles for near-best lookalikes, which is what millions of customers call for.
+    Nothing is written unless the files are valid and the customers can be segmented.
     """
     with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
         measures = ordinary_measures(shop.transactions)
@@ -91,7 +90,7 @@ def run_value_analysis(
     (model, choice), lookalikes = concurrently(
         spark,
         lambda: fit_value_segments(features, clusters, exact),
-        lambda: checkpoint(find_lookalikes(standardize(with_vector(features)), matches, min_score)),
+        lambda: checkpoint(find_lookalikes(standardize(with_vector(features)), matches, min_score, exact=exact)),
     )
     log.info("%s won with a silhouette of %.4f", choice.method, choice.silhouette)
 
@@ -121,8 +120,7 @@ def run_relabelling(
 
 def ordinary_measures(transactions: DataFrame) -> DataFrame:
     """``value_measures`` over the transactions within the outlier fences, stored for repeated use."""
-    summaries = checkpoint(summarize_purchases(remove_outliers(transactions)))
-    return checkpoint(stored_measures(summaries).select("customer_id", *VALUE_FEATURES))
+    return checkpointed_measures(remove_outliers(transactions))
 
 
 def value_space(features: DataFrame) -> tuple[ReducedSpace, DataFrame]:
@@ -137,7 +135,7 @@ def fit_value_segments(
 ) -> tuple[SegmentModel, Choice]:
     """The winning segmentation of the value features, as a model to save and as the choice that was made."""
     space, points = value_space(features)
-    choice = choose_segments(checkpoint(points), CLUSTER_COUNTS if clusters is None else [clusters], exact=exact)
+    choice = choose_segments(points, CLUSTER_COUNTS if clusters is None else [clusters], exact=exact)
     return SegmentModel(VALUE_FEATURES, space, choice.model), choice
 
 

@@ -12,9 +12,10 @@ from basketlens.operators.features.preferences import name_at, preference_featur
 from basketlens.operators.features.scaling import fit_robust, standardize
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.plans.value_analysis import ordinary_measures, value_space
+from basketlens.queries.points import modelled_customers, reduced_points, value_points
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
 from basketlens.sources.sinks import write_table
-from basketlens.sources.workspace import new_folder
 
 REFERENCE_DATE = datetime(2025, 7, 1)
 MONTHLY_LOADS = 3
@@ -122,28 +123,6 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.withColumn("component", F.col("component") + 1)
 
 
-def modelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who have all nine value features, with those features."""
-    return value.complete_features(ordinary_measures(tables.transactions(spark, data_dir)))
-
-
-def preference_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers as standardized vectors of RFM and category units."""
-    features = preference_features(tables.transactions(spark, data_dir), tables.products(spark, data_dir))
-    return standardize(features.points)
-
-
-def value_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers as standardized vectors of the value features, beside the unscaled ones."""
-    return standardize(value.with_vector(modelled_customers(spark, data_dir)))
-
-
-def reduced_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers as points of the robustly scaled and projected value features."""
-    _, points = value_space(modelled_customers(spark, data_dir))
-    return points
-
-
 def _as_feature_columns(points: DataFrame) -> DataFrame:
     columns = [F.get("vector", place).alias(name) for place, name in enumerate(value.VALUE_FEATURES)]
     return points.select("customer_id", *columns)

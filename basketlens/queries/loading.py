@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.common.parallel import on_all_cores
 from basketlens.operators.quality.upsert import merge_customers
 from basketlens.operators.quality.validation import (
     offending_values,
@@ -14,11 +13,12 @@ from basketlens.operators.quality.validation import (
 )
 from basketlens.operators.sales.star import wide_sales
 from basketlens.plans.deliveries import load_clean_batches, load_exports, load_with_quarantine
+from basketlens.runtime.parallel import on_all_cores
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
 from basketlens.sources.csv_text import read_records
 from basketlens.sources.layouts import CUSTOMERS, PRODUCTS, TRANSACTIONS, Field
 from basketlens.sources.sinks import write_csv, write_table
-from basketlens.sources.workspace import new_folder
 
 
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:

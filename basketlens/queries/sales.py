@@ -8,8 +8,8 @@ from basketlens.operators.sales.metrics import estimated_totals
 from basketlens.operators.sales.regions import demographics, rank_regions
 from basketlens.operators.sales.star import with_products
 from basketlens.plans.reports import write_charts, write_sales_report
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
-from basketlens.sources.workspace import new_folder
 
 
 def sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

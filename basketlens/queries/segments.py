@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketlens.operators.clustering import dbscan as density
 from basketlens.operators.clustering import scores
 from basketlens.operators.clustering.kmeans import fit_kmeans
-from basketlens.operators.clustering.profiles import category_mix, name_segments
+from basketlens.operators.clustering.profiles import category_mix, density_map, name_segments, value_profiles
 from basketlens.operators.clustering.selection import Choice, elbow, sweep
 from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.small import small_table
@@ -22,9 +22,9 @@ from basketlens.plans.value_analysis import (
     label_with_saved_model,
     ordinary_measures,
 )
-from basketlens.queries.features import modelled_customers, preference_points, reduced_points, value_points
+from basketlens.queries.points import modelled_customers, preference_points, reduced_points, value_points
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
-from basketlens.sources.workspace import checkpoint, new_folder
 
 # The purchase frequencies at which bands 1 and 2 begin.
 BAND_STARTS = (2, 10)
@@ -51,6 +51,13 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_mix(members, features.categories).withColumnRenamed("segment", "cluster_no")
 
 
+def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind a scatter plot of the preference clusters: customers per square of the two main components."""
+    features = preference_features(tables.transactions(spark, data_dir), tables.products(spark, data_dir))
+    members = cluster_customers(standardize(features.points))
+    return density_map(members, len(features.names)).withColumnRenamed("segment", "cluster_no")
+
+
 def demographic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three K-means clusters on purchase behaviour together with region and tenure."""
     points = standardize(demographic_points(tables.shop(spark, data_dir)))
@@ -60,8 +67,7 @@ def demographic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_restarts(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
     """Value segments from the best of ten K-means runs, with that run's sum of squared distances."""
-    points = checkpoint(reduced_points(spark, data_dir))
-    members = fit_kmeans(points, clusters).members
+    members = fit_kmeans(reduced_points(spark, data_dir), clusters).members
     [described] = scores.describe_clusters(members.withColumn("labels", F.array("segment")))
     cost = F.lit(described.within_ss).alias("within_ss")
     return members.select("customer_id", F.col("segment").alias("cluster_no"), cost)
@@ -69,17 +75,22 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means for two to ten value segments, each scored three ways, and the best number."""
-    return sweep(checkpoint(reduced_points(spark, data_dir)))
+    return sweep(reduced_points(spark, data_dir))
+
+
+def cluster_sweep_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means for two to ten value segments of millions of customers, with only the silhouettes estimated."""
+    return sweep(reduced_points(spark, data_dir), exact=False)
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The K-means cost for two to ten value segments, and the elbow of that curve."""
-    return elbow(checkpoint(reduced_points(spark, data_dir)))
+    return elbow(reduced_points(spark, data_dir))
 
 
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of customers in the value space; the rest are noise, segment -1."""
-    return density.dbscan(checkpoint(reduced_points(spark, data_dir))).drop("vector")
+    return density.dbscan(reduced_points(spark, data_dir)).drop("vector")
 
 
 def auto_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +100,7 @@ def auto_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_k_segments(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
-    """The same contest when the business has fixed the number of K-means segments, so no k is searched."""
+    """Value segments by the better of DBSCAN and K-means, when the business has fixed the number of clusters."""
     _, choice = fit_value_segments(modelled_customers(spark, data_dir), clusters)
     return _with_both_scores(choice)
 
@@ -102,6 +113,13 @@ def auto_segments_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, revenue and mean value features of each segment of ``auto_segments_approx``."""
+    customers = modelled_customers(spark, data_dir)
+    _, choice = fit_value_segments(customers, exact=False)
+    return value_profiles(customers.join(choice.segments, "customer_id"))
+
+
 def apply_saved_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the model that won 90 days ago, label today's customers with it, and show who is new and who moved."""
     transactions = tables.transactions(spark, data_dir)

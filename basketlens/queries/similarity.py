@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.features.history import split_recent
 from basketlens.operators.features.preferences import favourite_categories, preference_features
 from basketlens.operators.features.scaling import standardize
@@ -14,10 +13,11 @@ from basketlens.operators.similarity.campaigns import expand_audience, match_acc
 from basketlens.operators.similarity.lookalikes import GOOD_SCORE, find_lookalikes, lookalikes_of_first, measure_reach
 from basketlens.operators.similarity.purchases import exact_purchase_matches
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
-from basketlens.queries.features import preference_points, value_points
+from basketlens.queries.points import preference_points, value_points
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
 from basketlens.sources.sinks import write_csv
-from basketlens.sources.workspace import checkpoint, new_folder
 
 FIRST_CUSTOMERS = 20
 HOLDOUT_DAYS = 90
@@ -49,8 +49,8 @@ def lookalikes_first_n(spark: SparkSession, data_dir: str, output_dir: str | Non
 def lookalikes_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three good lookalikes from each customer's own region, for regional campaigns."""
     regions = customer_profiles(tables.customers(spark, data_dir).where(F.isnotnull("region")))
-    located = preference_points(spark, data_dir).join(regions, "customer_id").select("customer_id", "vector", "region")
-    return find_lookalikes(checkpoint(located), min_score=GOOD_SCORE, within="region")
+    located = preference_points(spark, data_dir).join(regions, "customer_id")
+    return find_lookalikes(located, min_score=GOOD_SCORE, within="region")
 
 
 def similarity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,11 @@ def similarity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_reach(value_points(spark, data_dir))
 
 
+def similarity_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: about how many others resemble them, at a bounded cost each, and exactly how typical they are."""
+    return measure_reach(value_points(spark, data_dir), exact=False)
+
+
 def purchase_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three customers with the most similar product-level purchase history, for every customer."""
     return exact_purchase_matches(tables.transactions(spark, data_dir))
@@ -70,10 +75,12 @@ def purchase_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """All other customers ranked by how closely they resemble a high-value customer."""
-    points, seeds = concurrently(
-        spark, lambda: preference_points(spark, data_dir), lambda: high_value(tables.transactions(spark, data_dir))
-    )
-    return expand_audience(points, seeds)
+    return expand_audience(*_points_and_seeds(spark, data_dir))
+
+
+def audience_expansion_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All other customers ranked by a near-best match among the high-value ones, at a bounded cost each."""
+    return expand_audience(*_points_and_seeds(spark, data_dir), exact=False)
 
 
 def lookalike_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +100,9 @@ def lookalike_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = split_recent(tables.transactions(spark, data_dir), HOLDOUT_DAYS)
     matches = find_lookalikes(standardize(preference_features(earlier, products).points))
     return match_accuracy(matches, favourite_categories(later, products))
+
+
+def _points_and_seeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return concurrently(
+        spark, lambda: preference_points(spark, data_dir), lambda: high_value(tables.transactions(spark, data_dir))
+    )

@@ -6,8 +6,8 @@ Calling one again with the same ``output_dir`` takes in only the files that are
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.quality.outliers import exact_fences
+from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
-from basketlens.sources.workspace import new_folder
 from basketlens.streaming.ingest import OutlierAlerts, TransactionIngest
 from basketlens.streaming.runs import finish
 from basketlens.streaming.segments import SegmentRefresh

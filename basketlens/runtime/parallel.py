@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and list their results."""
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -10,6 +10,10 @@ _DEFAULTS = {
     # Spark then drops the files of a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "2min",
+    # Fitting a model runs many short queries, whose planning and compiling these settings shorten.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV deliveries, result tables and the shared folder."""
+"""Reading and writing: Parquet tables, CSV deliveries, result tables and snapshots."""

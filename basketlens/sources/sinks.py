@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.sources.files import Files
+from basketlens.runtime.files import Files
 
 log = logging.getLogger(__name__)
 

@@ -8,28 +8,35 @@ complete result in place. One writer at a time may update a store.
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from basketlens.sources.files import Files, OwnFolder
+from basketlens.runtime.files import Files, OwnFolder
+from basketlens.runtime.parallel import concurrently
 
 _MANIFEST = "_manifest.json"
 
 # A writer removes its own outdated snapshots except for this many, which readers may still be using.
 _KEPT_BEHIND = 2
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete state of a store, and the loads that went into it."""
+    """One complete state of a store: its tables' schemas, and the last version of each load that went into it."""
 
     spark: SparkSession
     path: str
-    loads: tuple[str, ...]
+    number: int
+    loads: Mapping[str, int]
+    schemas: Mapping[str, dict]
 
     def table(self, name: str) -> DataFrame:
         """One of the snapshot's tables."""
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(f"{self.path}/{name}")
 
 
 class SnapshotStore:
@@ -46,8 +53,7 @@ class SnapshotStore:
         newest = max(self._files.matching(f"{self._path}/snapshot-*/{_MANIFEST}"), default=None)
         if newest is None:
             return None
-        loads = json.loads(self._files.read(newest))["loads"]
-        return Snapshot(self._spark, newest.removesuffix(f"/{_MANIFEST}"), tuple(loads))
+        return Snapshot(self._spark, newest.removesuffix(f"/{_MANIFEST}"), **json.loads(self._files.read(newest)))
 
     def current(self) -> Snapshot:
         """The newest complete snapshot, which has to exist."""
@@ -56,22 +62,28 @@ class SnapshotStore:
             raise FileNotFoundError(f"{self._path} holds no complete snapshot yet.")
         return snapshot
 
-    def apply_once(self, load: str, update: Callable[[Snapshot | None], Mapping[str, DataFrame]]) -> bool:
-        """Publish ``update(latest snapshot)`` unless the named load is already in; say if it was new."""
+    def apply_once(self, load: str, update: Callable[[Snapshot | None], Tables], version: int = 0) -> bool:
+        """Publish ``update(latest snapshot)`` unless the load is already in; say if it was new.
+
+        A source that delivers again and again, such as a stream, keeps one name and counts up its
+        ``version``, so that the manifest does not grow.
+        """
         previous = self.latest()
-        if previous is not None and load in previous.loads:
+        if previous is not None and previous.loads.get(load, -1) >= version:
             return False
-        self.publish(load, update(previous))
+        self.publish(load, update(previous), version)
         return True
 
-    def publish(self, load: str, tables: Mapping[str, DataFrame]) -> None:
+    def publish(self, load: str, tables: Tables, version: int = 0) -> None:
         """Make the given tables the current state."""
         previous = self.latest()
-        loads = [*(previous.loads if previous else ()), load]
-        folder = self._files.make_folder(f"{self._path}/snapshot-{len(loads):010d}")
-        for name, table in tables.items():
-            table.write.parquet(f"{folder.path}/{name}")
-        self._files.publish(f"{folder.path}/{_MANIFEST}", json.dumps({"loads": loads}).encode())
+        number, loads = (1, {}) if previous is None else (previous.number + 1, previous.loads)
+        folder = self._files.make_folder(f"{self._path}/snapshot-{number:010d}")
+        writes = [partial(table.write.parquet, f"{folder.path}/{name}") for name, table in tables.items()]
+        concurrently(self._spark, *writes)
+        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+        manifest = {"number": number, "loads": {**loads, load: version}, "schemas": schemas}
+        self._files.publish(f"{folder.path}/{_MANIFEST}", json.dumps(manifest).encode())
 
         self._written.append(folder)
         if len(self._written) > 1 + _KEPT_BEHIND:

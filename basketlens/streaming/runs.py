@@ -10,6 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# The load under which a store records a stream; its version is the number of the last micro-batch.
+STREAM_LOAD = "stream"
+
 
 def start_appending(stream: DataFrame, output_dir: str, name: str, interval: str | None) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``name``."""
@@ -18,15 +21,14 @@ def start_appending(stream: DataFrame, output_dir: str, name: str, interval: str
 
 def start_batches(
     stream: DataFrame,
-    apply: Callable[[str, DataFrame], object],
+    apply: Callable[[DataFrame, int], None],
     output_dir: str,
     name: str,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply(load, rows)`` for each micro-batch. One that is replayed after a stop keeps its ``load`` name."""
-    writer = stream.writeStream.outputMode(output_mode)
-    writer = writer.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
+    """Call ``apply(rows, number)`` for each micro-batch. One that is replayed after a stop keeps its number."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return _scheduled(writer, output_dir, name, interval).start()
 
 

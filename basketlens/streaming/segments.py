@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.operators.clustering.kmeans import KMeansFit, KMeansModel, adapt, fit_each
+from basketlens.operators.clustering.seeding import Sites
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.preferences import RFM_FEATURES, PreferenceFeatures, add_up_lines, purchase_lines
 from basketlens.operators.features.scaling import Scaling, fit_standard
 from basketlens.plans.preference_analysis import CLUSTERS
+from basketlens.runtime.workspace import checkpoint
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
-from basketlens.sources.workspace import checkpoint
-from basketlens.streaming.runs import start_batches
+from basketlens.streaming.runs import STREAM_LOAD, start_batches
 
 # The most Lloyd steps that one micro-batch may take; the next batch carries on from there.
 STEPS_PER_BATCH = 10
@@ -42,8 +43,8 @@ class SegmentRefresh:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it processes what has arrived and then stops."""
 
-        def refresh(load: str, transactions: DataFrame) -> None:
-            self._store.apply_once(load, lambda previous: self._refreshed(previous, transactions))
+        def refresh(transactions: DataFrame, batch: int) -> None:
+            self._store.apply_once(STREAM_LOAD, lambda previous: self._refreshed(previous, transactions), batch)
 
         return start_batches(self._transactions, refresh, self._output_dir, self._NAME, interval)
 
@@ -61,7 +62,7 @@ class SegmentRefresh:
         totals = checkpoint(add_up_lines(lines if previous is None else previous.table("totals").unionByName(lines)))
         features = PreferenceFeatures.of(totals, catalogue=totals)
         scaling = fit_standard(features.points)
-        points = checkpoint(scaling.apply(features.points))
+        points = scaling.apply(features.points)
 
         model = _stored_model(previous, features.names, scaling)
         model = self._first_model(points) if model is None else adapt(points, model, STEPS_PER_BATCH)
@@ -78,7 +79,7 @@ class SegmentRefresh:
         }
 
     def _first_model(self, points: DataFrame) -> KMeansModel | None:
-        model = fit_each(points, [self._clusters]).get(self._clusters)
+        model = fit_each(Sites.of(points), [self._clusters]).get(self._clusters)
         return None if model is None else KMeansFit.of(model, points).model
 
 

@@ -13,7 +13,7 @@ from basketlens.operators.features.value import as_rfm
 from basketlens.operators.sales.regions import region_category_sales
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
-from basketlens.streaming.runs import start_batches
+from basketlens.streaming.runs import STREAM_LOAD, start_batches
 
 
 class MonthlyTrend:
@@ -44,8 +44,8 @@ class MonthlyTrend:
         """The stored table."""
         return self._store.current().table(self._NAME)
 
-    def _publish(self, load: str, months: DataFrame) -> None:
-        self._store.publish(load, {self._NAME: months})
+    def _publish(self, months: DataFrame, batch: int) -> None:
+        self._store.publish(STREAM_LOAD, {self._NAME: months}, batch)
 
 
 class CategorySales:
@@ -70,7 +70,7 @@ class CategorySales:
         """The stored table."""
         return self._store.current().table(self._NAME)
 
-    def _add(self, load: str, transactions: DataFrame) -> None:
+    def _add(self, transactions: DataFrame, batch: int) -> None:
         def added(previous: Snapshot | None) -> dict[str, DataFrame]:
             parts = region_category_sales(transactions, self._customers, self._products)
             if previous is not None:
@@ -80,7 +80,7 @@ class CategorySales:
             )
             return {self._NAME: totals.withColumn("avg_order_value", F.try_divide("revenue", "order_count"))}
 
-        self._store.apply_once(load, added)
+        self._store.apply_once(STREAM_LOAD, added, batch)
 
 
 class CustomerRfm:
@@ -94,8 +94,11 @@ class CustomerRfm:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        return start_batches(self._transactions, self._table.merge, self._output_dir, self._NAME, interval)
+        return start_batches(self._transactions, self._merge, self._output_dir, self._NAME, interval)
 
     def result(self) -> DataFrame:
         """RFM as of the latest purchase in the stream."""
         return as_rfm(self._table.measures())
+
+    def _merge(self, transactions: DataFrame, batch: int) -> None:
+        self._table.merge(STREAM_LOAD, transactions, batch)

@@ -7,9 +7,9 @@ import pytest
 
 from basketlens.operators.clustering import dbscan, seeding, silhouette
 from basketlens.operators.common import joins, ranking
-from basketlens.operators.common.parallel import concurrently
 from basketlens.operators.spatial import cells, index
-from basketlens.session import build_session
+from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.session import build_session
 from tests import shops
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Asuncion",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

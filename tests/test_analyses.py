@@ -103,6 +103,18 @@ def test_the_command_line_reports_an_unreadable_folder(spark, tmp_path, caplog):
     assert not (tmp_path / "output").exists()
 
 
+def test_the_command_line_lists_and_runs_ready_made_queries(spark, corner_dir, tmp_path, capsys):
+    assert main(["list"]) == 0
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["monthly_trend"] == "Revenue per calendar month over all dated transactions."
+
+    assert main(["query", "monthly_trend", corner_dir, str(tmp_path / "trend"), "--csv"]) == 0
+    assert [row["revenue"] for row in csv_rows(tmp_path / "trend" / "result")] == ["170.0", "1210.0"]
+    assert main(["query", "sales_report", corner_dir, str(tmp_path / "report")]) == 0
+    for table in ("result", "analysis_metrics"):
+        assert_matches_sql(spark.read.parquet(str(tmp_path / "report" / table)), sales_sql.SALES_METRICS, corner_dir)
+
+
 def test_text_rules_decide_whether_na_is_a_region(spark, tmp_path):
     folder = corner_files(tmp_path, "Customers.csv", "Americas", "NA")
     for rules, region in ((TextRules(), None), (TextRules(missing_text=("",)), "NA")):

@@ -4,12 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from basketlens.operators.clustering import silhouette
 from basketlens.operators.clustering.silhouette import estimated_silhouettes, exact_silhouettes
+from basketlens.operators.similarity import lookalikes
 from basketlens.operators.spatial import cells, index
 from basketlens.queries import quality, sales, sales_sql, segments, segments_sql, similarity, similarity_sql
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.shops import points_table
+from tests.shops import point_ids, points_table
 
 
 def assert_ranked(matches: list[tuple]) -> None:
@@ -63,6 +65,15 @@ def test_approximate_lookalikes_across_cells(spark, on_both_shops, monkeypatch):
     on_both_shops(check)
 
 
+def test_approximate_lookalikes_among_points_without_any_structure(spark, monkeypatch):
+    monkeypatch.setattr(index, "CELL_ROWS", 60)
+    vectors = np.random.default_rng(0).normal(size=(3_000, 15))
+    exact = brute_force.best_matches(point_ids(len(vectors)), brute_force.cosines(vectors))
+    found = rows_of(lookalikes.find_lookalikes(points_table(spark, vectors), exact=False))
+    assert len(found) == len(exact)
+    assert len({match[::2] for match in found} & {match[::2] for match in exact}) >= 0.9 * len(exact)
+
+
 def test_approximate_purchase_matches(result_of, on_both_shops):
     def check(folder: str) -> None:
         found = rows_of(result_of(similarity.purchase_similarity_approx, folder))
@@ -96,3 +107,41 @@ def test_a_sampled_silhouette_keeps_small_clusters_and_remote_points(spark):
     assert estimate.overall == pytest.approx(exact.overall, abs=0.02)
     assert estimate.by_label == pytest.approx(exact.by_label, abs=0.05)
     assert estimated_silhouettes(table.repartition(3))[0] == estimate
+
+
+def test_reach_from_a_panel(spark, on_both_shops, monkeypatch):
+    monkeypatch.setattr(lookalikes, "PANEL_SIZE", 400)
+
+    def check(folder: str) -> None:
+        found = similarity.similarity_reach_approx(spark, folder).toArrow().sort_by("customer_id")
+        exact = run_sql(similarity_sql.SIMILARITY_REACH, folder).sort_by("customer_id")
+        assert_same_rows(found.drop(["similar_count"]), exact.drop(["similar_count"]))
+        errors = np.abs(np.subtract(found["similar_count"], exact["similar_count"])) / len(exact)
+        if len(exact) <= lookalikes.PANEL_SIZE:
+            assert errors.max() == 0
+        else:
+            assert 0 < errors.max() <= 3 * 0.5 / np.sqrt(lookalikes.PANEL_SIZE)
+
+    on_both_shops(check)
+
+
+def test_an_approximate_audience_across_cells(spark, on_both_shops, tiny_tasks):
+    def check(folder: str) -> None:
+        found = similarity.audience_expansion_approx(spark, folder).toArrow().sort_by("customer_id")
+        exact = run_sql(similarity_sql.EXPANDED_AUDIENCE, folder).sort_by("customer_id")
+        assert found["customer_id"] == exact["customer_id"]
+        assert sorted(found["audience_rank"].to_pylist()) == list(range(1, len(exact) + 1))
+        shortfalls = np.subtract(exact["similarity_score"], found["similarity_score"])
+        assert shortfalls.min() >= -1e-9
+        assert np.mean(shortfalls <= 1e-6) >= 0.9
+        assert shortfalls.mean() <= 0.01
+
+    on_both_shops(check)
+
+
+def test_a_sweep_with_estimated_silhouettes(spark, result_of, data_dir, monkeypatch):
+    exact = result_of(segments.cluster_sweep, data_dir)
+    monkeypatch.setattr(silhouette, "SAMPLE_POINTS", 500)
+    found = segments.cluster_sweep_approx(spark, data_dir).toArrow()
+    assert_same_rows(found.drop(["silhouette", "is_best"]), exact.drop(["silhouette", "is_best"]))
+    assert 0 < np.abs(np.subtract(found["silhouette"], exact["silhouette"])).max() <= 0.02

@@ -5,7 +5,7 @@ import pytest
 
 from basketlens.operators.similarity.lookalikes import find_lookalikes, lookalikes_of_first, measure_reach
 from basketlens.operators.spatial.index import PointIndex
-from basketlens.operators.spatial.nearest import MatchRule, exact_matches
+from basketlens.operators.spatial.nearest import MatchRule, best_matches
 from basketlens.operators.spatial.ranges import count_within, lowest_within
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -44,7 +44,7 @@ def test_exact_lookalikes_across_cells(spark, side_by_side, tiny_tasks, vectors)
 def test_matches_among_distant_candidates(spark, tiny_tasks, vectors):
     is_seed = vectors[:, 0] > 0.2
     points = points_table(spark, vectors, is_seed=is_seed)
-    found = exact_matches(points.where("NOT is_seed"), points.where("is_seed"), MatchRule(count=1))
+    found = best_matches(points.where("NOT is_seed"), points.where("is_seed"), MatchRule(count=1))
     allowed = np.outer(~is_seed, is_seed)
     assert_same_rows(found, brute_force.best_matches(point_ids(len(vectors)), brute_force.cosines(vectors), allowed, 1))
 

@@ -1,5 +1,6 @@
 """The queries whose results SQL cannot state, checked by their laws on generated and messy tables."""
 
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -61,6 +62,18 @@ def test_profiles_and_category_mix_describe_those_same_clusters(result_of, on_bo
     on_both_shops(check)
 
 
+def test_the_map_counts_those_clusters_on_the_two_main_components(result_of, on_both_shops):
+    def check(folder: str) -> None:
+        ids, _, unscaled = brute_force.preference_features(folder)
+        labels = by_customer(result_of(segments.kmeans_segments, folder), ids)["cluster_no"]
+        points = brute_force.standardized(unscaled)
+        axes = [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(points, full_matrices=False).Vh[:2]]
+        squares = Counter(zip(labels, *(np.floor(4 * points @ axis) / 4 for axis in axes)))
+        assert_same_rows(result_of(segments.segment_map, folder), [(*key, size) for key, size in squares.items()])
+
+    on_both_shops(check)
+
+
 def test_demographic_clusters(result_of, on_both_shops):
     accounts = """
         SELECT customer_id, min(region) AS region,
@@ -145,6 +158,15 @@ def test_the_choice_between_both_methods(result_of, on_both_shops):
     on_both_shops(check)
 
 
+def test_value_profiles_describe_the_chosen_segments(result_of, messy_dir):
+    ids, unscaled = brute_force.value_features(messy_dir)
+    labels = np.array(by_customer(result_of(segments.auto_segments_approx, messy_dir), ids)["segment"])
+    recency, frequency, total, order_value, *_, clv = brute_force.cluster_means(unscaled, labels).T
+    numbers, sizes = np.unique(labels, return_counts=True)
+    expected = zip(numbers.tolist(), sizes.tolist(), total * sizes, recency, frequency, order_value, clv)
+    assert_same_rows(result_of(segments.value_segment_profiles, messy_dir), expected)
+
+
 def test_a_fixed_number_of_segments_skips_the_search(result_of, messy_dir):
     fixed = result_of(segments.fixed_k_segments, messy_dir)
     best_of_ten = result_of(segments.kmeans_restarts, messy_dir)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.value import value_measures
 from basketlens.plans.customer_value_table import CustomerValueTable
+from basketlens.runtime.workspace import new_folder, shared_folder
 from basketlens.sources import tables
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
 from basketlens.sources.layouts import PRODUCTS
 from basketlens.sources.sinks import write_csv, write_table
 from basketlens.sources.snapshots import SnapshotStore
-from basketlens.sources.workspace import new_folder, shared_folder
 from tests.compare import assert_same_rows
 from tests.shops import AWKWARD_TEXTS, arrow_table, sale
 
@@ -73,6 +73,13 @@ def test_a_failed_update_leaves_the_last_snapshot_and_can_be_repeated(spark, tmp
     assert store.current().table("a").count() == 2
 
 
+def test_a_recurring_load_is_known_by_its_last_version_alone(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    applied = [store.apply_once("stream", lambda _: {}, version) for version in (0, 1, 1, 0, 2)]
+    assert applied == [True, True, False, False, True]
+    assert store.current().loads == {"stream": 2}
+
+
 def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     SnapshotStore(spark, str(tmp_path)).publish("earlier writer", {})
     store = SnapshotStore(spark, str(tmp_path))
