@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import is_missing
 from basketlens.operators.quality.validation import STANDARD_RULES, TextRules, typed
+from basketlens.runtime.observing import store_and_observe
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import scratch_folder
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
@@ -43,15 +44,13 @@ def loaded_shop(
         records = read_text_records(spark, data_dir, layout, demands.present.get(layout.table, ()))
         checked = [field for field in layout.checked if field.name in demands.valid.get(layout.table, ())]
         given = records.withColumns({f"given_{field.name}": ~is_missing(F.col(field.name)) for field in checked})
-        invalid = [f"count_if(given_{field.name} AND {field.name} IS NULL) AS {field.name}" for field in checked]
-        observation = Observation()
-        watched = typed(given, layout, rules).observe(observation, *map(F.expr, ["count(*) AS records", *invalid]))
-        stored = write_table(watched.select(*layout.columns), folder, layout.table)
-        counts = observation.get
-        if faults := [f"{counts[field.name]:,} in {field.header}" for field in checked if counts[field.name]]:
+        invalid = [f"count_if(given_{field.name} AND {field.name} IS NULL)" for field in checked]
+        store = partial(write_table, output_dir=folder, name=layout.table)
+        stored, size, *counts = store_and_observe(typed(given, layout, rules), store, ["count(*)", *invalid])
+        if faults := [f"{count:,} in {field.header}" for field, count in zip(checked, counts) if count]:
             raise InvalidInput(f"{data_dir}/{layout.file_name} holds invalid values: {', '.join(faults)}.")
-        log.info("Loaded and validated %d records of %s/%s", counts["records"], data_dir, layout.file_name)
-        return stored
+        log.info("Loaded and validated %d records of %s/%s", size, data_dir, layout.file_name)
+        return stored.select(*layout.columns)
 
     with scratch_folder(spark, "shop") as scratch:
         yield Shop(*concurrently(spark, *[partial(load, layout, scratch) for layout in LAYOUTS]))

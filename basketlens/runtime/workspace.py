@@ -8,10 +8,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.runtime.files import Files
+from basketlens.runtime.observing import store_and_observe
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,15 +53,8 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def checkpoint_with(table: DataFrame, *aggregates: str) -> tuple:
-    """The ``checkpoint``, followed by the values of SQL aggregates over it, which cost no pass of their own.
-
-    They are observed by the tasks that write the rows, and Spark counts each of those once, retries
-    or not. Tasks report in any order, so this suits counts and extremes better than sums of doubles.
-    """
-    observation = Observation()
-    figures = [F.expr(f"{aggregate} AS figure_{number}") for number, aggregate in enumerate(aggregates)]
-    stored = checkpoint(table.observe(observation, *figures))
-    return stored, *observation.get.values()
+    """The ``checkpoint``, followed by the values of SQL aggregates over it, which cost no pass of their own."""
+    return store_and_observe(table, checkpoint, aggregates)
 
 
 def _local_folder(master: str) -> str:

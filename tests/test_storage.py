@@ -1,5 +1,6 @@
 """CSV folders, result tables, snapshots and the shared folder. The awkward texts here are made up."""
 
+import threading
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.value import value_measures
 from basketlens.plans.customer_value_table import CustomerValueTable
-from basketlens.runtime.workspace import new_folder, shared_folder
+from basketlens.runtime import observing
+from basketlens.runtime.workspace import checkpoint_with, new_folder, shared_folder
 from basketlens.sources import tables
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
 from basketlens.sources.layouts import PRODUCTS
@@ -105,6 +107,18 @@ def test_equal_values_keep_a_deviation_of_exactly_zero_across_loads(spark, tmp_p
     assert stored.measures().first().std_value == 0
 
 
+def test_figures_that_spark_fails_to_report_are_computed_instead(spark, monkeypatch):
+    def figures() -> tuple:
+        return checkpoint_with(spark.range(5), "count(*)", "max(id)", "min(id)")[1:]
+
+    assert figures() == (5, 4, 0)
+    too_late = threading.Event()
+    monkeypatch.setattr(observing, "PATIENCE_SECONDS", 0.01)
+    monkeypatch.setattr(observing.Observation, "get", property(lambda _: too_late.wait()))
+    assert figures() == (5, 4, 0)
+    too_late.set()
+
+
 def test_intermediate_folders_lie_in_the_configured_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 
