@@ -17,17 +17,14 @@ def sql_double(number: float) -> str:
     return f"{float(number)!r}D"
 
 
-def rescaled(vector: str, centres: Sequence[float], spreads: Sequence[float]) -> Column:
-    """``(x - centre) / spread`` for each element of the named vector column."""
-    return _array(
-        f"({vector}[{i}] - {sql_double(centre)}) / {sql_double(spread)}"
-        for i, (centre, spread) in enumerate(zip(centres, spreads, strict=True))
-    )
+def vector_of(elements: Iterable[str]) -> Column:
+    """A vector of the given SQL expressions."""
+    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")
 
 
 def projected(vector: str, origin: Sequence[float], axes: Sequence[Sequence[float]]) -> Column:
     """The coordinates of the named vector column along each axis, measured from ``origin``."""
-    return _array(
+    return vector_of(
         " + ".join(
             f"({vector}[{i}] - {sql_double(shift)}) * {sql_double(weight)}"
             for i, (shift, weight) in enumerate(zip(origin, axis, strict=True))
@@ -58,7 +55,3 @@ def _sum(terms: Sequence[str]) -> str:
     if len(terms) <= 1:
         return terms[0] if terms else "0D"
     return f"({_sum(terms[: len(terms) // 2])} + {_sum(terms[len(terms) // 2 :])})"
-
-
-def _array(elements: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")

@@ -116,7 +116,7 @@ class _Catalogue:
             np.sqrt(distances, out=distances)
             sums[rows] += distances @ column_kinds @ column_slots
             if rows != columns:
-                sums[columns] += distances.T @ row_kinds @ row_slots
+                sums[columns] += (row_kinds.T @ distances).T @ row_slots
         return pa.table({"site": tile["site"], "slots": to_vectors(slots), "weight": weights, "sums": to_vectors(sums)})
 
     def score_totals(self, parts: pa.Table) -> pa.Table:

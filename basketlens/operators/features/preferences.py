@@ -95,7 +95,8 @@ class PreferenceMatrix:
 
 def preference_matrix(transactions: DataFrame, products: DataFrame) -> PreferenceMatrix:
     """Units per customer and category."""
-    matrix, _ = _pivot(category_lines(transactions, products), products)
+    products, listed = _number_categories(products)
+    matrix, _ = _pivot(category_lines(transactions, products), listed)
     return matrix
 
 
@@ -106,18 +107,6 @@ class PreferenceFeatures:
     points: DataFrame
     categories: Sequence[str]
 
-    @classmethod
-    def of(cls, lines: DataFrame, catalogue: DataFrame) -> "PreferenceFeatures":
-        """The customers with a date and a categorized purchase. ``catalogue`` lists at least the lines' categories."""
-        matrix, [anchor] = _pivot(lines, catalogue, per_customer=_RFM_TOTALS, overall=["max(last_purchase)"])
-        vector = F.concat(F.array(*RFM_FEATURES).cast("array<double>"), F.col("units").cast("array<double>"))
-        points = (
-            matrix.rows.where("last_purchase IS NOT NULL")
-            .withColumn("recency", elapsed_days(F.col("last_purchase"), wall_clock(anchor)))
-            .select("customer_id", *RFM_FEATURES, "units", vector.alias("vector"))
-        )
-        return cls(points, matrix.categories)
-
     @property
     def names(self) -> list[str]:
         """The name of each vector element. The prefix lets a category be called ``recency``."""
@@ -125,8 +114,14 @@ class PreferenceFeatures:
 
 
 def preference_features(transactions: DataFrame, products: DataFrame) -> PreferenceFeatures:
-    """The features behind preference lookalikes and clusters, from one scan and one aggregation."""
-    return PreferenceFeatures.of(purchase_lines(transactions, products), products)
+    """The features of the customers with a date and a categorized purchase, from one scan and one aggregation."""
+    products, listed = _number_categories(products)
+    return _features(purchase_lines(transactions, products), listed)
+
+
+def features_of_lines(lines: DataFrame) -> PreferenceFeatures:
+    """``preference_features`` from stored purchase lines."""
+    return _features(*_number_categories(lines))
 
 
 def name_at(names: Sequence[str], position: str = "position") -> Column:
@@ -140,18 +135,33 @@ def distinct_labels(table: DataFrame, column: str) -> list[str]:
     return [label for (label,) in collect_bounded(labels, MAX_CATEGORIES, f"values of {column}")]
 
 
+def _number_categories(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The table with each ``category`` replaced by its place, from 1, in the returned list."""
+    listed = distinct_labels(table, "category")
+    return table.withColumn("category", F.array_position(array_literal(listed, "string"), F.col("category"))), listed
+
+
+def _features(lines: DataFrame, listed: Sequence[str]) -> PreferenceFeatures:
+    matrix, [anchor] = _pivot(lines, listed, per_customer=_RFM_TOTALS, overall=["max(last_purchase)"])
+    vector = f"concat(CAST(array({', '.join(RFM_FEATURES)}) AS ARRAY<DOUBLE>), CAST(units AS ARRAY<DOUBLE>))"
+    points = (
+        matrix.rows.where("last_purchase IS NOT NULL")
+        .withColumn("recency", elapsed_days(F.col("last_purchase"), wall_clock(anchor)))
+        .selectExpr("customer_id", *RFM_FEATURES, "units", f"{vector} AS vector")
+    )
+    return PreferenceFeatures(points, matrix.categories)
+
+
 def _pivot(
-    lines: DataFrame, catalogue: DataFrame, per_customer: Sequence[str] = (), overall: Sequence[str] = ()
+    lines: DataFrame, listed: Sequence[str], per_customer: Sequence[str] = (), overall: Sequence[str] = ()
 ) -> tuple[PreferenceMatrix, list]:
     """The matrix with further aggregates ``per_customer``, and ``overall`` aggregates of those, guests included."""
-    listed = distinct_labels(catalogue, "category")
-    sums = ", ".join(f"sum(if(position = {place + 1}, units, NULL))" for place in range(len(listed)))
+    sums = ", ".join(f"sum(if(category = {place + 1}, units, NULL))" for place in range(len(listed)))
     unit_array = f"ARRAY<{lines.schema['units'].dataType.simpleString()}>"
+    units = f"CAST(array({sums}) AS {unit_array}) AS units"
     buyers = ", ".join(f"count(customer_id, units[{place}])" for place in range(len(listed)))
     stored, buyer_counts, *figures = checkpoint_with(
-        lines.withColumn("position", F.array_position(array_literal(listed, "string"), F.col("category")))
-        .groupBy("customer_id")
-        .agg(F.expr(f"CAST(array({sums}) AS {unit_array}) AS units"), *map(F.expr, per_customer)),
+        lines.groupBy("customer_id").agg(*map(F.expr, [units, *per_customer])),
         f"CAST(array({buyers}) AS ARRAY<BIGINT>)",
         *overall,
     )

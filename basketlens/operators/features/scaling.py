@@ -4,15 +4,22 @@ MLlib's scalers differ in ways that change results: they use the sample deviatio
 quartiles, and they zero a feature whose interquartile range is 0.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.vectors import rescaled
+from basketlens.functions.vectors import sql_double, vector_of
 from basketlens.operators.common.quantiles import exact_quantiles
 
+# Equal sums differ in their last bits with the order of addition. Values that differ by less than
+# this share count as equal, or scaling would blow that noise up to whole deviations.
+NOISE = 1e-12
+
+_QUARTILES = (0.25, 0.5, 0.75)
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -23,32 +30,44 @@ class Scaling:
 
     def apply(self, points: DataFrame) -> DataFrame:
         """The points with their ``vector`` scaled."""
-        return points.withColumn("vector", rescaled("vector", self.centres, self.spreads))
+
+        def scaled(position: int) -> str:
+            centre, spread = self.centres[position], self.spreads[position]
+            offset = f"(vector[{position}] - {sql_double(centre)})"
+            if spread == 1:
+                return f"if(abs({offset}) <= {sql_double(NOISE * abs(centre))}, 0D, {offset})"
+            return f"{offset} / {sql_double(spread)}"
+
+        return points.withColumn("vector", vector_of(map(scaled, range(len(self.centres)))))
 
 
 def fit_standard(points: DataFrame) -> Scaling:
     """Scale by mean and population standard deviation; a constant feature becomes exactly 0."""
-    is_constant = F.min("value") == F.max("value")
     per_feature = (
-        points.select(F.posexplode("vector").alias("position", "value"))
+        points.selectExpr("posexplode(vector) AS (position, x)")
         .groupBy("position")
-        .agg(
-            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("centre"),
-            F.when(~is_constant, F.stddev_pop("value")).alias("spread"),
-        )
+        .agg(*map(F.expr, ["min(x) AS low", "max(x) AS high", "avg(x) AS mean", "stddev_pop(x) AS deviation"]))
     )
-    features = sorted(per_feature.collect())
-    return Scaling([feature.centre for feature in features], [feature.spread or 1.0 for feature in features])
+    fitted = [
+        (feature.low, 1.0) if _are_equal(feature.low, feature.high) else (feature.mean, feature.deviation or 1.0)
+        for feature in sorted(per_feature.collect())
+    ]
+    return Scaling([centre for centre, _ in fitted], [spread for _, spread in fitted])
 
 
 def fit_robust(points: DataFrame, dimensions: int) -> Scaling:
     """Scale by exact median and interquartile range, so that extreme customers do not set the scale."""
-    quartiles = exact_quantiles(points, [F.get("vector", i) for i in range(dimensions)], [0.25, 0.5, 0.75])
+    features = [F.expr(f"vector[{position}]") for position in range(dimensions)]
+    quartiles = [[quartile or 0.0 for quartile in found] for found in exact_quantiles(points, features, _QUARTILES)]
     return Scaling(
-        [median or 0.0 for _, median, _ in quartiles], [1.0 if q1 == q3 else q3 - q1 for q1, _, q3 in quartiles]
+        [median for _, median, _ in quartiles], [1.0 if _are_equal(q1, q3) else q3 - q1 for q1, _, q3 in quartiles]
     )
 
 
 def standardize(points: DataFrame) -> DataFrame:
     """The points scaled by their own means and deviations."""
     return fit_standard(points).apply(points)
+
+
+def _are_equal(low: float, high: float) -> bool:
+    return math.isclose(low, high, rel_tol=NOISE)

@@ -8,7 +8,7 @@ from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.ranking import with_row_number
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import SCORE_PLACES, MatchRule, best_matches
-from basketlens.runtime.parallel import concurrently
+from basketlens.runtime.parallel import concurrently, on_all_cores
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 
@@ -60,7 +60,7 @@ def suggest_offers(matches: DataFrame, transactions: DataFrame, offers: int = 3)
     )
     order = Window.partitionBy("customer_id").orderBy(F.desc("supporters"), F.desc("units"), "product_id")
     return (
-        join_spread(sources, bought.withColumnRenamed("customer_id", "buyer"), "buyer")
+        join_spread(on_all_cores(sources), bought.withColumnRenamed("customer_id", "buyer"), "buyer")
         .groupBy("customer_id", "product_id")
         .agg(
             F.count("*").cast("int").alias("supporters"),

@@ -6,7 +6,7 @@ the *leaves*, decide which rows a task compares. The bounds follow Lu, Shen, Che
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -25,23 +25,25 @@ LEAF_ROWS = 256
 _SLACK = 3e-7
 _CENTRING_STEPS = 3
 
-# A neighbour seldom lies straight across a wall, or beyond the nearest few pivots. Relaxed bounds
-# therefore count the way to a wall this many times, and put all cells but this many ``FAR_AWAY``.
+# A neighbour seldom lies straight across a wall, so relaxed bounds count the way there this many times.
 _WALL_STRETCH = 2
-_LIKELY_CELLS = 32
+
+# The least distance of cells that relaxed bounds rule out. Only empty cells are farther.
 FAR_AWAY = np.finfo(float).max
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Each point belongs to its nearest pivot and lies within that cell's radius (minus infinity if empty).
-
-    ``relaxed`` cells say how near their members are likely to be, instead of how near they can be.
-    """
+    """Each point belongs to its nearest pivot and lies within that cell's radius (minus infinity if empty)."""
 
     pivots: np.ndarray
     radii: np.ndarray
-    relaxed: bool = False
+    wall_stretch: float = 1
+    most_cells: int | None = None
+
+    def relaxed(self, most_cells: int | None = None) -> "Cells":
+        """Cells whose bounds say how near members are likely to be, ruling out all but the ``most_cells`` nearest."""
+        return replace(self, wall_stretch=_WALL_STRETCH, most_cells=most_cells)
 
     def bounds(self, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For slices of the points: how near and how far any member of each cell can be."""
@@ -53,10 +55,10 @@ class Cells:
             between_pivots = np.sqrt(squared_distances(self.pivots[homes], self.pivots))[home_of]
             to_wall = (squared - squared.min(axis=1, keepdims=True) - slack**2) / (2 * (between_pivots + slack))
             to_pivot, extent = np.sqrt(squared), self.radii + slack
-            if self.relaxed:
-                last = min(_LIKELY_CELLS, len(self.pivots)) - 1
-                is_likely = to_pivot <= np.partition(to_pivot, last, axis=1)[:, [last]]
-                to_wall = np.where(is_likely, _WALL_STRETCH * to_wall, FAR_AWAY)
+            to_wall *= self.wall_stretch
+            if self.most_cells is not None and self.most_cells < len(self.pivots):
+                ruled_out = np.argpartition(to_pivot, self.most_cells, axis=1)[:, self.most_cells :]
+                np.put_along_axis(to_wall, ruled_out, FAR_AWAY, axis=1)
             yield rows, np.maximum(to_wall, to_pivot - extent), to_pivot + extent
 
 
@@ -77,13 +79,13 @@ def locate(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return homes, np.sqrt(squared_norms(points - pivots[homes]))
 
 
-def split_into_leaves(points: np.ndarray, relaxed: bool = False) -> tuple[Cells, list[np.ndarray]]:
+def split_into_leaves(points: np.ndarray) -> tuple[Cells, list[np.ndarray]]:
     """Fine cells over the points of one task, and the ascending row numbers in each."""
     pivots = choose_pivots(points, max(1, len(points) // LEAF_ROWS))
     homes, distances = locate(points, pivots)
     radii = np.full(len(pivots), -np.inf)
     np.maximum.at(radii, homes, distances)
-    return Cells(pivots, radii, relaxed), group_members(homes, len(pivots))
+    return Cells(pivots, radii), group_members(homes, len(pivots))
 
 
 def chosen_rows(rows: slice, chosen: np.ndarray, columns: int) -> Iterator[np.ndarray]:

@@ -86,10 +86,6 @@ class PointIndex:
         rows = checkpoint(rows)
         return replace(self, rows=rows, sizes=_per_cell(rows, len(self.sizes), (F.count("*"), 0))[0])
 
-    def relaxed(self) -> "PointIndex":
-        """The same index, routing probes only to the cells that are likely to matter."""
-        return replace(self, cells=self.cells and replace(self.cells, relaxed=True))
-
     def route(self, probes: DataFrame, plan: Plan, figure: tuple[Column, int] | None = None) -> DataFrame:
         """Add the list of ``cells`` that each probe has to visit.
 

@@ -10,7 +10,7 @@ scores does not hinge on rounding noise. A zero vector scores 0 against everyone
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ FEW_CUSTOMERS = 5_000
 # last place, times this span, plus a remainder that is greater for a lower id.
 _ID_SPAN = 2.0**22
 
+# The most cells that a customer visits in the approximate search.
+_MOST_CELLS = 32
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -82,7 +85,8 @@ def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> Da
         .withColumn("floor", F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor"))
         .drop("similarity_score")
     )
-    second = search((index if rule.exact else index.relaxed()).route(raised, other_cells))
+    router = index if rule.exact else replace(index, cells=index.cells.relaxed(_MOST_CELLS))
+    second = search(router.route(raised, other_cells))
     return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
@@ -147,8 +151,8 @@ class _TileSearch:
         rough_asked, rough_found = asked.astype(np.float32), found.astype(np.float32)
         rough_error = (asked.shape[1] + 2) * np.finfo(np.float32).eps
 
-        leaves, members = split_into_leaves(found, relaxed=not self.rule.exact)
-        for rows, near, _ in leaves.bounds(asked):
+        leaves, members = split_into_leaves(found)
+        for rows, near, _ in (leaves if self.rule.exact else leaves.relaxed()).bounds(asked):
             own = _nearest_cell(near)
             for leaf, is_own in zip(members, own.T):
                 for chosen in chosen_rows(rows, is_own, len(leaf)):

@@ -114,8 +114,10 @@ def run_relabelling(
     spark: SparkSession, data_dir: str, output_dir: str, model_path: str, rules: TextRules = STANDARD_RULES
 ) -> DataFrame:
     """Label the customers of a newer folder with a saved model, and write and return their ``segments``."""
+    model = SegmentModel.load(spark, model_path)
     with loaded_shop(spark, data_dir, DEMANDS, rules) as shop:
-        return write_csv(label_with_saved_model(shop.transactions, model_path), output_dir, "segments", CSV_HEADERS)
+        features = complete_features(ordinary_measures(shop.transactions))
+    return write_csv(model.label(features), output_dir, "segments", CSV_HEADERS)
 
 
 def ordinary_measures(transactions: DataFrame) -> DataFrame:
@@ -139,12 +141,6 @@ def fit_value_segments(
     return SegmentModel(VALUE_FEATURES, space, choice.model), choice
 
 
-def label_with_saved_model(transactions: DataFrame, model_path: str) -> DataFrame:
-    """``(customer_id, segment)`` for today's customers under a saved model, without refitting it."""
-    model = SegmentModel.load(transactions.sparkSession, model_path)
-    return model.label(complete_features(ordinary_measures(transactions)))
-
-
 def compare_segments(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """Two labelings side by side, showing who is new, who is gone and who moved."""
     both = earlier.withColumnRenamed("segment", "earlier_segment").join(

@@ -49,14 +49,18 @@ def preference_features(source: str) -> str:
     )"""
 
 
+def _are_equal(low: str, high: str) -> str:
+    return f"{high} - {low} <= 1e-12 * abs({high})"
+
+
 def _standardized(column: str, over: str = "()") -> str:
-    return f"""CASE WHEN min({column}) OVER {over} = max({column}) OVER {over} THEN 0
+    return f"""CASE WHEN {_are_equal(f"min({column}) OVER {over}", f"max({column}) OVER {over}")} THEN 0
                     ELSE ({column} - avg({column}) OVER {over}) / stddev_pop({column}) OVER {over} END"""
 
 
 def _robustly_scaled(column: str) -> str:
     q1, median, q3 = (f"quantile_cont({column}::DOUBLE, {p}) OVER ()" for p in (0.25, 0.5, 0.75))
-    return f"({column} - {median}) / coalesce(nullif({q3} - {q1}, 0), 1)"
+    return f"({column} - {median}) / if({_are_equal(q1, q3)}, 1, {q3} - {q1})"
 
 
 RFM = f"""

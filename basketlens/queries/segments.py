@@ -7,6 +7,7 @@ from basketlens.operators.clustering import dbscan as density
 from basketlens.operators.clustering import scores
 from basketlens.operators.clustering.kmeans import fit_kmeans
 from basketlens.operators.clustering.profiles import category_mix, density_map, name_segments, value_profiles
+from basketlens.operators.clustering.saved_model import SegmentModel
 from basketlens.operators.clustering.selection import Choice, elbow, sweep
 from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.small import small_table
@@ -15,14 +16,9 @@ from basketlens.operators.features.preferences import preference_features
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import complete_features
 from basketlens.plans.preference_analysis import CLUSTERS, cluster_customers, demographic_points
-from basketlens.plans.value_analysis import (
-    MODEL_FOLDER,
-    compare_segments,
-    fit_value_segments,
-    label_with_saved_model,
-    ordinary_measures,
-)
+from basketlens.plans.value_analysis import MODEL_FOLDER, compare_segments, fit_value_segments, ordinary_measures
 from basketlens.queries.points import modelled_customers, preference_points, reduced_points, value_points
+from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import new_folder
 from basketlens.sources import tables
 
@@ -122,12 +118,16 @@ def value_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the model that won 90 days ago, label today's customers with it, and show who is new and who moved."""
-    transactions = tables.transactions(spark, data_dir)
-    earlier, _ = split_recent(transactions, MODEL_AGE_DAYS)
-    model, choice = fit_value_segments(complete_features(ordinary_measures(earlier)))
     model_path = f"{output_dir or new_folder(spark, 'segments')}/{MODEL_FOLDER}"
-    model.save(spark, model_path)
-    current = label_with_saved_model(transactions, model_path)
+
+    def fit_and_save() -> Choice:
+        earlier, _ = split_recent(tables.transactions(spark, data_dir), MODEL_AGE_DAYS)
+        model, choice = fit_value_segments(complete_features(ordinary_measures(earlier)))
+        model.save(spark, model_path)
+        return choice
+
+    choice, todays_customers = concurrently(spark, fit_and_save, lambda: modelled_customers(spark, data_dir))
+    current = SegmentModel.load(spark, model_path).label(todays_customers)
     return compare_segments(choice.segments, current).withColumn("chosen_model", F.lit(choice.method))
 
 

@@ -25,7 +25,8 @@ WIDE_SALES = f"""(
 
 def days(start: str, end: str) -> str:
     """Elapsed 24-hour periods, rounded down."""
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
+    gap, day = f"(epoch_us({end}) - epoch_us({start}))", 86_400_000_000
+    return f"({gap} // {day} - ({gap} % {day} < 0)::INT)"
 
 
 def cents(amount: str) -> str:

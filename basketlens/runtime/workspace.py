@@ -1,12 +1,14 @@
 """The shared folder that holds checkpoints and intermediate tables."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has to name that folder. Only a single-machine session falls back to a temporary
     folder of its own, which is removed when Python exits.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if current is not None and (not configured or posixpath.normpath(urlparse(configured).path) in current):
+            return current
+        context.setCheckpointDir(configured or _local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

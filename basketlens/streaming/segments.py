@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.operators.clustering.kmeans import KMeansFit, KMeansModel, adapt, fit_each
 from basketlens.operators.clustering.seeding import Sites
 from basketlens.operators.common.small import small_table
-from basketlens.operators.features.preferences import RFM_FEATURES, PreferenceFeatures, add_up_lines, purchase_lines
+from basketlens.operators.features.preferences import RFM_FEATURES, add_up_lines, features_of_lines, purchase_lines
 from basketlens.operators.features.scaling import Scaling, fit_standard
 from basketlens.plans.preference_analysis import CLUSTERS
 from basketlens.runtime.workspace import checkpoint
@@ -60,7 +60,7 @@ class SegmentRefresh:
         spark = transactions.sparkSession
         lines = purchase_lines(transactions, self._products)
         totals = checkpoint(add_up_lines(lines if previous is None else previous.table("totals").unionByName(lines)))
-        features = PreferenceFeatures.of(totals, catalogue=totals)
+        features = features_of_lines(totals)
         scaling = fit_standard(features.points)
         points = scaling.apply(features.points)
 

@@ -11,6 +11,7 @@ from basketlens.operators.clustering.scores import describe_clusters, measure_ov
 from basketlens.operators.clustering.selection import choose_segments, sweep
 from basketlens.operators.clustering.silhouette import exact_silhouettes
 from basketlens.operators.features.projection import ReducedSpace
+from basketlens.operators.features.scaling import fit_robust, standardize
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.shops import point_ids, points_table
@@ -150,3 +151,12 @@ def test_points_without_variance_have_no_components(spark):
     points = points_table(spark, [[0.1, 7]] * 3)
     space = ReducedSpace.fit(points, 2)
     assert space.projection.loadings(spark, ["a", "b"]).collect() == space.place(points).collect() == []
+
+
+def test_rounding_noise_is_no_spread(spark):
+    one_way, another = 0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1
+    assert one_way != another
+    points = points_table(spark, [[one_way, one_way], [another, another]] * 3 + [[one_way, 7.6]])
+    assert {vector[0] for _, vector in standardize(points).collect()} == {0}
+    robust = [vector for _, vector in sorted(fit_robust(points, 2).apply(points).collect())]
+    assert robust == [[0, 0]] * 6 + [[0, pytest.approx(7)]]

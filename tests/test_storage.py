@@ -119,7 +119,9 @@ def test_figures_that_spark_fails_to_report_are_computed_instead(spark, monkeypa
     too_late.set()
 
 
-def test_intermediate_folders_lie_in_the_configured_one(spark):
+def test_intermediate_folders_lie_in_the_configured_one(spark, tmp_path):
+    assert shared_folder(spark) == shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 
 
