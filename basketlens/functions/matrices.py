@@ -37,15 +37,14 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two matrices, by one matrix product.
+    """Squared distances between the rows of two matrices; coincident points lie at exactly 0."""
+    squared = _lowered_squares(left, right)
+    return squared.clip(0, np.inf, out=squared)
 
-    The rounding error is subtracted, so coincident points lie at exactly 0 and a pair exactly on
-    a radius counts as within it.
-    """
-    left = np.column_stack([left, squared_norms(left) * (1 - _ROUNDING), np.ones(len(left))])
-    right = np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right) * (1 - _ROUNDING)])
-    squared = left @ right.T
-    return np.maximum(squared, 0, out=squared)
+
+def within_radius(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
+    """Whether each row of ``left`` lies at most ``radius`` from each row of ``right``."""
+    return _lowered_squares(left, right) <= radius**2
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -75,3 +74,10 @@ def encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     encoded = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode("encode")
     ends = np.cumsum([len(column) for column in columns])
     return encoded.dictionary, np.split(encoded.indices.to_numpy(), ends[:-1])
+
+
+def _lowered_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances by one matrix product, less its rounding error, so that none comes out too long."""
+    left = np.column_stack([left, squared_norms(left) * (1 - _ROUNDING), np.ones(len(left))])
+    right = np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right) * (1 - _ROUNDING)])
+    return left @ right.T

@@ -12,6 +12,7 @@ of a graph of boxes, whose size follows the occupied volume rather than the numb
    the segments complete: if a core point finds a lower one, the two merge and the step repeats.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import encode, squared_distances, to_matrix
+from basketlens.functions.matrices import encode, to_matrix, within_radius
 from basketlens.operators.common.components import connected_components, unite
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.ranking import with_row_number
@@ -29,6 +30,8 @@ from basketlens.operators.spatial.index import PointIndex
 from basketlens.operators.spatial.ranges import count_within, lowest_within
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
+log = logging.getLogger(__name__)
+
 # The neighbourhood radius, the neighbours (itself included) that make a point core, and the noise label.
 RADIUS = 0.5
 MIN_NEIGHBOURS = 5
@@ -56,6 +59,8 @@ def dbscan(points: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_
 
     Segments are numbered from 0 by their lowest core id, and a border point takes the lowest in reach.
     """
+    if radius <= 0 or min_neighbours < 1:
+        raise ValueError("DBSCAN needs a positive radius and at least one neighbour.")
     boxes_per_unit = F.sqrt(F.size("vector")) / math.nextafter(radius, 0)
     box = F.transform("vector", lambda x: F.floor(x * boxes_per_unit)).cast("string")
     index = PointIndex.build(points.select("customer_id", "vector", box.alias("box")))
@@ -74,6 +79,7 @@ def dbscan(points: DataFrame, radius: float = RADIUS, min_neighbours: int = MIN_
         result, missed_links = checkpoint_with(labelled.join(lower, "customer_id", "left"), "count(segment, lowest)")
         if missed_links == 0:
             break
+        log.info("%d core points reach a lower segment, so those segments are merged", missed_links)
         segments = _merge_segments(segments, result.selectExpr("segment AS source", "lowest AS target").dropna())
 
     kind = F.when(F.isnotnull("segment"), "core").when(F.isnotnull("lowest"), "border").otherwise("noise")
@@ -126,7 +132,7 @@ def _box_links(core: PointIndex, scouts: DataFrame, scout_count: int, radius: fl
                     in_reach = in_reach & (roots[asked_box[rows]] != leaf_roots[0])
                 for chosen in chosen_rows(rows, in_reach, len(leaf)):
                     ours, theirs = roots[asked_box[chosen]], roots[found_box[leaf]]
-                    close = squared_distances(asked[chosen], found[leaf]) <= radius**2
+                    close = within_radius(asked[chosen], found[leaf], radius)
                     left, right = np.nonzero(close & (ours[:, None] != theirs))
                     roots = unite(roots, ours[left], theirs[right])
         return pa.table({"source": boxes, "target": boxes.take(roots)}).filter(roots != np.arange(len(boxes)))

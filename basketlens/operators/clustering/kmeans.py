@@ -5,6 +5,7 @@ its result depends on the partitioning. Here all unfinished runs advance togethe
 a rerun gives the same labels on any cluster.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from basketlens.operators.clustering.seeding import Sites, starting_centres
 from basketlens.operators.common.small import sum_over_batches
 from basketlens.runtime.workspace import checkpoint_with
 
+log = logging.getLogger(__name__)
+
+# The seed from which all runs derive, the runs per k, and the most steps that a run takes.
 SEED = 42
 RESTARTS = 10
 MAX_ITERATIONS = 300
@@ -92,6 +96,8 @@ def fit_each(
     sites: Sites, ks: Sequence[int], restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> dict[int, KMeansModel]:
     """The cheapest of several runs for every k that does not exceed the number of distinct points."""
+    if min([restarts, max_iterations, *ks]) < 1:
+        raise ValueError("K-means needs at least one cluster, one run and one step.")
     runs = [_Run(centres) for centres in starting_centres(sites, ks, restarts, seed)]
     _converge(sites.rows, runs, max_iterations)
     # Costs are compared to ten digits, so that equally good runs are chosen by their order.
@@ -140,10 +146,11 @@ class _Run:
 
 
 def _converge(sites: DataFrame, runs: Sequence[_Run], max_iterations: int) -> None:
-    for _ in range(max_iterations):
+    for step in range(1, max_iterations + 1):
         runs = [run for run in runs if not run.converged]
         if not runs:
             return
+        log.info("K-means pass %d over all points, for %d unfinished runs", step, len(runs))
         _step(sites, runs)
 
 

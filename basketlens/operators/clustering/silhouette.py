@@ -7,6 +7,7 @@ once for both ends and for all labelings, and only sums per cluster leave a tile
 a few million customers, ``estimated_silhouettes`` costs two scans and a constant.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +25,11 @@ from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
+log = logging.getLogger(__name__)
+
+# Beyond this many distinct points, the exact score takes hours of processor time.
+_COSTLY_POINTS = 2_000_000
+
 # A tile pairs two blocks. A block holds at most this many points, and this many sums per cluster.
 BLOCK_POINTS = 100_000
 _BLOCK_SUMS = 6_000_000
@@ -165,6 +171,8 @@ def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]
 
 
 def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> np.ndarray:
+    if site_count > _COSTLY_POINTS:
+        log.warning("An exact silhouette takes %.0e distances here; consider estimating it.", site_count**2 / 2)
     cores = sites.sparkSession.sparkContext.defaultParallelism
     block_points = max(1, min(BLOCK_POINTS, _BLOCK_SUMS // len(catalogue.labels)))
     # Smaller blocks than memory demands are used to give every core a few tiles that are worth a task.

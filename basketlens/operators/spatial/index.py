@@ -124,28 +124,14 @@ class PointIndex:
         if not tiles.any():
             return small_table(spark, [], schema)
 
-        def at_cell(numbers: np.ndarray) -> Column:
-            return F.get(array_literal(numbers.tolist(), "int"), "cell")
-
-        def tiled(side: DataFrame, shards: Column, stride: Column, others: Column, other_stride: Column) -> DataFrame:
-            start = at_cell(np.cumsum(tiles) - tiles) + F.pmod(F.hash("customer_id"), shards) * stride
-            return (
-                side.where(at_cell(tiles) > 0)
-                .withColumn("tile", F.explode(F.sequence(start, start + (others - 1) * other_stride, other_stride)))
-                .drop("cell")
-                .repartitionById(int(tiles.sum()), "tile")
-            )
-
         # The tiles of a cell form a grid with one row per probe shard and one column per point shard.
-        height, width = at_cell(probe_shards), at_cell(point_shards)
-        probes = tiled(visits, height, width, width, F.lit(1))
-        points = tiled(self.rows, width, F.lit(1), height, width)
+        grids = np.column_stack([np.cumsum(tiles) - tiles, probe_shards, point_shards])
+        probes = _in_tiles(visits, grids, "pmod(hash(customer_id), height)", "explode(sequence(0, width - 1))")
+        points = _in_tiles(self.rows, grids, "explode(sequence(0, height - 1))", "pmod(hash(customer_id), width)")
 
         def compare_tile(probes: pa.Table, points: pa.Table) -> pa.Table:
             return compare(probes, points) if len(probes) and len(points) else pa.table({})
 
-        # Renaming every column keeps the two sides apart when they derive from one table.
-        points = points.toDF(*points.columns)
         return probes.groupBy("tile").cogroup(points.groupBy("tile")).applyInArrow(compare_tile, schema)
 
 
@@ -154,6 +140,20 @@ def id_type(points: DataFrame) -> str:
     return points.schema["customer_id"].dataType.simpleString()
 
 
+def _in_tiles(side: DataFrame, grids: np.ndarray, row: str, column: str) -> DataFrame:
+    """Send rows to a ``row`` and ``column`` of their cell's grid, given as its first tile, height and width."""
+    grid = F.get(array_literal(grids.tolist(), "array<int>"), "cell")
+    # Naming every column anew keeps the two sides apart when they derive from one table.
+    carried = [f"`{name}` AS `{name}`" for name in side.columns if name != "cell"]
+    return (
+        side.withColumns({"first_tile": grid[0], "height": grid[1], "width": grid[2]})
+        .where("height * width > 0")
+        .selectExpr("*", f"{row} AS tile_row", f"{column} AS tile_column")
+        .selectExpr(*carried, "first_tile + tile_row * width + tile_column AS tile")
+        .repartitionById(int(grids[:, 1] @ grids[:, 2]), "tile")
+    )
+
+
 def _per_cell(rows: DataFrame, cells: int, *figures: tuple[Column, float]) -> list[np.ndarray]:
     found = rows.groupBy("cell").agg(*[aggregate for aggregate, _ in figures]).toArrow()
     arrays = [np.full(cells, if_empty) for _, if_empty in figures]

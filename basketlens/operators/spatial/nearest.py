@@ -49,6 +49,10 @@ class MatchRule:
     within: str | None = None
     exact: bool = True
 
+    def __post_init__(self) -> None:
+        if self.count < 1 or not LOWEST_SCORE <= self.min_score <= 1:
+            raise ValueError("A search needs at least one match per customer, and a least score from -1 to 1.")
+
 
 def rank_matches(scored: DataFrame, count: int) -> DataFrame:
     """The best ``count`` of each customer's ``(similar_customer_id, similarity_score)`` rows, with their rank."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import squared_distances, to_matrix
+from basketlens.functions.matrices import to_matrix, within_radius
 from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
 
@@ -32,7 +32,7 @@ def count_within(index: PointIndex, probes: DataFrame, radius: float, probe_coun
             counts[rows] = inside @ np.array([len(leaf) for leaf in members])
             for leaf, straddles in zip(members, ((near <= radius) & ~inside).T):
                 for chosen in chosen_rows(rows, straddles, len(leaf)):
-                    counts[chosen] += (squared_distances(asked[chosen], found[leaf]) <= radius**2).sum(axis=1)
+                    counts[chosen] += within_radius(asked[chosen], found[leaf], radius).sum(axis=1, dtype=np.int32)
         return pa.table({"customer_id": probes["customer_id"], "neighbours": counts})
 
     start = probes.select("customer_id", "vector", F.lit(0).cast("bigint").alias("neighbours"))
@@ -70,7 +70,7 @@ def lowest_within(
             lowest[rows] = np.minimum(lowest[rows], np.where(far <= radius, lowest_of_leaf, _NO_LABEL).min(axis=1))
             for leaf, least, reaches in zip(members, lowest_of_leaf, (near <= radius).T):
                 for chosen in chosen_rows(rows, reaches & (least < lowest[rows]), len(leaf)):
-                    close = squared_distances(asked[chosen], found[leaf]) <= radius**2
+                    close = within_radius(asked[chosen], found[leaf], radius)
                     lowest[chosen] = np.minimum(lowest[chosen], np.where(close, labels[leaf], _NO_LABEL).min(axis=1))
         return pa.table({"customer_id": probes["customer_id"], "lowest": lowest}).filter(lowest < known)
 

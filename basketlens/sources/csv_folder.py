@@ -8,9 +8,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.sources.csv_lines import HAS_INNER_BREAK, rejoin_records
 from basketlens.sources.layouts import Layout
 from basketlens.sources.sinks import CSV_DIALECT, KEEP_EMPTY_TEXT
 
+_READ_OPTIONS = {**CSV_DIALECT, **KEEP_EMPTY_TEXT}
+
+# Rejoining lines takes several times the work of parsing them, so one task is faster up to this size.
+ONE_TASK_BYTES = 2**30
+
 
 class InvalidInput(ValueError):
     """The delivered data cannot be analysed as it is."""
@@ -22,8 +28,7 @@ def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, requir
     Extra columns are ignored. An absent column is null, or an error if it is among the ``required``.
     """
     path = f"{data_dir}/{layout.file_name}"
-    reader = spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT)
-    records = reader.csv(path, enforceSchema=False, multiLine=_needs_whole_files(spark, path))
+    records = _read_headed(spark, path)
     absent = [field for field in layout.fields if field.header not in records.columns]
     if lacking := [field.header for field in absent if field.name in required]:
         raise InvalidInput(f"{path} lacks the columns {', '.join(lacking)}.")
@@ -31,13 +36,23 @@ def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, requir
     return records.select(*texts).toDF(*layout.columns)
 
 
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether each file is left to one task, as line breaks inside quoted fields demand.
+def _read_headed(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, read by as many tasks as the line breaks inside quoted fields allow."""
 
-    If splitting would not give many more tasks than there are files, nothing is lost by that.
-    Otherwise a scan looks for a line that ends inside quotes, and without one the files are split.
-    """
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
-        return True
-    return lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)).count() > 0
+    def read(whole_files: bool) -> DataFrame:
+        return spark.read.options(**_READ_OPTIONS).csv(path, enforceSchema=False, multiLine=whole_files)
+
+    lines = spark.read.text(path, lineSep="\n")
+    file_count = len(lines.inputFiles())
+    if lines.rdd.getNumPartitions() <= 2 * file_count:
+        return read(whole_files=True)
+    if lines.where(HAS_INNER_BREAK).count() == 0:
+        return read(whole_files=False)
+
+    in_one_task = read(whole_files=True)
+    is_huge = file_count == 1 and lines.select("_metadata.file_size").first().file_size > ONE_TASK_BYTES
+    records = rejoin_records(lines) if is_huge else None
+    if records is None:
+        return in_one_task
+    fields = F.from_csv("record", in_one_task.schema.toDDL(), {**_READ_OPTIONS, "header": False})
+    return records.select(fields.alias("fields")).select("fields.*")

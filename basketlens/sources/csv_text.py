@@ -7,6 +7,7 @@ own header, with built-in expressions only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.vectors import array_literal
 from basketlens.sources.layouts import Layout
 
 # A quote opens a quoted section only at the start of a field. A doubled quote reads as two such
@@ -31,7 +32,7 @@ def split_files(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFra
     chunks = F.transform(starts, lambda start: F.slice("lines", start + 1, chunk_records))
     return (
         files.select(*keys, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+        .withColumn("header", _fields(F.get("lines", 0)))
         .select(*keys, "header", F.posexplode(chunks).alias("chunk", "records"))
         .repartition(*keys, "chunk")
         .drop("chunk")
@@ -45,18 +46,13 @@ def bind_records(chunks: DataFrame, layout: Layout) -> DataFrame:
     are null.
     """
     keys = [name for name in chunks.columns if name not in ("header", "records")]
-    places = F.array(*[F.array_position("header", field.header).cast("int") - 1 for field in layout.fields])
+    headers = array_literal([field.header for field in layout.fields], "string")
+    places = F.transform(headers, lambda header: F.array_position("header", header))
     return (
         chunks.withColumn("places", places)
         .select(*keys, "places", F.explode("records").alias("record"))
         .withColumn("fields", _fields(F.col("record")))
-        .select(
-            *keys,
-            *[
-                _unquoted(F.get("fields", F.get("places", place))).alias(field.name)
-                for place, field in enumerate(layout.fields)
-            ],
-        )
+        .selectExpr(*keys, *[f"get(fields, int(places[{n}]) - 1) AS {name}" for n, name in enumerate(layout.columns)])
     )
 
 
@@ -69,7 +65,7 @@ def read_records(files: DataFrame, layout: Layout) -> DataFrame:
 def _fields(record: Column) -> Column:
     record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

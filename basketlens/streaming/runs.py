@@ -5,14 +5,19 @@ again with the same folder resumes where it stopped. No job uses a watermark, be
 dropped for being late.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # The load under which a store records a stream; its version is the number of the last micro-batch.
 STREAM_LOAD = "stream"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
+
 
 def start_appending(stream: DataFrame, output_dir: str, name: str, interval: str | None) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``name``."""
@@ -32,6 +37,21 @@ def start_batches(
     return _scheduled(writer, output_dir, name, interval).start()
 
 
+@contextmanager
+def state_stores(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stateful stream that is started within the block this many state stores.
+
+    Spark opens one per shuffle partition at a stream's first start, and commits all in every batch.
+    """
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until jobs that were started without an interval have caught up; if one fails, stop all."""
     try:

@@ -13,13 +13,14 @@ from basketlens.operators.features.value import as_rfm
 from basketlens.operators.sales.regions import region_category_sales
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
-from basketlens.streaming.runs import STREAM_LOAD, start_batches
+from basketlens.streaming.runs import STREAM_LOAD, start_batches, state_stores
 
 
 class MonthlyTrend:
     """Revenue, orders and late arrivals per month. Spark's state holds one row per month and never expires."""
 
     _NAME = "monthly_trend"
+    _STATE_STORES = 4
 
     def __init__(self, transactions: DataFrame, output_dir: str):
         self._transactions, self._output_dir = transactions, output_dir
@@ -38,7 +39,8 @@ class MonthlyTrend:
             )
             .select(month_label("month").alias("sales_month"), "revenue", "order_count", "late_count")
         )
-        return start_batches(months, self._publish, self._output_dir, self._NAME, interval, "complete")
+        with state_stores(months.sparkSession, self._STATE_STORES):
+            return start_batches(months, self._publish, self._output_dir, self._NAME, interval, "complete")
 
     def result(self) -> DataFrame:
         """The stored table."""

@@ -1,5 +1,6 @@
 """CSV folders, result tables, snapshots and the shared folder. The awkward texts here are made up."""
 
+import csv
 import threading
 from datetime import datetime
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from basketlens.operators.features.value import value_measures
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.runtime import observing
 from basketlens.runtime.workspace import checkpoint_with, new_folder, shared_folder
-from basketlens.sources import tables
+from basketlens.sources import csv_folder, tables
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
 from basketlens.sources.layouts import PRODUCTS
 from basketlens.sources.sinks import write_csv, write_table
@@ -47,18 +48,42 @@ def test_a_second_write_replaces_only_its_own_table(spark, tmp_path, write):
     assert (tmp_path / "numbers" / "mine.csv").read_text() == "keep me too"
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
-    quoted = name.replace('"', '""')
-    lines = ["Channel,ProductName,ProductID", *(f'web,"{quoted}",P{number}' for number in range(300))]
-    (tmp_path / "Products.csv").write_text("\n".join(lines))
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """A session in which a few kilobytes are a large file."""
+    monkeypatch.setattr(csv_folder, "ONE_TASK_BYTES", 1_000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    records = read_text_records(session, str(tmp_path), PRODUCTS)
-    assert (records.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(records, [(f"P{number}", name, None, None) for number in range(300)])
-    with pytest.raises(InvalidInput, match="lacks the columns Category"):
-        read_text_records(session, str(tmp_path), PRODUCTS, required=["category"])
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("names", "line_end"),
+    [
+        (['say "hi", twice'], "\r\n"),
+        (["two\nlines"], "\n"),
+        (["lone\rreturn"], "\n"),
+        ([*AWKWARD_TEXTS[1:], 'a "note"\n\n' * 200, '"\n"'], "\r\n"),
+    ],
+)
+def test_a_large_file_is_split_even_if_fields_span_lines(small_splits, tmp_path, names, line_end):
+    rows = [(f"P{number}", names[number % len(names)], names[number // 7 % len(names)]) for number in range(150)]
+    with open(tmp_path / "Products.csv", "w", newline="", encoding="utf-8-sig") as file:
+        records = [("ProductID", "ProductName", "Category", "Channel"), (), *((*row, "web") for row in rows)]
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    records = read_text_records(small_splits, str(tmp_path), PRODUCTS)
+    assert records.rdd.getNumPartitions() > 2
+    assert_same_rows(records, [(*row, None) for row in rows])
+    with pytest.raises(InvalidInput, match="lacks the columns Price"):
+        read_text_records(small_splits, str(tmp_path), PRODUCTS, required=["price"])
+
+
+def test_stray_quotes_do_not_merge_records(small_splits, tmp_path):
+    lines = ["ProductName,ProductID", *(f'5" nail,P{number}' for number in range(300))]
+    (tmp_path / "Products.csv").write_text("\n".join(lines))
+    records = read_text_records(small_splits, str(tmp_path), PRODUCTS)
+    assert_same_rows(records, [(f"P{number}", '5" nail', None, None) for number in range(300)])
 
 
 def test_a_failed_update_leaves_the_last_snapshot_and_can_be_repeated(spark, tmp_path):

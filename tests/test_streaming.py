@@ -67,6 +67,8 @@ def test_a_running_job_lets_a_late_row_correct_an_old_month(spark, tmp_path):
     finally:
         running.stop()
     assert_same_rows(job.result(), [("2020-01", 7.0, 2, 1), ("2026-01", 1.0, 1, 0)])
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_clusters_adapt_without_refitting_and_keep_their_numbers(spark, tmp_path, monkeypatch):
