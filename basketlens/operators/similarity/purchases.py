@@ -7,9 +7,8 @@ Joining customers on product would make a row for every two buyers of every prod
    that their last match is sure to reach.
 3. Ordinary products have short buyer lists. Those travel to blocks of customers, where a task adds
    up that part of the scores and keeps the few pairs that could be among the best.
-4. Popular products are never listed in full. A pair that shares only popular products is found at
-   the least popular of them, and only if both customers have enough weight on that product and the
-   more popular ones to reach the floor (the prefix bound of Anastasiu and Karypis, "L2Knng", 2015).
+4. Popular products are never listed in full. Of the pairs that share nothing else, bounds leave
+   only those that could reach the floor.
 5. The surviving pairs get the popular part of their scores added, and are ranked.
 """
 
@@ -18,7 +17,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import encode, group_members
@@ -30,6 +29,7 @@ from basketlens.operators.similarity.baskets import (
     score_terms,
     unit_entries,
 )
+from basketlens.operators.similarity.best_sellers import LEEWAY, popular_pairs, score_bounds
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.runtime.parallel import concurrently
@@ -41,8 +41,8 @@ POPULAR_BUYERS = 3_000
 # The multiplications that one block's task performs on average.
 BLOCK_WORK = 30_000_000
 
-# Bounds are compared with this much leeway, which covers single precision and the rounding of scores.
-_LEEWAY = 1e-6
+# What is known of a basket's popular part; both are 0 without popular products.
+_BOUNDS = ("floor", "popular_length")
 
 
 def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
@@ -64,7 +64,7 @@ def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> D
     if any_popular:
         terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work, matches)
     else:
-        unbounded = candidates.withColumns({"floor": F.lit(0.0), "popular_length": F.lit(0.0)})
+        unbounded = candidates.withColumns(dict.fromkeys(_BOUNDS, F.lit(0.0)))
         terms = _ordinary_terms(quantities, unbounded, work, matches)
     found = rank_matches(positive_scores(terms, candidates), matches).drop("match_rank")
 
@@ -84,41 +84,19 @@ def _terms_around_popular(
     popular, popular_count = checkpoint_with(popular, "count(*)")
     of_popular = checkpoint(join_spread(quantities, popular, "product_id", lookup_rows=popular_count))
     entries = checkpoint(unit_entries(of_popular, candidates))
-    bounds = checkpoint(_bounds(entries, matches))
+    bounds = checkpoint(score_bounds(entries, matches))
     ordinary = checkpoint(
         _ordinary_terms(
             join_spread(quantities, popular.select("product_id"), "product_id", "left_anti", lookup_rows=popular_count),
-            candidates.join(bounds, "number", "left").fillna(0.0, ["floor", "popular_length"]),
+            candidates.join(bounds.select("number", *_BOUNDS), "number", "left").fillna(0.0, _BOUNDS),
             work,
             matches,
         )
     )
-    pairs = ordinary.drop("term").union(_popular_pairs(entries.join(bounds, "number"))).distinct()
+    pairs = ordinary.drop("term").union(popular_pairs(entries, bounds, ordinary, matches)).distinct()
     return ordinary.union(score_terms(pairs, entries))
 
 
-def _bounds(popular_entries: DataFrame, matches: int) -> DataFrame:
-    """Per buyer of popular products: their ``floor``, and the length of the popular part of their vector."""
-    devotion = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("weight")))
-    proven = (
-        popular_entries.where("refunded = 0")
-        .withColumn("place", devotion)
-        .where(F.col("place") == matches + 1)
-        .selectExpr("product_id", "weight AS proven")
-    )
-    # Enough others give the product at least the proven weight. The rest of their basket can only
-    # lower the score where it meets the customer's refunds.
-    guaranteed = "weight * proven - refunded * sqrt(1 - proven * proven)"
-    return (
-        join_spread(popular_entries, proven, "product_id", "left")
-        .groupBy("number")
-        .agg(
-            F.expr(f"greatest(max({guaranteed}) - {_LEEWAY}, 0) AS floor"),
-            F.expr("sqrt(sum(weight * weight)) AS popular_length"),
-        )
-    )
-
-
 def _ordinary_terms(quantities: DataFrame, candidates: DataFrame, work: float, matches: int) -> DataFrame:
     """``(number, partner, term)``: the ordinary products' part of the score, for pairs that could matter."""
     entries = checkpoint(unit_entries(quantities, candidates).drop("customer_id", "refunded"))
@@ -197,39 +175,4 @@ def _contenders(partial: np.ndarray, unknown: np.ndarray, floor: float, matches:
     """
     if len(partial) > matches:
         floor = max(floor, np.partition(partial - unknown, -matches - 1)[-matches - 1])
-    return np.flatnonzero(np.maximum(partial, 0) + unknown >= floor - _LEEWAY)
-
-
-def _popular_pairs(entries: DataFrame) -> DataFrame:
-    """The pairs ``(number, partner)`` that could reach the floor through popular products alone."""
-    weight = F.col("weight")
-    by_popularity = Window.partitionBy("number").orderBy(F.desc("buyers"), "product_id")
-    squares_before = F.sum(weight * weight).over(by_popularity.rowsBetween(Window.unboundedPreceding, -1))
-    entries = checkpoint(
-        entries.withColumn("before", F.sqrt(F.zeroifnull(squares_before))).select(
-            "number", "copy", "floor", "product_id", "weight", "before"
-        )
-    )
-    prefix = F.hypot("before", weight)
-
-    # The score is at most the product of the two prefixes, so a customer joins only the bands long enough.
-    asking = entries.where((F.col("copy") == 1) & (prefix >= F.col("floor"))).withColumn(
-        "band", F.explode(F.sequence(_band(F.col("floor") / prefix), _band(F.lit(1.0))))
-    )
-    offering = entries.select(
-        "product_id",
-        _band(prefix).alias("band"),
-        F.col("number").alias("partner"),
-        weight.alias("their_weight"),
-        F.col("before").alias("their_before"),
-    )
-    return (
-        join_spread(asking, offering, ["product_id", "band"])
-        .where("weight * their_weight + before * their_before >= floor")
-        .select("number", "partner")
-    )
-
-
-def _band(length: Column) -> Column:
-    """Bands of lengths that halve in width towards 1, where most of the floors lie."""
-    return F.floor(-F.log2(F.greatest(1 - length, F.lit(_LEEWAY))))
+    return np.flatnonzero(np.maximum(partial, 0) + unknown >= floor - LEEWAY)

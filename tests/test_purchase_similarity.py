@@ -5,6 +5,7 @@ import pytest
 
 from basketlens.operators.common.small import small_table
 from basketlens.operators.similarity import purchases
+from basketlens.operators.similarity.baskets import score_terms
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.shops import point_ids
@@ -20,19 +21,34 @@ def baskets(seed: int, refund_share: float) -> np.ndarray:
     return bought * signs * random.choice([1, 1, 1, 2, 9], bought.shape)
 
 
+def assert_exact_matches(spark, quantities: np.ndarray) -> None:
+    ids = point_ids(len(quantities))
+    rows = [(ids[c], f"P{p}", int(quantities[c, p])) for c, p in zip(*quantities.nonzero())]
+    rows += [(ids[0], "returned", 2), (ids[0], "returned", -2), (ids[1], "returned", None)]
+    rows += [(None, "P0", 1), (ids[2], None, 1)]
+    transactions = small_table(spark, rows, "customer_id STRING, product_id STRING, quantity BIGINT")
+    expected = brute_force.best_matches(ids, brute_force.cosines(quantities), quantities @ quantities.T > 0)
+    assert_same_rows(purchases.exact_purchase_matches(transactions), expected)
+
+
 @pytest.mark.parametrize("popular_buyers", [1, 20, 120, 1_000])
 def test_exact_matches_whichever_products_are_popular(spark, side_by_side, monkeypatch, tiny_tasks, popular_buyers):
     monkeypatch.setattr(purchases, "POPULAR_BUYERS", popular_buyers)
     monkeypatch.setattr(purchases, "BLOCK_WORK", 25 * popular_buyers)
-
-    def check(refund_share: float) -> None:
-        quantities = baskets(popular_buyers, refund_share)
-        ids = point_ids(len(quantities))
-        rows = [(ids[c], f"P{p}", int(quantities[c, p])) for c, p in zip(*quantities.nonzero())]
-        rows += [(ids[0], "returned", 2), (ids[0], "returned", -2), (ids[1], "returned", None)]
-        rows += [(None, "P0", 1), (ids[2], None, 1)]
-        transactions = small_table(spark, rows, "customer_id STRING, product_id STRING, quantity BIGINT")
-        expected = brute_force.best_matches(ids, brute_force.cosines(quantities), quantities @ quantities.T > 0)
-        assert_same_rows(purchases.exact_purchase_matches(transactions), expected)
-
-    side_by_side(check, [0, 0.05, 0.4])
+    side_by_side(lambda refunds: assert_exact_matches(spark, baskets(popular_buyers, refunds)), [0, 0.05, 0.4])
+
+
+def test_ties_and_refunds_of_a_best_seller_do_not_pair_up_its_buyers(spark, monkeypatch):
+    """Everyone has the best seller and one other product, shared with a neighbour who may have refunded it."""
+    customers = np.arange(600)
+    quantities = np.zeros((600, 301))
+    quantities[:, 0] = np.where(customers < 400, 1, -1)
+    quantities[customers, 1 + customers // 2] = np.where(customers % 6 == 0, -1, 1)
+    quantities[2:5, 1:4] = [[0, 1, 0], [0, 0, 1], [0, 1, 0]]
+    quantities[399] = [1, -1, -1, -1, *[0] * 297]
+
+    scored = []
+    monkeypatch.setattr(purchases, "POPULAR_BUYERS", 50)
+    monkeypatch.setattr(purchases, "score_terms", lambda *tables: scored.append(tables[0]) or score_terms(*tables))
+    assert_exact_matches(spark, quantities)
+    assert scored[0].count() <= 8 * len(customers)
