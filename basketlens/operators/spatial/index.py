@@ -86,6 +86,13 @@ class PointIndex:
         rows = checkpoint(rows)
         return replace(self, rows=rows, sizes=_per_cell(rows, len(self.sizes), (F.count("*"), 0))[0])
 
+    def id_order(self) -> np.ndarray:
+        """Each cell's place when cells are ordered by their lowest id. Empty cells share a place after all others."""
+        lowest = sorted(self.rows.groupBy("cell").agg(F.min("customer_id")).collect(), key=lambda row: row[1])
+        places = np.full(len(self.sizes), len(self.sizes))
+        places[[cell for cell, _ in lowest]] = range(len(lowest))
+        return places
+
     def route(self, probes: DataFrame, plan: Plan, figure: tuple[Column, int] | None = None) -> DataFrame:
         """Add the list of ``cells`` that each probe has to visit.
 

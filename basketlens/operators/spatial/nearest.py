@@ -11,6 +11,7 @@ scores does not hinge on rounding noise. A zero vector scores 0 against everyone
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _ID_SPAN = 2.0**22
 # The most cells that a customer visits in the approximate search.
 _MOST_CELLS = 32
 
+# The cosine of unit vectors that lie this near each other is sure to round to 1.
+_PERFECT_DISTANCE = (0.99 * 10.0**-SCORE_PLACES) ** 0.5
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -73,10 +77,6 @@ def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> Da
     def search(routed: DataFrame) -> DataFrame:
         return index.visit(routed, _TileSearch(rule), _match_schema(asked, rule), askers.size)
 
-    def other_cells(batch: pa.RecordBatch, near: np.ndarray, *_):
-        elsewhere = np.arange(near.shape[1]) != batch["own_cell"].to_numpy()[:, None]
-        return batch, elsewhere & (near <= _distance_at(batch["floor"].to_numpy())[:, None])
-
     probes = _with_floor(askers.rows, rule).withColumnRenamed("cell", "own_cell")
     first = rank_matches(search(probes.withColumn("cells", F.array("own_cell"))), rule.count)
     if index.cells is None:
@@ -90,7 +90,7 @@ def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> Da
         .drop("similarity_score")
     )
     router = index if rule.exact else replace(index, cells=index.cells.relaxed(_MOST_CELLS))
-    second = search(router.route(raised, other_cells))
+    second = search(router.route(raised, partial(_other_cells, rule, index.id_order())))
     return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
@@ -108,6 +108,20 @@ def matches_for_few(asked: DataFrame, candidates: DataFrame, rule: MatchRule) ->
     return rank_matches(_units(candidates, rule).mapInArrow(scan, _match_schema(asked, rule)), rule.count)
 
 
+def _other_cells(
+    rule: MatchRule, id_order: np.ndarray, probes: pa.RecordBatch, near: np.ndarray, far: np.ndarray, _
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Plans the second pass: the cells other than a probe's own that could hold a better match."""
+    elsewhere = np.arange(len(id_order)) != probes["own_cell"].to_numpy()[:, None]
+    wanted = elsewhere & (near <= _distance_at(probes["floor"].to_numpy())[:, None])
+    if rule.within is None and rule.count < len(id_order):
+        # One huge account can scale everyone else into a crowd of perfect matches. Ids then decide,
+        # so a probe needs no cell that comes after enough wholly perfect ones.
+        perfect = np.where(far <= _PERFECT_DISTANCE, id_order, len(id_order))
+        wanted &= id_order <= np.partition(perfect, rule.count, axis=1)[:, [rule.count]]
+    return probes, wanted
+
+
 @dataclass(frozen=True)
 class _TileSearch:
     """Finds the best matches within one tile: one more than asked for, since one may be the customer itself."""

@@ -41,6 +41,17 @@ def test_exact_lookalikes_across_cells(spark, side_by_side, tiny_tasks, vectors)
     side_by_side(lambda case: assert_same_rows(find_lookalikes(points, **cases[case][0]), cases[case][1]), cases)
 
 
+def test_a_crowd_of_perfect_matches_is_searched_only_where_its_lowest_ids_are(spark, tiny_tasks, monkeypatch):
+    random = np.random.default_rng(0)
+    crowd = 1 + random.normal(size=(1_600, 3)) * random.choice([4e-6, 4e-5], size=(1_600, 1), p=[0.9, 0.1])
+    routes, route = [], PointIndex.route
+    monkeypatch.setattr(PointIndex, "route", lambda *arguments: routes.append(route(*arguments)) or routes[-1])
+
+    found = find_lookalikes(points_table(spark, crowd))
+    assert_same_rows(found, brute_force.best_matches(point_ids(len(crowd)), brute_force.cosines(crowd)))
+    assert routes[0].selectExpr("avg(size(cells))").first()[0] < 10
+
+
 def test_matches_among_distant_candidates(spark, tiny_tasks, vectors):
     is_seed = vectors[:, 0] > 0.2
     points = points_table(spark, vectors, is_seed=is_seed)
