@@ -1,6 +1,6 @@
 """Customers as sparse unit vectors of their net quantity per product, and a quick search among them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.common.joins import join_spread
@@ -14,6 +14,9 @@ _MAIN_PRODUCTS = 8
 _LEADERS_PER_MATCH = 3
 _SHORTLIST_PER_MATCH = 2
 
+# It also pairs baskets that agree in all minimum hashes of one of these bands of seeds (Broder, 1997).
+_MINHASH_BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11))
+
 # ``monotonically_increasing_id`` leaves these top bits free for up to 16 million partitions.
 _SIZE_CLASS_SHIFT = 57
 
@@ -30,8 +33,8 @@ def net_quantities(transactions: DataFrame) -> DataFrame:
     )
 
 
-def describe_baskets(quantities: DataFrame) -> DataFrame:
-    """One stored row per customer.
+def describe_baskets(quantities: DataFrame, *further: Column) -> DataFrame:
+    """One stored row per customer, with any ``further`` aggregates.
 
     ``length`` is that of the vector and ``refunded`` that of its negative part after scaling.
     Baskets with equal 128-bit ``signature`` have the same direction. ``number`` is a compact id that
@@ -53,6 +56,7 @@ def describe_baskets(quantities: DataFrame) -> DataFrame:
             length.alias("length"),
             (F.sqrt(F.sum(F.least(quantity, F.lit(0.0)) * quantity)) / length).alias("refunded"),
             F.array(*hashes).alias("signature"),
+            *further,
         )
         .withColumn("number", size_class + F.monotonically_increasing_id())
     )
@@ -98,11 +102,27 @@ def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES
     """Near-best matches by purchase history, with their true scores, at a fixed cost per customer.
 
     The best match nearly always devotes much of its basket to one of the customer's main products,
-    so only those are tried. A best seller contributes as few candidates as any other product.
+    or holds much the same products, so only those are tried. A best seller or a popular bundle
+    contributes as few candidates as any other.
     """
     quantities = checkpoint(net_quantities(transactions))
-    baskets = describe_baskets(quantities).select("customer_id", "length", "number")
-    entries = checkpoint(unit_entries(quantities, baskets))
+    bands = [", ".join(f"min(xxhash64(xxhash64(product_id), {seed}))" for seed in band) for band in _MINHASH_BANDS]
+    baskets = describe_baskets(quantities, F.array(*[F.expr(f"xxhash64({band})") for band in bands]).alias("bands"))
+    entries = checkpoint(unit_entries(quantities, baskets.select("customer_id", "length", "number")))
+    pairs = _devoted_buyers(entries, matches).union(_similar_selections(baskets, matches)).distinct()
+    return rank_matches(positive_scores(score_terms(pairs, entries), baskets), matches)
+
+
+def _similar_selections(baskets: DataFrame, matches: int) -> DataFrame:
+    """``(number, partner)``: each basket with the first few that are equal to it, or equal in one of its ``bands``."""
+    keyed = baskets.selectExpr("number", "customer_id", "explode(array_append(bands, signature[0])) AS key")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("customer_id"))
+    firsts = keyed.withColumn("place", place).where(F.col("place") <= matches + 1)
+    return join_spread(keyed, firsts.selectExpr("key", "number AS partner"), "key").select("number", "partner")
+
+
+def _devoted_buyers(entries: DataFrame, matches: int) -> DataFrame:
+    """``(number, partner)``: each basket with the most promising of the leading buyers of its main products."""
     signed = entries.withColumn("is_refund", F.col("weight") < 0)
 
     def heaviest(count: int, per: list[str], then_by: str) -> DataFrame:
@@ -114,14 +134,13 @@ def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES
         *shared, "number AS partner", "customer_id AS partner_id", "weight AS theirs"
     )
     promise = Window.partitionBy("number").orderBy(F.round("partial", 9).desc(), "partner_id")
-    shortlist = (
-        heaviest(_MAIN_PRODUCTS, ["number"], "product_id")
-        .join(leaders, shared)
+    return (
+        join_spread(heaviest(_MAIN_PRODUCTS, ["number"], "product_id"), leaders, shared, origin=signed)
         .where(F.col("number") != F.col("partner"))
         .repartition("number")
         .groupBy("number", "partner", "partner_id")
         .agg(F.sum(F.col("weight") * F.col("theirs")).alias("partial"))
         .withColumn("place", F.row_number().over(promise))
         .where(F.col("place") <= _SHORTLIST_PER_MATCH * matches)
+        .select("number", "partner")
     )
-    return rank_matches(positive_scores(score_terms(shortlist, entries), baskets), matches)

@@ -5,7 +5,7 @@ import pytest
 
 from basketlens.operators.common.small import small_table
 from basketlens.operators.similarity import purchases
-from basketlens.operators.similarity.baskets import score_terms
+from basketlens.operators.similarity.baskets import approximate_purchase_matches, score_terms
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.shops import point_ids
@@ -21,14 +21,21 @@ def baskets(seed: int, refund_share: float) -> np.ndarray:
     return bought * signs * random.choice([1, 1, 1, 2, 9], bought.shape)
 
 
-def assert_exact_matches(spark, quantities: np.ndarray) -> None:
+def transactions_of(spark, quantities: np.ndarray):
     ids = point_ids(len(quantities))
     rows = [(ids[c], f"P{p}", int(quantities[c, p])) for c, p in zip(*quantities.nonzero())]
     rows += [(ids[0], "returned", 2), (ids[0], "returned", -2), (ids[1], "returned", None)]
     rows += [(None, "P0", 1), (ids[2], None, 1)]
-    transactions = small_table(spark, rows, "customer_id STRING, product_id STRING, quantity BIGINT")
-    expected = brute_force.best_matches(ids, brute_force.cosines(quantities), quantities @ quantities.T > 0)
-    assert_same_rows(purchases.exact_purchase_matches(transactions), expected)
+    return small_table(spark, rows, "customer_id STRING, product_id STRING, quantity BIGINT")
+
+
+def best_matches(quantities: np.ndarray) -> list[tuple]:
+    scores, overlap = brute_force.cosines(quantities), quantities @ quantities.T > 0
+    return brute_force.best_matches(point_ids(len(quantities)), scores, overlap)
+
+
+def assert_exact_matches(spark, quantities: np.ndarray) -> None:
+    assert_same_rows(purchases.exact_purchase_matches(transactions_of(spark, quantities)), best_matches(quantities))
 
 
 @pytest.mark.parametrize("popular_buyers", [1, 20, 120, 1_000])
@@ -52,3 +59,17 @@ def test_ties_and_refunds_of_a_best_seller_do_not_pair_up_its_buyers(spark, monk
     monkeypatch.setattr(purchases, "score_terms", lambda *tables: scored.append(tables[0]) or score_terms(*tables))
     assert_exact_matches(spark, quantities)
     assert scored[0].count() <= 8 * len(customers)
+
+
+def test_approximate_matches_find_clones_and_buyers_of_a_bundle(spark, side_by_side, tiny_tasks, no_broadcasts):
+    """A third of the customers share four products, each of which has more devoted buyers than they are."""
+    others = np.vstack([baskets(0, 0.05), np.tile(np.eye(60)[56:], (10, 1))])
+    bundle = np.tile(np.arange(60) >= 56, (220, 1))
+    crowds = {"clones": bundle, "one more product each": bundle + np.eye(60)[np.arange(220) % 56]}
+
+    def check(crowd: str) -> None:
+        quantities = np.vstack([others, crowds[crowd]])
+        found = approximate_purchase_matches(transactions_of(spark, quantities)).collect()
+        assert sum(match[3] for match in found) >= 0.95 * sum(match[3] for match in best_matches(quantities))
+
+    side_by_side(check, crowds)
