@@ -99,6 +99,7 @@ def _mark_core(index: PointIndex, radius: float, min_neighbours: int) -> tuple[D
         .selectExpr(
             *index.rows.columns,
             "box_size IS NOT NULL AS is_scout",
+            # Neighbours are counted only where the box alone does not hold enough.
             f"neighbours IS NULL OR neighbours >= {min_neighbours} AS is_core",
         )
     )

@@ -146,6 +146,7 @@ class _TileSearch:
         return pa.table(matches)
 
     def _groups(self, probes: pa.Table, points: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The row numbers of the probes and of the points that may match each other."""
         if self.rule.within is None:
             return [(np.arange(len(probes)), np.arange(len(points)))]
         groups, sides = encode(probes[self.rule.within], points[self.rule.within])
@@ -153,6 +154,7 @@ class _TileSearch:
         return [(rows, columns) for rows, columns in members if len(rows) and len(columns)]
 
     def _best(self, asked: np.ndarray, found: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers of both ends of each match: from a probe's own leaf first, then from those in reach."""
         keep, unit = self.rule.count + 1, 10.0**SCORE_PLACES
         # Each row ascends, and starts out as placeholders that any match at the floor displaces.
         best = np.repeat(np.rint(floors * unit)[:, None] * _ID_SPAN, keep, axis=1)
