@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.vectors import array_literal
@@ -27,6 +27,7 @@ def join_spread(
     *,
     origin: DataFrame | None = None,
     lookup_rows: int | None = None,
+    largest_key_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left and anti joins, with the hot keys of ``rows`` salted.
 
@@ -35,15 +36,18 @@ def join_spread(
 
     Otherwise one counting pass finds the buckets of keys that exceed a partition's fair share. Their
     rows are dealt out over as many tasks as they need, and their lookup rows are copied to each.
-    Where ``rows`` are costly to compute twice, their ``origin`` is counted instead.
+    Where ``rows`` are costly to compute twice, their ``origin`` is counted instead. Nothing is counted
+    if the caller knows that no key has more than ``largest_key_rows``, and one task can join so many.
     """
     keys = [on] if isinstance(on, str) else list(on)
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     lookup_bytes = _estimated_bytes(lookup) if lookup_rows is None else lookup_rows * len(lookup.columns) * _FIELD_BYTES
     if lookup_bytes <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(lookup), keys, how)
+    if largest_key_rows is not None and largest_key_rows <= TASK_ROWS:
+        return rows.join(lookup, keys, how)
 
-    partitions = settings.numShufflePartitions()
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
     tasks_needed = _tasks_per_bucket(rows if origin is None else origin, bucket, partitions)
     if max(tasks_needed) == 1:
@@ -56,6 +60,11 @@ def join_spread(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

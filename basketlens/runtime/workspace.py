@@ -8,11 +8,12 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.runtime.files import Files
+from basketlens.runtime.files import Files, OwnFolder
 from basketlens.runtime.observing import store_and_observe
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,25 +41,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty folder in the shared folder, which its maker may remove again."""
+    return Files(spark, shared_folder(spark)).make_folder(f"{shared_folder(spark)}/{purpose}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared folder that is removed again at the end of the block."""
-    folder = Files(spark, shared_folder(spark)).make_folder(f"{shared_folder(spark)}/{purpose}")
+    folder = own_folder(spark, purpose)
     try:
         yield folder.path
     finally:
         folder.remove()
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the shared folder, where it outlives any executor."""
+def checkpoint(table: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute a table once and keep it in the shared folder, where it outlives any executor.
+
+    With ``free_shuffles``, Spark drops the shuffle files behind it now, and not at some later garbage collection.
+    """
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    if free_shuffles:
+        table.rdd.cleanShuffleDependencies()
+    return stored
 
 
-def checkpoint_with(table: DataFrame, *aggregates: str) -> tuple:
+def checkpoint_with(table: DataFrame, *aggregates: str, free_shuffles: bool = False) -> tuple:
     """The ``checkpoint``, followed by the values of SQL aggregates over it, which cost no pass of their own."""
-    return store_and_observe(table, checkpoint, aggregates)
+    return store_and_observe(table, partial(checkpoint, free_shuffles=free_shuffles), aggregates)
 
 
 def _local_folder(master: str) -> str:
