@@ -24,10 +24,8 @@ BLOCK_BYTES = 3 << 20
 _SUSPECTS = "tile BIGINT, doc_id BIGINT, class_id BIGINT, n_bytes BIGINT, leader BIGINT"
 
 
-def confirmed_links(
-    leaves: DataFrame, sketches: DataFrame, texts: DataFrame, forest: Forest, shingle_words: int, block_documents: int
-) -> DataFrame:
-    """``(doc_id, root)``: classes that exact links within some leaf connect to the smaller class ``root``.
+def seat_suspects(leaves: DataFrame, profiles: DataFrame, forest: Forest, block_documents: int) -> DataFrame:
+    """``(doc_id, class_id, seat)``, such that two documents of a leaf share a seat if they may be similar.
 
     ``leaves`` are ``(node, tile, doc_id, class_id)``, with a bounded number of rows per node and tile.
     Documents of one class are already known to be connected, and are no reason to read a text.
@@ -40,7 +38,7 @@ def confirmed_links(
         .select("tile", "members")
         .distinct()
         .select(F.xxhash64("members").alias("leaf"), "tile", F.inline("members"))
-        .join(sketches, "doc_id")
+        .join(profiles.select("doc_id", "n_bytes", "n_shingles", "sketch"), "doc_id")
         .groupBy("leaf", "tile")
         .agg(F.collect_list(F.struct("tile", "doc_id", "class_id", "n_bytes", "n_shingles", "sketch")).alias("members"))
         .select("members")
@@ -49,10 +47,22 @@ def confirmed_links(
         .distinct(),
         free_shuffles=True,
     )
-    wanted = _deal(suspects, block_documents).groupBy("doc_id", "class_id").agg(F.collect_list("seat").alias("seats"))
+    return _deal(suspects, block_documents).select("doc_id", "class_id", "seat")
+
+
+def fetch_texts(seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each seated document once, with its ``text`` and ``seats``. A null seat marks it as needed ``later``."""
+    wanted = seats.groupBy("doc_id", "class_id").agg(
+        F.collect_list("seat").alias("seats"), F.bool_or(F.col("seat").isNull()).alias("later")
+    )
+    return texts.join(wanted, "doc_id")
+
+
+def confirmed_links(fetched: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+    """``(doc_id, root)``: classes that exact links at some seat connect to the smaller class ``root``."""
+    member = F.struct("class_id", readable("text").alias("text"))
     return (
-        texts.join(wanted, "doc_id")
-        .select(F.explode("seats").alias("seat"), F.struct("class_id", readable("text").alias("text")).alias("member"))
+        fetched.select(F.explode("seats").alias("seat"), member.alias("member"))
         .groupBy("seat")
         .agg(F.collect_list("member").alias("members"))
         .select("members")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.batches import measure_texts, raw_bytes
 from basketlens.llm.chosen_path import TOKENS, Forest, minwise_tokens
 from basketlens.llm.columns import unused_name, with_fields
-from basketlens.llm.leaf_comparison import confirmed_links
+from basketlens.llm.leaf_comparison import confirmed_links, fetch_texts, seat_suspects
 from basketlens.llm.link_classes import link_classes
 from basketlens.llm.words import shingle_sets
 from basketlens.operators.common.joins import join_spread
@@ -51,11 +51,10 @@ def near_duplicate_classes(
     of all their texts. A row without an id has no component, and is kept.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    profile = measure_texts("text", partial(_profile, forest, forest.roots(), shingle_words), _PROFILE)
-    profiles = checkpoint(with_fields(texts, profile).drop("text"))
+    profiles = checkpoint(_with_profile(texts, forest, shingle_words).drop("text", "tokens"))
     usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals, most_copies = checkpoint_with(
-        usable.groupBy("fingerprint", "n_shingles", "sketch", "tokens", "nodes").agg(
+        usable.groupBy("fingerprint", "n_shingles", "sketch", "nodes").agg(
             F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies")
         ),
         "coalesce(max(copies), 0)",
@@ -63,24 +62,7 @@ def near_duplicate_classes(
     )
     copied = originals.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("root"))
     copies = join_spread(usable.select("fingerprint", "doc_id"), copied, "fingerprint", largest_key_rows=most_copies)
-
-    def compare(leaves: DataFrame) -> DataFrame:
-        sketches = originals.select("doc_id", "n_bytes", "n_shingles", "sketch")
-        return confirmed_links(leaves, sketches, texts, forest, shingle_words, max(small_node // 2, 1))
-
-    paths = originals.select(F.explode("nodes").alias("node"), "doc_id")
-    shared = paths.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared, largest = checkpoint_with(shared, "coalesce(max(size), 0)", free_shuffles=True)
-    placed = join_spread(paths, shared, "node", largest_key_rows=largest)
-    blocks = placed.select("node", _tile(_block("size", small_node)), "doc_id", F.col("doc_id").alias("class_id"))
-    classes = link_classes(copies.select("doc_id", "root").union(compare(blocks)))
-
-    if largest > small_node:
-        crowded = placed.where(F.col("size") > small_node).join(classes, "doc_id", "left")
-        members = crowded.select("node", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
-        leaves = list(_descend(members, originals.select("doc_id", "tokens"), forest, small_node))
-        if leaves:
-            classes = link_classes(classes.union(compare(reduce(DataFrame.union, leaves))))
+    classes = _join(originals, copies.select("doc_id", "root"), texts, forest, shingle_words, small_node)
 
     # A row without an id would never match; any key spreads such rows over the tasks.
     key = F.coalesce("doc_id", F.xxhash64("fingerprint")).alias("key")
@@ -101,6 +83,10 @@ def drop_near_duplicates(
     return documents.join(dropped, F.col("doc_id") == F.col(name), "anti")
 
 
+def _with_profile(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+    return with_fields(texts, measure_texts("text", partial(_profile, forest, forest.roots(), shingle_words), _PROFILE))
+
+
 def _profile(forest: Forest, roots: np.ndarray, shingle_words: int, texts: pa.Array) -> dict:
     sets = shingle_sets(texts, shingle_words)
     tokens = minwise_tokens(sets)
@@ -119,23 +105,55 @@ def _profile(forest: Forest, roots: np.ndarray, shingle_words: int, texts: pa.Ar
     }
 
 
+def _join(
+    originals: DataFrame, copies: DataFrame, texts: DataFrame, forest: Forest, shingle_words: int, small_node: int
+) -> DataFrame:
+    """``(doc_id, root)`` for every document that has a link. The corpus is shuffled once, to fetch texts."""
+    seat = partial(seat_suspects, forest=forest, block_documents=max(small_node // 2, 1))
+    paths = originals.select(F.explode("nodes").alias("node"), "doc_id")
+    shared, largest, crowds = checkpoint_with(
+        paths.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1),
+        "coalesce(max(size), 0)",
+        f"count_if(size > {small_node})",
+        free_shuffles=True,
+    )
+    own_class = F.col("doc_id").alias("class_id")
+    placed = join_spread(paths, shared, "node", largest_key_rows=largest)
+    crowded = checkpoint(join_spread(paths, shared.where(F.col("size") > small_node), "node", lookup_rows=crowds))
+    seats = seat(placed.select("node", _tile(_block("size", small_node)), "doc_id", own_class), originals)
+    reserved = crowded.select("doc_id", own_class, F.lit(None).alias("seat"))
+    fetched = checkpoint(fetch_texts(seats.union(reserved), texts), free_shuffles=True)
+    classes = link_classes(copies.union(confirmed_links(fetched, forest, shingle_words)))
+    if not crowds:
+        return classes
+
+    members = crowded.join(classes, "doc_id", "left").selectExpr("node", "doc_id", "coalesce(root, doc_id) AS class_id")
+    kept_texts = fetched.where("later").select("doc_id", "text")
+    profiles = checkpoint(_with_profile(kept_texts, forest, shingle_words).drop("text", "nodes"))
+    leaves = list(_descend(members, profiles.select("doc_id", "tokens"), forest, small_node))
+    if not leaves:
+        return classes
+    again = fetch_texts(seat(reduce(DataFrame.union, leaves), profiles), kept_texts)
+    return link_classes(classes.union(confirmed_links(again, forest, shingle_words)))
+
+
 def _descend(members: DataFrame, tokens: DataFrame, forest: Forest, small_node: int) -> Iterator[DataFrame]:
     """The leaves below crowded nodes, level by level. At the last level every node is finished in tiles."""
     for depth in range(min(_FIRST_DEPTH, forest.max_depth), forest.max_depth + 1):
         members = checkpoint(members, free_shuffles=True)
-        nodes, largest, most_outsiders = checkpoint_with(
+        nodes, count, most_outsiders = checkpoint_with(
             members.groupBy("node", "class_id")
             .count()
             .groupBy("node")
             .agg(F.sum("count").alias("size"), F.max(F.struct("count", "class_id")).alias("main"))
             .selectExpr("node", "size", "size - main.count AS outsiders", "main.class_id AS main_class")
             .where(F.col("outsiders") > 0),
-            "coalesce(max(size), 0)",
+            "count(*)",
             "coalesce(max(outsiders), 0)",
         )
         if not most_outsiders:
             return
-        mixed = join_spread(members, nodes, "node", largest_key_rows=largest)
+        mixed = join_spread(members, nodes, "node", lookup_rows=count)
         if most_outsiders <= small_node or depth == forest.max_depth:
             yield _outsiders_against_all(mixed, small_node)
             return
