@@ -1,21 +1,20 @@
 """A data folder with ``Customers.csv``, ``Products.csv`` and ``Transactions.csv``.
 
-Each of the three is a file, or a folder of part files that share one header.
+Each of the three is a file, or a folder of part files that share one header. Files of every size are
+split over tasks and read by the same rules: LF and CRLF in any mix, and line breaks inside quoted fields.
 """
 
+import csv
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.sources.csv_lines import HAS_INNER_BREAK, rejoin_records
+from basketlens.sources.csv_lines import leaves_field_open, rejoin_records
+from basketlens.sources.csv_text import split_fields, unquoted
 from basketlens.sources.layouts import Layout
-from basketlens.sources.sinks import CSV_DIALECT, KEEP_EMPTY_TEXT
 
-_READ_OPTIONS = {**CSV_DIALECT, **KEEP_EMPTY_TEXT}
-
-# Rejoining lines takes several times the work of parsing them, so one task is faster up to this size.
-ONE_TASK_BYTES = 2**30
+_IS_FILLED = r"value != '' AND value != '\r'"
 
 
 class InvalidInput(ValueError):
@@ -23,36 +22,49 @@ class InvalidInput(ValueError):
 
 
 def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, required: Collection[str] = ()) -> DataFrame:
-    """The layout's fields as text, bound by header name.
+    """The layout's fields as text, bound by header name. An empty field is null unless it is quoted.
 
     Extra columns are ignored. An absent column is null, or an error if it is among the ``required``.
     """
     path = f"{data_dir}/{layout.file_name}"
-    records = _read_headed(spark, path)
-    absent = [field for field in layout.fields if field.header not in records.columns]
-    if lacking := [field.header for field in absent if field.name in required]:
+    headers, records = _read_headed(spark, path)
+    if lacking := [field.header for field in layout.fields if field.header not in headers and field.name in required]:
         raise InvalidInput(f"{path} lacks the columns {', '.join(lacking)}.")
-    texts = [F.lit(None).cast("string") if field in absent else F.col(field.header) for field in layout.fields]
-    return records.select(*texts).toDF(*layout.columns)
-
-
-def _read_headed(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text, read by as many tasks as the line breaks inside quoted fields allow."""
-
-    def read(whole_files: bool) -> DataFrame:
-        return spark.read.options(**_READ_OPTIONS).csv(path, enforceSchema=False, multiLine=whole_files)
-
-    lines = spark.read.text(path, lineSep="\n")
-    file_count = len(lines.inputFiles())
-    if lines.rdd.getNumPartitions() <= 2 * file_count:
-        return read(whole_files=True)
-    if lines.where(HAS_INNER_BREAK).count() == 0:
-        return read(whole_files=False)
-
-    in_one_task = read(whole_files=True)
-    is_huge = file_count == 1 and lines.select("_metadata.file_size").first().file_size > ONE_TASK_BYTES
-    records = rejoin_records(lines) if is_huge else None
-    if records is None:
-        return in_one_task
-    fields = F.from_csv("record", in_one_task.schema.toDDL(), {**_READ_OPTIONS, "header": False})
-    return records.select(fields.alias("fields")).select("fields.*")
+    places = [headers.index(field.header) if field.header in headers else -1 for field in layout.fields]
+    texts = [unquoted(F.nullif(F.get("fields", place), F.lit(""))) for place in places]
+    return records.select(split_fields(F.col("value")).alias("fields")).select(*texts).toDF(*layout.columns)
+
+
+def _read_headed(spark: SparkSession, path: str, line_end: str = "\n") -> tuple[list[str], DataFrame]:
+    """The header's names, and every other record as ``value``."""
+    lines = spark.read.text(path, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value"
+    )
+    first = lines.where(f"split = 0 AND {_IS_FILLED}").first()
+    if first is None:
+        return [], lines.limit(0)
+    header = first.value.removesuffix("\r")
+    if "\r" in header:
+        return _read_headed(spark, path, line_end="\r")
+
+    records, census = lines, _census(lines, header)
+    if census.any_open:
+        records = rejoin_records(lines)
+        census = _census(records, header)
+    if census.fewest_headers == 0:
+        raise InvalidInput(f"The files of {path} do not all have the same header of one line.")
+    body = records.where(_IS_FILLED).where(~F.col("value").isin(header, f"{header}\r")).select("value")
+    if census.repeats:
+        # Only a file's first record is its header; later ones that look the same are data.
+        body = body.union(spark.range(census.repeats).select(F.lit(header)))
+    return next(csv.reader([header])), body
+
+
+def _census(records: DataFrame, header: str) -> Row:
+    value = F.col("value")
+    files = (
+        records.where(_IS_FILLED)
+        .groupBy("file")
+        .agg(F.count_if(value.isin(header, f"{header}\r")).alias("heads"), F.max(leaves_field_open(value)).alias("open"))
+    )
+    return files.selectExpr("max(open) AS any_open", "min(heads) AS fewest_headers", "sum(heads - 1) repeats").first()

@@ -1,58 +1,81 @@
-"""The records of one huge CSV file with line breaks inside quoted fields, which Spark would leave to a single task.
+"""The records of CSV files with line breaks inside quoted fields, which Spark would leave to one task per file.
 
-A line with an odd number of quotes *flips* between outside and inside a field. So a record that
-spans lines runs from one flip to the next, and a running count of flips finds it.
+Whether a line ends inside a quoted field depends only on its text and on whether it starts inside one. So
+each split of a file is read under both assumptions, and a pass over one row per split picks the right one.
+A quote opens a field only at the field's start; any other stray quote is text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketlens.runtime.workspace import checkpoint_with
-
-_FLIP = """(length(value) - length(replace(value, '"', ''))) % 2"""
-
-# Whether a line's ``value`` ends inside a field or holds a lone carriage return, which also counts as a break.
-HAS_INNER_BREAK = rf"({_FLIP} = 1 OR instr(value, '\r') BETWEEN 1 AND length(value) - 1)"
+from basketlens.runtime.workspace import checkpoint
 
 # Complete fields, and then a quoted one that is still open.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_OPENS_A_FIELD = rf'^(?:(?:{_QUOTED_TEXT}"|[^",]*+),)*+{_QUOTED_TEXT}\z'
+_ENDS_OPEN = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
+# Whether a piece of a file ends inside a field, if it starts outside one and if it starts inside one.
+_CASES = ("open_from_outside", "open_from_inside")
 
-def rejoin_records(lines: DataFrame) -> DataFrame | None:
-    """Every ``record`` but the header, from a text scan of one file; None if stray quotes leave their ends unclear."""
-    numbered = lines.selectExpr(
-        "value", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line", f"{_FLIP} AS flip"
-    )
-    # This window holds one row per split, and those below hold the lines of one split.
-    splits = (
-        numbered.groupBy("split")
-        .agg(F.sum("flip").alias("flips"))
-        .selectExpr("split", "sum(flips) OVER (ORDER BY split) - flips AS earlier_flips")
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_ENDS_OPEN)
+
+
+def rejoin_records(lines: DataFrame) -> DataFrame:
+    """``(file, value)`` for every record, from the lines ``(file, split, value)`` in the order of their scan."""
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    own = [leaves_field_open(text) for text in (F.col("value"), F.concat(F.lit('"'), "value"))]
+    marked = lines.withColumn("line", F.monotonically_increasing_id()).withColumns(dict(zip(_CASES, own)))
+
+    def reading(case: str) -> Column:
+        continued = F.lag(case, default=case == "open_from_inside").over(in_split)
+        closes = (~F.col(case)).cast("int")
+        return F.struct(
+            F.col(case).alias("open"),
+            (continued | F.col(case)).alias("partial"),
+            (F.sum(closes).over(in_split) - closes).alias("record"),
+        )
+
+    read = checkpoint(_chained(marked, in_split).withColumns({case: reading(case) for case in _CASES}))
+    chosen = F.when(F.col("starts_inside"), F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
+    placed = read.join(_split_starts(read), ["file", "split"])
+    rejoined = (
+        placed.where(chosen["partial"])
+        .groupBy("file", F.col("earlier_records") + chosen["record"])
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n') AS value"))
     )
-    placed = numbered.join(splits, "split").selectExpr(
-        *numbered.columns,
-        "earlier_flips + sum(flip) OVER (PARTITION BY split ORDER BY line) - flip AS flips_before",
-        r"split = 0 AND count_if(value NOT IN ('', '\r')) OVER (PARTITION BY split ORDER BY line) = 1 AS is_header",
+    return placed.where(~chosen["partial"]).select("file", "value").union(rejoined.select("file", "value"))
+
+
+def _split_starts(read: DataFrame) -> DataFrame:
+    """Per split: whether it ``starts_inside`` a field, and how many ``earlier_records`` have ended."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    splits = read.groupBy("file", "split").agg(
+        *[F.max_by(f"{case}.open", "line").alias(case) for case in _CASES],
+        F.array(*[F.count_if(~F.col(f"{case}.open")) for case in _CASES]).alias("ended"),
     )
-    is_stray = F.expr("flip = 1 AND flips_before % 2 = 0") & ~F.col("value").rlike(_OPENS_A_FIELD)
-    placed, is_unclear = checkpoint_with(
-        placed.withColumn("is_irregular", is_stray | F.expr(f"is_header AND {HAS_INNER_BREAK}")),
-        "sum(flip) % 2 = 1 OR bool_or(is_irregular)",
+    ended = F.get("ended", F.col("starts_inside").cast("int"))
+    return (
+        _chained(splits, in_file)
+        .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_file))
+        .select("file", "split", "starts_inside", (F.sum(ended).over(in_file) - ended).alias("earlier_records"))
     )
-    if is_unclear:
-        return None
 
-    is_whole = F.expr("flip = 0 AND flips_before % 2 = 0")
-    rejoined = (
-        placed.where(~is_whole)
-        .groupBy(F.expr("flips_before DIV 2"))
-        .agg(F.expr(r"array_join(array_sort(collect_list(struct(split, line, value))).value, '\n') AS value"))
-    )
+
+def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each piece's own ``_CASES`` into those of all pieces up to it.
+
+    A piece keeps the state, flips it, or settles it whatever it was. So only the last piece that
+    settles it counts, and the flips since.
+    """
+    outside, inside = map(F.col, _CASES)
+    settled = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True).over(order)
+    chained = [F.coalesce("settled", F.lit(start)) != F.col("flipped") for start in (False, True)]
     return (
-        placed.where(is_whole & ~F.col("is_header"))
-        .select("value")
-        .union(rejoined.select("value"))
-        .selectExpr(r"trim(TRAILING '\r' FROM value) AS record")
-        .where("record != ''")
+        pieces.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+        .withColumn("settled", settled)
+        .withColumns(dict(zip(_CASES, chained)))
+        .drop("flipped", "settled")
     )

@@ -62,12 +62,18 @@ def read_records(files: DataFrame, layout: Layout) -> DataFrame:
     return bind_records(split_files(named), layout)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of a record, still in their quotes."""
     record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
 
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for. Whatever follows its closing quote is kept as it is."""
+    inner, rest = (F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+
+def _fields(record: Column) -> Column:
+    return F.when(record.contains('"'), F.transform(split_fields(record), unquoted)).otherwise(split_fields(record))
