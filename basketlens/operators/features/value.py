@@ -5,6 +5,7 @@ merged, so batch, incremental and streaming jobs share the same definitions.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,12 @@ def summarize_purchases(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The summaries of two sets of transactions taken together (Chan, Golub and LeVeque, 1979)."""
-    # A customer has at most two rows here, so min and max pick out the two sides.
-    between_sides = "pow(max(mean) - min(mean), 2) * try_divide(min(value_count), sum(value_count)) * max(value_count)"
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per customer from those of a few loads (Chan, Golub and LeVeque, 1979)."""
+    over_loads = "OVER (PARTITION BY customer_id)"
+    mean = F.expr(f"try_divide(sum(total_value) {over_loads}, sum(value_count) {over_loads})")
     return _per_customer(
-        earlier.unionByName(later).withColumn("mean", F.try_divide("total_value", "value_count")),
+        parts.withColumn("shift", F.try_divide("total_value", "value_count") - mean),
         "min(first_purchase) AS first_purchase",
         "max(last_purchase) AS last_purchase",
         "sum(frequency) AS frequency",
@@ -54,7 +55,7 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
         "sum(total_value) AS total_value",
         "min(min_value) AS min_value",
         "max(max_value) AS max_value",
-        f"sum(squared_deviations) + {between_sides} AS squared_deviations",
+        "sum(squared_deviations + value_count * shift * shift) AS squared_deviations",
     )
 
 
@@ -66,10 +67,10 @@ def measures_from_summaries(summaries: DataFrame, anchor: Column) -> DataFrame:
     return _with_recency(_lasting_measures(summaries), anchor)
 
 
-def stored_measures(summaries: DataFrame) -> DataFrame:
-    """The measures of stored summaries. Their own latest purchase is the anchor, so no transaction is read."""
-    [anchor] = summaries.agg(F.max("last_purchase")).first()
-    return measures_from_summaries(summaries, wall_clock(anchor))
+def stored_measures(parts: DataFrame) -> DataFrame:
+    """The measures of the stored summaries of a few loads, whose latest purchase is the anchor."""
+    [anchor] = parts.agg(F.max("last_purchase")).first()
+    return measures_from_summaries(merge_summaries(parts), wall_clock(anchor))
 
 
 def value_measures(transactions: DataFrame, anchor: Column | None = None) -> DataFrame:
@@ -122,6 +123,21 @@ def high_value(transactions: DataFrame, quantile: float = 0.75) -> DataFrame:
     return totals.withColumns(cutoffs).where("frequency >= frequency_cutoff AND monetary >= monetary_cutoff")
 
 
+def backtest_clv(transactions: DataFrame, reference: datetime) -> DataFrame:
+    """Extended RFM and lifetime value from the purchases before ``reference``, beside the next year's spend.
+
+    ``actual_value`` is 0 for a customer who never returns, and ``mean_absolute_error`` is the same in all rows.
+    """
+    moment, start = F.col("transaction_date"), wall_clock(reference)
+    next_year = transactions.where((moment >= start) & (moment < wall_clock(reference + timedelta(DAYS_PER_YEAR))))
+    compared = checkpoint(
+        value_measures(transactions.where(moment < start), start)
+        .join(_per_customer(next_year, "sum(total_value) AS actual_value"), "customer_id", "left")
+        .select("customer_id", *VALUE_FEATURES, F.coalesce("actual_value", F.lit(0.0)).alias("actual_value"))
+    )
+    return compared.withColumn("mean_absolute_error", compared.selectExpr("avg(abs(clv - actual_value))").scalar())
+
+
 def _lasting_measures(summaries: DataFrame) -> DataFrame:
     """The measures that do not change while a customer stays away: all but recency."""
     lifespan = elapsed_days(F.col("first_purchase"), F.col("last_purchase"))

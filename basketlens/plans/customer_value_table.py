@@ -1,19 +1,34 @@
-"""A stored per-customer value table that takes in new loads without rereading history."""
+"""A stored per-customer value table that takes in new loads without rereading history.
+
+A load appends the purchase summaries of its own customers and rewrites nobody else's. Reading merges
+these parts, and so does a load once there are ``MAX_PARTS`` of them.
+"""
+
+import logging
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import month_start
 from basketlens.operators.features.value import merge_summaries, stored_measures, summarize_purchases
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
 
+log = logging.getLogger(__name__)
+
+MAX_PARTS = 16
+
 _SUMMARIES = "purchase_summaries"
 
+# The summaries of the latest day of arrival, which may still grow and are therefore kept replaceable.
+_OPEN_DAY = "open_day"
+
 
 class CustomerValueTable:
-    """One purchase summary per customer, from which all value measures are derived on reading.
+    """Purchase summaries per customer, from which all value measures are derived on reading.
 
     Recency is not stored, so it follows the latest purchase of anyone even for customers who stay away.
+    A table is fed either by ``merge`` or by ``catch_up``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -21,22 +36,62 @@ class CustomerValueTable:
 
     def merge(self, load: str, transactions: DataFrame, version: int = 0) -> bool:
         """Add a named load, or the next ``version`` of a recurring one, and say if it was new; repeats are ignored."""
+        previous = self._store.latest()
+        if previous is not None and previous.notes:
+            raise ValueError("This table follows a transaction table by load_date, and takes no other loads.")
+        if previous is not None and previous.holds(load, version):
+            return False
+        self._append(previous, load, {_SUMMARIES: summarize_purchases(transactions)}, version)
+        return True
 
-        def merged(previous: Snapshot | None) -> dict[str, DataFrame]:
-            arrived = summarize_purchases(transactions)
-            return {_SUMMARIES: arrived if previous is None else merge_summaries(previous.table(_SUMMARIES), arrived)}
+    def catch_up(self, transactions: DataFrame, monthly_loads: int) -> None:
+        """Take in the days of ``load_date`` that are new: the last months one by one, and all before as one load.
 
-        return self._store.apply_once(load, merged, version)
+        The table remembers how many rows each day had, so it reads only that column of the older rows.
+        If a day before the last one has changed after all, the table is built anew rather than left wrong.
+        """
+        arrived = {day.isoformat(): rows for day, rows in transactions.groupBy("load_date").count().collect()}
+        previous = self._store.latest()
+        closed, still_open = (previous.notes.get(name, {}) if previous else {} for name in ("closed", "open"))
+        if previous is not None and (not previous.notes or any(arrived.get(day) != n for day, n in closed.items())):
+            log.warning("Days that were merged earlier have changed, so all transactions are read again.")
+            previous, closed = None, {}
+        pending = {day: rows for day, rows in sorted(arrived.items()) if day not in closed}
+        if previous is not None and pending == still_open:
+            return
 
-    def backfill(self, transactions: DataFrame, monthly_loads: int) -> None:
-        """Take in the older history as one load, and then each of the last months of ``load_date`` as its own."""
-        months = transactions.select(month_start("load_date").alias("month")).distinct()
-        starts = sorted(month for (month,) in months.orderBy(F.desc("month")).limit(monthly_loads).collect())
-        arrived = F.col("load_date")
-        self.merge("history", transactions.where(arrived < starts[0]) if starts else transactions)
-        for start in starts:
-            self.merge(f"{start:%Y-%m}", transactions.where(arrived.between(start, F.last_day(F.lit(start)))))
+        last = dict([pending.popitem()]) if pending and max(pending) == max(arrived) else {}
+        months = sorted({day[:7] for day in [*pending, *last]}, reverse=True)[:monthly_loads]
+        for before in [*reversed(months), None]:
+            days = {day: rows for day, rows in pending.items() if day not in closed and (not before or day < before)}
+            if before and not days:
+                continue
+            closed, still_open = {**closed, **days}, {} if before else last
+            tables = {_SUMMARIES: _summaries_of(transactions, days)}
+            if still_open:
+                tables[_OPEN_DAY] = _summaries_of(transactions, still_open)
+            self._append(previous, "arrivals", tables, notes={"closed": closed, "open": still_open})
+            previous = self._store.current()
 
     def measures(self) -> DataFrame:
         """``value_measures`` over all loads so far."""
-        return stored_measures(self._store.current().table(_SUMMARIES))
+        snapshot = self._store.current()
+        parts = snapshot.accumulated(_SUMMARIES)
+        if _OPEN_DAY in snapshot.schemas:
+            parts = parts.unionByName(snapshot.table(_OPEN_DAY))
+        return stored_measures(parts)
+
+    def _append(
+        self, previous: Snapshot | None, load: str, tables: dict, version: int = 0, notes: Mapping | None = None
+    ) -> None:
+        extend = previous is not None and len(previous.extends) + 1 < MAX_PARTS
+        if previous is not None and not extend:
+            tables[_SUMMARIES] = merge_summaries(previous.accumulated(_SUMMARIES).unionByName(tables[_SUMMARIES]))
+        self._store.publish(load, tables, version, extend=extend, notes=notes)
+
+
+def _summaries_of(transactions: DataFrame, days: Collection[str]) -> DataFrame:
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    first, last = (date.fromisoformat(bound(days, default="1970-01-01")) for bound in (min, max))
+    in_range = transactions.where(F.col("load_date").between(first, last))
+    return summarize_purchases(in_range.where(f"load_date IN ({listed})"))

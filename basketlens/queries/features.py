@@ -18,6 +18,7 @@ from basketlens.sources import tables
 from basketlens.sources.sinks import write_table
 
 REFERENCE_DATE = datetime(2025, 7, 1)
+BACKTEST_DATE = datetime(2025, 1, 1)
 MONTHLY_LOADS = 3
 
 
@@ -29,9 +30,10 @@ def rfm(spark: SparkSession, data_dir: str, reference_date: datetime = REFERENCE
     )
 
 
-def rfm_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_extended(spark: SparkSession, data_dir: str, reference_date: datetime | None = None) -> DataFrame:
     """RFM with the mean and spread of order value, and log-scaled copies of the skewed measures."""
-    return value.value_measures(tables.transactions(spark, data_dir)).select("customer_id", *value.EXTENDED_RFM)
+    anchor = None if reference_date is None else wall_clock(reference_date)
+    return value.value_measures(tables.transactions(spark, data_dir), anchor).select("customer_id", *value.EXTENDED_RFM)
 
 
 def clv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,11 @@ def clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.select("customer_id", "lifespan_days", "total_value", "clv")
 
 
+def clv_backtest(spark: SparkSession, data_dir: str, reference_date: datetime = BACKTEST_DATE) -> DataFrame:
+    """Each customer's lifetime value as projected at a date, beside what they really spent in the next year."""
+    return value.backtest_clv(tables.transactions(spark, data_dir), reference_date)
+
+
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in the top quarter by both spend and frequency."""
     return value.high_value(tables.transactions(spark, data_dir))
@@ -53,7 +60,7 @@ def rfm_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_customer_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customers' value from older loads, merge in the last three months one by one, and return it."""
     stored = CustomerValueTable(spark, f"{output_dir or new_folder(spark, 'incremental')}/customer_value")
-    stored.backfill(tables.read_table(spark, data_dir, "shop_transactions"), MONTHLY_LOADS)
+    stored.catch_up(tables.read_table(spark, data_dir, "shop_transactions"), MONTHLY_LOADS)
     return stored.measures().select(
         "customer_id", "recency", "frequency", "total_value", "avg_value", "std_value", "lifespan_days", "clv"
     )

@@ -76,6 +76,13 @@ CUSTOMER_VALUE = f"""
     SELECT customer_id, recency, frequency, total_value, avg_value, std_value, lifespan_days, clv
     FROM {measures(TRANSACTIONS)}"""
 
+CLV_BACKTEST = f"""
+    SELECT customer_id, {days("last_purchase", "TIMESTAMP '2025-01-01'")} AS recency, {", ".join(VALUE_FEATURES[1:])},
+           coalesce(spent, 0) AS actual_value, avg(abs(clv - coalesce(spent, 0))) OVER () AS mean_absolute_error
+    FROM {measures(f"(SELECT * FROM {TRANSACTIONS} WHERE year(transaction_date) < 2025)")}
+    LEFT JOIN (SELECT customer_id, sum(total_value) AS spent FROM {TRANSACTIONS}
+               WHERE year(transaction_date) = 2025 GROUP BY customer_id) USING (customer_id)"""
+
 HIGH_VALUE_CUSTOMERS = f"""
     SELECT *, quantile_cont(frequency::DOUBLE, 0.75) OVER () AS frequency_cutoff,
               quantile_cont(monetary, 0.75) OVER () AS monetary_cutoff

@@ -6,8 +6,10 @@ complete result in place. One writer at a time may update a store.
 """
 
 import json
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import posixpath
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +28,32 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete state of a store: its tables' schemas, and the last version of each load that went into it."""
+    """One complete state of a store: its tables' schemas, and the last version of each load that went into it.
+
+    ``extends`` names the earlier snapshots that this one only adds rows to, and ``notes`` are its writer's own.
+    """
 
     spark: SparkSession
     path: str
     number: int
     loads: Mapping[str, int]
     schemas: Mapping[str, dict]
+    extends: Sequence[str] = ()
+    notes: Mapping = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        """The names of all folders that this state needs."""
+        return [*self.extends, posixpath.basename(self.path)]
+
+    def holds(self, load: str, version: int = 0) -> bool:
+        """Whether that version of the load, or a later one, is in."""
+        return self.loads.get(load, -1) >= version
+
+    def accumulated(self, name: str) -> DataFrame:
+        """A table's rows in this snapshot and in all that it extends."""
+        paths = [f"{posixpath.dirname(self.path)}/{folder}/{name}" for folder in self.folders]
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
 
     def table(self, name: str) -> DataFrame:
         """One of the snapshot's tables."""
@@ -47,6 +68,7 @@ class SnapshotStore:
         self._path = path
         self._files = Files(spark, path)
         self._written: list[OwnFolder] = []
+        self._in_use: deque[set[str]] = deque(maxlen=1 + _KEPT_BEHIND)
 
     def latest(self) -> Snapshot | None:
         """The newest complete snapshot, or None before the first."""
@@ -69,13 +91,15 @@ class SnapshotStore:
         ``version``, so that the manifest does not grow.
         """
         previous = self.latest()
-        if previous is not None and previous.loads.get(load, -1) >= version:
+        if previous is not None and previous.holds(load, version):
             return False
         self.publish(load, update(previous), version)
         return True
 
-    def publish(self, load: str, tables: Tables, version: int = 0) -> None:
-        """Make the given tables the current state."""
+    def publish(
+        self, load: str, tables: Tables, version: int = 0, *, extend: bool = False, notes: Mapping | None = None
+    ) -> None:
+        """Make the given tables the current state, or with ``extend`` an addition to it."""
         previous = self.latest()
         number, loads = (1, {}) if previous is None else (previous.number + 1, previous.loads)
         folder = self._files.make_folder(f"{self._path}/snapshot-{number:010d}")
@@ -83,8 +107,10 @@ class SnapshotStore:
         concurrently(self._spark, *writes)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         manifest = {"number": number, "loads": {**loads, load: version}, "schemas": schemas}
+        manifest |= {"extends": previous.folders if previous and extend else [], "notes": notes or {}}
         self._files.publish(f"{folder.path}/{_MANIFEST}", json.dumps(manifest).encode())
 
         self._written.append(folder)
-        if len(self._written) > 1 + _KEPT_BEHIND:
+        self._in_use.append({*manifest["extends"], posixpath.basename(folder.path)})
+        while not any(posixpath.basename(self._written[0].path) in names for names in self._in_use):
             self._written.pop(0).remove()

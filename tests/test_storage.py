@@ -1,8 +1,10 @@
 """CSV folders, result tables, snapshots and the shared folder. The awkward texts here are made up."""
 
 import csv
+import io
+import random
 import threading
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.value import value_measures
+from basketlens.plans import customer_value_table
 from basketlens.plans.customer_value_table import CustomerValueTable
 from basketlens.runtime import observing
 from basketlens.runtime.workspace import checkpoint_with, new_folder, shared_folder
-from basketlens.sources import csv_folder, tables
+from basketlens.sources import tables
 from basketlens.sources.csv_folder import InvalidInput, read_text_records
 from basketlens.sources.layouts import PRODUCTS
 from basketlens.sources.sinks import write_csv, write_table
@@ -49,9 +52,8 @@ def test_a_second_write_replaces_only_its_own_table(spark, tmp_path, write):
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
+def small_splits(spark):
     """A session in which a few kilobytes are a large file."""
-    monkeypatch.setattr(csv_folder, "ONE_TASK_BYTES", 1_000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -86,6 +88,56 @@ def test_stray_quotes_do_not_merge_records(small_splits, tmp_path):
     assert_same_rows(records, [(f"P{number}", '5" nail', None, None) for number in range(300)])
 
 
+def test_files_read_like_pythons_csv_at_every_split_size(spark, small_splits, side_by_side, tmp_path):
+    draw = random.Random(0)
+    fields = ["plain", '5" nail', '"two\nlines"', '"a ""b"",\r\n\nc"', '"x" and "y', '"\n"""', '""', "", "é"]
+    (tmp_path / "Products.csv").mkdir()
+    expected = []
+    for part in range(2):
+        lines = ["ProductID,ProductName,Category\n"] * 2
+        lines += [",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\r\n\r\n"]) for _ in range(150)]
+        (tmp_path / "Products.csv" / f"part-{part}").write_bytes("".join(lines).encode("utf-8-sig"))
+        expected += [(*row, "") for row in csv.reader(io.StringIO("".join(lines[1:]), newline="")) if row]
+
+    def check(session) -> None:
+        assert_same_rows(read_text_records(session, str(tmp_path), PRODUCTS).fillna(""), expected)
+
+    side_by_side(check, [spark, small_splits])
+
+
+@pytest.mark.parametrize("ends", [("\r\n", "\n"), ("\n", "\r\n"), ("\r", "\r")])
+def test_line_ends_may_change_within_a_file(spark, tmp_path, ends):
+    lines = [f"P{number},A{ends[number // 300]}" for number in range(600)]
+    (tmp_path / "Products.csv").write_bytes("".join([f"ProductID,Category{ends[0]}", *lines]).encode())
+    records = read_text_records(spark, str(tmp_path), PRODUCTS)
+    assert_same_rows(records, [(f"P{number}", None, "A", None) for number in range(600)])
+
+
+def test_catching_up_loses_no_row_wherever_earlier_runs_stopped(spark, tmp_path):
+    days = [date(2024, 1, 5), *[date(2024, 6, 15)] * 2, date(2024, 6, 30), date(2024, 12, 31)]
+    days += [date(2024, 3, 1), date(2024, 1, 5)]
+    rows = [sale("T", f"C{n % 2}", "P", f"2024-01-0{n + 1}", 1, 1.5**n, loaded=day) for n, day in enumerate(days)]
+    for known in (2, 3, 5, 6, 7):
+        transactions = spark.createDataFrame(arrow_table("shop_transactions", rows[:known]))
+        stored = CustomerValueTable(spark, str(tmp_path))
+        stored.catch_up(transactions, monthly_loads=1)
+        assert_same_rows(stored.measures(), value_measures(transactions))
+    snapshots = set(tmp_path.iterdir())
+    stored.catch_up(transactions, monthly_loads=1)
+    assert set(tmp_path.iterdir()) == snapshots
+
+
+def test_a_load_writes_only_its_own_customers_until_the_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(customer_value_table, "MAX_PARTS", 2)
+    stored, written = CustomerValueTable(spark, str(tmp_path)), []
+    for name in "abcdef":
+        rows = [sale("T", name, "P", "2024-01-01", 1, 1.0)]
+        stored.merge(name, spark.createDataFrame(arrow_table("shop_transactions", rows)))
+        written.append(SnapshotStore(spark, str(tmp_path)).current().table("purchase_summaries").count())
+    assert written == [1, 1, 3, 1, 5, 1]
+    assert stored.measures().count() == 6 and len(list(tmp_path.iterdir())) == 4
+
+
 def test_a_failed_update_leaves_the_last_snapshot_and_can_be_repeated(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
