@@ -28,7 +28,7 @@ RESTARTS = 10
 MAX_ITERATIONS = 300
 
 # A run has converged once no more than this share of the customers lie nearer to another cluster's mean.
-_SETTLED_SHARE = 0.005
+TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -83,31 +83,46 @@ def segments_under(models: Sequence[KMeansModel]) -> Column:
 
 
 def fit_kmeans(
-    points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    points: DataFrame,
+    k: int,
+    restarts: int = RESTARTS,
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> KMeansFit:
-    """The cheapest of several runs, its clusters numbered by their lowest customer id."""
-    models = fit_each(Sites.of(points), [k], restarts, seed, max_iterations)
+    """The cheapest of several runs, its clusters numbered by their lowest customer id.
+
+    A run stops once at most the share ``tolerance`` of the customers would still move; 0 waits for all.
+    """
+    models = fit_each(Sites.of(points), [k], restarts, seed, max_iterations, tolerance)
     if k not in models:
         raise ValueError(f"K-means needs at least {k} distinct points for {k} clusters.")
     return KMeansFit.of(models[k], points)
 
 
 def fit_each(
-    sites: Sites, ks: Sequence[int], restarts: int = RESTARTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    sites: Sites,
+    ks: Sequence[int],
+    restarts: int = RESTARTS,
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, KMeansModel]:
     """The cheapest of several runs for every k that does not exceed the number of distinct points."""
     if min([restarts, max_iterations, *ks]) < 1:
         raise ValueError("K-means needs at least one cluster, one run and one step.")
-    runs = [_Run(centres) for centres in starting_centres(sites, ks, restarts, seed)]
+    runs = [_Run(centres, tolerance) for centres in starting_centres(sites, ks, restarts, seed)]
     _converge(sites.rows, runs, max_iterations)
     # Costs are compared to ten digits, so that equally good runs are chosen by their order.
     cheapest_last = sorted(reversed(runs), key=lambda run: -float(f"{run.cost:.9e}"))
     return dict(sorted({len(run.result): KMeansModel.of(run.result) for run in cheapest_last}.items()))
 
 
-def adapt(points: DataFrame, model: KMeansModel, max_iterations: int) -> KMeansModel:
-    """Move a model's centres towards changed points; every segment keeps its number."""
-    run = _Run(model.centres)
+def adapt(
+    points: DataFrame, model: KMeansModel, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
+) -> KMeansModel:
+    """Move a model's centres until they fit changed points; every segment keeps its number."""
+    run = _Run(model.centres, tolerance)
     _converge(points.select("vector", F.lit(1.0).alias("weight")), [run], max_iterations)
     return KMeansModel(run.centres, model.segments)
 
@@ -115,8 +130,8 @@ def adapt(points: DataFrame, model: KMeansModel, max_iterations: int) -> KMeansM
 class _Run:
     """One run of Lloyd's algorithm. ``result`` holds its latest centres that left no cluster empty."""
 
-    def __init__(self, centres: np.ndarray):
-        self.centres, self.previous = centres, None
+    def __init__(self, centres: np.ndarray, tolerance: float):
+        self.centres, self.previous, self.tolerance = centres, None, tolerance
         self.result, self.cost, self.converged = centres, np.inf, False
 
     @property
@@ -134,7 +149,7 @@ class _Run:
     def advance(self, totals: np.ndarray) -> None:
         """Move the centres to their clusters' means."""
         (moved, cost), sizes, pulls = np.split(totals, [2, 2 + len(self.centres)])
-        if moved <= _SETTLED_SHARE * sizes.sum():
+        if moved <= self.tolerance * sizes.sum():
             # The current centres are the means of the previous step's clusters, so those clusters stand.
             self.converged = True
             return
@@ -152,6 +167,8 @@ def _converge(sites: DataFrame, runs: Sequence[_Run], max_iterations: int) -> No
             return
         log.info("K-means pass %d over all points, for %d unfinished runs", step, len(runs))
         _step(sites, runs)
+    if unfinished := sum(not run.converged for run in runs):
+        log.warning("%d K-means runs had not converged after %d steps.", unfinished, max_iterations)
 
 
 def _step(sites: DataFrame, runs: Sequence[_Run]) -> None:

@@ -1,8 +1,9 @@
 """Starting centres for K-means.
 
-Each run is seeded by k-means++ (Arthur and Vassilvitskii, 2007) and settled on a *coreset*: a
-weighted sample of bounded size that favours remote points (Bachem, Lucic and Krause, 2018). Runs
-that start this close to an optimum need few passes over the full table.
+One method serves every size of table: k-means|| (Bahmani et al., VLDB 2012). A few passes draw candidates
+from all points, by squared distance from those drawn before, and one more gives each candidate the weight
+and mean of the points nearest to it. Every run is then seeded by k-means++ and settled on that summary,
+in which every point counts. Runs that start this close to an optimum need few passes over the table.
 """
 
 import math
@@ -11,16 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import group_sums, nearest_centres, squared_norms, to_matrix
 from basketlens.functions.numeric import uniform
-from basketlens.functions.vectors import array_literal, squared_distance
+from basketlens.operators.common.small import sum_over_batches
 from basketlens.runtime.workspace import checkpoint_with
 
-# A coreset holds between this many sites and three times as many.
-CORESET_SITES = 10_000
+# The candidates that each pass draws.
+DRAWS = (64, 1_000, 1_000)
 
 _SETTLING_STEPS = 100
 
@@ -57,52 +58,43 @@ def starting_centres(sites: Sites, ks: Sequence[int], restarts: int, seed: int)
     runs = [(k, restart) for k in ks if k <= sites.count for restart in range(restarts)]
     if not runs:
         return []
-    tasks = min(len(runs), sites.rows.sparkSession.sparkContext.defaultParallelism)
-
-    def start_runs(coreset: pa.Table) -> pa.Table:
-        coreset = coreset.sort_by("ticket")
-        points, weights = to_matrix(coreset["vector"]), coreset["weight"].to_numpy()
-        numbers = range(coreset["task"][0].as_py(), len(runs), tasks)
-        seeded = [_plus_plus(points, weights, runs[n][0], np.random.default_rng([seed, *runs[n]])) for n in numbers]
-        settled = [_settle(points, weights, centres).ravel() for centres in seeded]
-        return pa.table({"run": pa.array(numbers, pa.int32()), "centres": pa.array(settled, pa.list_(pa.float64()))})
-
-    sample = sites.rows if sites.count <= CORESET_SITES else _coreset(sites.rows)
-    started = (
-        sample.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(start_runs, "run INT, centres ARRAY<DOUBLE>")
-    )
-    return [np.reshape(centres, (runs[run][0], -1)) for run, centres in sorted(started.collect())]
-
-
-def _coreset(sites: DataFrame) -> DataFrame:
-    weight, value = F.col("weight"), F.col("value")
-    per_feature = sorted(
-        sites.select("weight", F.posexplode("vector").alias("position", "value"))
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("sites"),
-            F.sum(weight).alias("weight"),
-            F.sum(weight * value).alias("total"),
-            F.sum(weight * value * value).alias("squares"),
-        )
-        .collect()
-    )
-    mean = array_literal([feature.total / feature.weight for feature in per_feature], "double")
-    spread = sum(feature.squares - feature.total**2 / feature.weight for feature in per_feature)
-    importance = F.greatest(
-        F.lit(1 / per_feature[0].sites),
-        weight / per_feature[0].weight,
-        F.try_divide(weight * squared_distance("vector", "mean", len(per_feature)), F.lit(spread)),
-    )
-    return (
-        sites.withColumn("mean", mean)
-        .withColumn("chance", F.least(CORESET_SITES * importance, F.lit(1.0)))
-        .where(uniform("ticket") < F.col("chance"))
-        .select("vector", (weight / F.col("chance")).alias("weight"), "ticket")
-    )
+    candidates = None
+    for number, draws in enumerate(DRAWS):
+        drawn = _draw(sites.rows, candidates, max(draws, *ks), F.struct("ticket", F.lit(seed), F.lit(number)))
+        if len(drawn):
+            candidates = to_matrix(drawn) if candidates is None else np.vstack([candidates, to_matrix(drawn)])
+    points, weights = _summarize(sites.rows, candidates)
+    seeded = [_plus_plus(points, weights, k, np.random.default_rng([seed, k, restart])) for k, restart in runs]
+    return [_settle(points, weights, centres) for centres in seeded]
+
+
+def _draw(sites: DataFrame, earlier: np.ndarray | None, count: int, lot: Column) -> pa.ChunkedArray:
+    """Vectors drawn without replacement, by weight times squared distance: the winners of an exponential race."""
+
+    @F.arrow_udf("DOUBLE")
+    def squared_gap(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors)
+        return pa.array(squared_norms(points - earlier[nearest_centres(points, earlier)]))
+
+    rate = F.col("weight") if earlier is None else F.col("weight") * squared_gap("vector")
+    timed = sites.select("vector", F.try_divide(-F.log1p(-uniform(lot)), rate).alias("time"))
+    return timed.orderBy(F.asc_nulls_last("time")).limit(count).toArrow().drop_null()["vector"]
+
+
+def _summarize(sites: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate, the mean and the weight of the sites that are nearest to it."""
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        points, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        nearest = nearest_centres(points, candidates)
+        pulls = np.column_stack([weights, (points - candidates[nearest]) * weights[:, None]])
+        return group_sums(nearest, pulls, len(candidates)).ravel()
+
+    totals = sum_over_batches(sites.select("vector", "weight"), measure, candidates.size + len(candidates))
+    totals = totals.reshape(len(candidates), -1)
+    weights = np.maximum(totals[:, 0], 1)
+    # Single precision hides the order in which the tasks' sums were added.
+    return (candidates + totals[:, 1:] / weights[:, None]).astype(np.float32).astype(float), weights
 
 
 def _plus_plus(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

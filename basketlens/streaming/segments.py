@@ -17,9 +17,6 @@ from basketlens.runtime.workspace import checkpoint
 from basketlens.sources.snapshots import Snapshot, SnapshotStore
 from basketlens.streaming.runs import STREAM_LOAD, start_batches
 
-# The most Lloyd steps that one micro-batch may take; the next batch carries on from there.
-STEPS_PER_BATCH = 10
-
 _CENTRES = "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
 
 
@@ -27,7 +24,7 @@ class SegmentRefresh:
     """Keeps per-customer totals, cluster centres and labels in one snapshot, so they always agree.
 
     A micro-batch is merged into the totals without rereading history, the scaling follows the new
-    totals, and the stored centres take a few steps from where they were. Centres are stored in the
+    totals, and the stored centres move on from there until they settle. Centres are stored in the
     features' own units and by name, so they survive a new scaling and new categories. Clusters keep
     their numbers. Only the first batch with enough customers fits from scratch; until then the
     labels are null.
@@ -65,7 +62,7 @@ class SegmentRefresh:
         points = scaling.apply(features.points)
 
         model = _stored_model(previous, features.names, scaling)
-        model = self._first_model(points) if model is None else adapt(points, model, STEPS_PER_BATCH)
+        model = self._first_model(points) if model is None else adapt(points, model)
         labelled = points.withColumn("segment", F.lit(None).cast("int")) if model is None else model.label(points)
         segments = labelled.select("customer_id", *RFM_FEATURES, F.col("segment").alias("cluster_no"))
         before = segments.limit(0) if previous is None else previous.table("segments")

@@ -93,6 +93,6 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(cells, "LEAF_ROWS", 8)
     monkeypatch.setattr(joins, "TASK_ROWS", 5)
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
-    monkeypatch.setattr(seeding, "CORESET_SITES", 60)
+    monkeypatch.setattr(seeding, "DRAWS", (10, 25, 25))
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 100)
     monkeypatch.setattr(dbscan, "CROWDED_BOX", 5)

@@ -68,7 +68,7 @@ def test_silhouettes_across_tiles(spark, tiny_tasks):
         assert found.by_label == pytest.approx({label: scores[labels == label].mean() for label in labels}, abs=1e-9)
 
 
-def test_kmeans_from_a_coreset_is_good_and_ignores_partitioning(spark, side_by_side, tiny_tasks):
+def test_kmeans_from_few_candidates_is_good_and_ignores_partitioning(spark, side_by_side, tiny_tasks):
     points = blobs()
     table = points_table(spark, points)
     fits = side_by_side(lambda parts: segments_of(fit_kmeans(table.repartition(parts), 5).members), [1, 5])
@@ -77,6 +77,16 @@ def test_kmeans_from_a_coreset_is_good_and_ignores_partitioning(spark, side_by_s
     assert brute_force.within_ss(points, fits[1]) <= 1.1 * brute_force.kmeans_cost(points, 5)
 
 
+def test_kmeans_on_many_more_points_than_candidates(spark, side_by_side):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(12_020, 3)) + np.repeat([[0, 0, 0], [4, 0, 0], [60, 60, 0]], [8_000, 4_000, 20], axis=0)
+    table = points_table(spark, points)
+    fits = side_by_side(lambda n: segments_of(fit_kmeans(table.repartition(n), 3, tolerance=0).members), [1, 5])
+    assert fits[0] == fits[1]
+    assert brute_force.distances(points, brute_force.cluster_means(points, fits[0])).argmin(axis=1).tolist() == fits[0]
+    assert brute_force.within_ss(points, fits[0]) <= 1.1 * brute_force.kmeans_cost(points, 3)
+
+
 def test_cluster_counts_are_limited_by_the_points(spark):
     two_places = points_table(spark, [[0.0]] * 5 + [[1.0]] * 5)
     with pytest.raises(ValueError, match="at least 3 distinct points"):
