@@ -1,22 +1,11 @@
-"""Customers as sparse unit vectors of their net quantity per product, and a quick search among them."""
+"""Customers as sparse unit vectors of their net quantity per product, and the scores of given pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.common.joins import join_spread
-from basketlens.operators.similarity.lookalikes import MATCHES
-from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.runtime.workspace import checkpoint
 
-# The approximate search pairs each customer's main products with each product's most devoted
-# buyers, and scores a shortlist of those pairs. The last two grow with the matches asked for.
-_MAIN_PRODUCTS = 8
-_LEADERS_PER_MATCH = 3
-_SHORTLIST_PER_MATCH = 2
-
-# It also pairs baskets that agree in all minimum hashes of one of these bands of seeds (Broder, 1997).
-_MINHASH_BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11))
-
 # ``monotonically_increasing_id`` leaves these top bits free for up to 16 million partitions.
 _SIZE_CLASS_SHIFT = 57
 
@@ -75,72 +64,23 @@ def score_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     the catalogue costs no more than their partners do.
     """
     weights = entries.select("number", "product_id", "weight")
-    return (
-        pairs.selectExpr("number", "partner", "least(number, partner) AS small", "greatest(number, partner) AS large")
-        .where("small < large")
-        .join(weights.toDF("small", "product_id", "small_weight"), "small")
-        .join(weights.toDF("large", "product_id", "large_weight"), ["large", "product_id"])
-        .selectExpr("number", "partner", "small_weight * large_weight AS term")
-    )
+    sides = ("least(number, partner) AS small", "greatest(number, partner) AS large")
+    ordered = checkpoint(pairs.selectExpr("number", "partner", *sides).where("small < large"))
+    # One basket can be the partner of a large share of all customers, on either side.
+    listed = join_spread(ordered, weights.toDF("small", "product_id", "small_weight"), "small")
+    both = join_spread(listed, weights.toDF("large", "product_id", "large_weight"), ["large", "product_id"])
+    return both.selectExpr("number", "partner", "small_weight * large_weight AS term")
 
 
-def positive_scores(terms: DataFrame, baskets: DataFrame) -> DataFrame:
+def positive_scores(terms: DataFrame, baskets: DataFrame, basket_count: int) -> DataFrame:
     """``(customer_id, similar_customer_id, similarity_score)`` for the pairs whose terms add up to more than 0."""
     ids = baskets.select("number", "customer_id")
-    return (
+    scores = checkpoint(
         terms.groupBy("number", "partner")
         .agg(F.expr("least(sum(term), 1) AS similarity_score"))
         # Where refunds cancel the other terms exactly, only rounding noise is left of the score.
         .where(f"similarity_score > {_NOISE}")
-        .join(ids.toDF("partner", "similar_customer_id"), "partner")
-        .join(ids, "number")
-        .select("customer_id", "similar_customer_id", "similarity_score")
-    )
-
-
-def approximate_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
-    """Near-best matches by purchase history, with their true scores, at a fixed cost per customer.
-
-    The best match nearly always devotes much of its basket to one of the customer's main products,
-    or holds much the same products, so only those are tried. A best seller or a popular bundle
-    contributes as few candidates as any other.
-    """
-    quantities = checkpoint(net_quantities(transactions))
-    bands = [", ".join(f"min(xxhash64(xxhash64(product_id), {seed}))" for seed in band) for band in _MINHASH_BANDS]
-    baskets = describe_baskets(quantities, F.array(*[F.expr(f"xxhash64({band})") for band in bands]).alias("bands"))
-    entries = checkpoint(unit_entries(quantities, baskets.select("customer_id", "length", "number")))
-    pairs = _devoted_buyers(entries, matches).union(_similar_selections(baskets, matches)).distinct()
-    return rank_matches(positive_scores(score_terms(pairs, entries), baskets), matches)
-
-
-def _similar_selections(baskets: DataFrame, matches: int) -> DataFrame:
-    """``(number, partner)``: each basket with the first few that are equal to it, or equal in one of its ``bands``."""
-    keyed = baskets.selectExpr("number", "customer_id", "explode(array_append(bands, signature[0])) AS key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("customer_id"))
-    firsts = keyed.withColumn("place", place).where(F.col("place") <= matches + 1)
-    return join_spread(keyed, firsts.selectExpr("key", "number AS partner"), "key").select("number", "partner")
-
-
-def _devoted_buyers(entries: DataFrame, matches: int) -> DataFrame:
-    """``(number, partner)``: each basket with the most promising of the leading buyers of its main products."""
-    signed = entries.withColumn("is_refund", F.col("weight") < 0)
-
-    def heaviest(count: int, per: list[str], then_by: str) -> DataFrame:
-        order = Window.partitionBy(*per).orderBy(F.abs("weight").desc(), then_by)
-        return signed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-
-    shared = ["product_id", "is_refund"]
-    leaders = heaviest(_LEADERS_PER_MATCH * matches, shared, "customer_id").selectExpr(
-        *shared, "number AS partner", "customer_id AS partner_id", "weight AS theirs"
-    )
-    promise = Window.partitionBy("number").orderBy(F.round("partial", 9).desc(), "partner_id")
-    return (
-        join_spread(heaviest(_MAIN_PRODUCTS, ["number"], "product_id"), leaders, shared, origin=signed)
-        .where(F.col("number") != F.col("partner"))
-        .repartition("number")
-        .groupBy("number", "partner", "partner_id")
-        .agg(F.sum(F.col("weight") * F.col("theirs")).alias("partial"))
-        .withColumn("place", F.row_number().over(promise))
-        .where(F.col("place") <= _SHORTLIST_PER_MATCH * matches)
-        .select("number", "partner")
     )
+    named = join_spread(scores, ids.toDF("partner", "similar_customer_id"), "partner", lookup_rows=basket_count)
+    named = join_spread(named, ids, "number", origin=scores, lookup_rows=basket_count)
+    return named.select("customer_id", "similar_customer_id", "similarity_score")

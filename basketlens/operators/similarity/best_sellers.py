@@ -15,16 +15,9 @@ LEEWAY = 1e-6
 
 def score_bounds(entries: DataFrame, matches: int) -> DataFrame:
     """Per buyer: a ``floor`` that their last match is sure to reach, and the length and hash of their popular part."""
-    signed = entries.selectExpr(
-        "*", "weight < 0 AS is_refund", "sqrt(greatest(pow(refunded, 2) - pow(least(weight, 0), 2), 0)) other_refunds"
-    )
-    devotion = F.row_number().over(Window.partitionBy("product_id", "is_refund").orderBy(F.abs("weight").desc()))
-    proven = (
-        signed.where("other_refunds = 0")
-        .withColumn("place", devotion)
-        .where(F.col("place") == matches + 1)
-        .selectExpr("product_id", "is_refund", "weight AS proven")
-    )
+    signed = _signed(entries)
+    last_leaders = _leaders(signed, matches).where(F.col("place") == matches + 1)
+    proven = last_leaders.selectExpr("product_id", "is_refund", "weight AS proven")
     # Enough others give the product at least the proven weight. The rest of their basket can only
     # lower the score where it meets the customer's other refunds.
     guaranteed = "weight * proven - other_refunds * sqrt(1 - proven * proven)"
@@ -40,6 +33,13 @@ def score_bounds(entries: DataFrame, matches: int) -> DataFrame:
     )
 
 
+def leader_pairs(entries: DataFrame, matches: int) -> DataFrame:
+    """``(number, partner)``: each buyer with the most devoted buyers of their products, who prove the floor."""
+    signed = _signed(entries)
+    leaders = _leaders(signed, matches).selectExpr("product_id", "is_refund", "number AS partner")
+    return join_spread(signed.where("copy = 1"), leaders, ["product_id", "is_refund"]).select("number", "partner")
+
+
 def popular_pairs(entries: DataFrame, bounds: DataFrame, ordinary_terms: DataFrame, matches: int) -> DataFrame:
     """The pairs ``(number, partner)`` that could be among the best through popular products alone.
 
@@ -72,6 +72,18 @@ def popular_pairs(entries: DataFrame, bounds: DataFrame, ordinary_terms: DataFra
     )
 
 
+def _signed(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr(
+        "*", "weight < 0 AS is_refund", "sqrt(greatest(pow(refunded, 2) - pow(least(weight, 0), 2), 0)) other_refunds"
+    )
+
+
+def _leaders(signed: DataFrame, matches: int) -> DataFrame:
+    devotion = Window.partitionBy("product_id", "is_refund").orderBy(F.abs("weight").desc(), "customer_id")
+    placed = signed.where("other_refunds = 0").withColumn("place", F.row_number().over(devotion))
+    return placed.where(F.col("place") <= matches + 1)
+
+
 def _with_twins(bounds: DataFrame, ordinary_terms: DataFrame, matches: int) -> DataFrame:
     """Add each buyer's place among their ``twin`` baskets, null if nobody needs it, and the ``twins_needed``.
 

@@ -33,7 +33,7 @@ def find_lookalikes(
     """``(customer_id, match_rank, similar_customer_id, similarity_score)`` for every customer.
 
     With ``within``, matches share that column's value and customers without one are left out.
-    With ``exact=False`` a few matches may be near-best, and the work per customer is bounded.
+    With ``exact=False`` a few matches may score up to 0.01 less than the best, which saves visits to cells.
     """
     return best_matches(points, points, MatchRule(matches, min_score, within, exact))
 

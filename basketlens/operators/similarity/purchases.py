@@ -29,7 +29,7 @@ from basketlens.operators.similarity.baskets import (
     score_terms,
     unit_entries,
 )
-from basketlens.operators.similarity.best_sellers import LEEWAY, popular_pairs, score_bounds
+from basketlens.operators.similarity.best_sellers import LEEWAY, leader_pairs, popular_pairs, score_bounds
 from basketlens.operators.similarity.lookalikes import MATCHES
 from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.runtime.parallel import concurrently
@@ -38,6 +38,9 @@ from basketlens.runtime.workspace import checkpoint, checkpoint_with
 # A product with more buyers than this is popular.
 POPULAR_BUYERS = 3_000
 
+# The share by which an approximate match may score less than the exact one of its rank.
+SHORTFALL = 0.045
+
 # The multiplications that one block's task performs on average.
 BLOCK_WORK = 30_000_000
 
@@ -47,6 +50,23 @@ _BOUNDS = ("floor", "popular_length")
 
 def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
     """Each customer's best matches by the cosine of net quantities per product, among positive scores."""
+    return _purchase_matches(transactions, matches, shortfall=0.0)
+
+
+def approximate_purchase_matches(
+    transactions: DataFrame, matches: int = MATCHES, shortfall: float = SHORTFALL
+) -> DataFrame:
+    """As many matches as the exact search, with true scores, each at most the share ``shortfall`` below the best.
+
+    Ordinary products are handled exactly. The buyers of a popular product are only paired where that
+    could beat its most devoted buyers by more than the shortfall, which spares the crowd who buy little else.
+    """
+    if not 0 <= shortfall < 1:
+        raise ValueError("The shortfall is a share from 0 to below 1.")
+    return _purchase_matches(transactions, matches, shortfall)
+
+
+def _purchase_matches(transactions: DataFrame, matches: int, shortfall: float) -> DataFrame:
     quantities = checkpoint(net_quantities(transactions))
     is_popular = f"buyers > {POPULAR_BUYERS}"
     baskets, (products, any_popular, work) = concurrently(
@@ -62,11 +82,11 @@ def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> D
     copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
     candidates, size = checkpoint_with(baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1), "count(*)")
     if any_popular:
-        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work, matches)
+        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work, matches, shortfall)
     else:
         unbounded = candidates.withColumns(dict.fromkeys(_BOUNDS, F.lit(0.0)))
         terms = _ordinary_terms(quantities, unbounded, work, matches)
-    found = rank_matches(positive_scores(terms, candidates), matches).drop("match_rank")
+    found = rank_matches(positive_scores(terms, candidates, size), matches).drop("match_rank")
 
     # Every customer takes over the matches of the first copy of their basket, and that copy itself.
     first_copies = candidates.where(F.col("copy") == 1).select("customer_id", "signature")
@@ -78,7 +98,7 @@ def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> D
 
 
 def _terms_around_popular(
-    quantities: DataFrame, popular: DataFrame, candidates: DataFrame, work: float, matches: int
+    quantities: DataFrame, popular: DataFrame, candidates: DataFrame, work: float, matches: int, shortfall: float
 ) -> DataFrame:
     """The score terms of all pairs that could be among the best, given the popular products."""
     popular, popular_count = checkpoint_with(popular, "count(*)")
@@ -93,8 +113,11 @@ def _terms_around_popular(
             matches,
         )
     )
-    pairs = ordinary.drop("term").union(popular_pairs(entries, bounds, ordinary, matches)).distinct()
-    return ordinary.union(score_terms(pairs, entries))
+    demanding = bounds.withColumn("floor", F.col("floor") / (1 - shortfall))
+    pairs = ordinary.drop("term").union(popular_pairs(entries, demanding, ordinary, matches))
+    if shortfall:
+        pairs = pairs.union(leader_pairs(entries, matches))
+    return ordinary.union(score_terms(pairs.distinct(), entries))
 
 
 def _ordinary_terms(quantities: DataFrame, candidates: DataFrame, work: float, matches: int) -> DataFrame:

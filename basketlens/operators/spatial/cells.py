@@ -6,7 +6,7 @@ the *leaves*, decide which rows a task compares. The bounds follow Lu, Shen, Che
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -25,10 +25,7 @@ LEAF_ROWS = 256
 _SLACK = 3e-7
 _CENTRING_STEPS = 3
 
-# A neighbour seldom lies straight across a wall, so relaxed bounds count the way there this many times.
-_WALL_STRETCH = 2
-
-# The least distance of cells that relaxed bounds rule out. Only empty cells are farther.
+# A distance that reaches every cell but the empty ones.
 FAR_AWAY = np.finfo(float).max
 
 
@@ -38,12 +35,6 @@ class Cells:
 
     pivots: np.ndarray
     radii: np.ndarray
-    wall_stretch: float = 1
-    most_cells: int | None = None
-
-    def relaxed(self, most_cells: int | None = None) -> "Cells":
-        """Cells whose bounds say how near members are likely to be, ruling out all but the ``most_cells`` nearest."""
-        return replace(self, wall_stretch=_WALL_STRETCH, most_cells=most_cells)
 
     def bounds(self, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For slices of the points: how near and how far any member of each cell can be."""
@@ -55,10 +46,6 @@ class Cells:
             between_pivots = np.sqrt(squared_distances(self.pivots[homes], self.pivots))[home_of]
             to_wall = (squared - squared.min(axis=1, keepdims=True) - slack**2) / (2 * (between_pivots + slack))
             to_pivot, extent = np.sqrt(squared), self.radii + slack
-            to_wall *= self.wall_stretch
-            if self.most_cells is not None and self.most_cells < len(self.pivots):
-                ruled_out = np.argpartition(to_pivot, self.most_cells, axis=1)[:, self.most_cells :]
-                np.put_along_axis(to_wall, ruled_out, FAR_AWAY, axis=1)
             yield rows, np.maximum(to_wall, to_pivot - extent), to_pivot + extent
 
 

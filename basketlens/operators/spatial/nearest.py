@@ -3,14 +3,14 @@
 On unit vectors a high cosine is a short distance. A customer first searches its own cell. The last
 match found there limits how far any better one can be, and a second pass visits only the cells
 within that distance. Tasks return a few matches per customer, never their score matrix. The
-approximate search is the same with relaxed bounds, which limit the cells that a customer visits.
+approximate search skips the cells that provably hold no match more than slightly better.
 
 Matches are ranked by the score rounded to nine places and then by id, so that the order of equal
 scores does not hinge on rounding noise. A zero vector scores 0 against everyone.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -34,8 +34,10 @@ FEW_CUSTOMERS = 5_000
 # last place, times this span, plus a remainder that is greater for a lower id.
 _ID_SPAN = 2.0**22
 
-# The most cells that a customer visits in the approximate search.
-_MOST_CELLS = 32
+# An approximate match scores less than the true one of its rank by no more than this, and by no more
+# than this share of its own distance from a perfect score.
+MAX_SHORTFALL = 0.01
+_SHORTFALL_SHARE = 0.5
 
 # The cosine of unit vectors that lie this near each other is sure to round to 1.
 _PERFECT_DISTANCE = (0.99 * 10.0**-SCORE_PLACES) ** 0.5
@@ -57,6 +59,11 @@ class MatchRule:
         if self.count < 1 or not LOWEST_SCORE <= self.min_score <= 1:
             raise ValueError("A search needs at least one match per customer, and a least score from -1 to 1.")
 
+    def reach(self, last_scores: np.ndarray) -> np.ndarray:
+        """How far a customer has to look. One who is still short of matches gives up nothing."""
+        shortfall = 0 if self.exact else np.minimum(MAX_SHORTFALL, _SHORTFALL_SHARE * (1 - last_scores))
+        return _distance_at(last_scores + shortfall * (last_scores > self.min_score))
+
 
 def rank_matches(scored: DataFrame, count: int) -> DataFrame:
     """The best ``count`` of each customer's ``(similar_customer_id, similarity_score)`` rows, with their rank."""
@@ -89,8 +96,7 @@ def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> Da
         .withColumn("floor", F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor"))
         .drop("similarity_score")
     )
-    router = index if rule.exact else replace(index, cells=index.cells.relaxed(_MOST_CELLS))
-    second = search(router.route(raised, partial(_other_cells, rule, index.id_order())))
+    second = search(index.route(raised, partial(_other_cells, rule, index.id_order())))
     return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
@@ -113,7 +119,7 @@ def _other_cells(
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Plans the second pass: the cells other than a probe's own that could hold a better match."""
     elsewhere = np.arange(len(id_order)) != probes["own_cell"].to_numpy()[:, None]
-    wanted = elsewhere & (near <= _distance_at(probes["floor"].to_numpy())[:, None])
+    wanted = elsewhere & (near <= rule.reach(probes["floor"].to_numpy())[:, None])
     if rule.within is None and rule.count < len(id_order):
         # One huge account can scale everyone else into a crowd of perfect matches. Ids then decide,
         # so a probe needs no cell that comes after enough wholly perfect ones.
@@ -172,12 +178,12 @@ class _TileSearch:
         rough_error = (asked.shape[1] + 2) * np.finfo(np.float32).eps
 
         leaves, members = split_into_leaves(found)
-        for rows, near, _ in (leaves if self.rule.exact else leaves.relaxed()).bounds(asked):
+        for rows, near, _ in leaves.bounds(asked):
             own = _nearest_cell(near)
             for leaf, is_own in zip(members, own.T):
                 for chosen in chosen_rows(rows, is_own, len(leaf)):
                     offer(chosen, leaf)
-            reach = _distance_at(last_score(rows))
+            reach = self.rule.reach(last_score(rows))
             for leaf, in_reach in zip(members, ((near <= reach[:, None]) & ~own).T):
                 for chosen in chosen_rows(rows, in_reach, len(leaf)):
                     top = (rough_asked[chosen] @ rough_found[leaf].T).max(axis=1)

@@ -8,11 +8,18 @@ from basketlens.operators.features.preferences import favourite_categories, pref
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import high_value
 from basketlens.operators.sales.star import customer_profiles
-from basketlens.operators.similarity.baskets import approximate_purchase_matches
 from basketlens.operators.similarity.campaigns import expand_audience, match_accuracy, mutual_groups, suggest_offers
-from basketlens.operators.similarity.lookalikes import GOOD_SCORE, find_lookalikes, lookalikes_of_first, measure_reach
-from basketlens.operators.similarity.purchases import exact_purchase_matches
+from basketlens.operators.similarity.lookalikes import (
+    GOOD_SCORE,
+    MATCHES,
+    find_lookalikes,
+    lookalikes_of_first,
+    measure_reach,
+)
+from basketlens.operators.similarity.purchases import approximate_purchase_matches, exact_purchase_matches
+from basketlens.operators.spatial.nearest import LOWEST_SCORE
 from basketlens.plans.headers import CSV_HEADERS, LOOKALIKE_COLUMNS
+from basketlens.plans.preference_analysis import demographic_points
 from basketlens.queries.points import preference_points, value_points
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import new_folder
@@ -23,27 +30,39 @@ FIRST_CUSTOMERS = 20
 HOLDOUT_DAYS = 90
 
 
-def lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalikes(spark: SparkSession, data_dir: str, matches: int = MATCHES) -> DataFrame:
     """The three most similar customers for every customer, by RFM and category preferences."""
-    return find_lookalikes(preference_points(spark, data_dir))
+    return find_lookalikes(preference_points(spark, data_dir), matches)
 
 
 def lookalikes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three near-best lookalikes for every customer, at a bounded cost each."""
+    """Three near-best lookalikes for every customer, none scoring more than 0.01 below the best."""
     return find_lookalikes(preference_points(spark, data_dir), exact=False)
 
 
-def lookalikes_thresholded(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalikes_thresholded(
+    spark: SparkSession, data_dir: str, matches: int = MATCHES, min_score: float = GOOD_SCORE
+) -> DataFrame:
     """Up to three most similar customers by value features, keeping only scores of at least 0.5."""
-    return find_lookalikes(value_points(spark, data_dir), min_score=GOOD_SCORE)
+    return find_lookalikes(value_points(spark, data_dir), matches, min_score)
 
 
 def lookalikes_first_n(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the lookalikes of the 20 customers with the lowest ids, searched among everyone."""
     matches = lookalikes_of_first(preference_points(spark, data_dir), FIRST_CUSTOMERS)
-    folder = output_dir or new_folder(spark, "lookalikes")
-    written = write_csv(matches.select(*LOOKALIKE_COLUMNS), folder, "first_lookalikes", CSV_HEADERS)
-    return written.select(*matches.columns)
+    return _written(matches, output_dir, "first_lookalikes")
+
+
+def profile_lookalikes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    matches: int = MATCHES,
+    min_score: float = LOWEST_SCORE,
+) -> DataFrame:
+    """Write and return every customer's most similar customers by region and tenure together with purchases."""
+    points = standardize(demographic_points(tables.shop(spark, data_dir)))
+    return _written(find_lookalikes(points, matches, min_score), output_dir, "profile_lookalikes")
 
 
 def lookalikes_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +88,7 @@ def purchase_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best purchase-history matches for every customer, at a bounded cost each."""
+    """Near-best purchase-history matches for every customer, none scoring more than 4.5% below the best."""
     return approximate_purchase_matches(tables.transactions(spark, data_dir))
 
 
@@ -79,7 +98,7 @@ def audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_expansion_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All other customers ranked by a near-best match among the high-value ones, at a bounded cost each."""
+    """All other customers ranked by a near-best match among the high-value ones, at most 0.01 below the best."""
     return expand_audience(*_points_and_seeds(spark, data_dir), exact=False)
 
 
@@ -102,6 +121,11 @@ def lookalike_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_accuracy(matches, favourite_categories(later, products))
 
 
+def _written(matches: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    folder = output_dir or new_folder(matches.sparkSession, "lookalikes")
+    return write_csv(matches.select(*LOOKALIKE_COLUMNS), folder, name, CSV_HEADERS).select(*matches.columns)
+
+
 def _points_and_seeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return concurrently(
         spark, lambda: preference_points(spark, data_dir), lambda: high_value(tables.transactions(spark, data_dir))

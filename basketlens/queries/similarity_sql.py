@@ -1,7 +1,7 @@
 """The results of the lookalike queries in DuckDB SQL, by scoring every pair."""
 
 from basketlens.queries.features_sql import HIGH_VALUE_CUSTOMERS, VALUE_POINTS, preference_features, preferences
-from basketlens.queries.shared_sql import TRANSACTIONS
+from basketlens.queries.shared_sql import TRANSACTIONS, days
 
 
 def _preference_points(source: str) -> str:
@@ -36,6 +36,28 @@ _IS_GOOD = "round(similarity_score, 9) >= 0.5"
 
 LOOKALIKES = _best(_PREFERENCE_SCORES)
 
+_PROFILE_POINTS = f"""(
+    WITH bought AS {preference_features(TRANSACTIONS)},
+    profiles AS (
+        SELECT customer_id, min(region) AS region,
+               {days("min(signup_date)", "(SELECT max(transaction_date) FROM shop_transactions)")} AS tenure
+        FROM shop_customers SEMI JOIN bought USING (customer_id) GROUP BY customer_id HAVING count(signup_date) > 0
+    ),
+    unscaled AS (
+        SELECT customer_id, feature, raw_value FROM bought SEMI JOIN profiles USING (customer_id)
+        UNION ALL SELECT customer_id, 'tenure', tenure FROM profiles
+        UNION ALL SELECT customer_id, 'region:' || name, (region IS NOT DISTINCT FROM name)::INT
+                  FROM profiles, (SELECT DISTINCT region AS name FROM profiles WHERE region IS NOT NULL)
+    )
+    SELECT customer_id, list(if(spread > 1e-12 * abs(mean), (raw_value - mean) / spread, 0) ORDER BY feature) AS vector
+    FROM unscaled
+    JOIN (SELECT feature, avg(raw_value) AS mean, stddev_pop(raw_value) AS spread FROM unscaled GROUP BY feature)
+        USING (feature)
+    GROUP BY customer_id
+)"""
+
+PROFILE_LOOKALIKES = _best(_all_scores(_PROFILE_POINTS))
+
 GOOD_VALUE_LOOKALIKES = _best(f"(SELECT * FROM {_all_scores(VALUE_POINTS)} WHERE {_IS_GOOD})")
 
 FIRST_LOOKALIKES = f"SELECT * FROM ({LOOKALIKES}) QUALIFY dense_rank() OVER (ORDER BY customer_id) <= 20"

@@ -66,12 +66,13 @@ def test_approximate_lookalikes_across_cells(spark, on_both_shops, monkeypatch):
 
 
 def test_approximate_lookalikes_among_points_without_any_structure(spark, monkeypatch):
-    monkeypatch.setattr(index, "CELL_ROWS", 60)
-    vectors = np.random.default_rng(0).normal(size=(3_000, 15))
+    monkeypatch.setattr(index, "CELL_ROWS", 40)
+    vectors = np.random.default_rng(0).normal(size=(4_000, 40))
     exact = brute_force.best_matches(point_ids(len(vectors)), brute_force.cosines(vectors))
     found = rows_of(lookalikes.find_lookalikes(points_table(spark, vectors), exact=False))
     assert len(found) == len(exact)
     assert len({match[::2] for match in found} & {match[::2] for match in exact}) >= 0.9 * len(exact)
+    assert max(best[3] - match[3] for best, match in zip(sorted(exact), sorted(found))) <= 0.01
 
 
 def test_approximate_purchase_matches(result_of, on_both_shops):

@@ -5,7 +5,8 @@ import pytest
 
 from basketlens.operators.common.small import small_table
 from basketlens.operators.similarity import purchases
-from basketlens.operators.similarity.baskets import approximate_purchase_matches, score_terms
+from basketlens.operators.similarity.baskets import score_terms
+from basketlens.operators.similarity.purchases import SHORTFALL, approximate_purchase_matches
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.shops import point_ids
@@ -73,3 +74,20 @@ def test_approximate_matches_find_clones_and_buyers_of_a_bundle(spark, side_by_s
         assert sum(match[3] for match in found) >= 0.95 * sum(match[3] for match in best_matches(quantities))
 
     side_by_side(check, crowds)
+
+
+@pytest.mark.parametrize("popular_buyers", [30, 3_000])
+def test_every_approximate_match_is_within_the_shortfall(spark, side_by_side, monkeypatch, popular_buyers):
+    monkeypatch.setattr(purchases, "POPULAR_BUYERS", popular_buyers)
+    random = np.random.default_rng(0)
+    flat = (random.random((500, 300)).argsort(axis=1) < 20) * random.integers(1, 5, (500, 300))
+    shops = {"no dominant product": flat, "a best seller and refunds": baskets(1, 0.1)}
+
+    def check(shop: str) -> None:
+        found = sorted(approximate_purchase_matches(transactions_of(spark, shops[shop])).collect())
+        ids, cosines = point_ids(len(shops[shop])), brute_force.cosines(shops[shop])
+        for (own, rank, other, score), best in zip(found, sorted(best_matches(shops[shop])), strict=True):
+            assert (own, rank) == best[:2] and score >= (1 - SHORTFALL) * best[3] - 1e-9
+            assert score == pytest.approx(cosines[ids.index(own), ids.index(other)])
+
+    side_by_side(check, shops)
