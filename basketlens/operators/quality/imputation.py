@@ -33,3 +33,14 @@ def fill_missing(table: DataFrame, fillers: Mapping[str, Column]) -> DataFrame:
     filled = [(F.isnull(column) & filler.isNotNull()).cast("int") for column, filler in fillers.items()]
     replaced = {column: F.coalesce(column, filler) for column, filler in fillers.items()}
     return table.withColumns({**replaced, "filled_fields": sum(filled, F.lit(0))})
+
+
+def fill_transactions(transactions: DataFrame) -> DataFrame:
+    """``fill_missing`` with the value by mean, the price by median, the quantity by mode, and a constant product."""
+    fillers = {
+        "total_value": column_mean(transactions, "total_value"),
+        "price": column_median(transactions, "price"),
+        "quantity": column_mode(transactions, "quantity"),
+        "product_id": F.lit("unknown"),
+    }
+    return fill_missing(transactions, fillers)

@@ -63,22 +63,22 @@ def load_exports(files: DataFrame, output_dir: str) -> DataFrame:
     return report
 
 
+def check_batches(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Every staged ``batch_id`` with its ``failing_columns`` in either table, which are none if it is sound."""
+    customer_checks = validation_report(customers, CUSTOMERS.checked, by=["batch_id"])
+    transaction_checks = validation_report(transactions, TRANSACTIONS.checked, by=["batch_id"])
+    failing = F.sort_array(F.collect_list(F.when(~F.col("is_valid"), F.col("column_name"))))
+    return customer_checks.union(transaction_checks).groupBy("batch_id").agg(failing.alias("failing_columns"))
+
+
 def load_clean_batches(customers: DataFrame, transactions: DataFrame, output_dir: str) -> DataFrame:
     """Load the batches without any invalid value, and return their transactions without outliers.
 
     Writes ``rejected_batches`` with their failing columns, and the typed ``customers`` and cleaned
     ``transactions`` of the others. Rejected batches have no part in the outlier fences.
     """
-    customer_checks = validation_report(customers, CUSTOMERS.checked, by=["batch_id"])
-    transaction_checks = validation_report(transactions, TRANSACTIONS.checked, by=["batch_id"])
-    rejected = write_table(
-        customer_checks.union(transaction_checks)
-        .where(~F.col("is_valid"))
-        .groupBy("batch_id")
-        .agg(F.array_sort(F.collect_list("column_name")).alias("failing_columns")),
-        output_dir,
-        "rejected_batches",
-    )
+    checks = check_batches(customers, transactions)
+    rejected = write_table(checks.where("size(failing_columns) > 0"), output_dir, "rejected_batches")
 
     def accepted(records: DataFrame, layout: Layout) -> DataFrame:
         kept = join_spread(records, rejected.select("batch_id"), "batch_id", "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.quality.imputation import column_mean, column_median, column_mode, fill_missing
+from basketlens.operators.quality.imputation import fill_transactions
 from basketlens.operators.quality.integrity import key_report, reconcile_revenue
 from basketlens.operators.quality.outliers import (
     estimated_fences,
@@ -49,14 +49,7 @@ def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with gaps filled: value by mean, price by median, quantity by mode, product by a constant."""
-    transactions = tables.transactions(spark, data_dir)
-    fillers = {
-        "total_value": column_mean(transactions, "total_value"),
-        "price": column_median(transactions, "price"),
-        "quantity": column_mode(transactions, "quantity"),
-        "product_id": F.lit("unknown"),
-    }
-    return fill_missing(transactions, fillers)
+    return fill_transactions(tables.transactions(spark, data_dir))
 
 
 def univariate_profile(spark: SparkSession, data_dir: str) -> DataFrame:

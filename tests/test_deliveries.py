@@ -10,12 +10,12 @@ import pytest
 
 from basketlens.functions.parsing import MISSING_MARKERS
 from basketlens.operators.quality.upsert import merge_customers
-from basketlens.queries import loading
+from basketlens.queries import jobs, jobs_sql, loading
 from basketlens.sources import tables
 from basketlens.sources.csv_text import bind_records, split_files
 from basketlens.sources.layouts import CUSTOMERS, LAYOUTS, PRODUCTS, TRANSACTIONS
-from tests.compare import assert_same_rows
-from tests.shops import AWKWARD_TEXTS, write_shop
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.shops import AWKWARD_TEXTS, messy_shop, write_shop
 
 INVALID = object()
 
@@ -155,3 +155,13 @@ def test_merging_the_same_records_again_changes_no_value(spark, messy_dir):
     once = loading.upsert_customers(spark, messy_dir)
     twice = merge_customers(once, tables.staged_customers(spark, messy_dir))
     assert_same_rows(twice.drop("change_kind"), once.drop("change_kind"))
+
+
+def test_a_refresh_applies_every_batch_once_in_whatever_order_they_come(spark, messy_dir, tmp_path):
+    shop = messy_shop()
+    for name in ("staged_customers", "staged_transactions"):
+        shop[name] = [record for record in shop[name] if record[1] % 2]
+    (tmp_path / "odd batches").mkdir()
+    for folder in (write_shop(tmp_path / "odd batches", **shop), messy_dir):
+        refreshed = jobs.delivery_refresh_job(spark, folder, str(tmp_path / "output"))
+        assert_matches_sql(refreshed, jobs_sql.REFRESHED_METRICS, folder)

@@ -5,6 +5,8 @@ import pytest
 from basketlens.queries import (
     features,
     features_sql,
+    jobs,
+    jobs_sql,
     loading,
     loading_sql,
     quality,
@@ -21,6 +23,8 @@ from basketlens.queries import (
 from tests.compare import assert_matches_sql
 
 STATED = {
+    jobs.exploratory_analysis_job: jobs_sql.EXPLORATION_FIGURES,
+    jobs.delivery_refresh_job: jobs_sql.REFRESHED_METRICS,
     loading.load_clean_tables: loading_sql.CLEAN_TRANSACTIONS,
     loading.quarantine_transactions: loading_sql.OFFENDING_VALUES,
     loading.parse_dates: loading_sql.PARSED_DATES,
@@ -53,6 +57,7 @@ STATED = {
     features.rfm: features_sql.RFM,
     features.rfm_extended: features_sql.RFM_EXTENDED,
     features.clv: features_sql.LIFETIME_VALUE,
+    features.clv_backtest: features_sql.CLV_BACKTEST,
     features.high_value_customers: features_sql.HIGH_VALUE_CUSTOMERS,
     features.rfm_monthly_history: features_sql.RFM_MONTHLY_HISTORY,
     features.incremental_customer_value: features_sql.CUSTOMER_VALUE,
@@ -66,6 +71,7 @@ STATED = {
     similarity.lookalikes: similarity_sql.LOOKALIKES,
     similarity.lookalikes_thresholded: similarity_sql.GOOD_VALUE_LOOKALIKES,
     similarity.lookalikes_first_n: similarity_sql.FIRST_LOOKALIKES,
+    similarity.profile_lookalikes: similarity_sql.PROFILE_LOOKALIKES,
     similarity.lookalikes_within_region: similarity_sql.REGIONAL_LOOKALIKES,
     similarity.similarity_reach: similarity_sql.SIMILARITY_REACH,
     similarity.purchase_similarity: similarity_sql.PURCHASE_MATCHES,
