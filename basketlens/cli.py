@@ -68,7 +68,8 @@ def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     write = write_csv if options.csv else write_table
-    write(run_query(spark, options.name, options.data_dir, options.output_dir), options.output_dir, "result")
+    settings = dict(setting.partition("=")[::2] for setting in options.set)
+    write(run_query(spark, options.name, options.data_dir, options.output_dir, settings), options.output_dir, "result")
 
 
 def _text_rules(options: argparse.Namespace) -> TextRules:
@@ -120,5 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder with the shop's Parquet tables")
     query.add_argument("output_dir", help="folder for the table 'result' and anything else that the query keeps")
     query.add_argument("--csv", action="store_true", help="write the result as CSV instead of Parquet")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     query.set_defaults(run=_query)
     return parser

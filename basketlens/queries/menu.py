@@ -1,16 +1,18 @@
 """The ready-made analyses by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.queries import features, loading, quality, sales, segments, similarity, streams
+from basketlens.queries import features, jobs, loading, quality, sales, segments, similarity, streams
 
 # Every public function of these modules is a query.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in (loading, quality, sales, features, similarity, segments, streams)
+    for module in (loading, quality, sales, features, similarity, segments, streams, jobs)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -21,9 +23,19 @@ def purpose(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
-    """A query's result. Any tables and streaming progress that it keeps go to ``output_dir``."""
-    query = QUERIES[name]
-    if "output_dir" in inspect.signature(query).parameters:
-        return query(spark, data_dir, output_dir=output_dir)
-    return query(spark, data_dir)
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A query's result. Any tables and streaming progress that it keeps go to ``output_dir``.
+
+    ``settings`` give the query's further parameters by name, as text.
+    """
+    declared = inspect.signature(QUERIES[name]).parameters
+    settable = [key for key in declared if key not in ("spark", "data_dir", "output_dir")]
+    arguments = {"output_dir": output_dir} if "output_dir" in declared else {}
+    for key, text in (settings or {}).items():
+        if key not in settable:
+            raise ValueError(f"{name} has no parameter {key}; it has {', '.join(settable) or 'none'}.")
+        kind = (*get_args(declared[key].annotation), declared[key].annotation)[0]
+        arguments[key] = datetime.fromisoformat(text) if kind is datetime else kind(text)
+    return QUERIES[name](spark, data_dir, **arguments)

@@ -8,7 +8,7 @@ from basketlens.operators.clustering import scores
 from basketlens.operators.clustering.kmeans import fit_kmeans
 from basketlens.operators.clustering.profiles import category_mix, density_map, name_segments, value_profiles
 from basketlens.operators.clustering.saved_model import SegmentModel
-from basketlens.operators.clustering.selection import Choice, elbow, sweep
+from basketlens.operators.clustering.selection import CLUSTER_COUNTS, Choice, elbow, sweep
 from basketlens.operators.clustering.silhouette import Silhouette, estimated_silhouettes, exact_silhouettes
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.history import split_recent
@@ -16,7 +16,13 @@ from basketlens.operators.features.preferences import preference_features
 from basketlens.operators.features.scaling import standardize
 from basketlens.operators.features.value import complete_features
 from basketlens.plans.preference_analysis import CLUSTERS, cluster_customers, demographic_points
-from basketlens.plans.value_analysis import MODEL_FOLDER, compare_segments, fit_value_segments, ordinary_measures
+from basketlens.plans.value_analysis import (
+    MODEL_FOLDER,
+    compare_segments,
+    fit_value_segments,
+    ordinary_measures,
+    value_space,
+)
 from basketlens.queries.points import modelled_customers, preference_points, reduced_points, value_points
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import new_folder
@@ -25,11 +31,12 @@ from basketlens.sources import tables
 # The purchase frequencies at which bands 1 and 2 begin.
 BAND_STARTS = (2, 10)
 MODEL_AGE_DAYS = 90
+MAX_CLUSTERS = max(CLUSTER_COUNTS)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
     """Three K-means clusters on RFM and category preferences, with their Davies-Bouldin index."""
-    members = cluster_customers(preference_points(spark, data_dir))
+    members = cluster_customers(preference_points(spark, data_dir), clusters)
     quality = F.lit(scores.davies_bouldin(members)).alias("davies_bouldin")
     return members.select("customer_id", F.col("segment").alias("cluster_no"), quality)
 
@@ -69,9 +76,9 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS
     return members.select("customer_id", F.col("segment").alias("cluster_no"), cost)
 
 
-def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_sweep(spark: SparkSession, data_dir: str, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
     """K-means for two to ten value segments, each scored three ways, and the best number."""
-    return sweep(reduced_points(spark, data_dir))
+    return sweep(reduced_points(spark, data_dir), range(2, max_clusters + 1))
 
 
 def cluster_sweep_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +93,12 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of customers in the value space; the rest are noise, segment -1."""
-    return density.dbscan(reduced_points(spark, data_dir)).drop("vector")
+    customers = modelled_customers(spark, data_dir)
+    space, points = value_space(customers)
+    if not space.projection.axes:
+        # Customers without any variance have no reduced space, and all coincide.
+        points = customers.select("customer_id", F.array(F.lit(0.0)).alias("vector"))
+    return density.dbscan(points).drop("vector")
 
 
 def auto_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from basketlens.operators.quality.validation import TextRules
 from basketlens.plans.preference_analysis import DEMANDS, run_preference_analysis
 from basketlens.plans.shop_folder import loaded_shop
 from basketlens.plans.value_analysis import run_value_analysis
-from basketlens.queries import features_sql, sales_sql, shared_sql, similarity_sql
+from basketlens.queries import features_sql, sales_sql, segments, shared_sql, similarity_sql
 from basketlens.sources.csv_folder import InvalidInput
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.shops import CORNER_SHOP, messy_shop, write_csv_shop, write_shop
+from tests.shops import CORNER_SHOP, messy_shop, sale, write_csv_shop, write_shop
 
 MATCH_COLUMNS = ("customer_id", "match_rank", "similar_customer_id", "similarity_score")
 
@@ -115,6 +115,33 @@ def test_the_command_line_lists_and_runs_ready_made_queries(spark, corner_dir, t
         assert_matches_sql(spark.read.parquet(str(tmp_path / "report" / table)), sales_sql.SALES_METRICS, corner_dir)
 
 
+def test_queries_take_their_parameters_from_the_command_line(spark, side_by_side, corner_dir, tmp_path):
+    cases = {
+        "lookalikes": (["matches=1"], "max(match_rank) = 1"),
+        "lookalikes_thresholded": (["matches=4", "min_score=-1"], "max(match_rank) = 4 AND min(similarity_score) < 0"),
+        "profile_lookalikes": (["matches=1", "min_score=-0.5"], "max(match_rank) = 1"),
+        "kmeans_segments": (["clusters=2"], "max(cluster_no) = 1"),
+        "cluster_sweep": (["max_clusters=3"], "max(k) = 3"),
+        "rfm_extended": (["reference_date=2030-01-01"], "min(recency) > 2000"),
+        "clv_backtest": (["reference_date=2024-02-01"], "max(actual_value) > 0"),
+    }
+
+    def check(name: str) -> None:
+        settings, holds = cases[name]
+        assert main(["query", name, corner_dir, str(tmp_path / name), *(f"--set={text}" for text in settings)]) == 0
+        assert spark.read.parquet(str(tmp_path / name / "result")).selectExpr(holds).first()[0]
+
+    side_by_side(check, cases)
+    assert main(["query", "rfm", corner_dir, str(tmp_path / "rfm"), "--set", "colour=red"]) == 1
+
+
+@pytest.mark.parametrize(("customers", "label"), [(4, (-1, "noise")), (5, (0, "core"))])
+def test_identical_customers_coincide_for_dbscan(spark, tmp_path, customers, label):
+    sales = [sale("T", f"C{number}", "P", "2024-01-01", 1, 2.0) for number in range(customers)]
+    found = segments.dbscan(spark, write_shop(tmp_path, shop_transactions=sales))
+    assert_same_rows(found, [(f"C{number}", *label) for number in range(customers)])
+
+
 def test_text_rules_decide_whether_na_is_a_region(spark, tmp_path):
     folder = corner_files(tmp_path, "Customers.csv", "Americas", "NA")
     for rules, region in ((TextRules(), None), (TextRules(missing_text=("",)), "NA")):
