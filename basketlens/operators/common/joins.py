@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,36 @@ TASK_ROWS = 100_000
 _FIELD_BYTES = 32
 
 
+class KeyCensus:
+    """How many rows each bucket of several join keys has. One pass counts all, when the first join asks."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows, self._keys = rows, [_as_list(key) for key in keys]
+        self._partitions = shuffle_partitions(rows.sparkSession)
+
+    def bucket(self, keys: list[str]) -> Column:
+        """The bucket of a row's key."""
+        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * self._partitions)).cast("int")
+
+    def tasks_per_bucket(self, keys: list[str]) -> list[int]:
+        """Over how many tasks each bucket has to be spread for none to exceed a fair share."""
+        sizes = {bucket: size for key, bucket, size in self._counts if self._keys[key] == keys}
+        fair_share = max(sum(sizes.values()) / self._partitions, TASK_ROWS)
+        buckets = range(_BUCKETS_PER_PARTITION * self._partitions)
+        return [math.ceil(sizes.get(bucket, 1) / fair_share) for bucket in buckets]
+
+    @cached_property
+    def _counts(self) -> list:
+        return self._rows.select(F.posexplode(F.array(*map(self.bucket, self._keys)))).groupBy(1, 2).count().collect()
+
+
 def join_spread(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    origin: DataFrame | None = None,
+    origin: DataFrame | KeyCensus | None = None,
     lookup_rows: int | None = None,
     largest_key_rows: int | None = None,
 ) -> DataFrame:
@@ -39,7 +63,7 @@ def join_spread(
     Where ``rows`` are costly to compute twice, their ``origin`` is counted instead. Nothing is counted
     if the caller knows that no key has more than ``largest_key_rows``, and one task can join so many.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     lookup_bytes = _estimated_bytes(lookup) if lookup_rows is None else lookup_rows * len(lookup.columns) * _FIELD_BYTES
     if lookup_bytes <= settings.autoBroadcastJoinThreshold():
@@ -47,13 +71,12 @@ def join_spread(
     if largest_key_rows is not None and largest_key_rows <= TASK_ROWS:
         return rows.join(lookup, keys, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
-    tasks_needed = _tasks_per_bucket(rows if origin is None else origin, bucket, partitions)
+    census = origin if isinstance(origin, KeyCensus) else KeyCensus(rows if origin is None else origin, keys)
+    tasks_needed = census.tasks_per_bucket(keys)
     if max(tasks_needed) == 1:
         return rows.join(lookup, keys, how)
 
-    tasks = F.get(array_literal(tasks_needed, "int"), bucket)
+    tasks = F.get(array_literal(tasks_needed, "int"), census.bucket(keys))
     # The input partition is a salt that also separates identical rows and is the same on a retry.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), tasks))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
@@ -69,7 +92,5 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _tasks_per_bucket(rows: DataFrame, bucket: Column, partitions: int) -> list[int]:
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = max(sum(sizes.values()) / partitions, TASK_ROWS)
-    return [math.ceil(sizes.get(number, 1) / fair_share) for number in range(_BUCKETS_PER_PARTITION * partitions)]
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

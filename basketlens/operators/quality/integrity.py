@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_label
 from basketlens.functions.numeric import sum_or_zero
-from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.joins import KeyCensus, join_spread
 from basketlens.operators.sales.star import customer_records, monthly_lines, product_listings
 
 
@@ -47,8 +47,9 @@ def key_report(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_revenue(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per month: revenue unjoined, joined to products and joined to both, and the rows lost or multiplied."""
-    lines = join_spread(monthly_lines(transactions), product_listings(products), "product_id", "left")
-    lines = join_spread(lines, customer_records(customers), "customer_id", "left", origin=transactions)
+    census = KeyCensus(transactions, "product_id", "customer_id")
+    lines = join_spread(monthly_lines(transactions), product_listings(products), "product_id", "left", origin=census)
+    lines = join_spread(lines, customer_records(customers), "customer_id", "left", origin=census)
     value, copies = F.col("total_value"), F.col("listings") * F.col("records")
     return (
         lines.groupBy("month")

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from basketlens.functions.numeric import sum_or_zero
 from basketlens.operators.common.quantiles import exact_quantiles
@@ -60,9 +61,16 @@ def estimated_fences(
     return [Fence(column, *(found or (None, None)), factor) for column, found in zip(columns, quartiles)]
 
 
-def inside(fences: Sequence[Fence]) -> Column:
-    """Whether a row lies within every fence, bounds included; null if a value is missing."""
-    return reduce(operator.and_, [F.col(fence.column).between(fence.lower, fence.upper) for fence in fences])
+def inside(fences: Sequence[Fence], table: DataFrame) -> Column:
+    """Whether a row of the table lies within every fence, bounds included; null if a value is missing."""
+
+    def within(fence: Fence) -> Column:
+        # A cast on the column would keep the test from reaching the Parquet scan.
+        if isinstance(table.schema[fence.column].dataType, IntegralType):
+            return F.col(fence.column).between(F.ceil(fence.lower), F.floor(fence.upper))
+        return F.col(fence.column).between(fence.lower, fence.upper)
+
+    return reduce(operator.and_, map(within, fences))
 
 
 def fence_report(table: DataFrame, fences: Sequence[Fence]) -> DataFrame:
@@ -125,7 +133,7 @@ def within_zscore(table: DataFrame, score_names: Mapping[str, str], limit: float
 def remove_outliers(table: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, method: str = "iqr") -> DataFrame:
     """The rows that are ordinary in every column, by ``"iqr"`` fences or by ``"zscore"``."""
     if method == "iqr":
-        return table.where(inside(exact_fences(table, columns)))
+        return table.where(inside(exact_fences(table, columns), table))
     if method == "zscore":
         return within_zscore(table, {column: f"_{column}_z" for column in columns}).select(*table.columns)
     raise ValueError(f"Unknown outlier method {method!r}; use 'iqr' or 'zscore'.")
@@ -136,7 +144,7 @@ def removal_impact(transactions: DataFrame, fences: Sequence[Fence]) -> DataFram
     kept, value = F.col("kept"), F.col("total_value")
     return (
         transactions.where(F.isnotnull("customer_id"))
-        .withColumn("kept", F.coalesce(inside(fences), F.lit(False)))
+        .withColumn("kept", F.coalesce(inside(fences, transactions), F.lit(False)))
         .groupBy("customer_id")
         .agg(
             F.count_if(kept).alias("kept_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_start
-from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.joins import KeyCensus, join_spread
 
 
 def product_listings(products: DataFrame, *by: str) -> DataFrame:
@@ -63,7 +63,8 @@ def monthly_lines(transactions: DataFrame) -> DataFrame:
 
 def weighted_sales(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """``wide_sales`` cut down to ids, ``category``, ``month`` and value, each row standing for ``copies``."""
-    lines = monthly_lines(transactions)
-    lines = join_spread(lines.where(F.isnotnull("customer_id")), product_listings(products, "category"), "product_id")
-    lines = join_spread(lines, customer_records(customers), "customer_id", origin=transactions)
+    lines = monthly_lines(transactions).where(F.isnotnull("customer_id"))
+    census = KeyCensus(lines, "product_id", "customer_id")
+    lines = join_spread(lines, product_listings(products, "category"), "product_id", origin=census)
+    lines = join_spread(lines, customer_records(customers), "customer_id", origin=census)
     return lines.withColumn("copies", F.col("listings") * F.col("records")).drop("listings", "records")

@@ -9,8 +9,8 @@ from basketlens.operators.quality.outliers import (
     estimated_fences,
     exact_fences,
     fence_report,
+    inside,
     removal_impact,
-    remove_outliers,
     within_zscore,
 )
 from basketlens.operators.quality.profiling import correlate_columns, describe_columns
@@ -19,7 +19,8 @@ from basketlens.sources import tables
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose value and quantity lie within 1.5 interquartile ranges of the quartiles."""
-    return remove_outliers(tables.transactions(spark, data_dir))
+    transactions = tables.transactions(spark, data_dir)
+    return tables.transactions(spark, data_dir, where=inside(exact_fences(transactions), transactions))
 
 
 def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

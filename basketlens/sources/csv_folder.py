@@ -62,9 +62,6 @@ def _read_headed(spark: SparkSession, path: str, line_end: str = "\n") -> tuple[
 
 def _census(records: DataFrame, header: str) -> Row:
     value = F.col("value")
-    files = (
-        records.where(_IS_FILLED)
-        .groupBy("file")
-        .agg(F.count_if(value.isin(header, f"{header}\r")).alias("heads"), F.max(leaves_field_open(value)).alias("open"))
-    )
+    heads, any_open = F.count_if(value.isin(header, f"{header}\r")), F.max(leaves_field_open(value))
+    files = records.where(_IS_FILLED).groupBy("file").agg(heads.alias("heads"), any_open.alias("open"))
     return files.selectExpr("max(open) AS any_open", "min(heads) AS fewest_headers", "sum(heads - 1) repeats").first()

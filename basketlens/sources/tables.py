@@ -5,7 +5,7 @@ NaN and the infinities become null on the way in, so operators know one kind of
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketlens.functions.numeric import finite
 
@@ -42,9 +42,10 @@ def with_finite_numbers(table: DataFrame) -> DataFrame:
     return table.withColumns({name: finite(name) for name, kind in table.dtypes if kind in ("double", "float")})
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return with_finite_numbers(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """One of the tables in ``SCHEMAS``. ``where`` tests the values as stored, and so can reach the scan."""
+    stored = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return with_finite_numbers(stored if where is None else stored.where(where))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,9 +67,9 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_products")
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """One row per sold or refunded line, without the day it arrived."""
-    return read_table(spark, data_dir, "shop_transactions").drop("load_date")
+    return read_table(spark, data_dir, "shop_transactions", where).drop("load_date")
 
 
 def shop(spark: SparkSession, data_dir: str) -> Shop:

@@ -93,12 +93,42 @@ STATED = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is stored, written or fetched during a test."""
+    frame, seen = type(spark.range(0)), []
+
+    def recorded(action):
+        def run(table, *arguments, **options):
+            seen.append(table._jdf.queryExecution().sparkPlan().toString())
+            return action(table, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recorded(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
+    return seen
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, side_by_side, query, data_dir, messy_dir, empty_dir):
+def test_query_matches_its_sql(spark, side_by_side, plans, query, data_dir, messy_dir, empty_dir):
     def check(folder: str) -> None:
-        result = query(spark, folder)
-        assert_matches_sql(result, STATED[query], folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in UNSCALABLE if node in plan]
+        assert_matches_sql(query(spark, folder), STATED[query], folder)
 
     side_by_side(check, [data_dir, messy_dir, empty_dir])
+    assert plans and not [node for node in UNSCALABLE for plan in plans if node in plan]
+
+
+def test_outlier_fences_reach_the_scan(spark, data_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    quality.outliers_iqr(session, data_dir).explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "LessThanOrEqual(total_value" in pushed and "LessThanOrEqual(quantity" in pushed
+
+
+def test_the_sales_report_reads_transactions_twice_when_no_side_is_small(spark, data_dir, plans, no_broadcasts):
+    sales.sales_report(spark, data_dir)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("customer_id" in scan and "product_id" in scan for scan in scans) == 2
