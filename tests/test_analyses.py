@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from basketlens.cli import main
+from basketlens.operators.clustering import silhouette
 from basketlens.operators.quality.validation import TextRules
 from basketlens.plans.preference_analysis import DEMANDS, run_preference_analysis
 from basketlens.plans.shop_folder import loaded_shop
@@ -142,6 +143,31 @@ def test_identical_customers_coincide_for_dbscan(spark, tmp_path, customers, lab
     assert_same_rows(found, [(f"C{number}", *label) for number in range(customers)])
 
 
+def test_dbscan_wins_a_tie_and_its_saved_model_labels_again(spark, side_by_side, tmp_path):
+    sales = [sale("T", f"C{n:02}", "P", "2024-01-01", 1, 10 * (1 + n // 10) + n / 100) for n in range(20)]
+    folder = write_shop(tmp_path, shop_transactions=[*sales, sale("T", None, "P", "2024-04-05", 1, 15.0)])
+
+    def check(query) -> None:
+        found = query(spark, folder).withColumnRenamed("earlier_segment", "segment")
+        expected = [(f"C{n:02}", n // 10, "dbscan") for n in range(20)]
+        assert_same_rows(found.select("customer_id", "segment", "chosen_model"), expected)
+        assert "current_segment" not in found.columns or found.where("current_segment = segment").count() == 20
+
+    side_by_side(check, [segments.auto_segments, segments.apply_saved_segments])
+
+
+def test_the_value_command_can_estimate_from_a_real_sample(spark, delivered, tmp_path, monkeypatch):
+    files, tables = delivered
+    ids, points = brute_force.reduced_points(tables)
+    for size in ("SAMPLE_POINTS", "SAMPLE_PER_CLUSTER"):
+        monkeypatch.setattr(silhouette, size, len(ids) // 2)
+    assert main(["value", files, str(tmp_path), "--estimate", "--clusters", "2"]) == 0
+    labels = {row["CustomerID"]: int(row["Segment"]) for row in csv_rows(tmp_path / "segments")}
+    [score] = csv_rows(tmp_path / "segmentation_score")
+    exact = brute_force.silhouette_scores(points, [labels[name] for name in ids]).mean()
+    assert 1e-6 < abs(float([*score.values()][-1]) - exact) < 0.1
+
+
 def test_text_rules_decide_whether_na_is_a_region(spark, tmp_path):
     folder = corner_files(tmp_path, "Customers.csv", "Americas", "NA")
     for rules, region in ((TextRules(), None), (TextRules(missing_text=("",)), "NA")):

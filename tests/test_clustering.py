@@ -78,8 +78,8 @@ def test_kmeans_from_few_candidates_is_good_and_ignores_partitioning(spark, side
 
 
 def test_kmeans_on_many_more_points_than_candidates(spark, side_by_side):
-    random = np.random.default_rng(0)
-    points = random.normal(size=(12_020, 3)) + np.repeat([[0, 0, 0], [4, 0, 0], [60, 60, 0]], [8_000, 4_000, 20], axis=0)
+    centres = np.repeat([[0, 0, 0], [4, 0, 0], [60, 60, 0]], [8_000, 4_000, 20], axis=0)
+    points = centres + np.random.default_rng(0).normal(size=centres.shape)
     table = points_table(spark, points)
     fits = side_by_side(lambda n: segments_of(fit_kmeans(table.repartition(n), 3, tolerance=0).members), [1, 5])
     assert fits[0] == fits[1]
