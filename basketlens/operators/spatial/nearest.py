@@ -96,7 +96,11 @@ def best_matches(asked: DataFrame, candidates: DataFrame, rule: MatchRule) -> Da
         .withColumn("floor", F.coalesce(F.round("similarity_score", SCORE_PLACES), "floor"))
         .drop("similarity_score")
     )
-    second = search(index.route(raised, partial(_other_cells, rule, index.id_order())))
+    # A cell notes its groups as bits, so that a customer of a rare group skips the cells without it.
+    group_bit = F.expr(f"shiftleft(1L, pmod(hash(`{rule.within}`), 63))") if rule.within else F.lit(1)
+    groups = (F.bit_or(group_bit), 0) if rule.within else None
+    plan = partial(_other_cells, rule, index.id_order())
+    second = search(index.route(raised.withColumn("group_bit", group_bit), plan, groups).drop("group_bit"))
     return rank_matches(first.drop("match_rank").unionByName(second), rule.count)
 
 
@@ -115,12 +119,19 @@ def matches_for_few(asked: DataFrame, candidates: DataFrame, rule: MatchRule) ->
 
 
 def _other_cells(
-    rule: MatchRule, id_order: np.ndarray, probes: pa.RecordBatch, near: np.ndarray, far: np.ndarray, _
+    rule: MatchRule,
+    id_order: np.ndarray,
+    probes: pa.RecordBatch,
+    near: np.ndarray,
+    far: np.ndarray,
+    groups: np.ndarray | None,
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Plans the second pass: the cells other than a probe's own that could hold a better match."""
     elsewhere = np.arange(len(id_order)) != probes["own_cell"].to_numpy()[:, None]
     wanted = elsewhere & (near <= rule.reach(probes["floor"].to_numpy())[:, None])
-    if rule.within is None and rule.count < len(id_order):
+    if groups is not None:
+        wanted &= (probes["group_bit"].to_numpy()[:, None] & groups) != 0
+    elif rule.count < len(id_order):
         # One huge account can scale everyone else into a crowd of perfect matches. Ids then decide,
         # so a probe needs no cell that comes after enough wholly perfect ones.
         perfect = np.where(far <= _PERFECT_DISTANCE, id_order, len(id_order))
