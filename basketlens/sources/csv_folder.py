@@ -50,7 +50,8 @@ def _read_headed(spark: SparkSession, path: str, line_end: str = "\n") -> tuple[
     records, census = lines, _census(lines, header)
     if census.any_open:
         records = rejoin_records(lines)
-        census = _census(records, header)
+        # A line that looks like the header may have been part of a field.
+        census = _census(records, header) if census.repeats else census
     if census.fewest_headers == 0:
         raise InvalidInput(f"The files of {path} do not all have the same header of one line.")
     body = records.where(_IS_FILLED).where(~F.col("value").isin(header, f"{header}\r")).select("value")
