@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
+from basketlens.llm import queries
 from tests.llm.texts import ODD_TEXTS, prose, table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, score STRING, kept STRING"
@@ -11,7 +14,8 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 def write_corpus(spark, folder, texts, labels, items):
     rows = [(i, text, None, "web", len(text or ""), "mine", "mine") for i, text in enumerate(texts)]
     table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
+    marks = table(spark, labels, "doc_id BIGINT, toxic INT").selectExpr("*", "1 - toxic AS quality")
+    marks.write.parquet(f"{folder}/labels.parquet")
     table(spark, items, "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -36,3 +40,12 @@ def test_every_stage_takes_an_empty_corpus_and_filters_keep_its_columns(spark, t
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert [result.count() for result in results] == [0] * 5
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", None]], ids=["no rows", "no words"])
+def test_every_query_takes_a_corpus_without_text(spark, side_by_side, tmp_path, texts):
+    folder = write_corpus(spark, tmp_path, texts, [(0, 0), (1, 1), (2, 1)], [(1, None)])
+    reports = [queries.secret_scan, queries.toxicity_scores, queries.benchmark_contamination, queries.near_duplicates]
+    reports += [queries.repeated_spans, queries.rule_verdicts, queries.source_mix]
+    reports += [queries.languages, queries.quality_scores]
+    assert side_by_side(lambda report: len(report(spark, folder).toArrow()), reports) == [len(texts)] * len(reports)
