@@ -62,20 +62,24 @@ def exact_silhouettes(labelled: DataFrame, labelings: int = 1) -> list[Silhouett
     return _weighted_silhouettes(labelled.withColumn("weight", F.lit(1.0)), labelings)
 
 
-def estimated_silhouettes(labelled: DataFrame, labelings: int = 1) -> list[Silhouette]:
+def estimated_silhouettes(
+    labelled: DataFrame, labelings: int = 1, sample_points: int | None = None
+) -> list[Silhouette]:
     """Estimates from a weighted sample of bounded size, drawn by customer id and so the same on a rerun.
 
     Every combination of labels is a stratum with a quota of its own, so small clusters are not
-    lost. Remote points, which weigh most in a mean distance, are drawn more often.
+    lost. Remote points, which weigh most in a mean distance, are drawn more often. ``sample_points``
+    replaces the usual ``SAMPLE_POINTS``.
     """
+    sample_points = sample_points or SAMPLE_POINTS
     points = labelled.withColumn("remoteness", F.expr("aggregate(vector, 0D, (squares, x) -> squares + x * x)"))
     strata, total, stratum_count = checkpoint_with(
         points.groupBy("labels").agg(F.count("*").alias("size"), F.avg("remoteness").alias("usual")),
         "sum(size)",
         "count(*)",
     )
-    quota = min(SAMPLE_PER_CLUSTER, max(SAMPLE_POINTS / max(stratum_count, 1), 20))
-    rate = F.greatest(F.lit(SAMPLE_POINTS / (total or 1)), quota / F.col("size"))
+    quota = min(SAMPLE_PER_CLUSTER, max(sample_points / max(stratum_count, 1), 20))
+    rate = F.greatest(F.lit(sample_points / (total or 1)), quota / F.col("size"))
     chance = F.least(rate * F.greatest(F.try_divide("remoteness", "usual"), F.lit(1.0)), F.lit(1.0))
     sample = join_spread(points, strata, "labels", lookup_rows=stratum_count).where(uniform("customer_id") < chance)
     estimates = _weighted_silhouettes(sample.withColumn("weight", 1 / chance), labelings)

@@ -43,11 +43,13 @@ def lookalikes_of_first(points: DataFrame, customers: int, matches: int = MATCHE
     return matches_for_few(points.orderBy("customer_id").limit(customers), points, MatchRule(matches))
 
 
-def measure_reach(points: DataFrame, min_score: float = GOOD_SCORE, exact: bool = True) -> DataFrame:
+def measure_reach(
+    points: DataFrame, min_score: float = GOOD_SCORE, exact: bool = True, panel_size: int = PANEL_SIZE
+) -> DataFrame:
     """Per customer: how many others score at least ``min_score``, and the mean score against all others.
 
     The mean needs no pairs at all: it follows from the dot product with the sum of all unit vectors.
-    With ``exact=False`` everyone's count is scaled up from a panel of bounded size.
+    With ``exact=False`` everyone's count is scaled up from a panel of about ``panel_size``.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score has to lie above 0 and at most at 1.")
@@ -55,7 +57,7 @@ def measure_reach(points: DataFrame, min_score: float = GOOD_SCORE, exact: bool
     units = points.select("customer_id", unit_length("vector").alias("vector"))
     sums = sorted(units.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*")).collect())
     dimensions, size = len(sums), sums[0][-1] if sums else 0
-    counts = _count_similar(units, radius) if exact else _estimate_similar(units, radius)
+    counts = _count_similar(units, radius) if exact else _estimate_similar(units, radius, panel_size)
     with_others = dot("vector", "everyone", dimensions) - dot("vector", "vector", dimensions)
     return (
         units.join(counts, "customer_id", "left")
@@ -74,9 +76,9 @@ def _count_similar(units: DataFrame, radius: float) -> DataFrame:
     return counts.selectExpr("customer_id", "neighbours - 1 AS similar_count")
 
 
-def _estimate_similar(units: DataFrame, radius: float) -> DataFrame:
+def _estimate_similar(units: DataFrame, radius: float, panel_size: int) -> DataFrame:
     directed, size = checkpoint_with(units.where(_HAS_DIRECTION), "count(*)")
-    on_panel = uniform("customer_id") * size < PANEL_SIZE
+    on_panel = uniform("customer_id") * size < panel_size
     panel = PointIndex.build(directed.where(on_panel))
     own = on_panel.cast("int")
     share = F.try_divide(F.col("neighbours") - own, panel.size - own)

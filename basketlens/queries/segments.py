@@ -149,10 +149,10 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return _band_silhouettes(banded, *exact_silhouettes(banded))
 
 
-def silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_approx(spark: SparkSession, data_dir: str, sample_points: int | None = None) -> DataFrame:
     """The silhouette of the purchase-frequency bands, estimated without comparing all pairs."""
     banded = _frequency_bands(spark, data_dir)
-    return _band_silhouettes(banded, *estimated_silhouettes(banded))
+    return _band_silhouettes(banded, *estimated_silhouettes(banded, sample_points=sample_points))
 
 
 def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from basketlens.operators.similarity.campaigns import expand_audience, match_acc
 from basketlens.operators.similarity.lookalikes import (
     GOOD_SCORE,
     MATCHES,
+    PANEL_SIZE,
     find_lookalikes,
     lookalikes_of_first,
     measure_reach,
@@ -77,9 +78,9 @@ def similarity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_reach(value_points(spark, data_dir))
 
 
-def similarity_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_reach_approx(spark: SparkSession, data_dir: str, panel_size: int = PANEL_SIZE) -> DataFrame:
     """Per customer: about how many others resemble them, at a bounded cost each, and exactly how typical they are."""
-    return measure_reach(value_points(spark, data_dir), exact=False)
+    return measure_reach(value_points(spark, data_dir), exact=False, panel_size=panel_size)
 
 
 def purchase_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

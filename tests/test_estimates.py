@@ -110,18 +110,23 @@ def test_a_sampled_silhouette_keeps_small_clusters_and_remote_points(spark):
     assert estimated_silhouettes(table.repartition(3))[0] == estimate
 
 
-def test_reach_from_a_panel(spark, on_both_shops, monkeypatch):
-    monkeypatch.setattr(lookalikes, "PANEL_SIZE", 400)
+def test_a_silhouette_from_a_sample_of_a_given_size(spark, data_dir):
+    exact = run_sql(segments_sql.BAND_SILHOUETTES, data_dir)["silhouette"][0].as_py()
+    assert 1e-5 < abs(segments.silhouette_approx(spark, data_dir, sample_points=600).first().silhouette - exact) <= 0.05
+
+
+def test_reach_from_a_panel(spark, on_both_shops):
+    panel_size = 400
 
     def check(folder: str) -> None:
-        found = similarity.similarity_reach_approx(spark, folder).toArrow().sort_by("customer_id")
+        found = similarity.similarity_reach_approx(spark, folder, panel_size).toArrow().sort_by("customer_id")
         exact = run_sql(similarity_sql.SIMILARITY_REACH, folder).sort_by("customer_id")
         assert_same_rows(found.drop(["similar_count"]), exact.drop(["similar_count"]))
         errors = np.abs(np.subtract(found["similar_count"], exact["similar_count"])) / len(exact)
-        if len(exact) <= lookalikes.PANEL_SIZE:
+        if len(exact) <= panel_size:
             assert errors.max() == 0
         else:
-            assert 0 < errors.max() <= 3 * 0.5 / np.sqrt(lookalikes.PANEL_SIZE)
+            assert 0 < errors.max() <= 3 * 0.5 / np.sqrt(panel_size)
 
     on_both_shops(check)
 
