@@ -1,6 +1,6 @@
 """Moving vectors between Arrow batches and NumPy, and the distance arithmetic that tasks share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,19 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared.clip(0, np.inf, out=squared)
 
 
+def distances_in_strips(points: np.ndarray, height: int) -> Callable[[np.ndarray], Iterator[tuple[slice, np.ndarray]]]:
+    """A function that yields the distances from ``height`` of the points at a time to the rows it is given."""
+    left = _as_left_factor(points)
+
+    def distances_to(others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        right = _as_right_factor(others)
+        for rows in (slice(start, start + height) for start in range(0, len(left), height)):
+            squared = left[rows] @ right
+            yield rows, np.sqrt(squared.clip(0, np.inf, out=squared), out=squared)
+
+    return distances_to
+
+
 def within_radius(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
     """Whether each row of ``left`` lies at most ``radius`` from each row of ``right``."""
     return _lowered_squares(left, right) <= radius**2
@@ -78,6 +91,12 @@ def encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
 
 def _lowered_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances by one matrix product, less its rounding error, so that none comes out too long."""
-    left = np.column_stack([left, squared_norms(left) * (1 - _ROUNDING), np.ones(len(left))])
-    right = np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right) * (1 - _ROUNDING)])
-    return left @ right.T
+    return _as_left_factor(left) @ _as_right_factor(right)
+
+
+def _as_left_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, squared_norms(points) * (1 - _ROUNDING), np.ones(len(points))])
+
+
+def _as_right_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([-2 * points, np.ones(len(points)), squared_norms(points) * (1 - _ROUNDING)]).T

@@ -2,27 +2,26 @@
 
 A point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distance to the rest of its cluster
 and ``b`` its lowest mean distance to another cluster. That involves every distance, so the exact
-score takes quadratic arithmetic. It is spread over tiles of bounded size, each distance is computed
-once for both ends and for all labelings, and only sums per cluster leave a tile. For tables beyond
+score takes quadratic arithmetic. Each task holds a bounded share of the points while all others pass
+it, a distance serves all labelings, and only totals per cluster leave the task. For tables beyond
 a few million customers, ``estimated_silhouettes`` costs two scans and a constant.
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import squared_distances, to_matrix, to_vectors
+from basketlens.functions.matrices import distances_in_strips, to_matrix
 from basketlens.functions.numeric import uniform
 from basketlens.operators.clustering.scores import MAX_CLUSTERS, can_be_scored
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
+from basketlens.operators.spatial.blocks import holder_count, stream_past
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
@@ -30,9 +29,9 @@ log = logging.getLogger(__name__)
 # Beyond this many distinct points, the exact score takes hours of processor time.
 _COSTLY_POINTS = 2_000_000
 
-# A tile pairs two blocks. A block holds at most this many points, and this many sums per cluster.
-BLOCK_POINTS = 100_000
-_BLOCK_SUMS = 6_000_000
+# A task holds at most this many points, and this many sums of a point and a cluster.
+HELD_POINTS = 500_000
+_HELD_SUMS = 12_000_000
 _STRIP_POINTS = 384
 
 # Sample sizes. Scores lie between -1 and 1 and rarely deviate by more than 0.4, which puts the
@@ -103,39 +102,11 @@ class _Catalogue:
         found = [own[np.searchsorted(self.labels[own], column)] for own, column in zip(ranges, labels.T)]
         return np.column_stack(found)
 
-    def distance_sums(self, tile: pa.Table) -> pa.Table:
-        """For each site of a tile, its weighted distances to the other block, summed per slot."""
-        tile = tile.take(np.lexsort([*to_matrix(tile["labels"]).T, tile["block"].to_numpy()]))
-        points, weights = to_matrix(tile["vector"]), tile["weight"].to_numpy()
-        slots, blocks = self.slots(to_matrix(tile["labels"])), tile["block"].to_numpy()
-        sums = np.zeros((len(tile), len(self.labels)))
-
-        def strips(block: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-            # Sorted by labels, a strip holds few combinations of them; distances are summed per combination first.
-            start, end = np.searchsorted(blocks, [block, block + 1])
-            for rows in (slice(at, min(at + _STRIP_POINTS, end)) for at in range(start, end, _STRIP_POINTS)):
-                kinds, kind_of = np.unique(slots[rows], axis=0, return_inverse=True)
-                to_slots = np.zeros((len(kinds), len(self.labels)))
-                np.put_along_axis(to_slots, kinds, 1.0, axis=1)
-                yield rows, np.eye(len(kinds))[kind_of.ravel()] * weights[rows, None], to_slots
-
-        one, other = tile["block"][0].as_py(), tile["partner"][0].as_py()
-        pairs = combinations_with_replacement(strips(one), 2) if one == other else product(strips(one), strips(other))
-        for (rows, row_kinds, row_slots), (columns, column_kinds, column_slots) in pairs:
-            distances = squared_distances(points[rows], points[columns])
-            np.sqrt(distances, out=distances)
-            sums[rows] += distances @ column_kinds @ column_slots
-            if rows != columns:
-                sums[columns] += (row_kinds.T @ distances).T @ row_slots
-        return pa.table({"site": tile["site"], "slots": to_vectors(slots), "weight": weights, "sums": to_vectors(sums)})
-
-    def score_totals(self, parts: pa.Table) -> pa.Table:
-        """Add up the tiles' sums for a share of the sites, and total their weighted scores per slot."""
-        parts = parts.sort_by("site")
-        _, firsts = np.unique(parts["site"].to_numpy(), return_index=True)
-        sums, weights = np.add.reduceat(to_matrix(parts["sums"]), firsts), parts["weight"].to_numpy()[firsts]
+    def score_totals(self, held: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
+        """The weighted scores of the held sites, totalled per slot."""
+        sums, weights = self._distance_sums(to_matrix(held["vector"]), blocks), held["weight"].to_numpy()
         totals = np.zeros(len(self.labels))
-        for labeling, own in enumerate(to_matrix(parts["slots"])[firsts].T):
+        for labeling, own in enumerate(self.slots(to_matrix(held["labels"])).T):
             rivals, company = self.slots_of(labeling), self.weights[own] - 1
             if len(rivals) < 2:
                 continue
@@ -145,13 +116,26 @@ class _Catalogue:
             totals += np.bincount(own, weights * scores, len(totals))
         return pa.table({"slot": np.arange(len(totals)), "total": totals})
 
+    def _distance_sums(self, points: np.ndarray, blocks: Iterator[pa.Table]) -> np.ndarray:
+        """For each point, its weighted distances to the sites of all blocks, summed per slot."""
+        sums = np.zeros((len(points), len(self.labels)))
+        distances_to = distances_in_strips(points, _STRIP_POINTS)
+        for block in blocks:
+            others, weights = to_matrix(block["vector"]), block["weight"].to_numpy()
+            slots = self.slots(to_matrix(block["labels"]))
+            for strip in (slice(start, start + _STRIP_POINTS) for start in range(0, len(block), _STRIP_POINTS)):
+                # Sorted by labels, a strip holds few combinations of them; distances are summed per combination first.
+                kinds, kind_of = np.unique(slots[strip], axis=0, return_inverse=True)
+                to_kinds = np.eye(len(kinds))[kind_of.ravel()] * weights[strip, None]
+                to_slots = np.zeros((len(kinds), len(self.labels)))
+                np.put_along_axis(to_slots, kinds, 1.0, axis=1)
+                for rows, distances in distances_to(others[strip]):
+                    sums[rows] += distances @ to_kinds @ to_slots
+        return sums
+
 
 def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]:
-    sites = checkpoint(
-        points.groupBy("vector", "labels")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("site", F.monotonically_increasing_id())
-    )
+    sites = checkpoint(points.groupBy("vector", "labels").agg(F.sum("weight").alias("weight")))
     per_cluster = (
         sites.select(F.posexplode("labels").alias("labeling", "label"), "weight")
         .groupBy("labeling", "label")
@@ -176,28 +160,8 @@ def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]
 
 def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> np.ndarray:
     if site_count > _COSTLY_POINTS:
-        log.warning("An exact silhouette takes %.0e distances here; consider estimating it.", site_count**2 / 2)
-    cores = sites.sparkSession.sparkContext.defaultParallelism
-    block_points = max(1, min(BLOCK_POINTS, _BLOCK_SUMS // len(catalogue.labels)))
-    # Smaller blocks than memory demands are used to give every core a few tiles that are worth a task.
-    blocks = max(math.ceil(site_count / block_points), min(math.isqrt(6 * cores), site_count // 3_000))
-    shares = max(math.ceil(site_count * blocks / block_points), blocks)
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    summed = (
-        sites.withColumn("block", F.pmod(F.hash("site"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: catalogue.distance_sums(tile),
-            "site BIGINT, slots ARRAY<BIGINT>, weight DOUBLE, sums ARRAY<DOUBLE>",
-        )
-        .withColumn("share", F.pmod(F.hash("site"), F.lit(shares)))
-        .repartitionById(shares, "share")
-        .groupBy("share")
-        .applyInArrow(lambda parts: catalogue.score_totals(parts), "slot BIGINT, total DOUBLE")
-        .groupBy("slot")
-        .agg(F.sum("total"))
-    )
-    return np.array([total for _, total in sorted(summed.collect())])
+        log.warning("An exact silhouette takes %.0e distances here; consider estimating it.", site_count**2)
+    holders = holder_count(sites, site_count, min(HELD_POINTS, _HELD_SUMS // len(catalogue.labels)))
+    passing = sites.sortWithinPartitions("labels")
+    totals = stream_past(sites, passing, holders, catalogue.score_totals, "slot BIGINT, total DOUBLE")
+    return np.array([total for _, total in sorted(totals.groupBy("slot").agg(F.sum("total")).collect())])

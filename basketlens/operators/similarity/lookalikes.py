@@ -9,7 +9,7 @@ from basketlens.functions.numeric import uniform
 from basketlens.functions.vectors import array_literal, dot, unit_length
 from basketlens.operators.spatial.index import PointIndex
 from basketlens.operators.spatial.nearest import LOWEST_SCORE, SCORE_PLACES, MatchRule, best_matches, matches_for_few
-from basketlens.operators.spatial.ranges import count_within
+from basketlens.operators.spatial.ranges import count_within, count_within_wide
 from basketlens.runtime.workspace import checkpoint_with
 
 # Matches per customer, and the score from which a match counts as a good one.
@@ -71,8 +71,7 @@ def measure_reach(
 
 
 def _count_similar(units: DataFrame, radius: float) -> DataFrame:
-    index = PointIndex.build(units.where(_HAS_DIRECTION))
-    counts = count_within(index, index.rows, radius, index.size)
+    counts = count_within_wide(units.where(_HAS_DIRECTION), radius)
     return counts.selectExpr("customer_id", "neighbours - 1 AS similar_count")
 
 

@@ -4,15 +4,21 @@ No pair of points ever becomes a row. Cells beyond the radius are skipped, and c
 it are answered from their summary, so only those that straddle the radius are compared.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import to_matrix, within_radius
+from basketlens.operators.spatial.blocks import holder_count, stream_past
 from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
 
+# The most points whose neighbours one task counts over a wide radius.
+HELD_POINTS = 500_000
+
 _NO_LABEL = np.iinfo(np.int64).max
 
 
@@ -24,15 +30,7 @@ def count_within(index: PointIndex, probes: DataFrame, radius: float, probe_coun
         return _replaced(batch, "neighbours", inside @ sizes), (near <= radius) & ~inside
 
     def compare(probes: pa.Table, points: pa.Table) -> pa.Table:
-        asked, found = to_matrix(probes["vector"]), to_matrix(points["vector"])
-        leaves, members = split_into_leaves(found)
-        counts = np.zeros(len(asked), dtype=np.int64)
-        for rows, near, far in leaves.bounds(asked):
-            inside = far <= radius
-            counts[rows] = inside @ np.array([len(leaf) for leaf in members])
-            for leaf, straddles in zip(members, ((near <= radius) & ~inside).T):
-                for chosen in chosen_rows(rows, straddles, len(leaf)):
-                    counts[chosen] += within_radius(asked[chosen], found[leaf], radius).sum(axis=1, dtype=np.int32)
+        counts = _neighbour_counts(to_matrix(probes["vector"]), to_matrix(points["vector"]), radius)
         return pa.table({"customer_id": probes["customer_id"], "neighbours": counts})
 
     start = probes.select("customer_id", "vector", F.lit(0).cast("bigint").alias("neighbours"))
@@ -47,6 +45,24 @@ def count_within(index: PointIndex, probes: DataFrame, radius: float, probe_coun
     )
 
 
+def count_within_wide(points: DataFrame, radius: float) -> DataFrame:
+    """``count_within`` of a table against itself, for a radius that takes in a large part of it.
+
+    Every point would have to visit most cells, so here the points stay and the cells pass them.
+    """
+    index = PointIndex.build(points)
+    cells = index.rows if index.cells is None else index.rows.repartitionByRange("cell", "customer_id")
+    passing = cells.sortWithinPartitions("cell").select("vector")
+
+    def count(held: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
+        asked = to_matrix(held["vector"])
+        counts = sum(_neighbour_counts(asked, to_matrix(block["vector"]), radius) for block in blocks)
+        return pa.table({"customer_id": held["customer_id"], "neighbours": counts})
+
+    held, holders = index.rows.select("customer_id", "vector"), holder_count(points, index.size, HELD_POINTS)
+    return stream_past(held, passing, holders, count, f"customer_id {id_type(points)}, neighbours BIGINT")
+
+
 def lowest_within(
     index: PointIndex, probes: DataFrame, label: str, radius: float, probe_count: int | None = None
 ) -> DataFrame:
@@ -87,5 +103,17 @@ def lowest_within(
     )
 
 
+def _neighbour_counts(asked: np.ndarray, found: np.ndarray, radius: float) -> np.ndarray:
+    leaves, members = split_into_leaves(found)
+    counts = np.zeros(len(asked), dtype=np.int64)
+    for rows, near, far in leaves.bounds(asked):
+        inside = far <= radius
+        counts[rows] = inside @ np.array([len(leaf) for leaf in members])
+        for leaf, straddles in zip(members, ((near <= radius) & ~inside).T):
+            for chosen in chosen_rows(rows, straddles, len(leaf)):
+                counts[chosen] += within_radius(asked[chosen], found[leaf], radius).sum(axis=1, dtype=np.int32)
+    return counts
+
+
 def _replaced(batch: pa.RecordBatch, column: str, values: np.ndarray) -> pa.RecordBatch:
     return batch.set_column(batch.schema.get_field_index(column), column, pa.array(values))

@@ -7,7 +7,7 @@ import pytest
 
 from basketlens.operators.clustering import dbscan, seeding, silhouette
 from basketlens.operators.common import joins, ranking
-from basketlens.operators.spatial import cells, index
+from basketlens.operators.spatial import blocks, cells, index, ranges
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.session import build_session
 from tests import shops
@@ -94,5 +94,7 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 5)
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
     monkeypatch.setattr(seeding, "DRAWS", (10, 25, 25))
-    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 100)
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", 70)
+    monkeypatch.setattr(ranges, "HELD_POINTS", 100)
+    monkeypatch.setattr(silhouette, "HELD_POINTS", 100)
     monkeypatch.setattr(dbscan, "CROWDED_BOX", 5)

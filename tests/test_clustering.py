@@ -58,7 +58,7 @@ def test_scores_of_degenerate_labelings(spark):
     assert exact_silhouettes(labelled(spark, [[0.3, 0.1]] * 4, no_spread))[0].overall == 0
 
 
-def test_silhouettes_across_tiles(spark, tiny_tasks):
+def test_silhouettes_across_blocks(spark, tiny_tasks):
     points = blobs()
     labelings = [(points[:, 0] > 2).astype(int), np.random.default_rng(0).integers(-1, 12, len(points))]
     labelings[1][0] = 99

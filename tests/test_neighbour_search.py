@@ -1,9 +1,11 @@
 """Cell-based searches against full score matrices, with cells small enough to be skipped and sharded."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlens.operators.similarity.lookalikes import find_lookalikes, lookalikes_of_first, measure_reach
+from basketlens.operators.spatial.blocks import stream_past
 from basketlens.operators.spatial.index import PointIndex
 from basketlens.operators.spatial.nearest import MatchRule, best_matches
 from basketlens.operators.spatial.ranges import count_within, lowest_within
@@ -84,6 +86,20 @@ def test_reach_across_cells(spark, tiny_tasks, vectors):
     assert_same_rows(measure_reach(points_table(spark, vectors)), expected)
 
 
+@pytest.mark.parametrize("holders", [1, 3, 40])
+def test_every_held_point_meets_every_passing_point_once(spark, tiny_tasks, holders):
+    def summarize(held, blocks):
+        seen = sorted(number for block in blocks for number in block["id"].to_pylist())
+        return pa.table({"id": held["id"], "complete": [seen == list(range(500))] * len(held)})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = stream_past(spark.range(30), spark.range(500), holders, summarize, "id BIGINT, complete BOOLEAN")
+        assert_same_rows(found, [(number, True) for number in range(30)])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_summaries_within_a_radius_include_the_boundary(spark, tiny_tasks):
     random = np.random.default_rng(0)
     lattice = np.vstack([random.integers(-8, 8, size=(600, 2)) / 4, [[1e9, -1e9]]])
