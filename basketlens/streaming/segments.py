@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,22 +12,24 @@ from basketlens.operators.clustering.seeding import Sites
 from basketlens.operators.common.small import small_table
 from basketlens.operators.features.preferences import RFM_FEATURES, add_up_lines, features_of_lines, purchase_lines
 from basketlens.operators.features.scaling import Scaling, fit_standard
+from basketlens.plans.customer_value_table import MAX_PARTS
 from basketlens.plans.preference_analysis import CLUSTERS
+from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import checkpoint
-from basketlens.sources.snapshots import Snapshot, SnapshotStore
+from basketlens.sources.snapshots import SnapshotStore
 from basketlens.streaming.runs import STREAM_LOAD, start_batches
 
 _CENTRES = "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
 
 
 class SegmentRefresh:
-    """Keeps per-customer totals, cluster centres and labels in one snapshot, so they always agree.
+    """Keeps per-customer totals and cluster centres in one snapshot, from which the labels follow.
 
-    A micro-batch is merged into the totals without rereading history, the scaling follows the new
-    totals, and the stored centres move on from there until they settle. Centres are stored in the
-    features' own units and by name, so they survive a new scaling and new categories. Clusters keep
-    their numbers. Only the first batch with enough customers fits from scratch; until then the
-    labels are null.
+    A micro-batch appends the totals of its own customers and rewrites nobody else's, until ``MAX_PARTS``
+    such parts are merged. The scaling follows the new totals, and the stored centres move on from there
+    until they settle. Centres are stored in the features' own units and by name, so they survive a new
+    scaling and new categories. Clusters keep their numbers. Only the first batch with enough customers
+    fits from scratch; until then the labels are null.
     """
 
     _NAME = "segment_refresh"
@@ -39,47 +41,67 @@ class SegmentRefresh:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it processes what has arrived and then stops."""
-
-        def refresh(transactions: DataFrame, batch: int) -> None:
-            self._store.apply_once(STREAM_LOAD, lambda previous: self._refreshed(previous, transactions), batch)
-
-        return start_batches(self._transactions, refresh, self._output_dir, self._NAME, interval)
+        return start_batches(self._transactions, self._refresh, self._output_dir, self._NAME, interval)
 
     def segments(self) -> DataFrame:
         """Per customer: RFM, ``cluster_no``, and the ``previous_cluster_no`` before the last batch."""
-        return self._store.current().table("segments")
+        snapshot = self._store.current()
+        totals = snapshot.accumulated("totals")
+        earlier = totals.where(F.col("batch") < snapshot.loads[STREAM_LOAD])
+        now, before = concurrently(
+            snapshot.spark,
+            lambda: _labelled(totals, snapshot.table("centres")),
+            lambda: _labelled(earlier, snapshot.table("previous_centres")),
+        )
+        return now.join(before.selectExpr("customer_id", "cluster_no AS previous_cluster_no"), "customer_id", "left")
 
     def centres(self) -> DataFrame:
         """Per cluster and feature: the ``centre`` in the feature's own units, and the feature's mean and deviation."""
         return self._store.current().table("centres")
 
-    def _refreshed(self, previous: Snapshot | None, transactions: DataFrame) -> dict[str, DataFrame]:
-        spark = transactions.sparkSession
-        lines = purchase_lines(transactions, self._products)
-        totals = checkpoint(add_up_lines(lines if previous is None else previous.table("totals").unionByName(lines)))
-        features = features_of_lines(totals)
+    def _refresh(self, transactions: DataFrame, batch: int) -> None:
+        spark, previous = transactions.sparkSession, self._store.latest()
+        if previous is not None and previous.holds(STREAM_LOAD, batch):
+            return
+        added = _as_part(purchase_lines(transactions, self._products), batch)
+        extend = previous is not None and len(previous.folders) < MAX_PARTS
+        if previous is not None and not extend:
+            added = added.unionByName(_as_part(previous.accumulated("totals"), batch - 1))
+        added = checkpoint(added)
+        features = features_of_lines(added.unionByName(previous.accumulated("totals")) if extend else added)
         scaling = fit_standard(features.points)
         points = scaling.apply(features.points)
 
-        model = _stored_model(previous, features.names, scaling)
-        model = self._first_model(points) if model is None else adapt(points, model)
-        labelled = points.withColumn("segment", F.lit(None).cast("int")) if model is None else model.label(points)
-        segments = labelled.select("customer_id", *RFM_FEATURES, F.col("segment").alias("cluster_no"))
-        before = segments.limit(0) if previous is None else previous.table("segments")
-        before = before.select("customer_id", F.col("cluster_no").alias("previous_cluster_no"))
-
+        stored = [] if previous is None else previous.table("centres").collect()
+        model = adapt(points, _model_of(stored, features.names, scaling)) if stored else self._first_model(points)
         centres = [] if model is None else _centre_rows(model, features.names, scaling)
-        return {
-            "totals": totals,
+        tables = {
+            "totals": added,
             "centres": small_table(spark, centres, _CENTRES),
-            "segments": segments.join(before, "customer_id", "left"),
+            "previous_centres": small_table(spark, stored, _CENTRES),
         }
+        self._store.publish(STREAM_LOAD, tables, batch, extend=extend)
 
     def _first_model(self, points: DataFrame) -> KMeansModel | None:
         model = fit_each(Sites.of(points), [self._clusters]).get(self._clusters)
         return None if model is None else KMeansFit.of(model, points).model
 
 
+def _as_part(lines: DataFrame, batch: int) -> DataFrame:
+    return add_up_lines(lines).withColumn("batch", F.lit(batch).cast("bigint"))
+
+
+def _labelled(totals: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each customer's RFM and nearest centre, under the scaling that was stored with the centres."""
+    features, stored = features_of_lines(totals), centres.collect()
+    labelled = features.points.withColumn("segment", F.lit(None).cast("int"))
+    if stored:
+        moments = {row.feature: (row.mean, row.deviation) for row in stored}
+        scaling = Scaling(*zip(*(moments[name] for name in features.names)))
+        labelled = _model_of(stored, features.names, scaling).label(scaling.apply(features.points))
+    return labelled.select("customer_id", *RFM_FEATURES, F.col("segment").alias("cluster_no"))
+
+
 def _centre_rows(model: KMeansModel, features: Sequence[str], scaling: Scaling) -> list[tuple]:
     return [
         (int(segment), feature, scaled * deviation + mean, mean, deviation)
@@ -88,11 +110,8 @@ def _centre_rows(model: KMeansModel, features: Sequence[str], scaling: Scaling)
     ]
 
 
-def _stored_model(previous: Snapshot | None, features: Sequence[str], scaling: Scaling) -> KMeansModel | None:
-    """The stored centres under today's scaling. They have no units yet in a category that is new."""
-    rows = [] if previous is None else previous.table("centres").collect()
-    if not rows:
-        return None
+def _model_of(rows: Sequence[Row], features: Sequence[str], scaling: Scaling) -> KMeansModel:
+    """Stored centres under a given scaling. They have no units yet in a category that is new."""
     stored = {(row.cluster_no, row.feature): row.centre for row in rows}
     segments = sorted({row.cluster_no for row in rows})
     centres = np.array([[stored.get((segment, feature), 0.0) for feature in features] for segment in segments])

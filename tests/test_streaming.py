@@ -9,6 +9,7 @@ import pytest
 
 from basketlens.queries import streams, streams_sql
 from basketlens.sources import tables
+from basketlens.sources.snapshots import SnapshotStore
 from basketlens.streaming import segments as refresh
 from basketlens.streaming.runs import finish
 from basketlens.streaming.totals import MonthlyTrend
@@ -98,3 +99,14 @@ def test_clusters_adapt_without_refitting_and_keep_their_numbers(spark, tmp_path
     means = brute_force.cluster_means(unscaled, [moves[who][1] for who in ids])
     expected = [(k, names[f], means[k, f], unscaled[:, f].mean()) for k, f in np.ndindex(means.shape)]
     assert_same_rows(job.centres().drop("deviation"), expected)
+
+    def newest_customers() -> set[str]:
+        totals = SnapshotStore(spark, f"{output}/segment_refresh").current().table("totals")
+        return {row.customer_id for row in totals.collect()}
+
+    settled = {who: (cluster, cluster) for who, (_, cluster) in moves.items()}
+    assert arrive(("t3", "toys", 1)) == settled
+    assert newest_customers() == {"t3"}
+    monkeypatch.setattr(refresh, "MAX_PARTS", 2)
+    assert arrive(("g9", "garden", 22), ("g9", "audio", 1)) == {**settled, "g9": (None, 1)}
+    assert newest_customers() > set(settled)
