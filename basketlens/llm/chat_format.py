@@ -5,7 +5,8 @@ Turns are collected and sorted, and adjacent turns of one role are merged into o
     <|start|>user<|body|>Hello<|part|>Anyone there?<|end|><|start|>assistant<|body|>Yes<|end|>
 
 Merging is associative. Stretches of turns are therefore rendered on their own, in different tasks,
-and a very long conversation only has its finished stretches put together in one place.
+and a very long conversation only has its finished stretches put together in one place. That place is
+where its opening stretch already lies, so an ordinary conversation is shuffled once.
 """
 
 import re
@@ -95,9 +96,19 @@ def format_conversations(
     A null role or text is empty. Rows go by ``turn``, nulls last, and then by role and text; repeated
     rows all stay. Rows without a ``conv_id`` are one conversation, and other columns are ignored.
     """
-    stretches = _stretches(turns, template, loss_roles, stretch_turns)
-    in_order = F.sort_array(F.collect_list(F.struct("stretch", "fragment")))["fragment"]
-    whole = stretches.groupBy("conv_id").agg(_transcript(in_order, template).alias("formatted"))
+    rows, fragment = _in_stretches(turns, stretch_turns), _rendered(template, loss_roles)
+    opening = rows.where(F.col("stretch") == 0).groupBy("conversation")
+    openings = opening.agg(F.array(record(stretch=F.lit(0).cast("bigint"), fragment=fragment)).alias("opening"))
+    others = (
+        rows.where(F.col("stretch") != 0)
+        .groupBy("conversation", "stretch")
+        .agg(fragment.alias("fragment"))
+        .groupBy("conversation")
+        .agg(F.collect_list(F.struct("stretch", "fragment")).alias("others"))
+    )
+    stretches = F.sort_array(F.coalesce(F.concat("opening", "others"), "opening", "others"))
+    formatted = _transcript(stretches["fragment"], template).alias("formatted")
+    whole = openings.join(others, "conversation", "full").select("conversation.conv_id", formatted)
     return whole.select("conv_id", "formatted.*")
 
 
@@ -112,11 +123,23 @@ def format_stretches(
     This is the form for conversations that are too long for one row.
     """
     formatted = _transcript(F.array("fragment"), template).alias("formatted")
-    stretches = _stretches(turns, template, loss_roles, stretch_turns).select("conv_id", "stretch", formatted)
-    return stretches.select("conv_id", "stretch", "formatted.*")
+    rows = _in_stretches(turns, stretch_turns)
+    stretches = rows.groupBy("conversation", "stretch").agg(_rendered(template, loss_roles).alias("fragment"))
+    return stretches.select("conversation.conv_id", "stretch", formatted).select("conv_id", "stretch", "formatted.*")
+
+
+def _in_stretches(turns: DataFrame, stretch_turns: int) -> DataFrame:
+    """``(conversation, stretch, row)``. The id is wrapped in a struct, in which a null id joins like any other."""
+    return turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.coalesce(F.expr(f"CAST(turn AS BIGINT) div {stretch_turns:d}"), F.lit(_NO_TURN)).alias("stretch"),
+        record(turn=F.col("turn"), role=or_empty("role"), text=or_empty("text")).alias("row"),
+    )
+
 
+def _rendered(template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
+    """The aggregate that sorts the rows of a stretch and merges them into one fragment."""
 
-def _stretches(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str], stretch_turns: int) -> DataFrame:
     def fragment_of(turn: Column) -> Column:
         def build(body: Column) -> Column:
             role, spans = template.escape(turn["role"]), _span_over(body, turn["role"].isin(*loss_roles))
@@ -124,14 +147,7 @@ def _stretches(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[st
 
         return let(template.escape(turn["text"]), build)
 
-    stretch = F.coalesce(F.expr(f"CAST(turn AS BIGINT) div {stretch_turns:d}"), F.lit(_NO_TURN))
-    row = record(turn=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
-    fragments = F.transform(F.sort_array(F.collect_list("row")), fragment_of)
-    return (
-        turns.select("conv_id", stretch.alias("stretch"), row.alias("row"))
-        .groupBy("conv_id", "stretch")
-        .agg(_merged(fragments, template).alias("fragment"))
-    )
+    return _merged(F.transform(F.sort_array(F.collect_list("row")), fragment_of), template)
 
 
 def _span_over(text: Column, masked: Column) -> Column:

@@ -56,6 +56,13 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     assert format_conversations(table(spark, [], TURNS)).count() == 0
 
 
+def test_rows_without_an_id_are_one_conversation_across_stretches(spark):
+    rows = [(None, turn, "user", str(turn)) for turn in (25, -30, 3, None)] + [(1, 40, "user", "late")]
+    found = format_conversations(table(spark, rows, TURNS), BRACKETS, stretch_turns=10).collect()
+    expected = {None: "[S]user[B]-30[P]3[P]25[P]None[E]", 1: "[S]user[B]late[E]"}
+    assert len(found) == 2 and {row.conv_id: row.transcript for row in found} == expected
+
+
 def test_a_long_conversation_can_stay_in_stretches(spark):
     turns = table(spark, [(None, i, "assistant", str(i)) for i in range(25)], TURNS)
     stretches = by_id(format_stretches(turns, stretch_turns=10), "stretch")
