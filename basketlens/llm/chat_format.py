@@ -21,6 +21,7 @@ from basketlens.llm.columns import let, or_empty, record
 STRETCH_TURNS = 256
 
 _NO_TURN = 2**63 - 1
+_RUN_TEXTS = 128
 
 
 @dataclass(frozen=True)
@@ -174,20 +175,18 @@ def _merged(fragments: Column, template: ChatTemplate) -> Column:
         return F.when(before == role, template.part).otherwise(F.concat_ws("", closing, opening))
 
     def merge(parts: Column, joints: Column) -> Column:
-        def add_end(ends: Column, text: Column) -> Column:
-            return F.array_append(ends, _advanced(F.element_at(ends, -1), text))
-
         def shifted(part: Column, start: Column) -> Column:
             return F.transform(part["spans"], lambda span: _shifted(span, start))
 
-        texts = F.zip_with(joints, parts, lambda lead, part: F.concat(lead, part["body"]))
-        ends = F.slice(F.aggregate(texts, F.array(_origin()), add_end), 1, F.size(parts))
-        return record(
-            first_role=F.element_at(parts, 1)["first_role"],
-            last_role=F.element_at(parts, -1)["last_role"],
-            body=F.concat_ws("", texts),
-            spans=F.flatten(F.zip_with(parts, F.zip_with(ends, joints, _advanced), shifted)),
-        )
+        def joined(texts: Column) -> Column:
+            return record(
+                first_role=F.element_at(parts, 1)["first_role"],
+                last_role=F.element_at(parts, -1)["last_role"],
+                body=F.concat_ws("", texts),
+                spans=F.flatten(F.zip_with(parts, F.zip_with(_starts(texts), joints, _advanced), shifted)),
+            )
+
+        return let(F.zip_with(joints, parts, lambda lead, part: F.concat(lead, part["body"])), joined)
 
     def with_joints(parts: Column) -> Column:
         def lead(part: Column, place: Column) -> Column:
@@ -198,6 +197,21 @@ def _merged(fragments: Column, template: ChatTemplate) -> Column:
     return let(fragments, with_joints)
 
 
+def _starts(texts: Column) -> Column:
+    """Where each text starts once all are joined. Appending copies a list, so a long one is built in runs."""
+
+    def add_end(ends: Column, text: Column) -> Column:
+        return F.array_append(ends, _advanced(F.element_at(ends, -1), text))
+
+    def add_run(runs: Column, first: Column) -> Column:
+        reached = F.element_at(F.element_at(runs, -1), -1)
+        ends = F.aggregate(F.slice(texts, first, _RUN_TEXTS), F.array(reached), add_end)
+        return F.array_append(runs, F.slice(ends, 2, _RUN_TEXTS))
+
+    firsts = F.sequence(F.lit(1), F.size(texts), F.lit(_RUN_TEXTS))
+    return F.slice(F.flatten(F.aggregate(firsts, F.array(F.array(_origin())), add_run)), 1, F.size(texts))
+
+
 def _origin() -> Column:
     return F.expr("named_struct('chars', 0L, 'bytes', 0L)")
 

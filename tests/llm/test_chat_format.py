@@ -63,6 +63,15 @@ def test_rows_without_an_id_are_one_conversation_across_stretches(spark):
     assert len(found) == 2 and {row.conv_id: row.transcript for row in found} == expected
 
 
+@pytest.mark.parametrize("turn", ["CAST(NULL AS BIGINT)", "id * 1000"], ids=["unnumbered", "far apart"])
+def test_the_mask_of_a_huge_conversation_whose_numbers_form_no_stretches(spark, turn):
+    turns = spark.range(100_000).selectExpr("1L AS conv_id", f"{turn} AS turn", "'assistant' AS role", "'é' AS text")
+    [row] = by_id(format_conversations(turns, BRACKETS), "conv_id")
+    assert row["transcript"] == f"[S]assistant[B]{'[P]'.join('é' * 100_000)}[E]"
+    starts = [(span["start"], span["start_byte"]) for span in row["loss_spans"]]
+    assert starts == [(15 + 4 * number, 15 + 5 * number) for number in range(100_000)]
+
+
 def test_a_long_conversation_can_stay_in_stretches(spark):
     turns = table(spark, [(None, i, "assistant", str(i)) for i in range(25)], TURNS)
     stretches = by_id(format_stretches(turns, stretch_turns=10), "stretch")
