@@ -3,8 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but
 the last return the columns that they were given, whatever those are. Null and empty texts pass every
 filter and then have no words to give to the mix. Rows that share an id stay or go together as copies.
+
+``python corpus_pipeline.py corpus/ out/mix`` runs all stages and writes the mix in training order.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.llm import corpus
@@ -14,9 +20,13 @@ from basketlens.llm.near_duplicates import drop_near_duplicates
 from basketlens.llm.queries import DECISION_SCORE, production_mix, production_toxicity_model
 from basketlens.llm.secret_scan import redact_secrets
 from basketlens.llm.toxicity import toxicity
+from basketlens.runtime.files import Files
 from basketlens.runtime.parallel import on_all_cores
+from basketlens.runtime.session import build_session
 from basketlens.runtime.workspace import own_folder
 
+log = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the model rejects."""
@@ -65,7 +75,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         kept, folder = stage(spark, docs, sf_dir), own_folder(spark, name)
         kept.write.parquet(f"{folder.path}/documents")
         docs = spark.read.schema(kept.schema).parquet(f"{folder.path}/documents")
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d documents are left after the %s stage", docs.count(), name)
         if previous is not None:
             previous.remove()
         previous = folder
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the mix to a new folder, whose Parquet files hold it in training order when read by name."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the mix goes; must not exist yet")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    if Files(spark, options.output_dir).count(options.output_dir):
+        parser.error(f"{options.output_dir} already exists")
+    run(spark, options.data_dir).orderBy("slot", "place").write.parquet(options.output_dir)
+    log.info("Wrote the mix to %s", options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

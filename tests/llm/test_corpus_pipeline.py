@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -34,6 +35,21 @@ def test_planted_faults_go_and_clean_documents_reach_the_mix(spark, tmp_path):
     assert "[REDACTED]" in mixed and "madeup123" not in mixed
 
 
+def test_the_command_writes_the_mix_in_order_and_replaces_nothing(spark, tmp_path, caplog):
+    rng = random.Random(2)
+    texts = [prose(rng, 500) for _ in range(20)]
+    arguments = [write_corpus(spark, tmp_path, [*texts, texts[0]], [], []), str(tmp_path / "mix")]
+    with caplog.at_level("INFO", corpus_pipeline.log.name):
+        corpus_pipeline.main(arguments)
+        with pytest.raises(SystemExit):
+            corpus_pipeline.main(arguments)
+    assert "20 documents are left after the near_duplicates stage" in caplog.text
+    pieces = [row for part in sorted(tmp_path.glob("mix/part-*")) for row in pq.read_table(part).to_pylist()]
+    places = [(piece["slot"], piece["place"]) for piece in pieces]
+    assert places == sorted(set(places))
+    assert sum(len(piece["text"].split()) for piece in pieces) == 15_000
+
+
 def test_every_stage_takes_an_empty_corpus_and_filters_keep_its_columns(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [], [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
