@@ -98,6 +98,29 @@ def test_one_fault_fails_the_run_before_any_output(spark, tmp_path, analysis, na
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(
+    ("analysis", "line_ends"), [(run_preference_analysis, ("\r\n", "\n")), (run_value_analysis, ("\n", "\r\n"))]
+)
+def test_mixed_line_ends_lose_no_sale_in_a_file_of_several_splits(spark, corner_dir, tmp_path, analysis, line_ends):
+    folder = corner_files(tmp_path / "data")
+    for file in Path(folder).glob("*.csv"):
+        lines = file.read_text("utf-8-sig").splitlines()
+        lines.insert(3, "")
+        ended = [line + line_ends[2 * number // len(lines)] for number, line in enumerate(lines)]
+        file.write_bytes("".join(ended).encode("utf-8-sig"))
+
+    spark.conf.set("spark.sql.files.openCostInBytes", 200)
+    try:
+        results = analysis(spark, folder, str(tmp_path / "output"), clusters=2)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    if analysis is run_preference_analysis:
+        assert_matches_sql(results.analysis_metrics, sales_sql.SALES_METRICS, corner_dir)
+    else:
+        measures = features_sql.measures(shared_sql.ORDINARY_TRANSACTIONS)
+        assert_matches_sql(results.rfm, f"SELECT {', '.join(results.rfm.columns)} FROM {measures}", corner_dir)
+
+
 def test_the_command_line_reports_an_unreadable_folder(spark, tmp_path, caplog):
     assert main(["value", str(tmp_path / "nowhere"), str(tmp_path / "output")]) == 1
     assert "Customers.csv" in caplog.text
