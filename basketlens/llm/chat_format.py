@@ -12,6 +12,8 @@ where its opening stretch already lies, so an ordinary conversation is shuffled
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +54,13 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._openers(), r"$0\\")
+        initials = sorted({control[0] for control in self.controls})
+        suspect = reduce(or_, map(text.contains, initials))
+        return F.when(suspect, F.regexp_replace(text, self._openers(), r"$0\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The text that was escaped."""
-        return F.regexp_replace(text, rf"({self._openers()})\\", "$1")
+        return F.when(text.contains("\\"), F.regexp_replace(text, rf"({self._openers()})\\", "$1")).otherwise(text)
 
     def read_turns(self, transcript: Column) -> Column:
         """The ``(role, text)`` of every turn of a transcript, as they were before merging and escaping."""
