@@ -65,6 +65,12 @@ def test_masking_leaves_nothing_to_find_and_all_else_alone(spark):
     assert not any(row["secrets"] for row in by_id(find_secrets(masked)))
 
 
+def test_masking_covers_a_password_beyond_its_first_punctuation_mark(spark):
+    texts = numbered(spark, ["set password=madeup1!Tail#99 and pin=12 now"])
+    assert [part["kind"] for part in by_id(find_secrets(texts))[0]["secrets"]] == ["assign"]
+    assert by_id(redact_secrets(texts))[0]["text"] == "set [REDACTED] and pin=12 now"
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     documents = table(spark, [(None, KEY_ID, 5)] * 2, "doc_id BIGINT, text STRING, secrets INT")
     assert [len(row["secrets"]) for row in by_id(find_secrets(documents))] == [1, 1]

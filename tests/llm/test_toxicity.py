@@ -76,6 +76,14 @@ def test_fresh_texts_are_told_apart_and_copies_taint_no_word(spark, model):
     assert scored[0]["score"] == scored[1]["score"] == min(row["score"] for row in scored) > 0
 
 
+def test_an_example_that_is_stored_many_times_taints_no_word(spark):
+    rng = random.Random(4)
+    rows = [(i, insulting(rng, 40) if i % 8 == 0 else prose(rng, 40)) for i in range(200)]
+    rows += [(200, f"{insulting(rng, 40)} marmalade")] * 20
+    model = fit_toxicity(table(spark, rows), table(spark, [(i, int(i % 8 == 0)) for i in range(201)], LABELS))
+    assert {"wazzle", "marmalade"} & set(model.lexicon.terms.to_pylist()) == {"wazzle"}
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, model):
     documents = table(spark, [(None, "wazzle", "old")] * 2, "doc_id BIGINT, text STRING, score STRING")
     first, second = by_id(score_toxicity(documents, model))

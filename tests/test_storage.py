@@ -88,6 +88,17 @@ def test_stray_quotes_do_not_merge_records(small_splits, tmp_path):
     assert_same_rows(records, [(f"P{number}", '5" nail', None, None) for number in range(300)])
 
 
+def test_a_quote_that_is_never_closed_is_an_error_and_swallows_no_records(spark, small_splits, side_by_side, tmp_path):
+    lines = ["ProductID,ProductName", 'P0,"two\nlines"', 'P1,"open', *(f"P{number},nail" for number in range(2, 300))]
+    (tmp_path / "Products.csv").write_text("\n".join(lines))
+
+    def check(session) -> None:
+        with pytest.raises(InvalidInput, match="Products.csv ends inside a quoted field"):
+            read_text_records(session, str(tmp_path), PRODUCTS)
+
+    side_by_side(check, [spark, small_splits])
+
+
 def test_files_read_like_pythons_csv_at_every_split_size(spark, small_splits, side_by_side, tmp_path):
     draw = random.Random(0)
     fields = ["plain", '5" nail', '"two\nlines"', '"a ""b"",\r\n\nc"', '"x" and "y', '"\n"""', '""', "", "é"]
