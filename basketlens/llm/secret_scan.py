@@ -76,6 +76,11 @@ class _Part(NamedTuple):
     rank: int
     end: int
     detector: Detector
+    linked: bool = False
+
+    @property
+    def reported(self) -> bool:
+        return self.linked or self.detector.strong
 
 
 def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
@@ -87,13 +92,12 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     left out. Null and empty texts have no secrets, and every row is scanned on its own.
     """
 
+    def described(part: _Part) -> tuple:
+        return part.detector.kind, part.detector.role, part.start, part.end, part.linked
+
     def measure(texts: pa.Array) -> dict:
-        return {
-            "secrets": [
-                [(part.detector.kind, part.detector.role, part.start, part.end, linked) for part, linked in found]
-                for found in _scan(texts, detectors, reach)
-            ]
-        }
+        found = _scan(texts, detectors, reach)
+        return {"secrets": [[described(part) for part in parts if part.reported] for parts in found]}
 
     return with_fields(documents, measure_texts("text", measure, _SECRETS))
 
@@ -103,7 +107,9 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows, with one ``mask`` in ``text`` for each stretch that ``find_secrets`` reports.
 
-    A column ``n_chars`` follows the new length. Rows without secrets, null texts among them, stay as they are.
+    The mask runs on to the end of any weak match that starts inside the stretch, so a password leaves no tail
+    after a character that the strong detector stops at. A column ``n_chars`` follows the new length. Rows
+    without secrets, null texts among them, stay as they are.
     """
 
     def measure(texts: pa.Array) -> dict:
@@ -116,8 +122,8 @@ def redact_secrets(
     return scanned.withColumns({name: changes[name] for name in changes if name in documents.columns}).drop(masked)
 
 
-def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int) -> list[list[tuple[_Part, bool]]]:
-    """The reported parts of each text. One fast pass of RE2 rules out most texts."""
+def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int) -> list[list[_Part]]:
+    """The parts of each text, reported or not. One fast pass of RE2 rules out most texts."""
     needed = [detector.pattern for detector in detectors if detector.strong or detector.role == SECRET]
     any_needed = "|".join(f"(?:{pattern.replace('(?P<value>', '(?:')})" for pattern in needed)
     found = [[] for _ in range(len(texts))]
@@ -149,7 +155,7 @@ def _outermost(parts: list[_Part]) -> list[_Part]:
     return kept
 
 
-def _link(parts: list[_Part], scope_bounds: list[int], reach: int) -> Iterator[tuple[_Part, bool]]:
+def _link(parts: list[_Part], scope_bounds: list[int], reach: int) -> Iterator[_Part]:
     """A semi-join on intervals by binary search, so that a text full of parts costs no pairs."""
     starts = {role: [part.start for part in parts if part.detector.role == role] for role in COMPLEMENTS}
     ends = {role: sorted(part.end for part in parts if part.detector.role == role) for role in COMPLEMENTS}
@@ -158,18 +164,18 @@ def _link(parts: list[_Part], scope_bounds: list[int], reach: int) -> Iterator[t
         before = partial(_any_between, max(part.start - reach, scope_bounds[scope - 1] + 1), part.start)
         after = partial(_any_between, part.end, min(part.end + reach, scope_bounds[scope]))
         linked = any(before(ends[role]) or after(starts[role]) for role in COMPLEMENTS[part.detector.role])
-        if linked or part.detector.strong:
-            yield part, linked
+        yield part._replace(linked=linked)
 
 
 def _any_between(low: int, high: int, ordered: list[int]) -> bool:
     return bisect_left(ordered, low) < bisect_right(ordered, high)
 
 
-def _mask(text: str, found: list[tuple[_Part, bool]], mask: str) -> str:
+def _mask(text: str, parts: list[_Part], mask: str) -> str:
     pieces, covered = [], -1
-    for part, _ in found:
-        if part.start > covered:
+    for part in parts:
+        if part.reported and part.start > covered:
             pieces += [text[max(covered, 0) : part.start], mask]
-        covered = max(covered, part.end)
+        if part.reported or part.start < covered:
+            covered = max(covered, part.end)
     return "".join(pieces) + text[covered:]

@@ -66,6 +66,7 @@ def test_masking_leaves_nothing_to_find_and_all_else_alone(spark):
 
 
 def test_masking_covers_a_password_beyond_its_first_punctuation_mark(spark):
+    # This password is made up for the test.
     texts = numbered(spark, ["set password=madeup1!Tail#99 and pin=12 now"])
     assert [part["kind"] for part in by_id(find_secrets(texts))[0]["secrets"]] == ["assign"]
     assert by_id(redact_secrets(texts))[0]["text"] == "set [REDACTED] and pin=12 now"
