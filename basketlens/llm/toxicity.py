@@ -52,12 +52,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    Copies and near copies count about once, or all words of a much copied text would look toxic. The
-    calibration scores each example as if it had been left out of the counts. Without examples, every
-    text scores 0.5; with one label only, about that label.
+    The corpus is read once. Repeated rows and copies count once and near copies about once, or all words of
+    a much copied text would look toxic. The calibration scores each example as if it had been left out of
+    the counts. Without examples, every text scores 0.5; with one label only, about that label.
     """
     sampled = labelled_texts(documents, sample_labels(labels, label_column, max_examples))
-    examples = labelled_texts(documents, checkpoint(_one_per_family(sampled)))
+    examples = checkpoint(_one_per_family(sampled), free_shuffles=True)
     counts = count_terms(examples, max_terms)
     trials = _left_out_segments(examples, counts, priors)
     clean = [trial for trial in trials if not trial["label"]]
@@ -116,13 +116,13 @@ def _scores(segments: list[Segment]) -> list[float]:
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """``(doc_id, label)`` of one example for each label and lowest shingle hash."""
+    """The first ``(doc_id, label, text)`` for each label and lowest shingle hash."""
 
     def measure(texts: pa.Array) -> dict:
         return {"family": [next(chain(shingles.view(np.int64), [0])) for shingles in shingle_sets(texts, 5)]}
 
-    families = examples.select("doc_id", "label", measure_texts("text", measure, "family BIGINT").alias("family"))
-    return families.groupBy("label", "family").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label")
+    families = with_fields(examples, measure_texts("text", measure, "family BIGINT")).groupBy("label", "family")
+    return families.agg(F.min(F.struct("doc_id", "label", "text")).alias("first")).select("first.*")
 
 
 def _left_out_segments(examples: DataFrame, counts: TermCounts, priors: Priors) -> list[dict]:
