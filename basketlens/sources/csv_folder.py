@@ -25,6 +25,7 @@ def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, requir
     """The layout's fields as text, bound by header name. An empty field is null unless it is quoted.
 
     Extra columns are ignored. An absent column is null, or an error if it is among the ``required``.
+    A quoted field that is never closed is an error too.
     """
     path = f"{data_dir}/{layout.file_name}"
     headers, records = _read_headed(spark, path)
@@ -49,7 +50,9 @@ def _read_headed(spark: SparkSession, path: str, line_end: str = "\n") -> tuple[
 
     records, census = lines, _census(lines, header)
     if census.any_open:
-        records = rejoin_records(lines)
+        records, unclosed = rejoin_records(lines)
+        if unclosed:
+            raise InvalidInput(f"{unclosed} ends inside a quoted field.")
         # A line that looks like the header may have been part of a field.
         census = _census(records, header) if census.repeats else census
     if census.fewest_headers == 0:

@@ -8,7 +8,7 @@ A quote opens a field only at the field's start; any other stray quote is text.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketlens.runtime.workspace import checkpoint
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # Complete fields, and then a quoted one that is still open.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -23,8 +23,12 @@ def leaves_field_open(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_OPEN)
 
 
-def rejoin_records(lines: DataFrame) -> DataFrame:
-    """``(file, value)`` for every record, from the lines ``(file, split, value)`` in the order of their scan."""
+def rejoin_records(lines: DataFrame) -> tuple[DataFrame, str | None]:
+    """``(file, value)`` for every record, from the lines ``(file, split, value)`` in the order of their scan.
+
+    Also names a file that ends inside a quoted field, if there is one. Its last record would hold all
+    lines from that quote on, so the records should not be read then.
+    """
     in_split = Window.partitionBy("file", "split").orderBy("line")
     own = [leaves_field_open(text) for text in (F.col("value"), F.concat(F.lit('"'), "value"))]
     marked = lines.withColumn("line", F.monotonically_increasing_id()).withColumns(dict(zip(_CASES, own)))
@@ -40,17 +44,18 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
 
     read = checkpoint(_chained(marked, in_split).withColumns({case: reading(case) for case in _CASES}))
     chosen = F.when(F.col("starts_inside"), F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
-    placed = read.join(_split_starts(read), ["file", "split"])
+    starts, unclosed = checkpoint_with(_split_starts(read), "min(if(ends_file_open, file, NULL))")
+    placed = read.join(starts, ["file", "split"])
     rejoined = (
         placed.where(chosen["partial"])
         .groupBy("file", F.col("earlier_records") + chosen["record"])
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n') AS value"))
     )
-    return placed.where(~chosen["partial"]).select("file", "value").union(rejoined.select("file", "value"))
+    return placed.where(~chosen["partial"]).select("file", "value").union(rejoined.select("file", "value")), unclosed
 
 
 def _split_starts(read: DataFrame) -> DataFrame:
-    """Per split: whether it ``starts_inside`` a field, and how many ``earlier_records`` have ended."""
+    """Per split: whether it ``starts_inside`` a field or ``ends_file_open``, and the ``earlier_records``."""
     in_file = Window.partitionBy("file").orderBy("split")
     splits = read.groupBy("file", "split").agg(
         *[F.max_by(f"{case}.open", "line").alias(case) for case in _CASES],
@@ -60,7 +65,9 @@ def _split_starts(read: DataFrame) -> DataFrame:
     return (
         _chained(splits, in_file)
         .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_file))
-        .select("file", "split", "starts_inside", (F.sum(ended).over(in_file) - ended).alias("earlier_records"))
+        .withColumn("ends_file_open", F.col("open_from_outside") & F.lead("split").over(in_file).isNull())
+        .withColumn("earlier_records", F.sum(ended).over(in_file) - ended)
+        .select("file", "split", "starts_inside", "ends_file_open", "earlier_records")
     )
 
 
