@@ -29,6 +29,10 @@ class Files:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether the path exists and is no folder."""
         return self._system.isFile(self._path(path))
@@ -52,6 +56,11 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not publish {path}.")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
     def make_folder(self, prefix: str) -> OwnFolder:
         """A new, empty folder whose path starts with the prefix."""
         path = f"{prefix}-{uuid.uuid4().hex}"

@@ -1,11 +1,13 @@
 """Result tables. Each is a named folder of part files inside an output folder.
 
-Writing a table again replaces its part files through Spark's overwrite mode. Nothing else is ever
-replaced: if the name is taken by anything but such a table, the write is refused.
+Writing a table again replaces it only once the new one is complete, so a failed rerun loses nothing.
+The earlier table is not deleted: it is kept below ``_replaced`` in the output folder, for its owner to
+restore or discard. If the name is taken by anything but such a table, the write is refused.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from basketlens.runtime.files import Files
 
 log = logging.getLogger(__name__)
 
+REPLACED_FOLDER = "_replaced"
+
 # Standard CSV: a header, quotes doubled inside quoted fields, and spaces kept as they are.
 CSV_DIALECT = {
     "header": True,
@@ -32,9 +36,7 @@ _RECORDS_PER_CSV_FILE = 500_000
 
 def write_table(table: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    path = _table_path(table.sparkSession, output_dir, name)
-    table.write.mode("overwrite").parquet(path)
-    log.info("Wrote %s", path)
+    path = _store(table.sparkSession, table.write.parquet, output_dir, name)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -43,18 +45,36 @@ def write_csv(table: DataFrame, output_dir: str, name: str, headers: Mapping[str
 
     ``headers`` gives columns another name in the files. Every value survives the round trip.
     """
-    path = _table_path(table.sparkSession, output_dir, name)
     headed = table.toDF(*[(headers or {}).get(column, column) for column in table.columns])
-    headed.write.mode("overwrite").options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_RESULT_FORMAT).csv(path)
-    log.info("Wrote %s", path)
+    writer = headed.write.options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_RESULT_FORMAT)
+    path = _store(table.sparkSession, writer.csv, output_dir, name)
     reader = table.sparkSession.read.options(multiLine=True, mode="FAILFAST", **_RESULT_FORMAT, **KEEP_EMPTY_TEXT)
     return reader.schema(headed.schema).csv(path).toDF(*table.columns)
 
 
-def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
+def _store(spark: SparkSession, save: Callable[[str], None], output_dir: str, name: str) -> str:
     if not output_dir or not name or name.startswith(".") or "/" in name:
         raise ValueError(f"A table needs an output folder and a plain name, not {output_dir!r} and {name!r}.")
     path, files = f"{output_dir}/{name}", Files(spark, output_dir)
-    if files.is_file(path) or files.count(f"{path}/*") > files.count(f"{path}/{{part-*,_*,.*}}"):
+    if not files.exists(path):
+        save(path)
+    elif files.is_file(path) or files.count(f"{path}/*") > files.count(f"{path}/{{part-*,_*,.*}}"):
         raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced.")
+    else:
+        _replace(files, save, output_dir, name)
+        spark.catalog.refreshByPath(path)
+    log.info("Wrote %s", path)
     return path
+
+
+def _replace(files: Files, save: Callable[[str], None], output_dir: str, name: str) -> None:
+    aside = files.make_folder(f"{output_dir}/{REPLACED_FOLDER}/{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+    path, draft, earlier = f"{output_dir}/{name}", f"{aside.path}/draft", f"{aside.path}/table"
+    try:
+        save(draft)
+    except Exception:
+        aside.remove()
+        raise
+    files.move(path, earlier)
+    files.move(draft, path)
+    log.info("Kept the earlier %s as %s", path, earlier)

@@ -51,6 +51,15 @@ def test_a_second_write_replaces_only_its_own_table(spark, tmp_path, write):
     assert (tmp_path / "numbers" / "mine.csv").read_text() == "keep me too"
 
 
+def test_a_rerun_keeps_the_earlier_table_whether_it_fails_or_not(spark, tmp_path):
+    first = write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(first.where("raise_error('made to fail') IS NULL"), str(tmp_path), "numbers")
+    assert_same_rows(write_table(first.selectExpr("id + 10 AS id"), str(tmp_path), "numbers"), [(10,), (11,), (12,)])
+    [earlier] = tmp_path.glob("_replaced/*/*")
+    assert_same_rows(spark.read.parquet(str(earlier)), [(0,), (1,), (2,)])
+
+
 @pytest.fixture
 def small_splits(spark):
     """A session in which a few kilobytes are a large file."""
