@@ -1,6 +1,7 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -76,11 +77,11 @@ def join_spread(
     if max(tasks_needed) == 1:
         return rows.join(lookup, keys, how)
 
-    tasks = F.get(array_literal(tasks_needed, "int"), census.bucket(keys))
+    tasks, salt = F.get(array_literal(tasks_needed, "int"), census.bucket(keys)), f"_salt_{uuid.uuid4().hex}"
     # The input partition is a salt that also separates identical rows and is the same on a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), tasks))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), tasks))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
