@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.vectors import array_literal
-from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.joins import join_spread, shuffle_partitions
 from basketlens.runtime.workspace import checkpoint_with
 
 # Up to this many rows in all, one window per group is cheaper than ranking in ranges.
@@ -45,3 +45,20 @@ def with_rank(table: DataFrame, name: str, score: Column, within: str, key: str)
     groups = placed.groupBy(within).agg(F.min("_place").alias("_group_start"))
     starts = join_spread(join_spread(placed, ties, [within, "_score"]), groups, within, origin=placed)
     return starts.select(*table.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name))
+
+
+def first_per_group(table: DataFrame, name: str, group: str, order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group by a column of unique values, with their place from 1 as ``name``.
+
+    Spark trims groups before the shuffle only up to a small count. Beyond that, each group is first trimmed
+    in as many parts as there are partitions, so that a huge one never reaches a single task.
+    """
+
+    def trimmed(rows: DataFrame, *parts: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(group, *parts).orderBy(order))
+        return rows.withColumn(name, place).where(F.col(name) <= count)
+
+    spark = table.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        table = trimmed(table, F.pmod(F.xxhash64(order), F.lit(shuffle_partitions(spark))))
+    return trimmed(table)

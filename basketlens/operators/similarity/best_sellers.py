@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.ranking import first_per_group
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # Bounds are compared with this much leeway, which covers single precision and the rounding of scores.
@@ -94,10 +95,9 @@ def _with_twins(bounds: DataFrame, ordinary_terms: DataFrame, matches: int) -> D
         ordinary_terms.where("term < 0").groupBy("number").agg(F.count("*").alias("setbacks")),
         "coalesce(max(setbacks), 0)",
     )
-    twin = F.row_number().over(Window.partitionBy("popular_hash").orderBy("customer_id"))
-    twins = bounds.select("number", twin.alias("twin")).where(F.col("twin") <= matches + 1 + most_setbacks)
+    twins = first_per_group(bounds, "twin", "popular_hash", "customer_id", matches + 1 + most_setbacks)
     return (
-        bounds.join(twins, "number", "left")
+        bounds.join(twins.select("number", "twin"), "number", "left")
         .join(setbacks, "number", "left")
         .withColumn("twins_needed", matches + 1 + F.zeroifnull("setbacks"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlens.operators.common.components import connected_components
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.quantiles import exact_quantiles
-from basketlens.operators.common.ranking import with_rank, with_row_number
+from basketlens.operators.common.ranking import first_per_group, with_rank, with_row_number
 from basketlens.operators.common.small import collect_bounded, small_table
 from tests.compare import assert_same_rows
 
@@ -53,6 +53,14 @@ def test_ranks_across_ranges(spark, tiny_tasks, no_broadcasts):
     assert_same_rows(with_rank(table, "rank", F.col("score"), within="team", key="id"), ranks)
 
 
+@pytest.mark.parametrize(("count", "shuffles"), [(3, 1), (1_200, 2)])
+def test_a_huge_group_is_trimmed_before_it_meets_in_one_task(spark, count, shuffles):
+    table = spark.range(20_000).selectExpr("if(id < 19998, 'big', 'small') AS team", "id")
+    first = first_per_group(table, "place", "team", "id", count)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+    assert_same_rows(first, [("big", n, n + 1) for n in range(count)] + [("small", 19_998, 1), ("small", 19_999, 2)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, tiny_tasks, no_broadcasts, how):
     rows = small_table(spark, [(["hot", None, f"k{n % 50}"][n % 3], n % 2) for n in range(900)], "key STRING, x INT")
