@@ -76,11 +76,30 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS, small_node: int = SMALL_NODE
 ) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, unchanged."""
-    name = unused_name()
-    classes = near_duplicate_classes(documents, forest, shingle_words, small_node)
-    dropped = classes.where(~F.col("kept")).select(F.col("doc_id").alias(name))
-    return documents.join(dropped, F.col("doc_id") == F.col(name), "anti")
+    """The rows that ``near_duplicate_classes`` keeps, unchanged.
+
+    Of rows with the same id and text, one stays: the first by their other columns, compared as JSON.
+    Rows without an id all stay.
+    """
+    key = unused_name()
+    classes = near_duplicate_classes(documents, forest, shingle_words, small_node).where("doc_id IS NOT NULL")
+    affected, count, repeated = checkpoint_with(
+        classes.groupBy(F.col("doc_id").alias(key), "kept").count().where("NOT kept OR count > 1").drop("count"),
+        "count(*)",
+        "count_if(kept)",
+    )
+
+    def rows(how: str, ids: DataFrame, size: int) -> DataFrame:
+        keyed = documents.withColumn(key, F.col("doc_id").cast("bigint"))
+        return join_spread(keyed, ids.select(key), key, how, lookup_rows=size).drop(key)
+
+    single = rows("anti", affected, count)
+    return single.union(_one_per_text(rows("inner", affected.where("kept"), repeated))) if repeated else single
+
+
+def _one_per_text(documents: DataFrame) -> DataFrame:
+    copies = documents.select(F.struct("*").alias("whole")).groupBy("whole.doc_id", "whole.text")
+    return copies.agg(F.min_by("whole", F.to_json(F.col("whole").dropFields("text"))).alias("first")).select("first.*")
 
 
 def _with_profile(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:

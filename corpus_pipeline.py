@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but
 the last return the columns that they were given, whatever those are. Null and empty texts pass every
-filter and then have no words to give to the mix. Rows that share an id stay or go together as copies.
+filter and then have no words to give to the mix. Rows that share an id stay or go together as copies,
+and one is left of those that share their text too.
 
 ``python corpus_pipeline.py corpus/ out/mix`` runs all stages and writes the mix in training order.
 """
@@ -94,7 +95,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    if Files(spark, options.output_dir).count(options.output_dir):
+    if Files(spark, options.output_dir).exists(options.output_dir):
         parser.error(f"{options.output_dir} already exists")
     run(spark, options.data_dir).orderBy("slot", "place").write.parquet(options.output_dir)
     log.info("Wrote the mix to %s", options.output_dir)

@@ -72,11 +72,21 @@ def test_a_long_chain_of_links_gets_its_smallest_id(spark):
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
-    rows = [(None, "same", "a"), *[(1, "same", "b")] * 2, (5, None, "e"), (2, "same", "c"), (2, "other", "d")]
-    assert_same_rows(drop_near_duplicates(table(spark, rows, "doc_id INT, text STRING, kept STRING")), rows[:4])
+    staying = [(None, "same", "a"), (1, "same", "b"), (5, None, "e")]
+    rows = [(1, "same", "z"), (1, "same", "b"), *staying, (2, "same", "c"), (2, "other", "d")]
+    assert_same_rows(drop_near_duplicates(table(spark, rows, "doc_id INT, text STRING, kept STRING")), staying)
     assert near_duplicate_classes(numbered(spark, [])).count() == 0
 
 
+def test_dropping_spreads_a_hot_id_and_keeps_every_column_in_place(spark, tiny_tasks, no_broadcasts):
+    staying = [("mine", None, "no id")] * 30 + [("mine", i, f"text {i}") for i in range(30)]
+    rows = [*staying, *[("mine", 7, "text 7")] * 30, ("mine", 99, "text 3")]
+    documents = table(spark, rows, "_salt STRING, doc_id BIGINT, text STRING").selectExpr("*", "map(1, 2) AS `a.b`")
+    left = drop_near_duplicates(documents)
+    assert left.dtypes == documents.dtypes
+    assert_same_rows(left.drop("a.b"), staying)
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_rows):
     expected = brute_force((row["doc_id"], row["text"]) for row in corpus_rows)
     assert_same_rows(queries.near_duplicates(spark, corpus_dir), expected)
