@@ -6,22 +6,28 @@ longer context has ruled out. The statistics stay frozen while a text is coded,
 needs the fewest bits wins.
 
 A node of a tree is an integer: a leading 1, then the bytes of its context, then its own byte.
+
+No count is ever dropped. Tasks hold the most frequent contexts, each with all its nodes. A gram with any
+other context is priced in a shard that fetches the contexts it needs, and so costs exactly the same bits.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.batches import measure_texts, offsets_of, raw_bytes, readable
-from basketlens.llm.columns import with_fields
-from basketlens.operators.common.small import collect_bounded
-from basketlens.runtime.workspace import checkpoint_with
+from basketlens.llm.columns import unused_name, with_fields
+from basketlens.llm.words import list_per_text
+from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.small import collect_bounded, small_table
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 UNDETERMINED = "und"
 
@@ -31,6 +37,11 @@ _ROOT = 1
 # Code lengths are added as whole multiples of this, so that a text's result does not depend on its batch.
 _BIT_UNIT = 2**-24
 
+# There is a shard for every so many nodes and grams.
+_SHARD_ROWS = 250_000
+
+_VERDICT = "lang_pred STRING, score DOUBLE, bits DOUBLE"
+
 
 class ContextTree:
     """One language's counts, turned into the bits that each byte and each escape costs."""
@@ -61,30 +72,37 @@ class ContextTree:
         return bits
 
 
+class StoredCounts(NamedTuple):
+    """All ``size`` rows of ``(lang, node, count)``, and the sorted contexts that are also ``held`` in the tasks."""
+
+    nodes: DataFrame
+    size: int
+    held: np.ndarray
+
+
 class LanguageModels(NamedTuple):
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, in alphabetical order, and the ``stored`` counts if these lack any."""
 
     trees: dict[str, ContextTree]
     order: int
+    stored: StoredCounts | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text, in a column per language. Each distinct gram is priced once."""
+        """The bits of each text, in a column per language. Stored counts are looked up by Spark jobs."""
+        if self.stored is None:
+            return _code_lengths(self.trees, self.order, texts)
         units = np.zeros((len(texts), len(self.trees)), np.int64)
-        for grams, bounds in _gram_blocks(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-            places = places[encoded.indices.to_numpy()]
-            for column, tree in enumerate(self.trees.values()):
-                prices = np.rint(tree.bits(distinct, self.order) / _BIT_UNIT).astype(np.int64)
-                units[:, column] += np.diff(offsets_of(prices[places])[bounds])
+        rows = small_table(self.stored.nodes.sparkSession, enumerate(texts.to_pylist()), "row INT, text STRING")
+        for found in rows.select("row", _digest()).join(_units_by_digest(rows, self), "digest").collect():
+            units[found["row"]] = found["units"]
         return units * _BIT_UNIT
 
 
 def fit_languages(documents: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModels:
     """Count contexts of up to ``order`` bytes in every whole ``text`` whose ``lang`` is not null.
 
-    All counting happens in Spark. If the trees have more than ``max_nodes`` nodes, each language
-    keeps an equal share of its most frequent ones, and shorter contexts code the rest.
+    All counts are made and kept in Spark. The tasks get the roots and at most ``max_nodes`` other nodes,
+    which bounds their memory and does not change any result.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must lie between 0 and 6.")
@@ -99,35 +117,146 @@ def fit_languages(documents: DataFrame, order: int = 4, max_nodes: int = 2_000_0
         .agg(F.sum("count").alias("count")),
         "count(*)",
     )
-    kept = (nodes if size <= max_nodes else _pruned(nodes, max_nodes)).toArrow()
-    languages = {name: kept.filter(pc.field("lang") == name) for name in sorted(kept["lang"].unique().to_pylist())}
-    trees = {name: ContextTree(own["node"].to_numpy(), own["count"].to_numpy()) for name, own in languages.items()}
-    return LanguageModels(trees, order)
+    if size <= max_nodes:
+        return LanguageModels(_trees(nodes.toArrow()), order)
+    head = _of_frequent_contexts(nodes, max_nodes).toArrow()
+    stored = StoredCounts(nodes, size, np.unique(head["node"].to_numpy() >> 8))
+    return LanguageModels(_trees(head), order, stored)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` and the text's code length in ``bits``, without a shuffle.
+    """Add ``lang_pred``, its ``score`` and the text's code length in ``bits``.
 
     The score is the winner's posterior probability if all languages are equally likely. A tie goes to
     the first in alphabetical order. A text that is null or has no letter, and any text where no
     language was learned, is ``und`` with score 0 and null bits.
+
+    Nothing is shuffled if the tasks hold all counts. Otherwise the documents are read more than once,
+    and joined with their verdicts by a digest of the text.
+    """
+    trees, order, languages = models.trees, models.order, list(models.trees)
+    if models.stored is None:
+
+        def measure(texts: pa.Array) -> dict:
+            return _verdicts(languages, _code_lengths(trees, order, texts), _has_letter(texts))
+
+        return with_fields(documents, measure_texts("text", measure, _VERDICT, 4 * _BLOCK_BYTES))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch["units"].flatten().to_numpy().reshape(-1, len(languages)) * _BIT_UNIT
+            found = _verdicts(languages, bits, batch["lettered"].to_numpy(zero_copy_only=False))
+            yield pa.record_batch({"digest": batch["digest"], **found})
+
+    key, verdict = unused_name(), unused_name()
+    judged = _units_by_digest(documents, models).mapInArrow(judge, f"digest BINARY, {_VERDICT}")
+    verdicts = judged.select("digest", F.struct(*judged.columns[1:])).toDF(key, verdict)
+    joined = join_spread(documents.withColumn(key, _digest()), verdicts, key, "left")
+    return with_fields(joined, F.col(verdict)).drop(key, verdict)
+
+
+def _verdicts(languages: list[str], bits: np.ndarray, lettered: np.ndarray) -> dict:
+    if not languages:
+        return {"lang_pred": [UNDETERMINED] * len(bits), "score": [0.0] * len(bits), "bits": [None] * len(bits)}
+    names, fewest = np.array([*languages, UNDETERMINED], object), bits.min(axis=1)
+    return {
+        "lang_pred": names[np.where(lettered, bits.argmin(axis=1), -1)],
+        "score": lettered / np.exp2(fewest[:, None] - bits).sum(axis=1),
+        "bits": pa.array(fewest, mask=~lettered),
+    }
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(readable("text"), 256)).alias("digest")
+
+
+def _units_by_digest(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """``(digest, lettered, units)`` for every distinct text, with its code length in each language."""
+    measure = partial(_price_held, models.trees, models.order, models.stored.held)
+    fields = "lettered BOOLEAN, units ARRAY<BIGINT>, rare ARRAY<STRUCT<gram: BIGINT, times: BIGINT>>"
+    measured = documents.select(_digest(), measure_texts("text", measure, fields, 4 * _BLOCK_BYTES).alias("found"))
+    texts, count = checkpoint_with(
+        measured.select("digest", "found.*").dropDuplicates(["digest"]), "count(*)", free_shuffles=True
+    )
+    rare = texts.select("digest", "lettered", F.inline("rare"))
+    priced = join_spread(rare, _price_stored(rare, models.stored, models.order), "gram", largest_key_rows=count)
+    parts = priced.drop("gram").unionByName(texts.drop("rare").withColumn("times", F.lit(1)))
+    sums = [F.sum(F.col("times") * F.get("units", column)) for column in range(len(models.trees))]
+    return parts.groupBy("digest", "lettered").agg(F.array(*sums).alias("units"))
+
+
+def _price_held(trees: dict[str, ContextTree], order: int, held: np.ndarray, texts: pa.Array) -> dict:
+    """Per text: the ``units`` of the grams whose context is held, and how often it has each other, ``rare`` one."""
+    units, rare = np.zeros((len(texts), len(trees)), np.int64), [np.empty((3, 0), np.int64)]
+    for grams, bounds in _gram_blocks(texts, order):
+        distinct, places = _distinct(grams)
+        known = _find(held, distinct >> 8 | 256**order)[1][places]
+        units += _sum_prices(trees, order, distinct, places[known], offsets_of(known)[bounds])
+        rows = np.searchsorted(bounds, np.flatnonzero(~known), "right") - 1
+        pairs, times = np.unique(rows * len(distinct) + places[~known], return_counts=True)
+        rare.append(np.stack([pairs // len(distinct), distinct[pairs % len(distinct)], times]))
+    rows, grams, times = np.hstack(rare)
+    listed = list_per_text(rows, len(texts), gram=grams, times=times)
+    return {"lettered": _has_letter(texts), "units": units.tolist(), "rare": listed}
+
+
+def _price_stored(rare: DataFrame, stored: StoredCounts, order: int) -> DataFrame:
+    """``(gram, units)`` for every distinct ``gram``.
+
+    Grams share a shard if their contexts differ at most in the oldest byte. So at most 65,536 have to
+    stay together, and the two longest kinds of context, which have most of the nodes, move only once.
     """
-    names = np.array([*models.trees, UNDETERMINED], object)
 
-    def measure(texts: pa.Array) -> dict:
-        if not models.trees:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts), "bits": [None] * len(texts)}
-        bits = models.code_lengths(texts)
-        fewest = bits.min(axis=1)
-        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        return {
-            "lang_pred": names[np.where(lettered, bits.argmin(axis=1), -1)],
-            "score": lettered / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            "bits": pa.array(fewest, mask=~lettered),
-        }
+    def price(grams: pa.Table, nodes: pa.Table) -> pa.Table:
+        units = np.column_stack([_prices(tree, grams["gram"].to_numpy(), order) for tree in _trees(nodes).values()])
+        bounds = np.arange(0, units.size + 1, units.shape[1], dtype=np.int32)
+        return pa.table({"gram": grams["gram"], "units": pa.ListArray.from_arrays(bounds, units.ravel())})
+
+    distinct, count = checkpoint_with(rare.select("gram").distinct(), "count(*)", free_shuffles=True)
+    shards = max(math.ceil((stored.size + count) / _SHARD_ROWS), rare.sparkSession.sparkContext.defaultParallelism)
+    contexts = [F.shiftright("gram", 8) % 256**length + 256**length for length in range(order + 1)]
+    shard = F.pmod(F.xxhash64(contexts[max(order - 1, 0)]), F.lit(shards))
+    needed = distinct.select(shard.alias("asker"), F.explode(F.array(*contexts)).alias("context")).distinct()
+    fetched = needed.join(stored.nodes.withColumn("context", F.shiftright("node", 8)), "context").drop("context")
+    dealt = distinct.withColumn("shard", shard).groupBy("shard").cogroup(fetched.groupBy("asker"))
+    return checkpoint(dealt.applyInArrow(price, "gram BIGINT, units ARRAY<BIGINT>"), free_shuffles=True)
+
+
+def _trees(nodes: pa.Table) -> dict[str, ContextTree]:
+    languages = {name: nodes.filter(pc.field("lang") == name) for name in sorted(nodes["lang"].unique().to_pylist())}
+    return {name: ContextTree(own["node"].to_numpy(), own["count"].to_numpy()) for name, own in languages.items()}
 
-    fields = "lang_pred STRING, score DOUBLE, bits DOUBLE"
-    return with_fields(documents, measure_texts("text", measure, fields, 4 * _BLOCK_BYTES))
+
+def _prices(tree: ContextTree, grams: np.ndarray, order: int) -> np.ndarray:
+    return np.rint(tree.bits(grams, order) / _BIT_UNIT).astype(np.int64)
+
+
+def _code_lengths(trees: dict[str, ContextTree], order: int, texts: pa.Array) -> np.ndarray:
+    units = np.zeros((len(texts), len(trees)), np.int64)
+    for grams, bounds in _gram_blocks(texts, order):
+        units += _sum_prices(trees, order, *_distinct(grams), bounds)
+    return units * _BIT_UNIT
+
+
+def _sum_prices(
+    trees: dict[str, ContextTree], order: int, distinct: np.ndarray, places: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """The units of the grams ``distinct[places]`` between the bounds. Each distinct gram is priced once."""
+    units = np.zeros((len(bounds) - 1, len(trees)), np.int64)
+    for column, tree in enumerate(trees.values()):
+        units[:, column] = np.diff(offsets_of(_prices(tree, distinct, order)[places])[bounds])
+    return units
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and the place of each gram among them."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
 
 
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,17 +289,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield from pa.table(columns, ["lang", "gram", "count"]).to_batches()
 
 
-def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each language at a count. A shorter context is never rarer, so the trees stay whole."""
-    levelled = nodes.withColumn("level", F.length(F.bin("count")))
-    levels = collect_bounded(levelled.groupBy("lang", "level").count(), max_nodes, "languages and count levels")
-    share, above, lowest = max_nodes / len({row[0] for row in levels}), defaultdict(int), {}
-    for language, level, size in reversed(levels):
-        above[language] += size
-        if above[language] <= share:
-            lowest[language] = level
-    cut = F.map_from_arrays(F.lit(list(lowest)).cast("array<string>"), F.lit(list(lowest.values())).cast("array<int>"))
-    return levelled.where((F.col("level") >= cut[F.col("lang")]) | (F.shiftright("node", 8) == _ROOT))
+def _of_frequent_contexts(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """All nodes, in all languages, of the contexts above a count. A shorter context is never rarer."""
+    placed = nodes.withColumn("context", F.shiftright("node", 8))
+    contexts = checkpoint(
+        placed.groupBy("context").agg(F.length(F.bin(F.sum("count"))).alias("level"), F.count("*").alias("size")),
+        free_shuffles=True,
+    )
+    levels = collect_bounded(contexts.groupBy("level").agg(F.sum("size").alias("size")), 64, "count levels")
+    fitting = [level for level, _ in levels if sum(size for other, size in levels if other >= level) <= max_nodes]
+    frequent = contexts.where(F.col("level").isin(fitting) | (F.col("context") == _ROOT))
+    return placed.join(F.broadcast(frequent.select("context")), "context").drop("context")
 
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

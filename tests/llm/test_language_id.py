@@ -70,6 +70,19 @@ def test_pruned_trees_are_still_distributions_and_still_accurate(spark, training
     assert pruned.code_lengths(pa.array(texts)).argmin(axis=1).tolist() == [0, 1, 2]
 
 
+@pytest.mark.parametrize("order, max_nodes", [(4, 1), (4, 3000), (1, 100)])
+def test_the_nodes_that_tasks_hold_do_not_change_any_result(spark, training, order, max_nodes):
+    rng = random.Random(5)
+    texts = [prose(rng, count, syllables) for syllables in LANGUAGES.values() for count in (1, 2, 3, 50)]
+    texts += [*ODD_TEXTS, "12 😀!", prose(rng, 50) * 10_000]
+    rows = [(i // 2, text, "old") for i, text in enumerate(texts)] * 2 + [(None, "ba", "old")]
+    documents, known = table(spark, rows, "doc_id BIGINT, text STRING, score STRING"), table(spark, training, LABELLED)
+    whole, bounded = fit_languages(known, order), fit_languages(known, order, max_nodes)
+    found, expected = (Counter(identify_languages(documents, models).collect()) for models in (bounded, whole))
+    assert sum((found - expected).values()) == 0 and found.total() == len(rows)
+    assert whole.stored is None and bounded.stored.size > max_nodes
+
+
 def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, models):
     rng = random.Random(4)
     mostly_cc = f"{prose(rng, 5000)} {prose(rng, 300_000, LANGUAGES['cc'])}"
