@@ -7,7 +7,7 @@ figure of evidence. A logistic curve turns that into a probability.
 """
 
 import math
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,9 +21,11 @@ from basketlens.llm.columns import with_fields
 from basketlens.llm.examples import MAX_EXAMPLES, labelled_texts, sample_labels
 from basketlens.llm.logistic import fit_rising_curve, sigmoid
 from basketlens.llm.maximal_segments import ExtremeValues, Segment, maximal_segments
+from basketlens.llm.near_duplicates import near_duplicate_classes
 from basketlens.llm.toxic_terms import Lexicon, Priors, TermCounts, count_terms
-from basketlens.llm.words import NOT_ALPHANUMERIC, Words, list_per_text, shingle_sets
-from basketlens.runtime.workspace import checkpoint
+from basketlens.llm.words import NOT_ALPHANUMERIC, Words, list_per_text
+from basketlens.operators.common.joins import join_spread
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 # Scores are added as whole multiples of this, so that a text's result does not depend on its batch.
 _SCORE_UNIT = 2**-20
@@ -52,12 +54,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    The corpus is read once. Repeated rows and copies count once and near copies about once, or all words of
+    The corpus is read once. Repeated rows, copies and confirmed near copies count once, or all words of
     a much copied text would look toxic. The calibration scores each example as if it had been left out of
     the counts. Without examples, every text scores 0.5; with one label only, about that label.
     """
     sampled = labelled_texts(documents, sample_labels(labels, label_column, max_examples))
-    examples = checkpoint(_one_per_family(sampled), free_shuffles=True)
+    examples = _one_per_family(sampled)
     counts = count_terms(examples, max_terms)
     trials = _left_out_segments(examples, counts, priors)
     clean = [trial for trial in trials if not trial["label"]]
@@ -116,13 +118,16 @@ def _scores(segments: list[Segment]) -> list[float]:
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """The first ``(doc_id, label, text)`` for each label and lowest shingle hash."""
-
-    def measure(texts: pa.Array) -> dict:
-        return {"family": [next(chain(shingles.view(np.int64), [0])) for shingles in shingle_sets(texts, 5)]}
-
-    families = with_fields(examples, measure_texts("text", measure, "family BIGINT")).groupBy("label", "family")
-    return families.agg(F.min(F.struct("doc_id", "label", "text")).alias("first")).select("first.*")
+    """The first ``(doc_id, label, text)`` for each label and class of confirmed copies and near copies."""
+    distinct = examples.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
+    # Examples get keys of their own, since different texts that share an id would form one class.
+    keyed = checkpoint(distinct.withColumn("key", F.xxhash64("label", "text")), free_shuffles=True)
+    classes = near_duplicate_classes(keyed.selectExpr("key AS doc_id", "text")).withColumnRenamed("doc_id", "key")
+    families = keyed.drop("text").join(classes, "key").groupBy("label", "component_id")
+    firsts = families.agg(F.min_by("key", F.struct("doc_id", "key")).alias("key"))
+    copies, count = checkpoint_with(keyed.select("key").join(firsts, "key", "anti"), "count(*)", free_shuffles=True)
+    kept = join_spread(keyed, copies, "key", "anti", lookup_rows=count, largest_key_rows=1)
+    return kept.select("doc_id", "label", "text")
 
 
 def _left_out_segments(examples: DataFrame, counts: TermCounts, priors: Priors) -> list[dict]:

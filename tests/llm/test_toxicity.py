@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from basketlens.llm import corpus, queries
 from basketlens.llm.examples import sample_labels
 from basketlens.llm.maximal_segments import ExtremeValues, Segment, maximal_segments
-from basketlens.llm.toxicity import fit_toxicity, score_toxicity
+from basketlens.llm.toxicity import _one_per_family, fit_toxicity, score_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, numbered, prose, table, words
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -84,6 +84,16 @@ def test_an_example_that_is_stored_many_times_taints_no_word(spark):
     assert {"wazzle", "marmalade"} & set(model.lexicon.terms.to_pylist()) == {"wazzle"}
 
 
+def test_examples_are_merged_only_if_they_are_copies_or_near_copies(spark):
+    rng = random.Random(5)
+    passage, original = prose(rng, 60), prose(rng, 200)
+    different = [(i // 2, 1, f"{passage} {prose(rng, 40)}") for i in range(40)]
+    different += [(40, 1, original), (41, 0, original)]
+    copies = [(40, 1, original), (42, 1, original), (43, 1, f"{original} and more"), (44, 0, f"so {original}")]
+    kept = _one_per_family(table(spark, different + copies, "doc_id BIGINT, label INT, text STRING")).collect()
+    assert len(kept) == len(different) and set(kept) == set(different)
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, model):
     documents = table(spark, [(None, "wazzle", "old")] * 2, "doc_id BIGINT, text STRING, score STRING")
     first, second = by_id(score_toxicity(documents, model))
