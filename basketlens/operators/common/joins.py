@@ -1,6 +1,7 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 import math
+import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -56,18 +57,16 @@ def join_spread(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left and anti joins, with the hot keys of ``rows`` salted.
 
-    A lookup below the session's broadcast threshold needs no shuffle, and so no salt. Its size is
-    Spark's estimate, unless the caller has counted at most ``lookup_rows`` rows of ids and numbers.
+    If the caller has counted at most ``lookup_rows`` rows of ids and numbers, and these fit the session's
+    broadcast threshold, the lookup is broadcast and needs no salt. Spark chooses how any other join runs.
 
-    Otherwise one counting pass finds the buckets of keys that exceed a partition's fair share. Their
+    For those, one counting pass finds the buckets of keys that exceed a partition's fair share. Their
     rows are dealt out over as many tasks as they need, and their lookup rows are copied to each.
     Where ``rows`` are costly to compute twice, their ``origin`` is counted instead. Nothing is counted
     if the caller knows that no key has more than ``largest_key_rows``, and one task can join so many.
     """
     keys = _as_list(on)
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    lookup_bytes = _estimated_bytes(lookup) if lookup_rows is None else lookup_rows * len(lookup.columns) * _FIELD_BYTES
-    if lookup_bytes <= settings.autoBroadcastJoinThreshold():
+    if lookup_rows is not None and lookup_rows * len(lookup.columns) * _FIELD_BYTES <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), keys, how)
     if largest_key_rows is not None and largest_key_rows <= TASK_ROWS:
         return rows.join(lookup, keys, how)
@@ -89,8 +88,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_limit(table: DataFrame) -> int:
+    """The session's threshold in bytes; negative if broadcasts are off."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:

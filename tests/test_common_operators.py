@@ -68,6 +68,19 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_tasks, no_broadcasts, how)
     assert_same_rows(join_spread(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "lookup_rows", "hinted"),
+    [("10MB", None, False), ("10MB", 5, True), ("1k", 32, True), ("1024b", 33, False), ("-1", 5, False)],
+)
+def test_only_a_counted_lookup_gets_a_broadcast_hint(spark, capsys, threshold, lookup_rows, hinted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joined = join_spread(session.range(100), session.range(5), "id", lookup_rows=lookup_rows)
+    joined.explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+    assert_same_rows(joined, session.range(5))
+
+
 def test_copies_of_one_row_are_joined_by_several_tasks(spark, tiny_tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
