@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.sources.csv_lines import leaves_field_open, rejoin_records
-from basketlens.sources.csv_text import split_fields, unquoted
+from basketlens.sources.csv_text import parse_fields
 from basketlens.sources.layouts import Layout
 
 _IS_FILLED = r"value != '' AND value != '\r'"
@@ -32,8 +32,9 @@ def read_text_records(spark: SparkSession, data_dir: str, layout: Layout, requir
     if lacking := [field.header for field in layout.fields if field.header not in headers and field.name in required]:
         raise InvalidInput(f"{path} lacks the columns {', '.join(lacking)}.")
     places = [headers.index(field.header) if field.header in headers else -1 for field in layout.fields]
-    texts = [unquoted(F.nullif(F.get("fields", place), F.lit(""))) for place in places]
-    return records.select(split_fields(F.col("value")).alias("fields")).select(*texts).toDF(*layout.columns)
+    texts = [F.col(f"fields.field_{place}") if place >= 0 else F.lit(None).cast("string") for place in places]
+    parsed = records.select(parse_fields(F.col("value"), max(places) + 1).alias("fields"))
+    return parsed.select(*texts).toDF(*layout.columns)
 
 
 def _read_headed(spark: SparkSession, path: str, line_end: str = "\n") -> tuple[list[str], DataFrame]:

@@ -4,6 +4,8 @@ Spark's CSV reader binds every file of a read to one column order. Here each fil
 own header, with built-in expressions only.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from basketlens.sources.layouts import Layout
 # sections in a row. The quantifiers are possessive, so long texts need no backtracking stack.
 _FIELD = r'(?:"[^"]*+"?)*+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_REGULAR_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_REGULAR_RECORD = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 CHUNK_RECORDS = 5_000
+_PARSER_COLUMNS = 20_480
 
 
 def split_files(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
@@ -62,9 +67,30 @@ def read_records(files: DataFrame, layout: Layout) -> DataFrame:
     return bind_records(split_files(named), layout)
 
 
+def parse_fields(record: Column, count: int) -> Column:
+    """A struct with the texts ``field_0`` and so on. An absent field is null, and so is an empty, unquoted one.
+
+    Spark's parser reads every record except those it would alter: it has other rules for stray quotes,
+    drops a quoted NUL, takes U+FFFF for a line end, and fails beyond a fixed number of columns.
+    """
+    names = ["lead", *(f"field_{place}" for place in range(count))]
+    # Behind a leading empty field, no record is taken for a blank line or loses a byte-order mark.
+    led = F.concat(F.lit(","), record)
+    line = _without_return(led)
+    # With a null marker that no file has, a quoted empty field stays empty.
+    options = {"escape": '"', "nullValue": uuid.uuid4().hex, "maxColumns": str(_PARSER_COLUMNS)}
+    parsed = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), options)
+    texts = F.transform(split_fields(led), lambda field: F.when(field != "", unquoted(field)))
+    # As a lambda's argument, the record is split once and not for every field.
+    own = F.transform(F.array(texts), lambda found: F.struct(*[F.get(found, n).alias(x) for n, x in enumerate(names)]))
+    stray_quote = line.contains('"') & ~line.rlike(_REGULAR_RECORD)
+    too_wide = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= _PARSER_COLUMNS - 1
+    return F.when(stray_quote | line.contains("\0") | line.contains("\uffff") | too_wide, own[0]).otherwise(parsed)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    record = _without_return(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
@@ -75,5 +101,9 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
+def _without_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(split_fields(record), unquoted)).otherwise(split_fields(record))

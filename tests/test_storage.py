@@ -90,6 +90,22 @@ def test_a_large_file_is_split_even_if_fields_span_lines(small_splits, tmp_path,
         read_text_records(small_splits, str(tmp_path), PRODUCTS, required=["price"])
 
 
+def test_sparks_parser_reads_the_fields_and_alters_none(spark, tmp_path, capsys):
+    # These odd and broken fields are made up for the test.
+    plain = ["a", " ", " b\t", "#c", "\\", "\x00", "\ufeffd", "e\uffff", "f\rg", "null", '5"', ' "h"']
+    quoted = ["", " ", '"', '""', '","', 'i\\"', "\\", "\r\n", "\n", "\r", '" ', "\x00", "\uffff"]
+    fields = {"": None, '"j" k': "j k"} | dict(zip(plain, plain))
+    fields |= {'"' + text.replace('"', '""') + '"': text for text in quoted}
+    draw = random.Random(1)
+    records = [draw.choices(list(fields), k=draw.randint(1, 6)) for _ in range(3000)] + [["a"] * 30_000]
+    lines = ["ProductID,ProductName,Category,Price", *map(",".join, records)]
+    (tmp_path / "Products.csv").write_bytes("\r\n".join(lines).encode())
+    found = read_text_records(spark, str(tmp_path), PRODUCTS)
+    assert_same_rows(found, [(*map(fields.get, record), None, None, None)[:4] for record in records if record != [""]])
+    found.explain(extended=True)
+    assert "from_csv" in capsys.readouterr().out
+
+
 def test_stray_quotes_do_not_merge_records(small_splits, tmp_path):
     lines = ["ProductName,ProductID", *(f'5" nail,P{number}' for number in range(300))]
     (tmp_path / "Products.csv").write_text("\n".join(lines))
