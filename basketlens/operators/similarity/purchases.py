@@ -5,23 +5,22 @@ Joining customers on product would make a row for every two buyers of every prod
 1. Customers with the same basket are searched for once, and only their lowest ids are candidates.
 2. The most devoted buyers of a popular product prove a *floor* for everyone who bought it: a score
    that their last match is sure to reach.
-3. Ordinary products have short buyer lists. Those travel to blocks of customers, where a task adds
-   up that part of the scores and keeps the few pairs that could be among the best.
+3. The ordinary products of all baskets travel in packed blocks. A task holds a share of the baskets while
+   the blocks pass, adds up that part of the scores and keeps the few pairs that could be among the best.
 4. Popular products are never listed in full. Of the pairs that share nothing else, bounds leave
    only those that could reach the floor.
 5. The surviving pairs get the popular part of their scores added, and are ranked.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import encode, group_members
 from basketlens.operators.common.joins import join_spread
+from basketlens.operators.common.ranking import with_row_number
 from basketlens.operators.similarity.baskets import (
     describe_baskets,
     net_quantities,
@@ -30,22 +29,31 @@ from basketlens.operators.similarity.baskets import (
     unit_entries,
 )
 from basketlens.operators.similarity.best_sellers import LEEWAY, leader_pairs, popular_pairs, score_bounds
+from basketlens.operators.similarity.contenders import BLOCK_ENTRIES, contending_terms
 from basketlens.operators.similarity.lookalikes import MATCHES
+from basketlens.operators.spatial.blocks import stream_past
 from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
-# A product with more buyers than this is popular.
+# A product is popular if it has more buyers than this, and more than this share of all customers. Pairs through
+# popular products become rows, so their number must not grow with the shop.
 POPULAR_BUYERS = 3_000
+POPULAR_SHARE = 0.1
 
 # The share by which an approximate match may score less than the exact one of its rank.
 SHORTFALL = 0.045
 
-# The multiplications that one block's task performs on average.
+# The multiplications that make a full task. Less work in all is not spread over all cores, and a basket that
+# could cause more alone is not left to one task.
 BLOCK_WORK = 30_000_000
 
-# What is known of a basket's popular part; both are 0 without popular products.
-_BOUNDS = ("floor", "popular_length")
+# On average, at most this many products of baskets are held by one task, and this many pass it.
+HELD_ENTRIES = 5_000_000
+PASSING_ENTRIES = 30_000_000
+
+# What is known of a basket's popular part, as it is without popular products.
+_BOUNDS = {"floor": 0.0, "popular_length": 0.0, "popular_hash": ""}
 
 
 def exact_purchase_matches(transactions: DataFrame, matches: int = MATCHES) -> DataFrame:
@@ -68,24 +76,32 @@ def approximate_purchase_matches(
 
 def _purchase_matches(transactions: DataFrame, matches: int, shortfall: float) -> DataFrame:
     quantities = checkpoint(net_quantities(transactions))
-    is_popular = f"buyers > {POPULAR_BUYERS}"
-    baskets, (products, any_popular, work) = concurrently(
+    baskets, (products, most_buyers, entry_count, work) = concurrently(
         transactions.sparkSession,
         lambda: describe_baskets(quantities),
         lambda: checkpoint_with(
             quantities.groupBy("product_id").agg(F.count("*").alias("buyers")),
-            f"bool_or({is_popular})",
-            f"coalesce(sum(if({is_popular}, 0, buyers * buyers)), 0)",
+            "coalesce(max(buyers), 0)",
+            "coalesce(sum(buyers), 0)",
+            "coalesce(sum(pow(buyers, 2)), 0)",
         ),
     )
+    ordinary_buyers = max(POPULAR_BUYERS, POPULAR_SHARE * baskets.count())
 
     copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
-    candidates, size = checkpoint_with(baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1), "count(*)")
-    if any_popular:
-        terms = _terms_around_popular(quantities, products.where(is_popular), candidates, work, matches, shortfall)
+    candidates, size, largest = checkpoint_with(
+        baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1), "count(*)", "coalesce(max(size), 0)"
+    )
+    ordinary = products.where(F.col("buyers") <= ordinary_buyers)
+    numbered = with_row_number(ordinary, "product", [F.desc("buyers"), "product_id"]).drop("buyers")
+    of_ordinary = join_spread(quantities, numbered, "product_id", largest_key_rows=min(most_buyers, ordinary_buyers))
+    grid = _grid(quantities, entry_count, work)
+    ordinary_terms = partial(_ordinary_terms, of_ordinary.drop("product_id"), grid, largest, matches)
+    if most_buyers > ordinary_buyers:
+        popular = products.where(F.col("buyers") > ordinary_buyers)
+        terms = _terms_around_popular(quantities, popular, candidates, ordinary_terms, matches, shortfall)
     else:
-        unbounded = candidates.withColumns(dict.fromkeys(_BOUNDS, F.lit(0.0)))
-        terms = _ordinary_terms(quantities, unbounded, work, matches)
+        terms = ordinary_terms(candidates.withColumns({name: F.lit(value) for name, value in _BOUNDS.items()}))
     found = rank_matches(positive_scores(terms, candidates, size), matches).drop("match_rank")
 
     # Every customer takes over the matches of the first copy of their basket, and that copy itself.
@@ -98,21 +114,20 @@ def _purchase_matches(transactions: DataFrame, matches: int, shortfall: float) -
 
 
 def _terms_around_popular(
-    quantities: DataFrame, popular: DataFrame, candidates: DataFrame, work: float, matches: int, shortfall: float
+    quantities: DataFrame,
+    popular: DataFrame,
+    candidates: DataFrame,
+    ordinary_terms: Callable[[DataFrame], DataFrame],
+    matches: int,
+    shortfall: float,
 ) -> DataFrame:
     """The score terms of all pairs that could be among the best, given the popular products."""
     popular, popular_count = checkpoint_with(popular, "count(*)")
     of_popular = checkpoint(join_spread(quantities, popular, "product_id", lookup_rows=popular_count))
     entries = checkpoint(unit_entries(of_popular, candidates))
     bounds = checkpoint(score_bounds(entries, matches))
-    ordinary = checkpoint(
-        _ordinary_terms(
-            join_spread(quantities, popular.select("product_id"), "product_id", "left_anti", lookup_rows=popular_count),
-            candidates.join(bounds.select("number", *_BOUNDS), "number", "left").fillna(0.0, _BOUNDS),
-            work,
-            matches,
-        )
-    )
+    known = bounds.withColumn("popular_hash", F.col("popular_hash").cast("string")).select("number", *_BOUNDS)
+    ordinary = checkpoint(ordinary_terms(candidates.join(known, "number", "left").fillna(_BOUNDS)))
     demanding = bounds.withColumn("floor", F.col("floor") / (1 - shortfall))
     pairs = ordinary.drop("term").union(popular_pairs(entries, demanding, ordinary, matches))
     if shortfall:
@@ -120,82 +135,62 @@ def _terms_around_popular(
     return ordinary.union(score_terms(pairs.distinct(), entries))
 
 
-def _ordinary_terms(quantities: DataFrame, candidates: DataFrame, work: float, matches: int) -> DataFrame:
+def _grid(quantities: DataFrame, entry_count: int, work: float) -> tuple[int, int]:
+    """The shares and lanes that bound every task, and that give all cores one unless there is too little work."""
+    cores = quantities.sparkSession.sparkContext.defaultParallelism
+    holders = max(1, math.ceil(entry_count / HELD_ENTRIES), min(cores, int(30 * work / BLOCK_WORK)))
+    return holders, math.ceil(max(1, math.sqrt(entry_count / HELD_ENTRIES), entry_count / PASSING_ENTRIES))
+
+
+def _ordinary_terms(
+    quantities: DataFrame, grid: tuple[int, int], largest: int, matches: int, candidates: DataFrame
+) -> DataFrame:
     """``(number, partner, term)``: the ordinary products' part of the score, for pairs that could matter."""
-    entries = checkpoint(unit_entries(quantities, candidates).drop("customer_id", "refunded"))
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    # Blocks come in whole waves of tasks, unless that would make them too small to be worth a task.
-    blocks = min(cores * math.ceil(work / BLOCK_WORK / cores), int(30 * work / BLOCK_WORK)) or 1
-
-    # A basket too large for one task is scattered over all blocks, each of which reports all its terms.
-    scattered = F.col("size") > BLOCK_WORK // POPULAR_BUYERS
-    block = F.pmod(F.hash("number", F.when(scattered, F.col("product_id"))), F.lit(blocks))
-    entries = entries.withColumns({"scattered": scattered, "block": F.when(F.col("copy") == 1, block)})
-    asking = entries.where("block IS NOT NULL").drop("size", "copy")
-    buyer_lists = (
+    most_products = BLOCK_WORK // POPULAR_BUYERS
+    if largest <= most_products:
+        return _terms_in_blocks(quantities, candidates, grid, matches)
+    candidates, quantities = candidates.withColumn("is_large", F.col("size") > most_products), checkpoint(quantities)
+    of_others = join_spread(quantities, candidates.where("is_large").select("customer_id"), "customer_id", "left_anti")
+    in_blocks = _terms_in_blocks(of_others, candidates, grid, matches)
+    return in_blocks.union(_terms_of_large(checkpoint(unit_entries(quantities, candidates))))
+
+
+def _terms_in_blocks(quantities: DataFrame, candidates: DataFrame, grid: tuple[int, int], matches: int) -> DataFrame:
+    vector = ["number", "length", "popular_length", "products", "quantities"]
+    baskets = checkpoint(
         # Lists cannot be combined before the shuffle, so the attempt is skipped.
-        entries.repartition("product_id")
-        .groupBy("product_id")
-        .agg(
-            F.expr("collect_list(struct(number, weight, float(popular_length) AS popular_length)) AS buyers"),
-            F.collect_set("block").alias("blocks"),
-        )
-        .select("product_id", "buyers.number", "buyers.weight", "buyers.popular_length", "blocks")
-        .withColumn("block", F.explode("blocks"))
-        .drop("blocks")
+        quantities.repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.expr("sort_array(collect_list(struct(product, quantity))) AS entries"))
+        .selectExpr("customer_id", "entries.product AS products", "entries.quantity AS quantities")
+        .join(candidates, "customer_id")
+        .select(*vector, "customer_id", "popular_hash", "floor", "copy")
     )
-
-    def by_block(table: DataFrame) -> GroupedData:
-        # Renaming every column keeps two sides apart that derive from one table.
-        return table.toDF(*table.columns).repartitionById(blocks, "block").groupBy("block")
-
-    def accumulate(asking: pa.Table, buyer_lists: pa.Table) -> pa.Table:
-        return _accumulate(asking, buyer_lists, matches)
-
-    both = by_block(asking).cogroup(by_block(buyer_lists))
-    return both.applyInArrow(accumulate, "number BIGINT, partner BIGINT, term DOUBLE")
-
-
-def _accumulate(asking: pa.Table, buyer_lists: pa.Table, matches: int) -> pa.Table:
-    """Multiply one block of baskets with the buyer lists of its products, keeping only the contenders."""
-    list_sizes = pc.list_value_length(buyer_lists["number"]).to_numpy().astype(np.int64)
-    partners, [partner_of] = encode(pc.list_flatten(buyer_lists["number"]))
-    their_weights = pc.list_flatten(buyer_lists["weight"]).to_numpy()
-    their_popular = pc.list_flatten(buyer_lists["popular_length"]).to_numpy()
-
-    list_of = pc.index_in(asking["product_id"], buyer_lists["product_id"].combine_chunks()).to_numpy()
-    sizes, ends = list_sizes[list_of], np.cumsum(list_sizes)[list_of]
-    numbers, [number_of] = encode(asking["number"])
-    weights, floors, popular, scattered = (
-        asking[name].to_numpy() for name in ("weight", "floor", "popular_length", "scattered")
+    held, passing = baskets.where("copy = 1").select(*vector, "floor"), baskets.drop("floor", "copy")
+    # In a random order, every lane gets its part of the large baskets.
+    passing = passing.withColumn("lot", F.xxhash64("customer_id"))
+    (holders, lanes), search = grid, partial(contending_terms, matches=matches, block_entries=BLOCK_ENTRIES)
+    schema = "number BIGINT, partner BIGINT, term DOUBLE, unknown DOUBLE"
+    terms = stream_past(held, passing, holders, search, schema, lanes, ["lot"])
+    return (terms if lanes == 1 else _contending_overall(terms, matches)).drop("unknown")
+
+
+def _contending_overall(terms: DataFrame, matches: int) -> DataFrame:
+    """Those of each lane's contenders that can also reach the floor which all lanes prove together."""
+    least = F.col("term") - F.col("unknown")
+    best_first = Window.partitionBy("number").orderBy(least.desc())
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    floored = terms.withColumn("floor", F.zeroifnull(F.nth_value(least, matches + 1).over(whole)))
+    return floored.where(f"greatest(term, 0) + unknown >= floor - {LEEWAY}").drop("floor")
+
+
+def _terms_of_large(entries: DataFrame) -> DataFrame:
+    """The terms of all pairs with a basket too large for a block, which is joined product by product instead."""
+    large = entries.where("is_large").selectExpr("product", "number AS partner", "copy their_copy", "weight theirs")
+    terms = checkpoint(
+        join_spread(entries, large, "product")
+        .groupBy("number", "partner", "copy", "their_copy", "is_large")
+        .agg(F.expr("sum(weight * theirs) AS term"))
     )
-
-    seen_at, found = np.empty(len(partners), dtype=np.intp), []
-    for asker, rows in enumerate(group_members(number_of, len(numbers))):
-        own, counts = rows[0], sizes[rows]
-        steps = np.arange(counts.sum())
-        at = np.repeat(ends[rows] - np.cumsum(counts), counts) + steps
-        met = partner_of[at].astype(np.intp)
-        # All terms of a partner are added up at one of the steps at which they were met.
-        seen_at[met] = steps
-        homes = seen_at[met]
-        kept = np.flatnonzero(homes == steps)
-        partial = np.bincount(homes, np.repeat(weights[rows], counts) * their_weights[at])[kept]
-        if not scattered[own]:
-            contenders = _contenders(partial, popular[own] * their_popular[at[kept]], floors[own], matches)
-            kept, partial = kept[contenders], partial[contenders]
-        found.append((np.full(len(kept), asker), met[kept], partial))
-
-    askers, met, partial = map(np.concatenate, zip(*found))
-    return pa.table({"number": numbers.take(askers), "partner": partners.take(met), "term": partial})
-
-
-def _contenders(partial: np.ndarray, unknown: np.ndarray, floor: float, matches: int) -> np.ndarray:
-    """The partners, the customer among them, whose scores of ``partial`` plus or minus ``unknown`` matter.
-
-    A negative part is reported whenever the popular part alone might reach the floor, so that such
-    a pair is not overrated.
-    """
-    if len(partial) > matches:
-        floor = max(floor, np.partition(partial - unknown, -matches - 1)[-matches - 1])
-    return np.flatnonzero(np.maximum(partial, 0) + unknown >= floor - LEEWAY)
+    asked_by_large = terms.where("their_copy = 1 AND NOT is_large").select("partner", "number", "term")
+    return terms.where("copy = 1").select("number", "partner", "term").union(asked_by_large)

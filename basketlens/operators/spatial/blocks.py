@@ -1,11 +1,12 @@
 """Summaries of each point against all points, for measures that no index can prune much.
 
-A task holds a share of the points, and all points pass it in packed blocks, one at a time. The blocks
-carry only what the comparison needs, and a held point's sums never leave its task unfinished.
+A task holds a share of the points, and one *lane* of all points passes it in packed blocks, one at a time.
+The blocks carry only what the comparison needs. Shares and lanes form a grid, so the copies of a point
+grow only with the square root of the number of tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -27,13 +28,25 @@ def holder_count(points: DataFrame, size: int, most_held: int) -> int:
     return max(1, math.ceil(size / most_held), min(cores, size // _FEWEST_HELD))
 
 
-def stream_past(held: DataFrame, passing: DataFrame, holders: int, summarize: Summary, schema: str) -> DataFrame:
-    """Deal ``held`` out to ``holders`` tasks, and ``summarize`` each share against all of ``passing``.
+def stream_past(
+    held: DataFrame,
+    passing: DataFrame,
+    holders: int,
+    summarize: Summary,
+    schema: str,
+    lanes: int = 1,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Cut ``held`` into ``holders`` shares and ``passing`` into ``lanes``, and ``summarize`` each share per lane.
 
-    Blocks are consecutive rows, so ``passing`` can be sorted to make them uniform. Rows are dealt by a hash
-    of their values, which a retried task repeats.
+    Lanes and blocks are consecutive rows in the ``order`` of columns that serve nothing else and do not travel.
+    Held rows are dealt by a hash of their values, which a retried task repeats.
     """
     block_points = BLOCK_POINTS
+    per_lane = math.ceil(passing.sparkSession.sparkContext.defaultParallelism / lanes)
+    if order or lanes > 1:
+        keys = order or passing.columns
+        passing = passing.repartitionByRange(lanes * per_lane, *keys).sortWithinPartitions(*keys).drop(*order)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,12 +58,17 @@ def stream_past(held: DataFrame, passing: DataFrame, holders: int, summarize: Su
         if share is not None:
             yield from summarize(share, blocks).to_batches()
 
-    every_holder = F.explode(F.sequence(F.lit(0), F.lit(holders - 1)))
-    dealt = held.withColumn("holder", F.pmod(F.hash(*held.columns), F.lit(holders)))
-    copied = passing.mapInArrow(packed, "block BINARY").withColumn("holder", every_holder)
+    tasks = holders * lanes
+    first_of_share = F.pmod(F.hash(*held.columns), F.lit(holders)) * lanes
+    dealt = held.withColumn("task", F.explode(F.sequence(first_of_share, first_of_share + lanes - 1)))
+    copied = (
+        passing.mapInArrow(packed, "block BINARY")
+        .withColumn("lane", F.expr(f"int(spark_partition_id() div {per_lane})"))
+        .selectExpr("block", f"explode(sequence(lane, {tasks - 1}, {lanes})) AS task")
+    )
     return (
         dealt.unionByName(copied, allowMissingColumns=True)
-        .repartitionById(holders, "holder")
+        .repartitionById(tasks, "task")
         .sortWithinPartitions(F.col("block").isNotNull())
         .mapInArrow(summarized, schema)
     )
@@ -63,14 +81,14 @@ def _take_share(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table | None, Ite
         read.append(batch)
         if batch["block"].null_count < len(batch):
             break
-    own = [batch.drop_columns(["holder", "block"]).slice(0, batch["block"].null_count) for batch in read]
+    own = [batch.drop_columns(["task", "block"]).slice(0, batch["block"].null_count) for batch in read]
     blocks = (_unpack(block) for batch in chain(read[-1:], batches) for block in batch["block"] if block.is_valid)
     return pa.Table.from_batches(own) if any(map(len, own)) else None, blocks
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()
 

@@ -91,3 +91,25 @@ def test_every_approximate_match_is_within_the_shortfall(spark, side_by_side, mo
             assert score == pytest.approx(cosines[ids.index(own), ids.index(other)])
 
     side_by_side(check, shops)
+
+
+@pytest.mark.parametrize("search", [purchases.exact_purchase_matches])
+def test_well_selling_products_of_a_large_shop_do_not_pair_up_their_buyers(spark, monkeypatch, search):
+    """Every product has more buyers than the fixed limit, but only the best seller has a large share of them."""
+    random = np.random.default_rng(0)
+    quantities = (random.random((800, 300)).argsort(axis=1) < 15) * random.integers(1, 5, (800, 300))
+    quantities[::3, 0] = 1
+
+    scored = []
+    monkeypatch.setattr(purchases, "POPULAR_BUYERS", 10)
+    monkeypatch.setattr(purchases, "score_terms", lambda *tables: scored.append(tables[0]) or score_terms(*tables))
+    assert_same_rows(search(transactions_of(spark, quantities)), best_matches(quantities))
+    assert scored[0].count() <= 8 * len(quantities)
+
+
+def test_exact_matches_across_lanes_and_blocks(spark, side_by_side, monkeypatch):
+    monkeypatch.setattr(purchases, "POPULAR_BUYERS", 120)
+    monkeypatch.setattr(purchases, "HELD_ENTRIES", 700)
+    monkeypatch.setattr(purchases, "PASSING_ENTRIES", 700)
+    monkeypatch.setattr(purchases, "BLOCK_ENTRIES", 150)
+    side_by_side(lambda refunds: assert_exact_matches(spark, baskets(5, refunds)), [0, 0.4])
