@@ -93,7 +93,7 @@ def test_every_approximate_match_is_within_the_shortfall(spark, side_by_side, mo
     side_by_side(check, shops)
 
 
-@pytest.mark.parametrize("search", [purchases.exact_purchase_matches])
+@pytest.mark.parametrize("search", [purchases.exact_purchase_matches, approximate_purchase_matches])
 def test_well_selling_products_of_a_large_shop_do_not_pair_up_their_buyers(spark, monkeypatch, search):
     """Every product has more buyers than the fixed limit, but only the best seller has a large share of them."""
     random = np.random.default_rng(0)
