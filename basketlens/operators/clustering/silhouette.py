@@ -2,26 +2,27 @@
 
 A point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distance to the rest of its cluster
 and ``b`` its lowest mean distance to another cluster. That involves every distance, so the exact
-score takes quadratic arithmetic. Each task holds a bounded share of the points while all others pass
-it, a distance serves all labelings, and only totals per cluster leave the task. For tables beyond
+score takes quadratic arithmetic. Each task holds a bounded share of the points while a bounded part of
+all passes it, a distance serves all labelings, and only sums per point and cluster leave the task. Beyond
 a few million customers, ``estimated_silhouettes`` costs two scans and a constant.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import distances_in_strips, to_matrix
+from basketlens.functions.matrices import distances_in_strips, row_slices, to_matrix, to_vectors
 from basketlens.functions.numeric import uniform
 from basketlens.operators.clustering.scores import MAX_CLUSTERS, can_be_scored
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
-from basketlens.operators.spatial.blocks import holder_count, stream_past
+from basketlens.operators.spatial.blocks import pair_grid, stream_past
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,9 @@ HELD_POINTS = 500_000
 _HELD_SUMS = 12_000_000
 _STRIP_POINTS = 384
 
+# A run of sites, known by the first, with their distance sums for the slots that one lane holds.
+_PARTIAL_SUMS = "site BIGINT, labels ARRAY<BIGINT>, weights ARRAY<DOUBLE>, slots ARRAY<BIGINT>, sums ARRAY<DOUBLE>"
+
 # Sample sizes. Scores lie between -1 and 1 and rarely deviate by more than 0.4, which puts the
 # standard errors near 0.003 overall and 0.01 per cluster.
 SAMPLE_POINTS = 16_000
@@ -102,11 +106,25 @@ class _Catalogue:
         found = [own[np.searchsorted(self.labels[own], column)] for own, column in zip(ranges, labels.T)]
         return np.column_stack(found)
 
-    def score_totals(self, held: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
-        """The weighted scores of the held sites, totalled per slot."""
-        sums, weights = self._distance_sums(to_matrix(held["vector"]), blocks), held["weight"].to_numpy()
-        totals = np.zeros(len(self.labels))
-        for labeling, own in enumerate(self.slots(to_matrix(held["labels"])).T):
+    def partial_sums(self, held: pa.Table, blocks: Iterator[pa.Table], lanes: int) -> pa.Table:
+        """The distance sums against one lane, in runs of sites so short that those of all lanes fit a task."""
+        held = held.sort_by("site")
+        sums = self._distance_sums(to_matrix(held["vector"]), blocks)
+        labels, weights = to_matrix(held["labels"]).astype(np.int64), held["weight"].to_numpy()
+        slots, runs = np.flatnonzero(sums.any(axis=0)), []
+        for rows in row_slices(len(held), lanes * len(self.labels)):
+            arrays = {"labels": labels[rows], "weights": weights[rows], "slots": slots, "sums": sums[rows, slots]}
+            flat = {name: to_vectors(array.reshape(1, -1)) for name, array in arrays.items()}
+            runs.append(pa.table({"site": held["site"].take([rows.start]), **flat}))
+        return pa.concat_tables(runs)
+
+    def score_totals(self, run: pa.Table) -> pa.Table:
+        """The weighted scores of a run of sites, totalled per slot, from its partial sums against all lanes."""
+        weights = to_matrix(run["weights"][:1])[0]
+        sums, totals = np.zeros((len(weights), len(self.labels))), np.zeros(len(self.labels))
+        for slots, of_lane in zip(run["slots"], run["sums"]):
+            sums[:, slots.values.to_numpy()] += of_lane.values.to_numpy().reshape(len(weights), -1)
+        for labeling, own in enumerate(self.slots(to_matrix(run["labels"][:1]).reshape(len(weights), -1)).T):
             rivals, company = self.slots_of(labeling), self.weights[own] - 1
             if len(rivals) < 2:
                 continue
@@ -135,7 +153,8 @@ class _Catalogue:
 
 
 def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]:
-    sites = checkpoint(points.groupBy("vector", "labels").agg(F.sum("weight").alias("weight")))
+    sites = points.groupBy("vector", "labels").agg(F.sum("weight").alias("weight"))
+    sites = checkpoint(sites.withColumn("site", F.monotonically_increasing_id()))
     per_cluster = (
         sites.select(F.posexplode("labels").alias("labeling", "label"), "weight")
         .groupBy("labeling", "label")
@@ -161,7 +180,12 @@ def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]
 def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> np.ndarray:
     if site_count > _COSTLY_POINTS:
         log.warning("An exact silhouette takes %.0e distances here; consider estimating it.", site_count**2)
-    holders = holder_count(sites, site_count, min(HELD_POINTS, _HELD_SUMS // len(catalogue.labels)))
-    passing = sites.sortWithinPartitions("labels")
-    totals = stream_past(sites, passing, holders, catalogue.score_totals, "slot BIGINT, total DOUBLE")
+    holders, lanes = pair_grid(sites, site_count, min(HELD_POINTS, _HELD_SUMS // len(catalogue.labels)))
+    passing, add_up = sites.withColumn("kind", F.col("labels")), partial(catalogue.partial_sums, lanes=lanes)
+    sums = stream_past(sites, passing, holders, add_up, _PARTIAL_SUMS, lanes, ["kind", "site"])
+
+    def score_run(run: pa.Table) -> pa.Table:
+        return catalogue.score_totals(run)
+
+    totals = sums.groupBy("site").applyInArrow(score_run, "slot BIGINT, total DOUBLE")
     return np.array([total for _, total in sorted(totals.groupBy("slot").agg(F.sum("total")).collect())])

@@ -18,6 +18,13 @@ BLOCK_POINTS = 10_000
 # A smaller share is not worth a task of its own.
 _FEWEST_HELD = 1_000
 
+# Comparing all pairs takes a task for every so many points, and more if one would get over so many pairs.
+POINTS_PER_TASK = 4_000
+_TASK_PAIRS = 20_000_000_000
+
+# Held points return partial results, which makes a copy of one about this much dearer than that of a passing one.
+_HOLDERS_PER_LANE = 4
+
 # (held points, passing blocks) -> findings
 Summary = Callable[[pa.Table, Iterator[pa.Table]], pa.Table]
 
@@ -28,6 +35,14 @@ def holder_count(points: DataFrame, size: int, most_held: int) -> int:
     return max(1, math.ceil(size / most_held), min(cores, size // _FEWEST_HELD))
 
 
+def pair_grid(points: DataFrame, size: int, most_held: int) -> tuple[int, int]:
+    """The holders and lanes for all pairs of ``size`` points, which bound a task's arithmetic as well as its memory."""
+    tasks = math.ceil(max(size / POINTS_PER_TASK, size**2 / _TASK_PAIRS))
+    fewest_holders = holder_count(points, size, most_held)
+    lanes = max(1, min(math.isqrt(tasks // _HOLDERS_PER_LANE), tasks // fewest_holders))
+    return max(fewest_holders, math.ceil(tasks / lanes)), lanes
+
+
 def stream_past(
     held: DataFrame,
     passing: DataFrame,
