@@ -9,6 +9,13 @@ from tests import brute_force
 from tests.shops import points_table
 
 
+def test_the_pairs_of_a_task_grow_no_faster_than_the_points(spark):
+    for size in (70_000, 700_000, 4_000_000, 40_000_000):
+        holders, lanes = blocks.pair_grid(spark.range(0), size, silhouette.HELD_POINTS)
+        assert size**2 / (holders * lanes) <= min(4_000 * size, 2e10)
+        assert size / holders <= silhouette.HELD_POINTS
+
+
 def test_silhouettes_add_up_over_lanes(spark, tiny_tasks, monkeypatch):
     monkeypatch.setattr(blocks, "POINTS_PER_TASK", 8)
     random = np.random.default_rng(1)
