@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.matrices import to_matrix, within_radius
-from basketlens.operators.spatial.blocks import holder_count, stream_past
+from basketlens.operators.spatial.blocks import pair_grid, stream_past
 from basketlens.operators.spatial.cells import chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
 
@@ -51,16 +51,20 @@ def count_within_wide(points: DataFrame, radius: float) -> DataFrame:
     Every point would have to visit most cells, so here the points stay and the cells pass them.
     """
     index = PointIndex.build(points)
-    cells = index.rows if index.cells is None else index.rows.repartitionByRange("cell", "customer_id")
-    passing = cells.sortWithinPartitions("cell").select("vector")
+    held = index.rows.select(F.monotonically_increasing_id().alias("point"), "customer_id", "vector")
+    passing = index.rows.select("cell", "customer_id", "vector")
 
     def count(held: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
         asked = to_matrix(held["vector"])
-        counts = sum(_neighbour_counts(asked, to_matrix(block["vector"]), radius) for block in blocks)
-        return pa.table({"customer_id": held["customer_id"], "neighbours": counts})
-
-    held, holders = index.rows.select("customer_id", "vector"), holder_count(points, index.size, HELD_POINTS)
-    return stream_past(held, passing, holders, count, f"customer_id {id_type(points)}, neighbours BIGINT")
+        counts = np.zeros(len(asked), dtype=np.int64)
+        for block in blocks:
+            counts += _neighbour_counts(asked, to_matrix(block["vector"]), radius)
+        return pa.table({"point": held["point"], "customer_id": held["customer_id"], "neighbours": counts})
+
+    holders, lanes = pair_grid(points, index.size, HELD_POINTS)
+    schema = f"point BIGINT, customer_id {id_type(points)}, neighbours BIGINT"
+    per_lane = stream_past(held, passing, holders, count, schema, lanes, ["cell", "customer_id"])
+    return per_lane.groupBy("point", "customer_id").agg(F.sum("neighbours").alias("neighbours")).drop("point")
 
 
 def lowest_within(

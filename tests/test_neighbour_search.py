@@ -86,6 +86,13 @@ def test_reach_across_cells(spark, tiny_tasks, vectors):
     assert_same_rows(measure_reach(points_table(spark, vectors)), expected)
 
 
+def test_reach_adds_up_over_a_task_for_every_few_points(spark, tiny_tasks, monkeypatch, vectors):
+    monkeypatch.setattr("basketlens.operators.spatial.blocks.POINTS_PER_TASK", 20)
+    similar = (brute_force.cosines(vectors).round(9) >= 0.5) & ~np.eye(len(vectors), dtype=bool)
+    reach = measure_reach(points_table(spark, vectors)).drop("mean_similarity")
+    assert_same_rows(reach, zip(point_ids(len(vectors)), similar.sum(axis=1).tolist()))
+
+
 @pytest.mark.parametrize("holders", [1, 3, 40])
 def test_every_held_point_meets_every_passing_point_once(spark, tiny_tasks, holders):
     def summarize(held, blocks):
