@@ -8,6 +8,9 @@ import pyarrow as pa
 # Entries in the largest temporary matrix that a task builds (16 MB of doubles).
 _MATRIX_ENTRIES = 2_000_000
 
+# Entries per matrix where a formula has many temporaries at once (0.5 MB of doubles).
+STRIP_ENTRIES = 65_536
+
 # Upper estimate of the rounding error of |x|^2 + |y|^2 - 2xy, relative to |x|^2 + |y|^2.
 _ROUNDING = 2e-15
 
@@ -25,9 +28,9 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def row_slices(rows: int, columns: int) -> Iterator[slice]:
+def row_slices(rows: int, columns: int, entries: int = _MATRIX_ENTRIES) -> Iterator[slice]:
     """Cut ``rows`` into slices whose matrix against ``columns`` others stays small."""
-    step = max(1, _MATRIX_ENTRIES // max(columns, 1))
+    step = max(1, entries // max(columns, 1))
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
@@ -64,7 +67,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point, the index of the nearest centre."""
     nearest = np.empty(len(points), dtype=np.int32)
     half_norms = squared_norms(centres) / 2
-    for rows in row_slices(len(points), len(centres)):
+    for rows in row_slices(len(points), len(centres), 2 * STRIP_ENTRIES):
         closeness = points[rows] @ centres.T
         closeness -= half_norms
         nearest[rows] = closeness.argmax(axis=1)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from basketlens.functions.matrices import (
+    STRIP_ENTRIES,
     group_members,
     group_sums,
     nearest_centres,
@@ -25,6 +26,9 @@ LEAF_ROWS = 256
 _SLACK = 3e-7
 _CENTRING_STEPS = 3
 
+# The pairs of a point and a cell that are bounded at once (4 MB of doubles).
+_BOUND_ENTRIES = 500_000
+
 # A distance that reaches every cell but the empty ones.
 FAR_AWAY = np.finfo(float).max
 
@@ -38,15 +42,20 @@ class Cells:
 
     def bounds(self, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For slices of the points: how near and how far any member of each cell can be."""
-        pivot_lengths = np.sqrt(squared_norms(self.pivots))
-        for rows in row_slices(len(points), len(self.pivots)):
-            squared = squared_distances(points[rows], self.pivots)
-            slack = _SLACK * np.add.outer(np.sqrt(squared_norms(points[rows])), pivot_lengths) + np.finfo(float).tiny
-            homes, home_of = np.unique(squared.argmin(axis=1), return_inverse=True)
-            between_pivots = np.sqrt(squared_distances(self.pivots[homes], self.pivots))[home_of]
-            to_wall = (squared - squared.min(axis=1, keepdims=True) - slack**2) / (2 * (between_pivots + slack))
-            to_pivot, extent = np.sqrt(squared), self.radii + slack
-            yield rows, np.maximum(to_wall, to_pivot - extent), to_pivot + extent
+        for rows in row_slices(len(points), len(self.pivots), _BOUND_ENTRIES):
+            near, far = np.empty((2, rows.stop - rows.start, len(self.pivots)))
+            for strip in row_slices(*near.shape, STRIP_ENTRIES):
+                near[strip], far[strip] = self._strip_bounds(points[rows][strip])
+            yield rows, near, far
+
+    def _strip_bounds(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squared, pivot_lengths = squared_distances(points, self.pivots), np.sqrt(squared_norms(self.pivots))
+        slack = _SLACK * np.add.outer(np.sqrt(squared_norms(points)), pivot_lengths) + np.finfo(float).tiny
+        homes, home_of = np.unique(squared.argmin(axis=1), return_inverse=True)
+        between_pivots = np.sqrt(squared_distances(self.pivots[homes], self.pivots))[home_of]
+        to_wall = (squared - squared.min(axis=1, keepdims=True) - slack**2) / (2 * (between_pivots + slack))
+        to_pivot, extent = np.sqrt(squared), self.radii + slack
+        return np.maximum(to_wall, to_pivot - extent), to_pivot + extent
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -78,4 +87,4 @@ def split_into_leaves(points: np.ndarray) -> tuple[Cells, list[np.ndarray]]:
 def chosen_rows(rows: slice, chosen: np.ndarray, columns: int) -> Iterator[np.ndarray]:
     """The row numbers chosen within a slice, in pieces small enough to compare with ``columns`` points."""
     numbers = rows.start + np.flatnonzero(chosen)
-    return (numbers[piece] for piece in row_slices(len(numbers), columns))
+    return (numbers[piece] for piece in row_slices(len(numbers), columns, 2 * STRIP_ENTRIES))
