@@ -21,6 +21,12 @@ TASK_ROWS = 100_000
 # What an id or a number takes in a broadcast table, generously.
 _FIELD_BYTES = 32
 
+# In a grid of tiles: the copies of lookup rows per joined row, the bytes of one lookup that a tile
+# holds in memory, and how many times a fair share of the rows it may get.
+_GRID_COPIES = 0.4
+_TILE_BYTES = 128 * 2**20
+_TILE_SKEW = 4
+
 
 class KeyCensus:
     """How many rows each bucket of several join keys has. One pass counts all, when the first join asks."""
@@ -83,11 +89,58 @@ def join_spread(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+def join_both(rows: DataFrame, first: DataFrame, first_key: str, second: DataFrame, second_key: str) -> DataFrame:
+    """Inner-join ``rows`` with two lookups on a key each, if possible with a single shuffle of the rows.
+
+    Two joins in turn shuffle the rows twice, the second time with the first lookup's columns. Here the two
+    keys choose a tile in a square grid, and a lookup row is copied along its line of that grid (Afrati and
+    Ullman, "Optimizing joins in a map-reduce environment", 2010). Lookups that are small enough to broadcast
+    or too large to copy, and keys that would crowd one tile, are left to ``join_spread``.
+    """
+    side, tile = _grid_side(rows, first, second), f"_tile_{uuid.uuid4().hex}"
+    across, down = (F.pmod(F.xxhash64(key), F.lit(side)).cast("int") for key in (first_key, second_key))
+    tiled = rows.where(F.isnotnull(first_key) & F.isnotnull(second_key)).withColumn(tile, down * side + across)
+    lookups = ((first, first_key), (second, second_key))
+    # Equal keys of different types hash differently.
+    same_types = all(rows.schema[key].dataType == lookup.schema[key].dataType for lookup, key in lookups)
+    if side == 1 or not same_types or _is_crowded(tiled, tile, side**2):
+        return join_spread(join_spread(rows, first, first_key), second, second_key, origin=rows)
+
+    lines = (F.sequence(across, F.lit(side**2 - 1), F.lit(side)), F.sequence(down * side, down * side + side - 1))
+    joined = tiled.repartitionById(side**2, tile)
+    for (lookup, key), line in zip(lookups, lines):
+        copied = lookup.withColumn(tile, F.explode(line)).repartitionById(side**2, tile)
+        joined = joined.join(copied.hint("shuffle_hash"), [tile, key])
+    return joined.drop(tile)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _grid_side(rows: DataFrame, *lookups: DataFrame) -> int:
+    """The side of the largest grid whose copies cost little beside the rows, or 1 if no grid pays."""
+    counts, sizes = zip(*map(_rows_and_bytes, lookups))
+    if min(sizes) <= max(_broadcast_limit(rows), 0):
+        return 1
+    side = int(_GRID_COPIES * rows.count() / sum(counts))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(max(max(sizes) / _TILE_BYTES, math.sqrt(cores)))
+    return min(side, max(needed, math.isqrt(shuffle_partitions(rows.sparkSession)))) if side >= needed else 1
+
+
+def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
+    texts = [F.zeroifnull(F.octet_length(table[i])) for i, (_, kind) in enumerate(table.dtypes) if kind == "string"]
+    width = sum(texts, F.lit(_FIELD_BYTES // 2 * len(table.columns)))
+    return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(width))).first())
+
+
+def _is_crowded(tiled: DataFrame, tile: str, tiles: int) -> bool:
+    sizes = [size for _, size in tiled.groupBy(tile).count().collect()]
+    return max(sizes, default=0) > max(_TILE_SKEW * sum(sizes) / tiles, TASK_ROWS)
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     """The session's threshold in bytes; negative if broadcasts are off."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

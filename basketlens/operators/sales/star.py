@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_start
-from basketlens.operators.common.joins import KeyCensus, join_spread
+from basketlens.operators.common.joins import KeyCensus, join_both, join_spread
 
 
 def product_listings(products: DataFrame, *by: str) -> DataFrame:
@@ -49,7 +49,9 @@ def with_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def wide_sales(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each transaction with each account row of its customer and each catalogue row of its product."""
-    joined = join_spread(with_products(transactions, products), customers, "customer_id", origin=transactions)
+    listed = products.select("product_id", "product_name", "category", F.col("price").alias("product_price"))
+    accounts = customers.select("customer_id", "customer_name", "region", "signup_date")
+    joined = join_both(transactions, listed, "product_id", accounts, "customer_id")
     return joined.select(
         *transactions.columns, "customer_name", "region", "signup_date", "product_name", "category", "product_price"
     )
