@@ -78,7 +78,7 @@ def stream_past(
     dealt = held.withColumn("task", F.explode(F.sequence(first_of_share, first_of_share + lanes - 1)))
     copied = (
         passing.mapInArrow(packed, "block BINARY")
-        .withColumn("lane", F.expr(f"int(spark_partition_id() div {per_lane})"))
+        .withColumn("lane", F.expr(f"int(spark_partition_id() div {per_lane}) % {lanes}"))
         .selectExpr("block", f"explode(sequence(lane, {tasks - 1}, {lanes})) AS task")
     )
     return (

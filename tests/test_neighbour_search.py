@@ -107,6 +107,18 @@ def test_every_held_point_meets_every_passing_point_once(spark, tiny_tasks, hold
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_lanes_cover_all_passing_points_however_many_partitions_there_are(spark, monkeypatch):
+    frame = type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda table, count, *keys: by_range(table, 3 * count, *keys))
+
+    def summarize(held, blocks):
+        return pa.table({"id": held["id"], "met": [sum(map(len, blocks))] * len(held)})
+
+    found = stream_past(spark.range(30), spark.range(500), 3, summarize, "id BIGINT, met BIGINT", lanes=2)
+    assert_same_rows(found.groupBy("id").sum("met"), [(number, 500) for number in range(30)])
+
+
 def test_summaries_within_a_radius_include_the_boundary(spark, tiny_tasks):
     random = np.random.default_rng(0)
     lattice = np.vstack([random.integers(-8, 8, size=(600, 2)) / 4, [[1e9, -1e9]]])
