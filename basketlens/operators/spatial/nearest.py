@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import encode, group_members, to_matrix
+from basketlens.functions.matrices import STRIP_ENTRIES, encode, group_members, row_slices, to_matrix
 from basketlens.functions.vectors import unit_length
 from basketlens.operators.spatial.cells import FAR_AWAY, chosen_rows, split_into_leaves
 from basketlens.operators.spatial.index import PointIndex, id_type
@@ -153,10 +153,13 @@ class _TileSearch:
             left, right = self._best(asked[rows], found[columns], floors[rows])
             pairs.append(np.stack([rows[left], columns[right]]))
         left, right = np.hstack(pairs)
+        scores = np.empty(len(left))
+        for strip in row_slices(len(left), asked.shape[1], STRIP_ENTRIES):
+            scores[strip] = (asked[left[strip]] * found[right[strip]]).sum(axis=1)
         matches = {
             "customer_id": probes["customer_id"].take(left),
             "similar_customer_id": points["customer_id"].take(right),
-            "similarity_score": np.clip((asked[left] * found[right]).sum(axis=1), -1, 1),
+            "similarity_score": np.clip(scores, -1, 1),
         }
         if self.rule.within:
             matches[self.rule.within] = probes[self.rule.within].take(left)

@@ -26,3 +26,7 @@ def peak_megabytes(matches: int, dimensions: int) -> float:
 
 def test_the_bounds_of_a_full_tile_take_little_memory():
     assert peak_megabytes(matches=1, dimensions=16) < 50
+
+
+def test_the_vectors_of_all_matches_are_not_copied_at_once():
+    assert peak_megabytes(matches=3, dimensions=48) < 120
