@@ -47,7 +47,8 @@ def describe_baskets(quantities: DataFrame, *further: Column) -> DataFrame:
             F.array(*hashes).alias("signature"),
             *further,
         )
-        .withColumn("number", size_class + F.monotonically_increasing_id())
+        .withColumn("number", size_class + F.monotonically_increasing_id()),
+        free_shuffles=True,
     )
 
 
@@ -65,7 +66,7 @@ def score_terms(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """
     weights = entries.select("number", "product_id", "weight")
     sides = ("least(number, partner) AS small", "greatest(number, partner) AS large")
-    ordered = checkpoint(pairs.selectExpr("number", "partner", *sides).where("small < large"))
+    ordered = checkpoint(pairs.selectExpr("number", "partner", *sides).where("small < large"), free_shuffles=True)
     # One basket can be the partner of a large share of all customers, on either side.
     listed = join_spread(ordered, weights.toDF("small", "product_id", "small_weight"), "small")
     both = join_spread(listed, weights.toDF("large", "product_id", "large_weight"), ["large", "product_id"])
@@ -79,7 +80,8 @@ def positive_scores(terms: DataFrame, baskets: DataFrame, basket_count: int) ->
         terms.groupBy("number", "partner")
         .agg(F.expr("least(sum(term), 1) AS similarity_score"))
         # Where refunds cancel the other terms exactly, only rounding noise is left of the score.
-        .where(f"similarity_score > {_NOISE}")
+        .where(f"similarity_score > {_NOISE}"),
+        free_shuffles=True,
     )
     named = join_spread(scores, ids.toDF("partner", "similar_customer_id"), "partner", lookup_rows=basket_count)
     named = join_spread(named, ids, "number", origin=scores, lookup_rows=basket_count)

@@ -7,6 +7,7 @@ Joining customers on product would make a row for every two buyers of every prod
    that their last match is sure to reach.
 3. The ordinary products of all baskets travel in packed blocks. A task holds a share of the baskets while
    the blocks pass, adds up that part of the scores and keeps the few pairs that could be among the best.
+   The blocks are copied to the tasks one lane at a time, and each step's shuffle files go once it is stored.
 4. Popular products are never listed in full. Of the pairs that share nothing else, bounds leave
    only those that could reach the floor.
 5. The surviving pairs get the popular part of their scores added, and are ranked.
@@ -31,7 +32,7 @@ from basketlens.operators.similarity.baskets import (
 from basketlens.operators.similarity.best_sellers import LEEWAY, leader_pairs, popular_pairs, score_bounds
 from basketlens.operators.similarity.contenders import BLOCK_ENTRIES, contending_terms
 from basketlens.operators.similarity.lookalikes import MATCHES
-from basketlens.operators.spatial.blocks import stream_past
+from basketlens.operators.spatial.blocks import stream_past_in_turns
 from basketlens.operators.spatial.nearest import rank_matches
 from basketlens.runtime.parallel import concurrently
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
@@ -75,7 +76,7 @@ def approximate_purchase_matches(
 
 
 def _purchase_matches(transactions: DataFrame, matches: int, shortfall: float) -> DataFrame:
-    quantities = checkpoint(net_quantities(transactions))
+    quantities = checkpoint(net_quantities(transactions), free_shuffles=True)
     baskets, (products, most_buyers, entry_count, work) = concurrently(
         transactions.sparkSession,
         lambda: describe_baskets(quantities),
@@ -84,13 +85,17 @@ def _purchase_matches(transactions: DataFrame, matches: int, shortfall: float) -
             "coalesce(max(buyers), 0)",
             "coalesce(sum(buyers), 0)",
             "coalesce(sum(pow(buyers, 2)), 0)",
+            free_shuffles=True,
         ),
     )
     ordinary_buyers = max(POPULAR_BUYERS, POPULAR_SHARE * baskets.count())
 
     copy = F.row_number().over(Window.partitionBy("signature").orderBy("customer_id"))
     candidates, size, largest = checkpoint_with(
-        baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1), "count(*)", "coalesce(max(size), 0)"
+        baskets.withColumn("copy", copy).where(F.col("copy") <= matches + 1),
+        "count(*)",
+        "coalesce(max(size), 0)",
+        free_shuffles=True,
     )
     ordinary = products.where(F.col("buyers") <= ordinary_buyers)
     numbered = with_row_number(ordinary, "product", [F.desc("buyers"), "product_id"]).drop("buyers")
@@ -127,7 +132,7 @@ def _terms_around_popular(
     entries = checkpoint(unit_entries(of_popular, candidates))
     bounds = checkpoint(score_bounds(entries, matches))
     known = bounds.withColumn("popular_hash", F.col("popular_hash").cast("string")).select("number", *_BOUNDS)
-    ordinary = checkpoint(ordinary_terms(candidates.join(known, "number", "left").fillna(_BOUNDS)))
+    ordinary = checkpoint(ordinary_terms(candidates.join(known, "number", "left").fillna(_BOUNDS)), free_shuffles=True)
     demanding = bounds.withColumn("floor", F.col("floor") / (1 - shortfall))
     pairs = ordinary.drop("term").union(popular_pairs(entries, demanding, ordinary, matches))
     if shortfall:
@@ -149,10 +154,11 @@ def _ordinary_terms(
     most_products = BLOCK_WORK // POPULAR_BUYERS
     if largest <= most_products:
         return _terms_in_blocks(quantities, candidates, grid, matches)
-    candidates, quantities = candidates.withColumn("is_large", F.col("size") > most_products), checkpoint(quantities)
+    candidates = candidates.withColumn("is_large", F.col("size") > most_products)
+    quantities = checkpoint(quantities, free_shuffles=True)
     of_others = join_spread(quantities, candidates.where("is_large").select("customer_id"), "customer_id", "left_anti")
     in_blocks = _terms_in_blocks(of_others, candidates, grid, matches)
-    return in_blocks.union(_terms_of_large(checkpoint(unit_entries(quantities, candidates))))
+    return in_blocks.union(_terms_of_large(checkpoint(unit_entries(quantities, candidates), free_shuffles=True)))
 
 
 def _terms_in_blocks(quantities: DataFrame, candidates: DataFrame, grid: tuple[int, int], matches: int) -> DataFrame:
@@ -164,14 +170,15 @@ def _terms_in_blocks(quantities: DataFrame, candidates: DataFrame, grid: tuple[i
         .agg(F.expr("sort_array(collect_list(struct(product, quantity))) AS entries"))
         .selectExpr("customer_id", "entries.product AS products", "entries.quantity AS quantities")
         .join(candidates, "customer_id")
-        .select(*vector, "customer_id", "popular_hash", "floor", "copy")
+        .select(*vector, "customer_id", "popular_hash", "floor", "copy"),
+        free_shuffles=True,
     )
     held, passing = baskets.where("copy = 1").select(*vector, "floor"), baskets.drop("floor", "copy")
     # In a random order, every lane gets its part of the large baskets.
     passing = passing.withColumn("lot", F.xxhash64("customer_id"))
     (holders, lanes), search = grid, partial(contending_terms, matches=matches, block_entries=BLOCK_ENTRIES)
     schema = "number BIGINT, partner BIGINT, term DOUBLE, unknown DOUBLE"
-    terms = stream_past(held, passing, holders, search, schema, lanes, ["lot"])
+    terms = stream_past_in_turns(held, passing, holders, search, schema, lanes, ["lot"])
     return (terms if lanes == 1 else _contending_overall(terms, matches)).drop("unknown")
 
 
@@ -190,7 +197,8 @@ def _terms_of_large(entries: DataFrame) -> DataFrame:
     terms = checkpoint(
         join_spread(entries, large, "product")
         .groupBy("number", "partner", "copy", "their_copy", "is_large")
-        .agg(F.expr("sum(weight * theirs) AS term"))
+        .agg(F.expr("sum(weight * theirs) AS term")),
+        free_shuffles=True,
     )
     asked_by_large = terms.where("their_copy = 1 AND NOT is_large").select("partner", "number", "term")
     return terms.where("copy = 1").select("number", "partner", "term").union(asked_by_large)

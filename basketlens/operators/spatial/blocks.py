@@ -7,12 +7,15 @@ grow only with the square root of the number of tasks.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.runtime.workspace import checkpoint
+
 BLOCK_POINTS = 10_000
 
 # A smaller share is not worth a task of its own.
@@ -57,29 +60,53 @@ def stream_past(
     Lanes and blocks are consecutive rows in the ``order`` of columns that serve nothing else and do not travel.
     Held rows are dealt by a hash of their values, which a retried task repeats.
     """
+    return _summaries(held, _packed_lanes(passing, lanes, order), holders, summarize, schema, range(lanes))
+
+
+def stream_past_in_turns(
+    held: DataFrame, passing: DataFrame, holders: int, summarize: Summary, schema: str, lanes: int, order: Sequence[str]
+) -> DataFrame:
+    """The stored result of ``stream_past``, lane by lane, so that the disk holds the copies of one lane at a time.
+
+    Every turn reads ``held`` again, which should therefore be stored.
+    """
+    blocks = checkpoint(_packed_lanes(passing, lanes, order), free_shuffles=True)
+    turns = (_summaries(held, blocks, holders, summarize, schema, range(lane, lane + 1)) for lane in range(lanes))
+    return reduce(DataFrame.union, [checkpoint(turn, free_shuffles=True) for turn in turns])
+
+
+def _packed_lanes(points: DataFrame, lanes: int, order: Sequence[str]) -> DataFrame:
+    """The points as ``(block, lane)``."""
     block_points = BLOCK_POINTS
-    per_lane = math.ceil(passing.sparkSession.sparkContext.defaultParallelism / lanes)
+    per_lane = math.ceil(points.sparkSession.sparkContext.defaultParallelism / lanes)
     if order or lanes > 1:
-        keys = order or passing.columns
-        passing = passing.repartitionByRange(lanes * per_lane, *keys).sortWithinPartitions(*keys).drop(*order)
+        keys = order or points.columns
+        points = points.repartitionByRange(lanes * per_lane, *keys).sortWithinPartitions(*keys).drop(*order)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), block_points):
                 yield pa.record_batch({"block": [_pack(batch.slice(start, block_points))]})
 
+    lane = F.expr(f"int(spark_partition_id() div {per_lane}) % {lanes}")
+    return points.mapInArrow(packed, "block BINARY").withColumn("lane", lane)
+
+
+def _summaries(
+    held: DataFrame, blocks: DataFrame, holders: int, summarize: Summary, schema: str, lanes: range
+) -> DataFrame:
+    """What each share finds in each of the given lanes."""
+
     def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share, blocks = _take_share(iter(batches))
+        share, passing = _take_share(iter(batches))
         if share is not None:
-            yield from summarize(share, blocks).to_batches()
-
-    tasks = holders * lanes
-    first_of_share = F.pmod(F.hash(*held.columns), F.lit(holders)) * lanes
-    dealt = held.withColumn("task", F.explode(F.sequence(first_of_share, first_of_share + lanes - 1)))
-    copied = (
-        passing.mapInArrow(packed, "block BINARY")
-        .withColumn("lane", F.expr(f"int(spark_partition_id() div {per_lane}) % {lanes}"))
-        .selectExpr("block", f"explode(sequence(lane, {tasks - 1}, {lanes})) AS task")
+            yield from summarize(share, passing).to_batches()
+
+    tasks = holders * len(lanes)
+    first_of_share = F.pmod(F.hash(*held.columns), F.lit(holders)) * len(lanes)
+    dealt = held.withColumn("task", F.explode(F.sequence(first_of_share, first_of_share + len(lanes) - 1)))
+    copied = blocks.where(F.col("lane").between(lanes[0], lanes[-1])).selectExpr(
+        "block", f"explode(sequence(lane - {lanes[0]}, {tasks - 1}, {len(lanes)})) AS task"
     )
     return (
         dealt.unionByName(copied, allowMissingColumns=True)

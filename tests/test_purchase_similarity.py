@@ -1,5 +1,8 @@
 """Purchase-history matches against the full score matrix, with limits small enough to need every bound."""
 
+from contextlib import suppress
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -113,3 +116,32 @@ def test_exact_matches_across_lanes_and_blocks(spark, side_by_side, monkeypatch)
     monkeypatch.setattr(purchases, "PASSING_ENTRIES", 700)
     monkeypatch.setattr(purchases, "BLOCK_ENTRIES", 150)
     side_by_side(lambda refunds: assert_exact_matches(spark, baskets(5, refunds)), [0, 0.4])
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+        for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_the_copies_of_all_lanes_are_never_on_disk_together(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    quantities = (random.random((900, 600)).argsort(axis=1) < 30) * random.integers(1, 5, (900, 600))
+    monkeypatch.setattr(purchases, "HELD_ENTRIES", 3_500)
+    monkeypatch.setattr(purchases, "PASSING_ENTRIES", 3_500)
+
+    frame, earlier, on_disk = type(spark.range(0)), shuffle_files(spark), []
+    store = frame.checkpoint
+
+    def store_and_look(table):
+        stored = store(table)
+        on_disk.append({file: size for file, size in shuffle_files(spark).items() if file not in earlier})
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", store_and_look)
+    assert_same_rows(approximate_purchase_matches(transactions_of(spark, quantities)), best_matches(quantities))
+    written = {file: size for files in on_disk for file, size in files.items()}
+    assert max(sum(files.values()) for files in on_disk) < sum(written.values()) / 3
