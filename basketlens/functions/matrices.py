@@ -50,10 +50,11 @@ def distances_in_strips(points: np.ndarray, height: int) -> Callable[[np.ndarray
     left = _as_left_factor(points)
 
     def distances_to(others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        right = _as_right_factor(others)
+        right = np.ascontiguousarray(_as_right_factor(others))
         for rows in (slice(start, start + height) for start in range(0, len(left), height)):
             squared = left[rows] @ right
-            yield rows, np.sqrt(squared.clip(0, np.inf, out=squared), out=squared)
+            # Only coincident points come out below 0, and looking for them is cheaper than clipping.
+            yield rows, np.sqrt(squared.clip(0, np.inf) if squared.min() < 0 else squared, out=squared)
 
     return distances_to
 

@@ -2,8 +2,8 @@
 
 A point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distance to the rest of its cluster
 and ``b`` its lowest mean distance to another cluster. That involves every distance, so the exact
-score takes quadratic arithmetic. Each task holds a bounded share of the points while a bounded part of
-all passes it, a distance serves all labelings, and only sums per point and cluster leave the task. Beyond
+score takes quadratic arithmetic. Each task compares two bounded shares of the points, a distance serves
+both of its points and all labelings, and only sums per point and cluster leave the task. Beyond
 a few million customers, ``estimated_silhouettes`` costs two scans and a constant.
 """
 
@@ -11,6 +11,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from basketlens.functions.numeric import uniform
 from basketlens.operators.clustering.scores import MAX_CLUSTERS, can_be_scored
 from basketlens.operators.common.joins import join_spread
 from basketlens.operators.common.small import collect_bounded
-from basketlens.operators.spatial.blocks import pair_grid, stream_past
+from basketlens.operators.spatial.blocks import compare_shares, share_count
 from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
@@ -30,13 +31,17 @@ log = logging.getLogger(__name__)
 # Beyond this many distinct points, the exact score takes hours of processor time.
 _COSTLY_POINTS = 2_000_000
 
-# A task holds at most this many points, and this many sums of a point and a cluster.
+# A share has at most this many points, and this many sums of a point and a cluster.
 HELD_POINTS = 500_000
 _HELD_SUMS = 12_000_000
-_STRIP_POINTS = 384
+_STRIP_POINTS = 256
 
-# A run of sites, known by the first, with their distance sums for the slots that one lane holds.
-_PARTIAL_SUMS = "site BIGINT, labels ARRAY<BIGINT>, weights ARRAY<DOUBLE>, slots ARRAY<BIGINT>, sums ARRAY<DOUBLE>"
+# A run of sites, known by the first, with their distance sums for the slots of one share. Their labels and
+# weights come once, with the sums against their own share.
+_PARTIAL_SUMS = (
+    "site BIGINT, labels ARRAY<BIGINT>, weights ARRAY<DOUBLE>, "
+    "slots ARRAY<BIGINT>, columns ARRAY<BIGINT>, sums ARRAY<DOUBLE>"
+)
 
 # Sample sizes. Scores lie between -1 and 1 and rarely deviate by more than 0.4, which puts the
 # standard errors near 0.003 overall and 0.01 per cluster.
@@ -106,25 +111,30 @@ class _Catalogue:
         found = [own[np.searchsorted(self.labels[own], column)] for own, column in zip(ranges, labels.T)]
         return np.column_stack(found)
 
-    def partial_sums(self, held: pa.Table, blocks: Iterator[pa.Table], lanes: int) -> pa.Table:
-        """The distance sums against one lane, in runs of sites so short that those of all lanes fit a task."""
-        held = held.sort_by("site")
-        sums = self._distance_sums(to_matrix(held["vector"]), blocks)
-        labels, weights = to_matrix(held["labels"]).astype(np.int64), held["weight"].to_numpy()
-        slots, runs = np.flatnonzero(sums.any(axis=0)), []
-        for rows in row_slices(len(held), lanes * len(self.labels)):
-            arrays = {"labels": labels[rows], "weights": weights[rows], "slots": slots, "sums": sums[rows, slots]}
-            flat = {name: to_vectors(array.reshape(1, -1)) for name, array in arrays.items()}
-            runs.append(pa.table({"site": held["site"].take([rows.start]), **flat}))
-        return pa.concat_tables(runs)
+    def partial_sums(self, sites: pa.Table, others: pa.Table | None, shares: int) -> Iterator[pa.RecordBatch]:
+        """The distance sums of two shares against each other, or of one against itself."""
+        ours = _Share(sites, self)
+        theirs = ours if others is None else _Share(others, self)
+        our_sums, their_sums = np.zeros((len(ours.sites), theirs.width)), np.zeros((len(theirs.sites), ours.width))
+        distances_to = distances_in_strips(ours.points, _STRIP_POINTS)
+        for their_rows, their_kinds, their_columns in theirs.strips:
+            for (rows, distances), (_, kinds, columns) in zip(distances_to(theirs.points[their_rows]), ours.strips):
+                our_sums[rows] += np.dot(distances @ their_kinds, their_columns)
+                if others is not None:
+                    their_sums[their_rows] += np.dot(distances.T @ kinds, columns)
+
+        sums_per_site = shares * len(self.labels)
+        runs = ours.runs(our_sums, theirs, sums_per_site)
+        return runs if others is None else chain(runs, theirs.runs(their_sums, ours, sums_per_site))
 
     def score_totals(self, run: pa.Table) -> pa.Table:
-        """The weighted scores of a run of sites, totalled per slot, from its partial sums against all lanes."""
-        weights = to_matrix(run["weights"][:1])[0]
+        """The weighted scores of a run of sites, totalled per slot, from its partial sums against all shares."""
+        weights, labels = (run[name].combine_chunks().flatten().to_numpy() for name in ("weights", "labels"))
         sums, totals = np.zeros((len(weights), len(self.labels))), np.zeros(len(self.labels))
-        for slots, of_lane in zip(run["slots"], run["sums"]):
-            sums[:, slots.values.to_numpy()] += of_lane.values.to_numpy().reshape(len(weights), -1)
-        for labeling, own in enumerate(self.slots(to_matrix(run["labels"][:1]).reshape(len(weights), -1)).T):
+        for parts in zip(run["slots"], run["columns"], run["sums"]):
+            slots, columns, of_share = (part.values.to_numpy() for part in parts)
+            sums[:, slots] += of_share.reshape(len(weights), -1)[:, columns]
+        for labeling, own in enumerate(self.slots(labels.reshape(len(weights), -1)).T):
             rivals, company = self.slots_of(labeling), self.weights[own] - 1
             if len(rivals) < 2:
                 continue
@@ -134,22 +144,49 @@ class _Catalogue:
             totals += np.bincount(own, weights * scores, len(totals))
         return pa.table({"slot": np.arange(len(totals)), "total": totals})
 
-    def _distance_sums(self, points: np.ndarray, blocks: Iterator[pa.Table]) -> np.ndarray:
-        """For each point, its weighted distances to the sites of all blocks, summed per slot."""
-        sums = np.zeros((len(points), len(self.labels)))
-        distances_to = distances_in_strips(points, _STRIP_POINTS)
-        for block in blocks:
-            others, weights = to_matrix(block["vector"]), block["weight"].to_numpy()
-            slots = self.slots(to_matrix(block["labels"]))
-            for strip in (slice(start, start + _STRIP_POINTS) for start in range(0, len(block), _STRIP_POINTS)):
-                # Sorted by labels, a strip holds few combinations of them; distances are summed per combination first.
-                kinds, kind_of = np.unique(slots[strip], axis=0, return_inverse=True)
-                to_kinds = np.eye(len(kinds))[kind_of.ravel()] * weights[strip, None]
-                to_slots = np.zeros((len(kinds), len(self.labels)))
-                np.put_along_axis(to_slots, kinds, 1.0, axis=1)
-                for rows, distances in distances_to(others[strip]):
-                    sums[rows] += distances @ to_kinds @ to_slots
-        return sums
+
+class _Share:
+    """Sites in an order that every task finds alike: by their *kind*, which is their combination of labels.
+
+    Slots that have the same members in this share get the same distance sums, and so have one *column* of sums.
+    """
+
+    def __init__(self, sites: pa.Table, catalogue: _Catalogue):
+        sites = sites.take(np.lexsort([sites["site"].to_numpy(), *to_matrix(sites["labels"]).T]))
+        self.sites, self.weights = sites["site"].to_numpy(), sites["weight"].to_numpy()
+        self.points, self.labels = to_matrix(sites["vector"]), to_matrix(sites["labels"]).astype(np.int64)
+
+        starts_kind = np.append(True, (self.labels[1:] != self.labels[:-1]).any(axis=1))
+        kind_of, kinds = np.cumsum(starts_kind) - 1, catalogue.slots(self.labels[starts_kind])
+        self.slots = np.unique(kinds)
+        members = np.zeros((len(self.slots), len(kinds)), dtype=bool)
+        members[np.searchsorted(self.slots, kinds.T), np.arange(len(kinds))] = True
+        patterns = members.view(f"V{len(kinds)}").ravel()
+        _, distinct, self.columns = np.unique(patterns, return_index=True, return_inverse=True)
+        self.width, to_columns = len(distinct), members[distinct].T.astype(float, order="C")
+
+        # Distances are summed per kind first, unless a strip has more kinds than there are columns.
+        self.strips, unchanged = [], np.eye(min(self.width, _STRIP_POINTS))
+        for rows in (slice(start, start + _STRIP_POINTS) for start in range(0, len(sites), _STRIP_POINTS)):
+            first, last = kind_of[rows][[0, -1]]
+            to_kinds = (kind_of[rows, None] == np.arange(first, last + 1)) * self.weights[rows, None]
+            onward = to_columns[first : last + 1]
+            steps = (to_kinds, onward) if len(onward) <= self.width else (to_kinds @ onward, unchanged)
+            self.strips.append((rows, *steps))
+
+    def runs(self, sums: np.ndarray, against: "_Share", sums_per_site: int) -> Iterator[pa.RecordBatch]:
+        """The sums against one share, in runs of sites so short that those against all shares fit a task."""
+        for rows in row_slices(len(sums), sums_per_site):
+            described = rows if against is self else slice(0)
+            arrays = {
+                "labels": self.labels[described],
+                "weights": self.weights[described],
+                "slots": against.slots,
+                "columns": against.columns,
+                "sums": sums[rows],
+            }
+            flat = {name: to_vectors(array.reshape(1, -1)) for name, array in arrays.items()}
+            yield pa.record_batch({"site": self.sites[rows][:1], **flat})
 
 
 def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]:
@@ -180,9 +217,9 @@ def _weighted_silhouettes(points: DataFrame, labelings: int) -> list[Silhouette]
 def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> np.ndarray:
     if site_count > _COSTLY_POINTS:
         log.warning("An exact silhouette takes %.0e distances here; consider estimating it.", site_count**2)
-    holders, lanes = pair_grid(sites, site_count, min(HELD_POINTS, _HELD_SUMS // len(catalogue.labels)))
-    passing, add_up = sites.withColumn("kind", F.col("labels")), partial(catalogue.partial_sums, lanes=lanes)
-    sums = stream_past(sites, passing, holders, add_up, _PARTIAL_SUMS, lanes, ["kind", "site"])
+    shares = share_count(sites, site_count, min(HELD_POINTS, _HELD_SUMS // len(catalogue.labels)))
+    order, add_up = {"kind": F.col("labels"), "place": F.col("site")}, partial(catalogue.partial_sums, shares=shares)
+    sums = compare_shares(sites.withColumns(order), shares, add_up, _PARTIAL_SUMS, list(order))
 
     def score_run(run: pa.Table) -> pa.Table:
         return catalogue.score_totals(run)

@@ -2,10 +2,11 @@
 
 A task holds a share of the points, and one *lane* of all points passes it in packed blocks, one at a time.
 The blocks carry only what the comparison needs. Shares and lanes form a grid, so the copies of a point
-grow only with the square root of the number of tasks.
+grow only with the square root of the number of tasks. A symmetric measure needs only half of that grid.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import chain
@@ -31,6 +32,9 @@ _HOLDERS_PER_LANE = 4
 # (held points, passing blocks) -> findings
 Summary = Callable[[pa.Table, Iterator[pa.Table]], pa.Table]
 
+# (a share, another share or None to compare it with itself) -> findings
+Comparison = Callable[[pa.Table, pa.Table | None], Iterator[pa.RecordBatch]]
+
 
 def holder_count(points: DataFrame, size: int, most_held: int) -> int:
     """Enough tasks for ``size`` points to be held at ``most_held`` each, and for every core to have work."""
@@ -46,6 +50,37 @@ def pair_grid(points: DataFrame, size: int, most_held: int) -> tuple[int, int]:
     return max(fewest_holders, math.ceil(tasks / lanes)), lanes
 
 
+def share_count(points: DataFrame, size: int, most_held: int) -> int:
+    """The shares whose pairs make as many tasks as ``pair_grid`` does, each with half the arithmetic."""
+    return max(math.isqrt(2 * math.prod(pair_grid(points, size, most_held))), math.ceil(size / most_held))
+
+
+def compare_shares(points: DataFrame, shares: int, compare: Comparison, schema: str, order: Sequence[str]) -> DataFrame:
+    """Cut the points into ``shares``, and ``compare`` every two of them once and each with itself, a task each.
+
+    Shares are consecutive rows in the ``order`` of columns that serve nothing else and do not travel.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = defaultdict(list)
+        for batch in batches:
+            for side, block in zip(batch["side"].to_pylist(), batch["block"]):
+                sides[side].append(_unpack(block))
+        if 0 in sides:
+            yield from compare(pa.concat_tables(sides[0]), None)
+        elif len(sides) == 2:
+            yield from compare(pa.concat_tables(sides[-1]), pa.concat_tables(sides[1]))
+
+    low, high = "least(lane, other)", "greatest(lane, other)"
+    return (
+        _packed_lanes(points, shares, order)
+        .selectExpr("*", f"explode(sequence(0, {shares - 1})) AS other")
+        .selectExpr("block", "int(sign(lane - other)) AS side", f"int({high} * ({high} + 1) div 2) + {low} AS task")
+        .repartitionById(shares * (shares + 1) // 2, "task")
+        .mapInArrow(compared, schema)
+    )
+
+
 def stream_past(
     held: DataFrame,
     passing: DataFrame,

@@ -6,6 +6,7 @@ import pytest
 from basketlens.operators.clustering import silhouette
 from basketlens.operators.spatial import blocks
 from tests import brute_force
+from tests.distance_count import assert_short_tasks, count_distances
 from tests.shops import points_table
 
 
@@ -29,3 +30,15 @@ def test_silhouettes_add_up_over_lanes(spark, tiny_tasks, monkeypatch):
         assert found.overall == pytest.approx(scores.mean(), abs=1e-9)
         by_label = {label: scores[labeling == label].mean() for label in labeling}
         assert found.by_label == pytest.approx(by_label, abs=1e-9)
+
+
+def test_a_distance_serves_both_of_its_points(spark, monkeypatch):
+    per_task = count_distances(spark, monkeypatch, points_per_task=150)
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(2_000, 3))
+    labels = np.column_stack([vectors[:, 0] > 0, random.integers(-1, 4, (len(vectors), 3))])
+    points = points_table(spark, vectors, labels=labels.tolist())
+
+    for found, labeling in zip(silhouette.exact_silhouettes(points, 4), labels.T, strict=True):
+        assert found.overall == pytest.approx(brute_force.silhouette_scores(vectors, labeling).mean(), abs=1e-9)
+    assert_short_tasks(per_task, len(vectors))
