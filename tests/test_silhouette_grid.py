@@ -5,6 +5,7 @@ import pytest
 
 from basketlens.operators.clustering import silhouette
 from basketlens.operators.spatial import blocks
+from basketlens.queries import segments
 from tests import brute_force
 from tests.distance_count import assert_short_tasks, count_distances
 from tests.shops import points_table
@@ -42,3 +43,10 @@ def test_a_distance_serves_both_of_its_points(spark, monkeypatch):
     for found, labeling in zip(silhouette.exact_silhouettes(points, 4), labels.T, strict=True):
         assert found.overall == pytest.approx(brute_force.silhouette_scores(vectors, labeling).mean(), abs=1e-9)
     assert_short_tasks(per_task, len(vectors))
+
+
+def test_the_sweep_scores_all_its_fits_in_short_tasks(spark, monkeypatch, messy_dir):
+    per_task = count_distances(spark, monkeypatch, points_per_task=4)
+    ids, _ = brute_force.value_features(messy_dir)
+    assert [fit.k for fit in segments.cluster_sweep(spark, messy_dir, max_clusters=4).collect()] == [2, 3, 4]
+    assert_short_tasks(per_task, len(ids))
