@@ -50,3 +50,12 @@ def test_the_sweep_scores_all_its_fits_in_short_tasks(spark, monkeypatch, messy_
     ids, _ = brute_force.value_features(messy_dir)
     assert [fit.k for fit in segments.cluster_sweep(spark, messy_dir, max_clusters=4).collect()] == [2, 3, 4]
     assert_short_tasks(per_task, len(ids))
+
+
+def test_a_fixed_number_of_segments_is_scored_in_short_tasks(spark, monkeypatch, messy_dir):
+    per_task = count_distances(spark, monkeypatch, points_per_task=4)
+    ids, points = brute_force.reduced_points(messy_dir)
+    found = brute_force.by_customer(segments.fixed_k_segments(spark, messy_dir).toArrow(), ids)
+    winning_score = max(found["kmeans_silhouette"][0], found["dbscan_silhouette"][0])
+    assert winning_score == pytest.approx(brute_force.silhouette_scores(points, found["segment"]).mean())
+    assert_short_tasks(per_task, len(ids))
