@@ -59,3 +59,9 @@ def test_a_fixed_number_of_segments_is_scored_in_short_tasks(spark, monkeypatch,
     winning_score = max(found["kmeans_silhouette"][0], found["dbscan_silhouette"][0])
     assert winning_score == pytest.approx(brute_force.silhouette_scores(points, found["segment"]).mean())
     assert_short_tasks(per_task, len(ids))
+
+
+def test_the_model_to_save_is_chosen_in_short_tasks(spark, monkeypatch, messy_dir):
+    per_task = count_distances(spark, monkeypatch, points_per_task=4)
+    earlier_customers = segments.apply_saved_segments(spark, messy_dir).where("in_earlier").count()
+    assert_short_tasks(per_task, earlier_customers)
