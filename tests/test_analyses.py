@@ -16,6 +16,7 @@ from basketlens.queries import features_sql, sales_sql, segments, shared_sql, si
 from basketlens.sources.csv_folder import InvalidInput
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.distance_count import assert_short_tasks, count_distances
 from tests.shops import CORNER_SHOP, messy_shop, sale, write_csv_shop, write_shop
 
 MATCH_COLUMNS = ("customer_id", "match_rank", "similar_customer_id", "similarity_score")
@@ -204,3 +205,10 @@ def test_the_parsed_copy_of_a_shop_is_removed_afterwards(spark, tmp_path):
         assert copy.exists()
     assert not copy.exists()
     assert (tmp_path / "Transactions.csv").exists()
+
+
+def test_the_value_analysis_scores_its_segments_in_short_tasks(spark, monkeypatch, delivered, tmp_path):
+    files, _ = delivered
+    per_task = count_distances(spark, monkeypatch, points_per_task=4)
+    results = run_value_analysis(spark, files, str(tmp_path / "value"))
+    assert_short_tasks(per_task, results.segments.count())
