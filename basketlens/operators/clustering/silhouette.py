@@ -8,6 +8,7 @@ a few million customers, ``estimated_silhouettes`` costs two scans and a constan
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -224,5 +225,7 @@ def _score_totals(sites: DataFrame, site_count: int, catalogue: _Catalogue) -> n
     def score_run(run: pa.Table) -> pa.Table:
         return catalogue.score_totals(run)
 
-    totals = sums.groupBy("site").applyInArrow(score_run, "slot BIGINT, total DOUBLE")
+    # The sums grow faster than the sites, so as many tasks add them up as have made them.
+    runs = sums.repartition(math.comb(shares + 1, 2), "site").groupBy("site")
+    totals = runs.applyInArrow(score_run, "slot BIGINT, total DOUBLE")
     return np.array([total for _, total in sorted(totals.groupBy("slot").agg(F.sum("total")).collect())])

@@ -28,6 +28,19 @@ def count_distances(spark, monkeypatch, points_per_task: int) -> Counter:
     return per_task.value
 
 
+def count_work(spark, monkeypatch, owner, method: str, amount) -> Counter:
+    """A counter that from now on gets, for each task, the total ``amount(*arguments)`` of its calls of a method."""
+    per_task = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    original = getattr(owner, method)
+
+    def counted(*arguments):
+        per_task.add(Counter({TaskContext.get().taskAttemptId(): amount(*arguments)}))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, counted)
+    return per_task.value
+
+
 def assert_short_tasks(per_task: Counter, points: int) -> None:
     """Little more than half of all ordered pairs were measured, and no task got more than its part of them."""
     assert sum(per_task.values()) <= 0.65 * points**2

@@ -1,5 +1,7 @@
 """The exact silhouette when its pairs are shared by more tasks than there are cores."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from basketlens.operators.clustering import silhouette
 from basketlens.operators.spatial import blocks
 from basketlens.queries import segments
 from tests import brute_force
-from tests.distance_count import assert_short_tasks, count_distances
+from tests.distance_count import assert_short_tasks, count_distances, count_work
 from tests.shops import points_table
 
 
@@ -65,3 +67,16 @@ def test_the_model_to_save_is_chosen_in_short_tasks(spark, monkeypatch, messy_di
     per_task = count_distances(spark, monkeypatch, points_per_task=4)
     earlier_customers = segments.apply_saved_segments(spark, messy_dir).where("in_earlier").count()
     assert_short_tasks(per_task, earlier_customers)
+
+
+def test_the_tasks_that_add_up_the_sums_multiply_with_them(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "POINTS_PER_TASK", 20)
+    monkeypatch.setattr(silhouette, "row_slices", partial(silhouette.row_slices, entries=100))
+    per_task = count_work(spark, monkeypatch, silhouette._Catalogue, "score_totals", lambda _, run: len(run))
+    vectors = np.random.default_rng(3).normal(size=(400, 4))
+    labels = vectors.argmax(axis=1)
+
+    [found] = silhouette.exact_silhouettes(points_table(spark, vectors, labels=labels[:, None].tolist()))
+    assert found.overall == pytest.approx(brute_force.silhouette_scores(vectors, labels).mean(), abs=1e-9)
+    assert len(per_task) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task.values()) <= per_task.total() / 5
