@@ -6,6 +6,7 @@ a rerun gives the same labels on any cluster.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from basketlens.functions.matrices import group_sums, nearest_centres, squared_n
 from basketlens.functions.vectors import array_literal
 from basketlens.operators.clustering.seeding import Sites, starting_centres
 from basketlens.operators.common.small import sum_over_batches
-from basketlens.runtime.workspace import checkpoint_with
+from basketlens.runtime.workspace import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,9 @@ MAX_ITERATIONS = 300
 # A run has converged once no more than this share of the customers lie nearer to another cluster's mean.
 TOLERANCE = 0.005
 
+# The pairs of a site and a centre, over all runs, that one task compares in a pass.
+TASK_PAIRS = 10_000_000
+
 
 @dataclass(frozen=True)
 class KMeansModel:
@@ -112,7 +116,7 @@ def fit_each(
     if min([restarts, max_iterations, *ks]) < 1:
         raise ValueError("K-means needs at least one cluster, one run and one step.")
     runs = [_Run(centres, tolerance) for centres in starting_centres(sites, ks, restarts, seed)]
-    _converge(sites.rows, runs, max_iterations)
+    _converge(_in_short_tasks(sites, runs), runs, max_iterations)
     # Costs are compared to ten digits, so that equally good runs are chosen by their order.
     cheapest_last = sorted(reversed(runs), key=lambda run: -float(f"{run.cost:.9e}"))
     return dict(sorted({len(run.result): KMeansModel.of(run.result) for run in cheapest_last}.items()))
@@ -160,6 +164,14 @@ class _Run:
         self.previous, self.centres = self.centres, self.centres + shifts
 
 
+def _in_short_tasks(sites: Sites, runs: Sequence[_Run]) -> DataFrame:
+    """The sites in enough partitions for these runs. Spark sizes partitions by their bytes, not by their work."""
+    tasks = math.ceil(sites.count * sum(len(run.centres) for run in runs) / TASK_PAIRS)
+    if tasks <= 1 or tasks <= sites.rows.rdd.getNumPartitions():
+        return sites.rows
+    return checkpoint(sites.rows.repartition(tasks, "vector"))
+
+
 def _converge(sites: DataFrame, runs: Sequence[_Run], max_iterations: int) -> None:
     for step in range(1, max_iterations + 1):
         runs = [run for run in runs if not run.converged]
